@@ -11,6 +11,8 @@ from skymart import scratch
 from skymart.functions.calendar import DEFAULT_CALENDAR, Calendar
 from skymart.warehouse.tables import Table, TableSpec, sql_text
 
+DEFAULT_AUTHOR = "skymart"
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC)
@@ -30,7 +32,7 @@ class Warehouse:
         location: str | None = None,
         *,
         name: str | None = None,
-        author: str = "skymart",
+        author: str = DEFAULT_AUTHOR,
         clock: Callable[[], datetime] = utc_now,
         calendar: Calendar = DEFAULT_CALENDAR,
     ):
