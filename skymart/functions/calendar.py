@@ -36,5 +36,9 @@ class Calendar:
         start = (self.first_day - _EPOCH).days * SECONDS_PER_DAY
         return (seconds >= start) & (seconds < start + self.days * SECONDS_PER_DAY)
 
+    def covers_text(self, text: Column) -> Column:
+        """The same for a time given as `yyyy-MM-dd HH:mm:ss`, which sorts as time does."""
+        return text.between(f"{self.first_day} 00:00:00", f"{self.last_day} 23:59:59")
+
 
 DEFAULT_CALENDAR = Calendar(date(2023, 1, 1), date(2024, 12, 31))

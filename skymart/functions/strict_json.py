@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MISFIT = "_misfit"
 _MARK = "'"
-_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 
 
 def is_object(text: Column) -> Column:
@@ -49,9 +49,16 @@ def decode(text: Column, schema: StructType) -> Column:
     return F.when(is_object(text), _once(typed, repaired))
 
 
+def shape(text: Column) -> Column:
+    """Valid JSON with its strings emptied and its numbers zeroed, but with its keys unchanged."""
+    string = f'"{_CHARACTERS}"'
+    emptied = F.regexp_replace(text, rf'\G((?:[^"]++|{string}\s*+:)*+){string}', '$1""')
+    return F.regexp_replace(emptied, rf'\G(?<kept>(?:[^"\d-]++|{string})*+)-?\d++', "${kept}0")
+
+
 def mark(text: Column) -> Column:
     """JSON with a mark opening every string, so that `"7"` and `7` differ when read as text."""
-    return F.regexp_replace(text, f'"{_STRING_CONTENT}"', f'"{_MARK}$1"')
+    return F.regexp_replace(text, f'"({_CHARACTERS})"', f'"{_MARK}$1"')
 
 
 def members(marked: Column) -> Column:
@@ -91,7 +98,7 @@ def _convert(marked: Column, target: DataType) -> Column:
         entries = _open(marked, "[", "array<string>")
         return F.transform(entries, lambda entry: _convert(entry, target.elementType))
     if isinstance(target, StringType):
-        as_json = F.regexp_replace(marked, f'"{_MARK}{_STRING_CONTENT}"', '"$1"')
+        as_json = F.regexp_replace(marked, f'"{_MARK}({_CHARACTERS})"', '"$1"')
         return F.when(marked.startswith(_MARK), F.substr(marked, F.lit(2))).otherwise(as_json)
     return marked.try_cast(target)
 

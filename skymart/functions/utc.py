@@ -79,4 +79,4 @@ def to_text(seconds: Column | str) -> Column:
 def from_text(text: Column | str) -> Column:
     """The timestamp that `yyyy-MM-dd HH:mm:ss` text names, or null if it names none."""
     zoned = F.when(_column(text).rlike(_TEXT_SHAPE), F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ssX"))
+    return zoned.try_cast("timestamp")

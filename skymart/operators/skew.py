@@ -1,4 +1,4 @@
-"""Joins on keys of very uneven size."""
+"""Joining and repeating rows whose keys are of very uneven size."""
 
 from collections.abc import Sequence
 
@@ -56,3 +56,20 @@ def salted_join(
     )
     joined = sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how)
     return joined.drop("_slice")
+
+
+def repeat_rows(
+    rows: DataFrame, keys: Sequence[str], copies: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Each key's row as often as its column `copies` says. Large counts are shared out in slices."""
+    count = F.col(copies)
+    slice_size = F.least(count - F.col("_start"), F.lit(rows_per_slice))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        rows.where(count > 0)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(rows_per_slice))))
+        # A slice is one small row until it is expanded, so Spark cannot size this shuffle itself.
+        .repartition(tasks, *keys, "_start")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), slice_size)))
+        .drop(copies, "_start", "_copy")
+    )

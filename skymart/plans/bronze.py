@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions import payload
 from skymart.functions.secrets import mask_body, mask_message
+from skymart.parallel import together
 from skymart.schemas import record
 from skymart.scratch import materialize
 from skymart.sources.polling import final_attempts
@@ -44,5 +45,9 @@ def sort_answers(warehouse: Warehouse, answers: DataFrame) -> None:
     """Store usable and unusable answers in separate tables, parsing each body once."""
     judged = materialize(decode_answers(answers).select(*ANSWER), "answers")
     usable = F.col("reason").isNull()
-    warehouse.table(ACCEPTED_ANSWERS).append_unseen(judged.where(usable), ["response_id"])
-    warehouse.table(REJECTED_ANSWERS).append_unseen(judged.where(~usable), ["response_id"])
+    accepted, rejected = warehouse.table(ACCEPTED_ANSWERS), warehouse.table(REJECTED_ANSWERS)
+    together(
+        warehouse.spark,
+        lambda: accepted.append_unseen(judged.where(usable), ["response_id"]),
+        lambda: rejected.append_unseen(judged.where(~usable), ["response_id"]),
+    )

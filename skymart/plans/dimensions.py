@@ -9,6 +9,7 @@ from skymart.functions import utc
 from skymart.functions.calendar import Calendar
 from skymart.operators.latest import latest_per_key, merge_latest
 from skymart.operators.sequences import versions
+from skymart.parallel import together
 from skymart.readings import LOAD_ORDER, current_cities
 from skymart.schemas import BOOLEAN, CITY_ATTRIBUTES, INT, LONG, TIMESTAMP, record
 from skymart.warehouse.catalog import Warehouse
@@ -82,8 +83,12 @@ def city_history(silver: DataFrame) -> DataFrame:
 
 def load_calendar_dimensions(warehouse: Warehouse) -> None:
     """Replace the date dimension and the hourly time dimension."""
-    warehouse.table(DIM_DATE).replace(date_dimension(warehouse.spark, warehouse.calendar))
-    warehouse.table(DIM_TIME).replace(time_dimension(warehouse.spark))
+    spark = warehouse.spark
+    together(
+        spark,
+        lambda: warehouse.table(DIM_DATE).replace(date_dimension(spark, warehouse.calendar)),
+        lambda: warehouse.table(DIM_TIME).replace(time_dimension(spark)),
+    )
 
 
 def load_city_dimension(warehouse: Warehouse, silver: DataFrame) -> None:
@@ -93,8 +98,11 @@ def load_city_dimension(warehouse: Warehouse, silver: DataFrame) -> None:
 
 def load_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
     """Replace all three dimensions."""
-    load_calendar_dimensions(warehouse)
-    load_city_dimension(warehouse, silver)
+    together(
+        warehouse.spark,
+        lambda: load_city_dimension(warehouse, silver),
+        lambda: load_calendar_dimensions(warehouse),
+    )
 
 
 def merge_city_dimension(warehouse: Warehouse, new_rows: DataFrame) -> None:

@@ -89,7 +89,7 @@ def add_forecast(fact: Table, horizon: int = HORIZON_HOURS) -> None:
     outdated = fact.read().where(~F.col("is_forecast").eqNullSafe(False))
     partitions = fact.partitions_of(outdated.unionByName(forecasts, allowMissingColumns=True))
     kept = actual_rows(fact.read(partitions))
-    fact.replace(kept.unionByName(forecasts, allowMissingColumns=True), partitions)
+    fact.replace(kept.unionByName(forecasts, allowMissingColumns=True), partitions, clustered=True)
 
 
 def with_later_temps(hourly: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:

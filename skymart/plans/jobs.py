@@ -113,7 +113,7 @@ def unfinished_load_rollback(
     """Remove from silver the loads that never completed, and show what each city lost."""
     warehouse = warehouse or Warehouse(spark)
     table = silver.adopt_silver(warehouse, inputs.SILVER.read(spark, data_dir))
-    rollback.roll_back(warehouse, layout.SILVER, inputs.LOAD_LOG.read(spark, data_dir))
+    rollback.roll_back(warehouse, layout.SILVER, inputs.loads(spark, data_dir))
     removed = rollback.rolled_back_rows(warehouse, layout.SILVER)
     return rollback.losses_per_city(table.read(), removed.read())
 
@@ -301,7 +301,7 @@ def _pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _start_fact(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Give an empty fact its first rows, so that there is something to bring up to date."""
-    if not warehouse.table(spec).partitions():
+    if warehouse.table(spec).is_empty():
         with run_log.logged_load(warehouse, spec, run_log.FACT_LOAD) as load:
             load.append(rows)
 

@@ -12,10 +12,11 @@ from skymart.functions import utc
 from skymart.functions.calendar import Calendar
 from skymart.functions.measures import means, means_as_stored
 from skymart.operators.latest import latest_per_key, top_per_key
-from skymart.operators.skew import salted_join
+from skymart.operators.skew import repeat_rows, salted_join
 from skymart.plans.forecast import HORIZON_HOURS, TYPED_COLUMNS, with_typed_columns
 from skymart.readings import LOAD_ORDER, text_dated_readings, with_date_key
 from skymart.schemas import CITY_ATTRIBUTES, LINEAGE, LONG, MEASURES, STRING, TIMESTAMP, record
+from skymart.scratch import materialize
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import DAILY_MEANS, HOURLY_FACT, LEGACY, by_event_day
 from skymart.warehouse.run_log import FACT_LOAD, Load, logged_load
@@ -65,12 +66,13 @@ def hour_of_day_fact(readings: DataFrame) -> DataFrame:
 
 def last_load_fact(readings: DataFrame) -> DataFrame:
     """City-day means over all loads, once for each reading of the day's last load."""
-    city_day = ["city_id", "day"]
-    last_load = _last_load_of_each_day(readings).select(
-        *city_day, F.col("created_on").alias("created_date")
+    is_in_last_load = F.col("created_on") == F.col("created_date")
+    city_days = (
+        readings.join(_last_loads(readings, "created_date"), "day")
+        .groupBy("city_id", "day", "created_date")
+        .agg(*means(), F.count_if(is_in_last_load).alias("copies"))
     )
-    day_means = readings.groupBy(*city_day).agg(*means())
-    return with_date_key(salted_join(last_load, day_means, city_day, counted=readings))
+    return with_date_key(repeat_rows(city_days, ["city_id", "day"], "copies"))
 
 
 def load_hour_of_day_fact(warehouse: Warehouse, silver: DataFrame) -> Load:
@@ -105,9 +107,9 @@ def shifted_forecast(fact: DataFrame, cities: DataFrame, calendar: Calendar) ->
         .join(cities.select("city_id"), "city_id")
         .withColumn("wind_speed", speed - speed % 1)
     )
-    kept = salted_join(
-        rows.drop(*smoothed), _last_load_of_each_day(city_days), [*city_day, "created_on"]
-    ).withColumn("date_key_id", utc.date_key("day"))
+    current = city_days.join(_last_loads(city_days, "created_on"), ["day", "created_on"])
+    kept = salted_join(rows.drop(*smoothed), current, [*city_day, "created_on"])
+    kept = materialize(kept.withColumn("date_key_id", utc.date_key("day")), "smoothed")
     last_first = [F.desc("time_id"), F.desc("observed_at"), F.desc("obs_id")]
     copies = top_per_key(kept, ["city_id"], last_first, HORIZON_HOURS, "place").withColumns(
         {"time_id": F.col("time_id") + 1, "is_forecast": F.lit(True)}
@@ -122,7 +124,6 @@ def replace_by_shifted_forecast(fact: Table, cities: DataFrame) -> None:
     fact.replace(shifted_forecast(fact.read(), cities, fact.calendar))
 
 
-def _last_load_of_each_day(rows: DataFrame) -> DataFrame:
-    """The rows of the last load that touched each `day` of the calendar, for any city."""
-    last_loads = rows.groupBy("day").agg(F.max("created_on").alias("created_on"))
-    return rows.join(F.broadcast(last_loads), ["day", "created_on"], "left_semi")
+def _last_loads(rows: DataFrame, name: str) -> DataFrame:
+    """The time of the last load that touched each `day`: at most one row per day of the calendar."""
+    return F.broadcast(rows.groupBy("day").agg(F.max("created_on").alias(name)))

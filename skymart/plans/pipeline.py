@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.operators.skew import salted_join
+from skymart.parallel import together
 from skymart.plans import bronze, daily, dimensions, hourly, silver
 from skymart.plans.rollback import roll_back
 from skymart.readings import dated_readings, touched_days
@@ -63,6 +64,8 @@ def recover(warehouse: Warehouse) -> None:
 
     Facts need no undoing, since their loads replace what they write and can be repeated.
     """
+    if warehouse.table(LOAD_LOG).is_empty():
+        return
     status, appended = F.col("status"), F.col("table_name").isin(BRONZE.name, SILVER.name)
     broken = current_log(warehouse).where((status == EXTRACTING) | ((status == FAILED) & appended))
     tables = {row.table_name for row in broken.select("table_name").distinct().collect()}
@@ -95,8 +98,11 @@ def rebuild_star(warehouse: Warehouse) -> None:
     warehouse.reset_namespace(FACT)
     rows = warehouse.read(SILVER)
     dimensions.load_dimensions(warehouse, rows)
-    hourly.load_hourly_fact(warehouse, rows)
-    load = daily.load_daily_fact(warehouse, rows)
+    _, load = together(
+        warehouse.spark,
+        lambda: hourly.load_hourly_fact(warehouse, rows),
+        lambda: daily.load_daily_fact(warehouse, rows),
+    )
     _hand_over(warehouse, _pending(warehouse, SILVER), load)
 
 
@@ -107,12 +113,19 @@ def update_star(warehouse: Warehouse) -> None:
     if not parts:
         return
     new_rows = _rows_of(warehouse, SILVER, pending, parts)
-    dimensions.load_calendar_dimensions(warehouse)
-    dimensions.merge_city_dimension(warehouse, new_rows)
-    hourly.merge_hourly_fact(warehouse, new_rows)
     days = touched_days(dated_readings(new_rows, warehouse.calendar))
     # Rows stored under a shorter calendar may belong to these days too.
-    load = daily.refresh_days(warehouse, warehouse.table(SILVER).read([*days, UNDATED]), days)
+    day_rows = warehouse.table(SILVER).read([*days, UNDATED])
+    together(
+        warehouse.spark,
+        lambda: dimensions.merge_city_dimension(warehouse, new_rows),
+        lambda: dimensions.load_calendar_dimensions(warehouse),
+    )
+    _, load = together(
+        warehouse.spark,
+        lambda: hourly.merge_hourly_fact(warehouse, new_rows),
+        lambda: daily.refresh_days(warehouse, day_rows, days),
+    )
     _hand_over(warehouse, pending, load)
 
 

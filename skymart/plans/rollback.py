@@ -30,7 +30,7 @@ def roll_back(warehouse: Warehouse, spec: TableSpec, log: DataFrame) -> None:
     rows = table.read(partitions)
     removed = rows.join(unfinished, "load_run_id", "left_semi")
     rolled_back_rows(warehouse, spec).append_unseen(removed, ["load_run_id", "obs_id"])
-    table.replace(rows.join(unfinished, "load_run_id", "left_anti"), partitions)
+    table.replace(rows.join(unfinished, "load_run_id", "left_anti"), partitions, clustered=True)
 
 
 def losses_per_city(kept: DataFrame, removed: DataFrame) -> DataFrame:

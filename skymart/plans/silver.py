@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions import payload
 from skymart.operators.latest import latest
+from skymart.parallel import together
 from skymart.schemas import BOOLEAN, LINEAGE, LONG, MEASURES, PAYLOAD, STRING, TIMESTAMP, record
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import QUARANTINE, SILVER
@@ -39,10 +40,13 @@ def load_silver(warehouse: Warehouse, bronze: DataFrame, run_id: str | None = No
     """Append the bronze rows that are readings to silver, and quarantine the others."""
     verdict = F.col("reason") if "reason" in bronze.columns else F.lit(None)
     judged = bronze.withColumn("reason", F.coalesce(verdict, payload.missing_key()))
-    usable = F.col("reason").isNull()
+    usable, rejects = F.col("reason").isNull(), warehouse.table(REJECTED_PAYLOADS)
     with logged_load(warehouse, SILVER, PROCESSED_LOAD, run_id) as load:
-        warehouse.table(REJECTED_PAYLOADS).append_unseen(judged.where(~usable), ["obs_id"])
-        load.append(flatten(judged.where(usable), _optional_columns(load.table)))
+        together(
+            warehouse.spark,
+            lambda: load.append(flatten(judged.where(usable), _optional_columns(load.table))),
+            lambda: rejects.append_unseen(judged.where(~usable), ["obs_id"]),
+        )
     return load
 
 

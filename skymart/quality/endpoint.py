@@ -69,18 +69,30 @@ def fallbacks(responses: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The keys of successful answers that the payload schema lacks or gives another type.
 
-    Bodies are examined where they are read; only the findings are shuffled.
+    Answers differ in their values far more than in their shape, so they are counted by shape first
+    and each shape is examined once.
     """
     body = F.col("body")
-    findings = (
-        responses.where((F.col("status") == HTTP_OK) & strict_json.is_object(body))
-        .select("response_id", "requested_at", F.inline(_issues(strict_json.mark(body), PAYLOAD)))
+    shapes = (
+        responses.where(F.col("status") == HTTP_OK)
+        .select("response_id", "requested_at", body)
         .distinct()
+        .groupBy(F.when(strict_json.is_object(body), strict_json.shape(body)).alias("shape"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.min("requested_at").alias("first_seen"),
+            F.max("requested_at").alias("last_seen"),
+        )
     )
-    return findings.groupBy("path", "issue").agg(
-        F.count("*").alias("responses"),
-        F.min("requested_at").alias("first_seen"),
-        F.max("requested_at").alias("last_seen"),
+    issues = F.array_distinct(_issues(strict_json.mark(F.col("shape")), PAYLOAD))
+    return (
+        shapes.select("*", F.inline(issues))
+        .groupBy("path", "issue")
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

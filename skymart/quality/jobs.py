@@ -27,12 +27,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the run log with the rows that bronze and silver really hold."""
     bronze, silver = inputs.BRONZE.read(spark, data_dir), inputs.SILVER.read(spark, data_dir)
-    return loads.reconcile(bronze, silver, inputs.LOAD_LOG.read(spark, data_dir))
+    return loads.reconcile(bronze, silver, inputs.loads(spark, data_dir))
 
 
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each table's loads per day: completions, durations and the longest pause."""
-    return loads.log_health(inputs.LOAD_LOG.read(spark, data_dir))
+    return loads.log_health(inputs.loads(spark, data_dir))
 
 
 def reading_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

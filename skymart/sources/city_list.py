@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skymart.parallel import together
 from skymart.schemas import LONG, STRING, record
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import CORE, QUARANTINE
@@ -47,6 +48,10 @@ def review_entries(cities: DataFrame) -> DataFrame:
 def store_poll_list(warehouse: Warehouse, cities: DataFrame) -> DataFrame:
     """Store the ids to poll and, apart, the entries to fix. Returns the review of all entries."""
     review = review_entries(cities)
-    warehouse.table(POLL_LIST).replace(cities_to_poll(cities))
-    warehouse.table(REJECTED_ENTRIES).replace(review.where(F.col("reject_reason").isNotNull()))
+    rejected = review.where(F.col("reject_reason").isNotNull())
+    together(
+        warehouse.spark,
+        lambda: warehouse.table(POLL_LIST).replace(cities_to_poll(cities)),
+        lambda: warehouse.table(REJECTED_ENTRIES).replace(rejected),
+    )
     return review

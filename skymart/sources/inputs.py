@@ -1,4 +1,7 @@
-"""The input tables that jobs read from a folder, each as `<name>.parquet` (a file or a folder)."""
+"""The input tables that jobs read from a folder, each as `<name>.parquet` (a file or a folder).
+
+A warehouse's `core` folder is such a folder, so checks and reports can run on a live warehouse.
+"""
 
 from dataclasses import dataclass
 
@@ -8,6 +11,7 @@ from pyspark.sql.types import StructType
 from skymart import schemas
 from skymart.functions.calendar import Calendar
 from skymart.readings import dated_readings
+from skymart.warehouse.run_log import newest_entries
 
 
 @dataclass(frozen=True)
@@ -18,7 +22,9 @@ class Input:
     schema: StructType
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """The table's declared columns, without any that only name its partitions."""
+        rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return rows.selectExpr(*self.schema.names)
 
     def stream(
         self, spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None
@@ -43,3 +49,8 @@ LOAD_LOG_CHANGES = Input("load_log_changes", schemas.LOAD_LOG_CHANGES)
 def readings(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
     """The rows of the folder's silver table that have a city and a time in the calendar."""
     return dated_readings(SILVER.read(spark, data_dir), calendar)
+
+
+def loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per load in the folder's run log."""
+    return newest_entries(LOAD_LOG.read(spark, data_dir))

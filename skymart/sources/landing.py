@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from skymart.functions import payload, strict_json
 from skymart.functions.secrets import mask_body
+from skymart.parallel import together
 from skymart.schemas import PAYLOAD, STRING, record
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import CORE, QUARANTINE
-from skymart.warehouse.tables import TableSpec
+from skymart.warehouse.tables import Table, TableSpec
 
 FOLDER_COLUMN = "load"
 _FOLDER_PREFIX = "run-"
@@ -46,17 +47,15 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 def ingest(warehouse: Warehouse, landing_dir: str) -> None:
     """Store the decoded payloads and the corrupt lines of every load not ingested before."""
     lines = read_lines(warehouse.spark, landing_dir)
-    is_object = strict_json.is_object(F.col("line"))
-    parts = [
-        (LANDED_PAYLOADS, lines.where(is_object).withColumn("result", payload.decode("line"))),
-        (CORRUPT_LINES, lines.where(~is_object).withColumn("line", mask_body(F.col("line")))),
-    ]
-    for spec, rows in parts:
-        # One id per folder, and Spark lists the folders in this process anyway. As a literal
-        # filter, the ids keep the scan out of the folders that are done.
-        stored_loads = warehouse.read(spec).select("load_run_id").distinct()
-        done = [row.load_run_id for row in stored_loads.collect()]
-        warehouse.table(spec).append(rows.where(~F.col("load_run_id").isin(done)))
+    line = F.col("line")
+    # A filter on the decoded column would have Spark decode every line a second time.
+    decoded = lines.withColumn("result", F.explode(F.array_compact(F.array(payload.decode("line")))))
+    corrupt = lines.where(~strict_json.is_object(line)).withColumn("line", mask_body(line))
+    together(
+        warehouse.spark,
+        lambda: _append_new_loads(warehouse.table(LANDED_PAYLOADS), decoded),
+        lambda: _append_new_loads(warehouse.table(CORRUPT_LINES), corrupt),
+    )
 
 
 def line_accounts(warehouse: Warehouse) -> DataFrame:
@@ -80,3 +79,10 @@ def line_accounts(warehouse: Warehouse) -> DataFrame:
             F.max("dt").alias("last_dt"),
         )
     )
+
+
+def _append_new_loads(table: Table, rows: DataFrame) -> None:
+    # One id per folder, and Spark lists the folders in this process anyway. As a literal filter,
+    # the ids keep the scan out of the folders that are done.
+    done = [row.load_run_id for row in table.read().select("load_run_id").distinct().collect()]
+    table.append(rows.where(~F.col("load_run_id").isin(done)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.payload import FLAT_PATHS
+from skymart.parallel import together
 from skymart.schemas import MEASURES
 from skymart.sources import inputs
 from skymart.streaming import alerts, facts, ingest
@@ -75,8 +76,8 @@ def stream_closed_days(
     warehouse = warehouse or Warehouse(spark)
     # The files of a backlog needn't be in order of load time, so they all form one micro-batch.
     silver = inputs.SILVER.stream(spark, data_dir)
-    facts.closed_days(warehouse, silver).catch_up()
-    facts.late_readings(warehouse, silver).catch_up()
+    closed, late = facts.closed_days(warehouse, silver), facts.late_readings(warehouse, silver)
+    together(spark, closed.catch_up, late.catch_up)
     return _stored(warehouse, facts.CLOSED_DAYS)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import threading
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -45,6 +46,7 @@ class Warehouse:
         self.clock = clock
         self.calendar = calendar
         self._tables: dict[tuple[str, str], Table] = {}
+        self._creating = threading.Lock()
 
     def path(self, *parts: str) -> str:
         """A place inside the warehouse's folder."""
@@ -53,12 +55,13 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The table declared by `spec`, created on first use."""
         key = (spec.layer, spec.name)
-        if key not in self._tables:
-            name = f"{self._create_namespace(spec.layer)}.{spec.name}"
-            table = Table(self.spark, name, spec, self.calendar)
-            table.create(self.path(spec.layer, spec.name))
-            self._tables[key] = table
-        return self._tables[key]
+        with self._creating:
+            if key not in self._tables:
+                name = f"{self._create_namespace(spec.layer)}.{spec.name}"
+                table = Table(self.spark, name, spec, self.calendar)
+                table.create(self.path(spec.layer, f"{spec.name}.parquet"))
+                self._tables[key] = table
+            return self._tables[key]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows of a table."""
@@ -70,10 +73,13 @@ class Warehouse:
         return self.read(spec).select(*rows.columns)
 
     def adopt(self, spec: TableSpec, rows: DataFrame) -> Table:
-        """Start a table as a copy of `rows`, lineage and all. A table with rows is left alone."""
+        """Start a table as a copy of `rows`, lineage and all. A table with rows is left alone.
+
+        The rows are taken to come from files in load order, and are copied without a shuffle.
+        """
         table = self.table(spec)
-        if table.read().isEmpty():
-            table.append(rows)
+        if table.is_empty():
+            table.append(rows, clustered=True)
         return table
 
     def reset_namespace(self, layer: str) -> None:

@@ -100,9 +100,14 @@ def close_entries(
 
 
 def current_log(warehouse: Warehouse) -> DataFrame:
-    """One row per load, in its newest state."""
+    """One row per load of the warehouse, in its newest state."""
+    return newest_entries(warehouse.read(LOAD_LOG))
+
+
+def newest_entries(log: DataFrame) -> DataFrame:
+    """Of the entries that a log holds for each load, the one written last."""
     order = ["process_start_time", "process_end_time", "status"]
-    return latest_per_key(warehouse.read(LOAD_LOG), ["id"], order).select(*schemas.LOAD_LOG.names)
+    return latest_per_key(log, ["id"], order).select(*schemas.LOAD_LOG.names)
 
 
 def audit_trail(warehouse: Warehouse, spec: TableSpec) -> DataFrame:

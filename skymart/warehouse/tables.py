@@ -1,5 +1,6 @@
 """Catalog tables that are written by column name and replaced partition by partition."""
 
+import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,11 @@ from skymart.functions.calendar import Calendar
 from skymart.schemas import STRING, record
 from skymart.scratch import has_files
 
+# The run log says which loads are complete, so tables need no marker files.
+_OPTIONS = (
+    "partitionOverwriteMode 'dynamic', 'mapreduce.fileoutputcommitter.marksuccessfuljobs' 'false'"
+)
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -47,11 +53,14 @@ class Written:
 
 
 class Table:
-    """An external Parquet table with a single writer.
+    """An external Parquet table that one application writes, one write at a time.
 
     Partitions are overwritten dynamically: Spark writes the new files aside and swaps them in
     once the job has succeeded. A partitioned table can therefore be replaced by a query that
     reads it, and a job that fails or loses executors leaves the old rows in place.
+
+    Rows are `clustered` if each task holds few partitions already, as when they come unshuffled
+    from this table or from files in load order. Such rows are written without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, name: str, spec: TableSpec, calendar: Calendar):
@@ -59,6 +68,7 @@ class Table:
         self.name = name
         self.spec = spec
         self.calendar = calendar
+        self._writing = threading.Lock()
 
     def create(self, location: str) -> None:
         """Create the table unless it exists, taking over any files already at `location`."""
@@ -73,7 +83,7 @@ class Table:
         layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({record(**fields).toDDL()}) USING parquet {layout} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {sql_text(location)}"
+            f"OPTIONS ({_OPTIONS}) LOCATION {sql_text(location)}"
         )
         if attached and partitioning:
             self.spark.catalog.recoverPartitions(self.name)
@@ -88,6 +98,10 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [row.partition.split("=", 1)[1] for row in listed]
 
+    def is_empty(self) -> bool:
+        """Whether no row is stored. For a partitioned table the catalog alone can tell."""
+        return not self.partitions() if self.spec.partitioning else self.read().isEmpty()
+
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the partition column to rows that lack it."""
         partitioning = self.spec.partitioning
@@ -107,24 +121,28 @@ class Table:
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({record(**missing).toDDL()})")
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Add rows. Columns match by name: missing ones are null, unknown ones are ignored."""
-        return self._insert(rows, overwrite=False)
+        return self._insert(rows, overwrite=False, clustered=clustered)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> Written:
         """Add the rows whose keys are not stored yet, so that repeating the call adds nothing.
 
         Equal keys must fall in the same partition; only the partitions of `rows` are read.
         """
-        touched = self.partitions_of(rows) if self.spec.partitioning and self.partitions() else None
+        if self.is_empty():
+            return self.append(rows)
+        touched = self.partitions_of(rows) if self.spec.partitioning else None
         return self.append(rows.join(self.read(touched).select(*keys), list(keys), "left_anti"))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Written:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, *, clustered: bool = False
+    ) -> Written:
         """Make `rows` the content of the table, or of the given partitions, where they must lie."""
         if not self.spec.partitioning:
-            return self._insert(rows, overwrite=True)
+            return self._insert(rows, overwrite=True, clustered=clustered)
         replaced = [name for name in self.partitions() if partitions is None or name in partitions]
-        written = self._insert(rows, overwrite=True)
+        written = self._insert(rows, overwrite=True, clustered=clustered)
         for name in set(replaced) - set(written.partitions):
             self._clear(name)
         return written
@@ -143,7 +161,7 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.read().dtypes]
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> Written:
+    def _insert(self, rows: DataFrame, overwrite: bool, clustered: bool) -> Written:
         # Starting from the table's own shape also runs the write in the table's own session,
         # whose file listing would go stale if a stream's copy of the session did the writing.
         shape, partitioning = self._no_rows(), self.spec.partitioning
@@ -157,11 +175,12 @@ class Table:
         ]
         if partitioning:
             metrics.append(F.collect_set(self._partition).alias("partitions"))
-            if partitioning.regroup:
+            if partitioning.regroup and not clustered:
                 # Unlike `repartition`, this splits a large partition over as many tasks as needed.
                 aligned = aligned.hint("rebalance", partitioning.column)
         observation = Observation()
-        aligned.observe(observation, *metrics).write.insertInto(self.name, overwrite)
+        with self._writing:
+            aligned.observe(observation, *metrics).write.insertInto(self.name, overwrite)
         return Written(**observation.get)
 
     def _clear(self, partition: str) -> None:
