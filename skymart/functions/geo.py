@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
-_CURVE_BITS = 21
+_AXIS_BITS = 21
+# Of a cube with side 1, rounded up.
+_HALF_DIAGONAL = 0.87
 
 
 def is_position(lat: Column, lon: Column) -> Column:
@@ -54,17 +56,15 @@ def cell(at: Column, side: Column | float) -> Column:
     return F.struct(*[F.floor(at[axis] / side).alias(axis) for axis in AXES])
 
 
-def cells_near(low: Column, high: Column, reach: Column | float, side: Column | float) -> Column:
-    """The grid cubes that a box overlaps once it is widened by `reach`."""
-    xs, ys, zs = (
-        F.sequence(F.floor((low[axis] - reach) / side), F.floor((high[axis] + reach) / side))
-        for axis in AXES
-    )
+def cell_number(cube: Column) -> Column:
+    """A grid cube as one number, which is cheaper to shuffle. Unique for sides of 7 m and more."""
+    return (cube.x * 2**_AXIS_BITS + cube.y) * 2**_AXIS_BITS + cube.z
 
-    def pillar(x: Column, y: Column) -> Column:
-        return F.transform(zs, lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
 
-    return F.flatten(F.transform(xs, lambda x: F.flatten(F.transform(ys, lambda y: pillar(x, y)))))
+def touches_surface(cube: Column, side: Column | float) -> Column:
+    """False for the grid cubes that lie too deep or too high to hold any point of the globe."""
+    centre = _length([(cube[axis] + 0.5) * side for axis in AXES])
+    return F.abs(centre - EARTH_RADIUS_M) <= side * _HALF_DIAGONAL
 
 
 def bounding_box(at: Column) -> Column:
@@ -91,7 +91,7 @@ def greatest_chord(a: Column, b: Column) -> Column:
 
 def curve_index(at: Column) -> Column:
     """A point's place on a Z-order curve; points close on the curve tend to be close in space."""
-    steps_per_metre = (2**_CURVE_BITS - 1) / (2 * EARTH_RADIUS_M)
+    steps_per_metre = (2**_AXIS_BITS - 1) / (2 * EARTH_RADIUS_M)
     index = F.lit(0)
     for shift, axis in enumerate(AXES):
         steps = F.floor((at[axis] + EARTH_RADIUS_M) * steps_per_metre)

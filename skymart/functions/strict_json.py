@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MISFIT = "_misfit"
 _MARK = "'"
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 
 def is_object(text: Column) -> Column:
@@ -50,10 +50,10 @@ def decode(text: Column, schema: StructType) -> Column:
 
 
 def shape(text: Column) -> Column:
-    """Valid JSON with its strings emptied and its numbers zeroed, but with its keys unchanged."""
-    string = f'"{_CHARACTERS}"'
-    emptied = F.regexp_replace(text, rf'\G((?:[^"]++|{string}\s*+:)*+){string}', '$1""')
-    return F.regexp_replace(emptied, rf'\G(?<kept>(?:[^"\d-]++|{string})*+)-?\d++', "${kept}0")
+    """Valid JSON with its keys unchanged, but with a zero for every string and run of digits."""
+    before = rf'\G(?<before>(?:[^"\d-]++|"{_CHARACTERS}"\s*+:)*+)'
+    value = rf'(?:(?<quote>"){_CHARACTERS}"|-?\d++)'
+    return F.regexp_replace(text, before + value, "${before}${quote}0${quote}")
 
 
 def mark(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
-_TEXT_SHAPE = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_TEXT_SHAPE = r"\A\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -76,7 +76,12 @@ def to_text(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", _column(seconds), epoch).cast("string")
 
 
-def from_text(text: Column | str) -> Column:
-    """The timestamp that `yyyy-MM-dd HH:mm:ss` text names, or null if it names none."""
-    zoned = F.when(_column(text).rlike(_TEXT_SHAPE), F.concat(text, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+def day_of_text(text: Column | str) -> Column:
+    """The date in `yyyy-MM-dd HH:mm:ss` text, or null if the text names no time."""
+    return F.when(_column(text).rlike(_TEXT_SHAPE), _column(text)).try_cast("date")
+
+
+def seconds_of_text(text: Column | str) -> Column:
+    """The epoch time that `yyyy-MM-dd HH:mm:ss` text names, or null if it names none."""
+    hours, minutes, seconds = (F.substring(text, at, 2).try_cast("int") for at in (12, 15, 18))
+    return day_start(day_of_text(text)) + hours * SECONDS_PER_HOUR + minutes * 60 + seconds

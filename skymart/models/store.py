@@ -2,9 +2,9 @@
 
 import uuid
 
-from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import functions as F
 
+from skymart.models.training import Model
 from skymart.schemas import LONG, STRING, TIMESTAMP, record
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import MODEL
@@ -15,7 +15,7 @@ SAVED_MODELS = TableSpec(
 )
 
 
-def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
+def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
     """Save a model as the next version of `name`. It is listed only once it is complete."""
     folder = f"{name}-{uuid.uuid4().hex}"
     model.save(warehouse.path("models", folder))
@@ -29,10 +29,10 @@ def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
     saved.append(entry)
 
 
-def load_model(warehouse: Warehouse, name: str, kind: type[MLReadable]):
+def load_model(warehouse: Warehouse, name: str) -> Model:
     """The newest saved version of `name`."""
     versions = warehouse.read(SAVED_MODELS).where(F.col("name") == name)
     newest = versions.orderBy(F.desc("version")).first()
     if newest is None:
         raise LookupError(f"no model named {name!r} has been trained in this warehouse")
-    return kind.load(warehouse.path("models", newest.folder))
+    return Model.load(warehouse.path("models", newest.folder))

@@ -3,7 +3,6 @@
 import math
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from skymart.functions import utc
 from skymart.functions.measures import if_plausible
 from skymart.models.store import load_model, save_model
 from skymart.models.training import fit_linear, with_features
-from skymart.operators.ranks import nearest_rank, values_at_ranks
+from skymart.operators.ranks import nearest_rank, value_counts, values_at_ranks
 from skymart.plans.forecast import replay, with_later_temps
 from skymart.readings import city_hours
 from skymart.schemas import DOUBLE, INT, record
@@ -62,7 +61,7 @@ def train_temperature(warehouse: Warehouse, hourly: DataFrame, before: datetime)
 
 def predict_temperature(warehouse: Warehouse, hourly: DataFrame, since: datetime) -> DataFrame:
     """The saved model's forecasts from every hour since `since`, with the outcome where known."""
-    model = load_model(warehouse, TEMPERATURE_MODEL, LinearRegressionModel)
+    model = load_model(warehouse, TEMPERATURE_MODEL)
     cases = forecast_cases(hourly).where(utc.hour_start("hour") >= F.lit(since))
     return model.transform(with_features(cases, _features())).select(
         "city_id",
@@ -77,7 +76,8 @@ def predict_temperature(warehouse: Warehouse, hourly: DataFrame, since: datetime
 def learn_error_bands(warehouse: Warehouse, hourly: DataFrame, before: datetime) -> None:
     """Store, per lead, the exact 5th and 95th percentile of the day-mean forecast's past errors."""
     past = replay(hourly.where(utc.hour_start("hour") < F.lit(before)))
-    errors = past.select("lead_hours", (F.col("actual_temp") - F.col("forecast_temp")).alias("error"))
+    error = F.col("actual_temp") - F.col("forecast_temp")
+    errors = value_counts(past.withColumn("error", error), ["lead_hours"], "error")
     ranks = {"lower_offset": nearest_rank(5), "upper_offset": nearest_rank(95)}
     bands = values_at_ranks(errors, ["lead_hours"], "error", ranks, bucket_width=1 / 256)
     warehouse.table(ERROR_BANDS).replace(bands)

@@ -2,13 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions.measures import PLAUSIBLE_RANGES, if_plausible
+from skymart.scratch import cached
+
+Model = GeneralizedLinearRegressionModel
 
 _PRIOR_WEIGHT = 1e-3
 
@@ -27,22 +30,25 @@ def measure_features(measures: Iterable[str]) -> list[Column]:
 
 
 def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
-    """Add the vector column `features`."""
-    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
+    """Add the vector column `features`. Stating its size spares MLlib a job to find that out."""
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    size = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
+    return size.transform(rows.withColumn("features", vector))
 
 
-def fit_linear(rows: DataFrame, features: Sequence[Column], label: Column) -> LinearRegressionModel:
+def fit_linear(rows: DataFrame, features: Sequence[Column], label: Column) -> Model:
     """A lightly regularised least-squares fit, from the normal equations in a single pass."""
-    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    regression = GeneralizedLinearRegression(regParam=1e-4, weightCol="weight")
     return regression.fit(_examples(rows, features, label, prior_labels=1))
 
 
-def fit_logistic(
-    rows: DataFrame, features: Sequence[Column], label: Column
-) -> LogisticRegressionModel:
-    """A lightly regularised logistic regression for a true-or-false label."""
-    regression = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight")
-    return regression.fit(_examples(rows, features, label, prior_labels=2))
+def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column) -> Model:
+    """A lightly regularised logistic regression, whose prediction is the chance of a true label."""
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-3, tol=1e-2, weightCol="weight"
+    )
+    with cached(_examples(rows, features, label, prior_labels=2)) as examples:
+        return regression.fit(examples)
 
 
 def _examples(

@@ -2,9 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +33,7 @@ def train_gusts(warehouse: Warehouse, winds: DataFrame, before: datetime) -> Non
 
 def fill_gusts(warehouse: Warehouse, winds: DataFrame) -> DataFrame:
     """Estimate every reading's gust with the saved model, and use that where it is missing."""
-    model = load_model(warehouse, GUST_MODEL, LinearRegressionModel)
+    model = load_model(warehouse, GUST_MODEL)
     estimate = F.greatest("prediction", F.lit(0.0))
     return model.transform(with_features(winds, measure_features(_GUST_INPUTS))).select(
         "obs_id",
@@ -68,6 +65,6 @@ def train_precipitation(warehouse: Warehouse, labelled: DataFrame, before: datet
 
 def score_precipitation(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add the saved classifier's `wet_probability` to any rows that have the ten measures."""
-    model = load_model(warehouse, PRECIPITATION_MODEL, LogisticRegressionModel)
+    model = load_model(warehouse, PRECIPITATION_MODEL)
     scored = model.transform(with_features(rows, measure_features(MEASURES)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("wet_probability"))
+    return scored.select(*rows.columns, F.col("prediction").alias("wet_probability"))

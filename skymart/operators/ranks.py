@@ -16,34 +16,35 @@ def nearest_rank(percent: int) -> Rank:
     return lambda n: F.call_function("div", n * percent + 99, F.lit(100))
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `count` of each distinct `value` of each key. Null keys and values are skipped."""
+    known = reduce(and_, [F.col(name).isNotNull() for name in (*keys, value)])
+    return rows.where(known).groupBy(*keys, value).count()
+
+
 def values_at_ranks(
-    rows: DataFrame,
+    counts: DataFrame,
     keys: Sequence[str],
     value: str,
     ranks: Mapping[str, Rank],
     bucket_width: float,
-    weight: str | None = None,
 ) -> DataFrame:
     """One row per key, with `value_count` and the value at each of `ranks` in ascending order.
 
-    Equal values are counted first, then the counts are summed per bucket of `bucket_width`. A
-    key's bucket totals show which bucket holds a rank, and only that bucket is sorted. Choose a
-    width that cuts the usual range of values into some hundreds of buckets or more; it has no
-    effect on the result. Null keys and values are skipped; `weight` counts a row that many times.
+    `counts`, as made by `value_counts`, are summed per bucket of `bucket_width`. A key's bucket
+    totals show which bucket holds a rank, and only that bucket is sorted. Choose a width that cuts
+    the range of values into some hundreds of buckets or more; it has no effect on the result.
     """
     keys = list(keys)
-    counts = (
-        rows.where(reduce(and_, [F.col(name).isNotNull() for name in (*keys, value)]))
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("_count"))
-        .withColumn("_bucket", F.floor(F.col("_value") / bucket_width))
-    )
+    # A bucket that cannot be null adds no filter to the join, so both uses share one shuffle.
+    bucket = F.coalesce(F.floor(F.col(value) / bucket_width), F.lit(0))
+    counts = counts.select(*keys, F.col(value).alias("_value"), "count", bucket.alias("_bucket"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     all_buckets = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, size = F.col("_before"), F.col("_size")
     wanted_buckets = (
         counts.groupBy(*keys, "_bucket")
-        .agg(F.sum("_count").alias("_size"))
+        .agg(F.sum("count").alias("_size"))
         .withColumns(
             {
                 "_before": F.sum(size).over(by_bucket) - size,
@@ -60,22 +61,17 @@ def values_at_ranks(
     ]
     return (
         counts.join(wanted_buckets, [*keys, "_bucket"])
-        .withColumn("_reached", before + F.sum("_count").over(by_value))
+        .withColumn("_reached", before + F.sum("count").over(by_value))
         .groupBy(*keys)
         .agg(F.max("value_count").alias("value_count"), *first_reaching)
     )
 
 
 def median_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    bucket_width: float,
-    weight: str | None = None,
+    counts: DataFrame, keys: Sequence[str], value: str, name: str, bucket_width: float
 ) -> DataFrame:
     """Each key's exact median, as `name`. For an even count it is the mean of the middle two."""
     lower = nearest_rank(50)
     ranks = {"_lower": lower, "_upper": lambda n: lower(n + 1)}
-    middle = values_at_ranks(rows, keys, value, ranks, bucket_width, weight)
+    middle = values_at_ranks(counts, keys, value, ranks, bucket_width)
     return middle.select(*keys, (F.col("_lower") / 2 + F.col("_upper") / 2).alias(name))

@@ -17,6 +17,7 @@ from skymart.operators.latest import top_per_key
 from skymart.operators.skew import salted_join
 from skymart.scratch import materialize
 
+MIN_RADIUS_M = 20
 _SPLITS_PER_AXIS = 4
 # Distances are compared in whole metres, so a point this much further away can still tie.
 _TIE_MARGIN_M = 1.001
@@ -24,6 +25,8 @@ _TIE_MARGIN_M = 1.001
 
 def cell_side(radius_m: float) -> float:
     """The side of a grid in which any two points of one cell are within `radius_m`."""
+    if radius_m < MIN_RADIUS_M:
+        raise ValueError(f"the grid resolves radii from {MIN_RADIUS_M} m, not {radius_m} m")
     return 0.999 * geo.chord_of_arc(radius_m) / math.sqrt(3)
 
 
@@ -35,9 +38,8 @@ def adjacent_cells(cells: DataFrame, radius_m: float, groups: Sequence[str] = ()
     to 125 partners, however many points there are.
     """
     reach, box = geo.chord_of_arc(radius_m), F.col("box")
-    around = geo.cells_near(box.low, box.high, reach, cell_side(radius_m))
     return (
-        cells.withColumn("other_cell", F.explode(around))
+        _with_cells_near(cells, "other_cell", box.low, box.high, reach, cell_side(radius_m))
         .join(_as_other(cells, groups), [*groups, "other_cell"])
         .where(geo.least_chord(box, F.col("other_box")) <= reach)
     )
@@ -83,9 +85,7 @@ def nearest_others(members: DataFrame, member: str, count: int) -> DataFrame:
     levels = [row.level for row in searches.select("level").distinct().collect()]
 
     at, side = F.col("point"), F.pow(2, "level")
-    searched_cells = searches.withColumn(
-        "cell", F.explode(geo.cells_near(at, at, F.col("radius"), side))
-    )
+    searched_cells = _with_cells_near(searches, "cell", at, at, F.col("radius"), side)
     gridded = (
         targets.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
         .withColumn("cell", geo.cell(at, side))
@@ -110,6 +110,18 @@ def nearest_others(members: DataFrame, member: str, count: int) -> DataFrame:
     )
 
 
+def _with_cells_near(
+    rows: DataFrame, name: str, low: Column, high: Column, reach: Column | float, side: Column | float
+) -> DataFrame:
+    """Repeat each row for every grid cell that its box overlaps once it is widened by `reach`."""
+    spread = rows
+    for axis in geo.AXES:
+        first, last = F.floor((low[axis] - reach) / side), F.floor((high[axis] + reach) / side)
+        spread = spread.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+    cell = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in geo.AXES])
+    return spread.where(geo.touches_surface(cell, side)).select(*rows.columns, cell.alias(name))
+
+
 def _with_search_radius(targets: DataFrame, count: int) -> DataFrame:
     """Add a `radius` that holds `count` other targets, and the grid `level` that matches it.
 

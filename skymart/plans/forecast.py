@@ -32,7 +32,7 @@ def with_typed_columns(fact: DataFrame) -> DataFrame:
         return fact
     return fact.withColumns(
         {
-            "observed_at": utc.from_text("date_text"),
+            "observed_at": F.timestamp_seconds(utc.seconds_of_text("date_text")),
             "is_forecast": F.col("forecast_flag").eqNullSafe("True"),
         }
     )

@@ -34,7 +34,7 @@ TEXT_HOURLY_FACT = TableSpec(
     LEGACY,
     "hourly_weather",
     schemas.LEGACY_HOURLY,
-    by_event_day(lambda: F.unix_seconds(utc.from_text("date_text"))),
+    by_event_day(lambda: utc.seconds_of_text("date_text")),
 )
 
 
@@ -50,7 +50,8 @@ def hour_of_day_fact(readings: DataFrame) -> DataFrame:
 
     The hour itself serves as `time_id`. Slots start at 1, so the hour after midnight is lost.
     """
-    slotted = readings.withColumn("time_id", utc.hour_of_day("hour")).where(F.col("time_id") > 0)
+    after_first_hour = readings.where(~F.col("date_text").contains(" 00:"))
+    slotted = after_first_hour.withColumn("time_id", utc.hour_of_day("hour"))
     winners = latest_per_key(
         slotted, ["city_id", "time_id"], LOAD_ORDER, [*MEASURES, "day", "load_run_id"]
     )
@@ -107,9 +108,10 @@ def shifted_forecast(fact: DataFrame, cities: DataFrame, calendar: Calendar) ->
         .join(cities.select("city_id"), "city_id")
         .withColumn("wind_speed", speed - speed % 1)
     )
+    city_days = materialize(city_days, "city-days")
     current = city_days.join(_last_loads(city_days, "created_on"), ["day", "created_on"])
     kept = salted_join(rows.drop(*smoothed), current, [*city_day, "created_on"])
-    kept = materialize(kept.withColumn("date_key_id", utc.date_key("day")), "smoothed")
+    kept = kept.withColumn("date_key_id", utc.date_key("day"))
     last_first = [F.desc("time_id"), F.desc("observed_at"), F.desc("obs_id")]
     copies = top_per_key(kept, ["city_id"], last_first, HORIZON_HOURS, "place").withColumns(
         {"time_id": F.col("time_id") + 1, "is_forecast": F.lit(True)}

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from skymart.functions import payload, strict_json
 from skymart.functions.payload import HTTP_OK, HTTP_THROTTLED
-from skymart.operators.ranks import nearest_rank, values_at_ranks
+from skymart.operators.ranks import nearest_rank, value_counts, values_at_ranks
 from skymart.operators.sequences import as_of_join
 from skymart.operators.skew import salted_join
 from skymart.schemas import PAYLOAD
@@ -42,7 +42,8 @@ def poll_health(responses: DataFrame) -> DataFrame:
     counts = requests.drop("load_run_id", "request_id").columns
     polls = requests.groupBy("load_run_id").agg(*[F.sum(name).alias(name) for name in counts])
     ranks = {"p95_latency_ms": nearest_rank(95)}
-    latency = values_at_ranks(attempts, ["load_run_id"], "latency_ms", ranks, bucket_width=2**14)
+    latencies = value_counts(attempts, ["load_run_id"], "latency_ms")
+    latency = values_at_ranks(latencies, ["load_run_id"], "latency_ms", ranks, bucket_width=2**14)
     return polls.join(latency.drop("value_count"), "load_run_id", "left")
 
 

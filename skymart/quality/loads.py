@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions import utc
-from skymart.operators.ranks import nearest_rank, values_at_ranks
+from skymart.operators.ranks import nearest_rank, value_counts, values_at_ranks
 from skymart.sources.city_list import listed_cities
 from skymart.warehouse.layout import BRONZE, SILVER
 from skymart.warehouse.run_log import COMPLETED
@@ -83,14 +83,13 @@ def log_health(log: DataFrame) -> DataFrame:
 
 def lateness(silver: DataFrame) -> DataFrame:
     """Per city, the seconds from a reading to its load: exact median, 99th percentile and most."""
-    delay = F.col("delay")
-    delays = silver.where(F.col("city_id").isNotNull() & F.col("dt").isNotNull()).select(
-        "city_id", (F.unix_seconds("created_on") - F.col("dt")).alias("delay")
-    )
+    delay, count = F.col("delay"), F.col("count")
+    timed = silver.withColumn("delay", F.unix_seconds("created_on") - F.col("dt"))
+    delays = value_counts(timed, ["city_id"], "delay")
     counts = delays.groupBy("city_id").agg(
-        F.count("*").alias("readings"),
-        F.count_if(delay < 0).alias("future_rows"),
-        F.count_if(delay > LATE_AFTER_SECONDS).alias("late_rows"),
+        F.sum(count).alias("readings"),
+        F.sum(F.when(delay < 0, count).otherwise(0)).alias("future_rows"),
+        F.sum(F.when(delay > LATE_AFTER_SECONDS, count).otherwise(0)).alias("late_rows"),
         F.max(delay).alias("max_delay"),
     )
     ranks = {"median_delay": nearest_rank(50), "p99_delay": nearest_rank(99)}

@@ -2,16 +2,18 @@
 
 Comparing every city with each of its neighbours would take quadratic time in a crowded area.
 Instead, counts per grid cell first prove most rows to be in order. Exact medians are taken only
-for the rest, and only once for all cities that share a position.
+for the rest, and only once for all cities that share a position, or site.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions import geo, utc
+from skymart.functions.measures import PLAUSIBLE_RANGES
 from skymart.operators.ranks import nearest_rank, values_at_ranks
 from skymart.operators.skew import salted_join
 from skymart.operators.spatial import adjacent_cells, cell_side
+from skymart.parallel import together
 from skymart.scratch import materialize
 
 MIN_NEIGHBOURS = 2
@@ -26,10 +28,14 @@ def disagreements(
 
     Neighbours are the other cities within `radius_m` that have a temperature in the same hour.
     """
-    cell = geo.cell(F.col("point"), cell_side(radius_m))
-    cities = materialize(points.withColumn("cell", cell), "cities")
-    rows = materialize(hourly.join(cities, "city_id"), "placed-temperatures")
-    cell_pairs = _cell_pairs(cities, radius_m)
+    cube = geo.cell(F.col("point"), cell_side(radius_m))
+    cities = materialize(points.withColumn("cell", cube), "cities")
+    placed = hourly.join(cities, "city_id").withColumn("cell", geo.cell_number(F.col("cell")))
+    rows, cell_pairs = together(
+        hourly.sparkSession,
+        lambda: materialize(placed, "placed-temperatures"),
+        lambda: materialize(_cell_pairs(cities, radius_m), "cell-pairs"),
+    )
     suspects = materialize(_suspects(rows, cell_pairs, tolerance), "suspects")
     middles = _middle_temperatures(suspects, rows, cell_pairs, radius_m)
 
@@ -39,7 +45,7 @@ def disagreements(
 
     difference = F.round(F.abs(F.col("temp") - F.col("neighbour_median")), 6)
     return (
-        salted_join(suspects, middles, ["point", "hour"])
+        salted_join(suspects, middles, ["hour", "point"])
         .select(
             "city_id",
             utc.hour_start("hour").alias("hour_start"),
@@ -55,7 +61,8 @@ def _cell_pairs(cities: DataFrame, radius_m: float) -> DataFrame:
     """Cells that may hold neighbours, and whether it is `certain` that all their cities are."""
     cells = cities.groupBy("cell").agg(geo.bounding_box(F.col("point")).alias("box"))
     certain = geo.greatest_chord(F.col("box"), F.col("other_box")) <= geo.chord_of_arc(radius_m)
-    return adjacent_cells(cells, radius_m).select("cell", "other_cell", certain.alias("certain"))
+    numbers = [geo.cell_number(F.col(name)).alias(name) for name in ("cell", "other_cell")]
+    return adjacent_cells(cells, radius_m).select(*numbers, certain.alias("certain"))
 
 
 def _suspects(rows: DataFrame, cell_pairs: DataFrame, tolerance: int) -> DataFrame:
@@ -63,48 +70,42 @@ def _suspects(rows: DataFrame, cell_pairs: DataFrame, tolerance: int) -> DataFra
 
     A median can be too far above a row only if at least half of the neighbours are. That is ruled
     out if the possible neighbours that may be so warm are fewer than the certain ones that aren't.
-    The same holds for too far below.
+    The same holds for too far below. Wild values share the two outermost degrees, which limits the
+    counts per cell and hour; rows with such values are never cleared.
     """
-    binned = rows.withColumn("degree", F.floor("temp").cast("double"))
-    around = (
-        binned.groupBy(F.col("cell").alias("other_cell"), "hour", "degree")
-        .count()
-        .join(cell_pairs, "other_cell")
-        .groupBy("cell", "hour", "degree")
-        .agg(
-            F.sum("count").alias("possible"),
-            F.sum(F.col("count") * F.col("certain").cast("int")).alias("certain"),
-        )
+    low, high = PLAUSIBLE_RANGES["temp"]
+    outermost = [low - tolerance, high + tolerance]
+    degree = F.floor(F.least(F.greatest("temp", F.lit(outermost[0])), F.lit(outermost[1])))
+    keys = ["cell", "hour", "degree"]
+    binned = rows.withColumn("degree", degree)
+    bins = binned.groupBy(*keys).count()
+    around = bins.toDF("other_cell", "hour", "other_degree", "count").join(cell_pairs, "other_cell")
+    count, excess = F.col("count"), F.col("other_degree") - F.col("degree")
+
+    def may_prevail(is_far: Column) -> Column:
+        lead = F.sum(F.when(is_far, count).when(F.col("certain"), -count))
+        # The certain ones include the row itself.
+        return F.bool_or(is_far) & (lead >= -1)
+
+    is_doubtful = (F.sum(count) > MIN_NEIGHBOURS) & (
+        F.col("degree").isin(outermost)
+        | may_prevail(excess >= tolerance)
+        | may_prevail(excess <= -tolerance)
     )
-    by_degree = Window.partitionBy("cell", "hour").orderBy("degree")
-    whole = by_degree.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def total(count: str) -> Column:
-        return F.sum(count).over(whole)
-
-    def up_to(count: str, offset: int) -> Column:
-        frame = by_degree.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum(count).over(frame), F.lit(0))
-
-    def may_prevail(far: Column, others: Column) -> Column:
-        # `others` includes the row itself.
-        return (far > 0) & (far >= others - 1)
-
-    warmer = total("possible") - up_to("possible", tolerance - 1)
-    colder = up_to("possible", -tolerance)
-    doubtful = (total("possible") > MIN_NEIGHBOURS) & (
-        may_prevail(warmer, up_to("certain", tolerance - 1))
-        | may_prevail(colder, total("certain") - up_to("certain", -tolerance))
+    doubtful_bins = (
+        around.join(bins.select(*keys), ["cell", "hour"])
+        .groupBy(*keys)
+        .agg(is_doubtful.alias("doubtful"))
+        .where("doubtful")
+        .select(*keys)
     )
-    keys = ["cell", "hour", "degree"]
-    doubtful_bins = around.withColumn("doubtful", doubtful).where("doubtful").select(*keys)
     return salted_join(binned, doubtful_bins, keys).drop("degree")
 
 
 def _middle_temperatures(
     suspects: DataFrame, rows: DataFrame, cell_pairs: DataFrame, radius_m: float
 ) -> DataFrame:
-    """Per suspect point and hour, the middle values of all temperatures in reach, its own too."""
+    """Per suspect site and hour, the middle values of all temperatures in reach, its own too."""
     searches = (
         suspects.select("cell", "point", "hour")
         .distinct()
@@ -120,6 +121,7 @@ def _middle_temperatures(
         counted=others,
         rows_per_slice=_TEMPERATURES_PER_SLICE,
     ).where(geo.chord(F.col("point"), F.col("other_point")) <= geo.chord_of_arc(radius_m))
+    counts = in_reach.groupBy("hour", "point", "temp").agg(F.sum("count").alias("count"))
     half = nearest_rank(50)
     ranks = {
         "lower": lambda n: half(n - 1),
@@ -127,4 +129,4 @@ def _middle_temperatures(
         "upper": half,
         "after_upper": lambda n: half(n) + 1,
     }
-    return values_at_ranks(in_reach, ["point", "hour"], "temp", ranks, 4.0, weight="count")
+    return values_at_ranks(materialize(counts, "in-reach"), ["hour", "point"], "temp", ranks, 16.0)

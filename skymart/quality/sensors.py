@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skymart.functions import utc
 from skymart.functions.measures import is_plausible
 from skymart.operators.latest import latest_per_key, top_per_key
-from skymart.operators.ranks import median_per_key
+from skymart.operators.ranks import median_per_key, value_counts
 from skymart.operators.sequences import equal_runs
 from skymart.operators.skew import salted_join
 from skymart.schemas import MEASURES
@@ -59,15 +59,13 @@ def temperature_anomalies(readings: DataFrame, threshold: float = 5.0) -> DataFr
     """
     city = ["city_id"]
     measured = readings.where(F.col("temp").isNotNull()).select("obs_id", "city_id", "dt", "temp")
-    counts = materialize(measured.distinct().groupBy("city_id", "temp").count(), "temperatures")
-
-    def city_medians(rows: DataFrame, value: str, name: str) -> DataFrame:
-        return median_per_key(rows, city, value, name, bucket_width=1.0, weight="count")
-
-    medians = materialize(city_medians(counts, "temp", "city_median"), "medians")
+    counts = materialize(value_counts(measured.distinct(), city, "temp"), "temperatures")
+    medians = materialize(median_per_key(counts, city, "temp", "city_median", 2.0), "medians")
     deviation = F.col("temp") - F.col("city_median")
     spreads = salted_join(counts, medians, city).withColumn("spread", F.abs(deviation))
-    yardsticks = medians.join(city_medians(spreads, "spread", "city_mad"), city)
+    yardsticks = materialize(
+        median_per_key(spreads, medians.columns, "spread", "city_mad", 2.0), "yardsticks"
+    )
     return (
         salted_join(measured, yardsticks, city)
         .withColumn("score", F.try_divide(deviation, "city_mad"))

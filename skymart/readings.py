@@ -19,14 +19,19 @@ LOAD_ORDER = ("created_on", "dt", "obs_id")
 
 def dated_readings(silver: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows that have a city and a time in the calendar, with their UTC `day` and `hour`."""
-    return _with_day_and_hour(silver.where(calendar.covers(F.col("dt"))))
+    return silver.where(F.col("city_id").isNotNull() & calendar.covers(F.col("dt"))).withColumns(
+        {"day": utc.day("dt"), "hour": utc.hour("dt")}
+    )
 
 
 def text_dated_readings(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """Like `dated_readings`, but taking the time from `date_text`, as the legacy facts do."""
-    covered = rows.where(calendar.covers_text(F.col("date_text")))
-    timed = covered.withColumn("dt", F.unix_seconds(utc.from_text("date_text")))
-    return _with_day_and_hour(timed.where(F.col("dt").isNotNull()))
+    seconds = utc.seconds_of_text("date_text")
+    return (
+        rows.where(F.col("city_id").isNotNull() & calendar.covers_text(F.col("date_text")))
+        .withColumns({"dt": seconds, "day": utc.day_of_text("date_text"), "hour": utc.hour(seconds)})
+        .where(F.col("day").isNotNull())
+    )
 
 
 def touched_days(readings: DataFrame) -> list[str]:
@@ -75,8 +80,3 @@ def city_points(silver: DataFrame) -> DataFrame:
     lat, lon = F.col("lat"), F.col("lon")
     placed = current_cities(silver, ["lat", "lon"]).where(geo.is_position(lat, lon))
     return placed.select("city_id", geo.point(lat, lon).alias("point"))
-
-
-def _with_day_and_hour(rows: DataFrame) -> DataFrame:
-    known = rows.where(F.col("city_id").isNotNull())
-    return known.withColumns({"day": utc.day("dt"), "hour": utc.hour("dt")})

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from skymart.functions import payload, utc
 from skymart.operators.sequences import sessions
 from skymart.operators.skew import salted_join
-from skymart.readings import dated_readings
+from skymart.readings import city_hours, dated_readings
 from skymart.schemas import DOUBLE, INT, LONG, TIMESTAMP, record
+from skymart.scratch import cached
 from skymart.sources.city_list import cities_to_poll
-from skymart.streaming.flow import Flow, cached
+from skymart.streaming.flow import Flow
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import BY_READING_DAY, STREAM, by_day_of
 from skymart.warehouse.tables import TableSpec
@@ -62,7 +63,7 @@ INCIDENTS = TableSpec(
 
 def gale_periods(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """The three-hour periods, sliding by the hour, in which a listed city had a gale gust."""
-    hours = readings.groupBy("city_id", utc.hour_start(utc.hour("dt")).alias("hour_start")).agg(
+    hours = readings.groupBy("city_id", utc.hour("dt").alias("hour")).agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("wind_gust") >= GALE_GUST).alias("gale_readings"),
         F.max("wind_gust").alias("max_gust"),
@@ -71,7 +72,10 @@ def gale_periods(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
     return (
         hours.join(cities_to_poll(cities), "city_id")
-        .groupBy("city_id", F.window("hour_start", "3 hours", "1 hour"))
+        # Gales are rare, and only the hours around one need to be copied into their periods.
+        .withColumn("gust_around", F.max("max_gust").over(city_hours().rangeBetween(-2, 2)))
+        .where(F.col("gust_around") >= GALE_GUST)
+        .groupBy("city_id", F.window(utc.hour_start("hour"), "3 hours", "1 hour"))
         .agg(
             F.col("window.start").alias("period_start"),
             F.sum("readings").alias("readings"),

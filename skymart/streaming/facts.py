@@ -13,7 +13,8 @@ from skymart.plans.forecast import HORIZON_HOURS, lead_hours
 from skymart.plans.hourly import hourly_fact, merge_hours
 from skymart.readings import LOAD_ORDER, dated_readings, hourly_rows, touched_days, with_date_key
 from skymart.schemas import DOUBLE, INT, LONG, MEASURES, SILVER, STRING, TIMESTAMP, record
-from skymart.streaming.flow import BY_BATCH, Flow, cached, write_batch
+from skymart.scratch import cached
+from skymart.streaming.flow import BY_BATCH, Flow, write_batch
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import BY_DATE_KEY, DAILY_FACT, HOURLY_FACT, IN_ONE_PIECE, STREAM
 from skymart.warehouse.tables import TableSpec

@@ -55,15 +55,6 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace(rows.withColumn(BY_BATCH.column, F.lit(str(batch_id))), [str(batch_id)])
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while one micro-batch uses them several times."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

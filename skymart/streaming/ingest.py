@@ -9,7 +9,8 @@ from skymart.plans.bronze import decode_answers
 from skymart.plans.silver import flatten
 from skymart.readings import dated_readings
 from skymart.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
-from skymart.streaming.flow import BY_BATCH, Flow, cached, write_batch
+from skymart.scratch import cached
+from skymart.streaming.flow import BY_BATCH, Flow, write_batch
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import ANSWER, BY_READING_DAY, SILVER, STREAM, by_day_of
 from skymart.warehouse.run_log import COMPLETED

@@ -72,20 +72,11 @@ class Table:
 
     def create(self, location: str) -> None:
         """Create the table unless it exists, taking over any files already at `location`."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        partitioning, attached = self.spec.partitioning, has_files(self.spark, location)
-        fields = {field.name: field.dataType for field in self.spec.schema}
-        if partitioning:
-            fields[partitioning.column] = STRING
-        for field in self._stored_fields(location) if attached else []:
-            fields.setdefault(field.name, field.dataType)
-        layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({record(**fields).toDDL()}) USING parquet {layout} "
-            f"OPTIONS ({_OPTIONS}) LOCATION {sql_text(location)}"
-        )
-        if attached and partitioning:
+        attached = has_files(self.spark, location)
+        if not self.spark.catalog.tableExists(self.name):
+            self._declare(location, self._stored_fields(location) if attached else [])
+        if attached and self.spec.partitioning:
+            # Even a lasting metastore lags behind the files if a run stopped between the two.
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -151,6 +142,19 @@ class Table:
     def _partition(self) -> Column:
         return F.col(self.spec.partitioning.column)
 
+    def _declare(self, location: str, stored_fields: Sequence[StructField]) -> None:
+        partitioning = self.spec.partitioning
+        fields = {field.name: field.dataType for field in self.spec.schema}
+        if partitioning:
+            fields[partitioning.column] = STRING
+        for field in stored_fields:
+            fields.setdefault(field.name, field.dataType)
+        layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({record(**fields).toDDL()}) USING parquet {layout} "
+            f"OPTIONS ({_OPTIONS}) LOCATION {sql_text(location)}"
+        )
+
     def _stored_fields(self, location: str) -> list[StructField]:
         """The columns in existing files, including any that an earlier session added."""
         if self.spark.read.schema(self.spec.schema).parquet(location).isEmpty():
