@@ -16,7 +16,7 @@ from skymart.session import build_session
 from skymart.sources import inputs
 from skymart.sources.endpoint import HttpEndpoint, PollPolicy
 from skymart.sources.polling import poll_cities
-from skymart.warehouse.catalog import DEFAULT_AUTHOR, Warehouse
+from skymart.warehouse.catalog import DEFAULT_AUTHOR, Warehouse, utc_now
 from skymart.warehouse.layout import HOURLY_FACT
 
 # The key comes from the environment, since arguments show up in process lists and in Spark's logs.
@@ -57,6 +57,8 @@ def _poll(options: argparse.Namespace) -> None:
     api_key = os.environ.get(KEY_VARIABLE)
     if not api_key:
         raise SystemExit(f"set {KEY_VARIABLE} to the weather service's API key")
+    if not options.first_day <= utc_now().date() <= options.last_day:
+        raise SystemExit("today is outside the calendar: set --first-day and --last-day")
     policy = PollPolicy(requests_per_second=options.requests_per_second, lanes=options.lanes)
     warehouse, endpoint = _warehouse(options), HttpEndpoint(options.url)
     cities = inputs.CITIES.read(warehouse.spark, options.data)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skymart.schemas import MEASURES
 
 FREEZING_POINT = 273.15
+TEMPERATURES = ("temp", "temp_min", "temp_max")
 
 # The daily fact's column for each measure, in the fact's column order.
 MEAN_COLUMNS = {

@@ -1,7 +1,10 @@
 """Decoding, judging and flattening the endpoint's answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from skymart.functions import strict_json, utc
 from skymart.schemas import PAYLOAD
@@ -54,6 +57,17 @@ def flat_columns() -> list[Column]:
     ]
 
 
+def leaf_columns(value: Column, kind: DataType = PAYLOAD, path: Sequence[str] = ()) -> list[Column]:
+    """Every leaf of a payload, named by its path. A list shows its size and its first entry."""
+    if isinstance(kind, StructType):
+        members = [(value[field.name], field.dataType, [*path, field.name]) for field in kind]
+        return [leaf for member in members for leaf in leaf_columns(*member)]
+    if isinstance(kind, ArrayType):
+        size = F.array_size(value).alias("_".join([*path, "count"]))
+        return [size, *leaf_columns(F.get(value, 0), kind.elementType, path)]
+    return [value.alias("_".join(path))]
+
+
 def missing_key() -> Column:
     """Which key the payload in `result` lacks to be a reading; null if it has both."""
     no_id, no_dt = F.col("result.id").isNull(), F.col("result.dt").isNull()

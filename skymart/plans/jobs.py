@@ -9,12 +9,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.functions import payload
 from skymart.functions.calendar import DEFAULT_CALENDAR, Calendar
-from skymart.functions.payload import FLAT_PATHS
 from skymart.operators.latest import MERGE_ACTION
 from skymart.plans import bronze, daily, dimensions, hourly, legacy, pipeline, rollback, silver
 from skymart.plans.forecast import HORIZON_HOURS, add_forecast, smooth
-from skymart.quality.star import city_day_trace
+from skymart.quality.star import city_day_trace, dimension_usage
 from skymart.readings import dated_readings, touched_days
 from skymart.schemas import CITY_ATTRIBUTES, LINEAGE, MEASURES, READING
 from skymart.sources import inputs
@@ -60,6 +60,15 @@ def response_quarantine(
     return rejected.select("request_id", "response_id", "city_id", "status", "reason", "error")
 
 
+def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every field of every fetched body as the payload schema types it."""
+    bodies = inputs.RESPONSES.read(spark, data_dir).select("response_id", "body").distinct()
+    result = F.col("result")
+    return bodies.withColumn("result", payload.decode()).select(
+        "response_id", result.isNotNull().alias("decoded"), *payload.leaf_columns(result)
+    )
+
+
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every bronze payload as a flat row, without judging it."""
     return silver.flatten(inputs.BRONZE.read(spark, data_dir)).select(*READING)
@@ -77,7 +86,7 @@ def silver_observations(
         run_id, load_time = "silver-1", datetime(2025, 1, 2, tzinfo=UTC)
         warehouse = Warehouse(spark, author="six o'clock job", clock=lambda: load_time)
     load = silver.load_silver(warehouse, inputs.BRONZE.read(spark, data_dir), run_id)
-    return load.stored_rows().select("obs_id", "dt", "observed_at", *FLAT_PATHS, *LINEAGE)
+    return load.stored_rows().select("obs_id", "dt", "observed_at", *payload.FLAT_PATHS, *LINEAGE)
 
 
 def silver_add_column(
@@ -128,6 +137,20 @@ def run_log_upsert(
     return run_log.current_log(warehouse)
 
 
+def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the date dimension, and count the readings and cities that each day keys."""
+    warehouse = warehouse or Warehouse(spark)
+    days = warehouse.publish(layout.DIM_DATE, dimensions.date_dimension(spark, warehouse.calendar))
+    return dimension_usage(days, "date_key_id", inputs.readings(spark, data_dir, warehouse.calendar))
+
+
+def dim_time(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the time dimension, and count the readings and cities that each slot keys."""
+    warehouse = warehouse or Warehouse(spark)
+    slots = warehouse.publish(layout.DIM_TIME, dimensions.time_dimension(spark))
+    return dimension_usage(slots, "time_id", inputs.readings(spark, data_dir, warehouse.calendar))
+
+
 def dim_city(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the city dimension from each city's most recently loaded description."""
     warehouse = warehouse or Warehouse(spark)
@@ -260,6 +283,15 @@ def smooth_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth(inputs.LEGACY_HOURLY.read(spark, data_dir))
 
 
+def smooth_hourly_literal(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Smooth the hourly fact the legacy way: all measures but `temp`, in each day's last load."""
+    fact = inputs.LEGACY_HOURLY.read(spark, data_dir)
+    smoothed = legacy.smoothed_last_loads(fact, _observed_cities(spark, data_dir), calendar)
+    return smoothed.select("obs_id", *_CITY_DAY, "time_id", *MEASURES)
+
+
 def forecast(
     spark: SparkSession,
     data_dir: str,
@@ -279,8 +311,7 @@ def forecast_literal(
     """Run the legacy forecast, which smooths the hourly fact and copies slots one slot on."""
     warehouse = warehouse or Warehouse(spark)
     fact = warehouse.adopt(legacy.TEXT_HOURLY_FACT, inputs.LEGACY_HOURLY.read(spark, data_dir))
-    cities = inputs.SILVER.read(spark, data_dir).select("city_id").distinct()
-    legacy.replace_by_shifted_forecast(fact, cities)
+    legacy.replace_by_shifted_forecast(fact, _observed_cities(spark, data_dir))
     return fact.read().select(*_FORECAST_COLUMNS)
 
 
@@ -295,6 +326,23 @@ def warehouse_refresh(
     return city_day_trace(warehouse)
 
 
+def warehouse_update(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the fetched answers into a warehouse that is up to date, rewriting only their days."""
+    warehouse = warehouse or Warehouse(spark)
+    silver.adopt_silver(warehouse, inputs.SILVER.read(spark, data_dir))
+    if warehouse.table(layout.DAILY_FACT).is_empty():
+        pipeline.rebuild_star(warehouse)
+    cities, responses = inputs.CITIES.read(spark, data_dir), inputs.RESPONSES.read(spark, data_dir)
+    pipeline.refresh(warehouse, cities, responses, incremental=True)
+    return city_day_trace(warehouse)
+
+
+def _observed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.SILVER.read(spark, data_dir).select("city_id").distinct()
+
+
 def _pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.flatten(inputs.BRONZE.read(spark, data_dir))
 

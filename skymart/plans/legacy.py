@@ -90,40 +90,46 @@ def load_last_load_fact(warehouse: Warehouse, silver: DataFrame) -> Load:
     return load
 
 
-def shifted_forecast(fact: DataFrame, cities: DataFrame, calendar: Calendar) -> DataFrame:
-    """Smooth a text-layout fact, keep each day's last load, and copy the last slots one slot on.
+def smoothed_last_loads(fact: DataFrame, cities: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rows of each day's last load in a text-layout fact, smoothed over all loads.
 
     Every measure but `temp` becomes its city-day mean, wind speed in whole metres per second.
-    Earlier forecasts count as input, dates never advance, and a copy may share its key with an
-    actual row. `cities` holds each known `city_id` once.
+    Earlier forecasts count as input. `cities` holds each known `city_id` once.
     """
     city_day = ["city_id", "day"]
     smoothed = [name for name in MEASURES if name != "temp"]
-    rows = text_dated_readings(with_typed_columns(fact), calendar)
+    rows = text_dated_readings(fact, calendar).select(*schemas.LEGACY_HOURLY.names, "day")
     # Nine decimals first, so that a mean a hair below a whole number isn't cut down.
     speed = F.round("wind_speed", 9)
-    city_days = (
+    city_days = materialize(
         rows.groupBy(*city_day)
         .agg(F.max("created_on").alias("created_on"), *means_as_stored(smoothed))
         .join(cities.select("city_id"), "city_id")
-        .withColumn("wind_speed", speed - speed % 1)
+        .withColumn("wind_speed", speed - speed % 1),
+        "city-days",
     )
-    city_days = materialize(city_days, "city-days")
     current = city_days.join(_last_loads(city_days, "created_on"), ["day", "created_on"])
-    kept = salted_join(rows.drop(*smoothed), current, [*city_day, "created_on"])
-    kept = kept.withColumn("date_key_id", utc.date_key("day"))
-    last_first = [F.desc("time_id"), F.desc("observed_at"), F.desc("obs_id")]
-    copies = top_per_key(kept, ["city_id"], last_first, HORIZON_HOURS, "place").withColumns(
-        {"time_id": F.col("time_id") + 1, "is_forecast": F.lit(True)}
+    kept = salted_join(rows.drop(*smoothed, "date_key_id"), current, [*city_day, "created_on"])
+    return with_date_key(kept)
+
+
+def shifted_forecast(smoothed: DataFrame) -> DataFrame:
+    """Text-layout rows, plus flagged copies of each city's last slots moved one slot on.
+
+    Dates never advance, and a copy may share its key with an actual row.
+    """
+    last_first = [F.desc("time_id"), F.desc("date_text"), F.desc("obs_id")]
+    copies = top_per_key(smoothed, ["city_id"], last_first, HORIZON_HOURS, "place").withColumns(
+        {"time_id": F.col("time_id") + 1, "forecast_flag": F.lit("True")}
     )
-    flag = F.when(F.col("is_forecast"), "True").otherwise("False")
-    return kept.unionByName(copies.drop("place")).withColumn("forecast_flag", flag)
+    rows = with_typed_columns(smoothed.unionByName(copies.drop("place")))
+    return rows.withColumn("forecast_flag", F.when(F.col("is_forecast"), "True").otherwise("False"))
 
 
 def replace_by_shifted_forecast(fact: Table, cities: DataFrame) -> None:
     """Overwrite a stored text-layout fact with its shifted forecast. Hourly values are lost."""
     fact.add_columns(TYPED_COLUMNS)
-    fact.replace(shifted_forecast(fact.read(), cities, fact.calendar))
+    fact.replace(shifted_forecast(smoothed_last_loads(fact.read(), cities, fact.calendar)))
 
 
 def _last_loads(rows: DataFrame, name: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart.functions.calendar import DEFAULT_CALENDAR, Calendar
-from skymart.quality import endpoint, forecasts, loads, neighbours, sensors, star
+from skymart.quality import city_list, endpoint, forecasts, loads, neighbours, sensors, star
 from skymart.readings import city_points, hourly_temperatures
+from skymart.schemas import MEASURES
 from skymart.sources import inputs
 from skymart.warehouse.catalog import Warehouse
 
@@ -30,6 +31,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reconcile(bronze, silver, inputs.loads(spark, data_dir))
 
 
+def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the span of event times and of loads in bronze, silver and the hourly fact."""
+    layers = (inputs.BRONZE, inputs.SILVER, inputs.LEGACY_HOURLY)
+    return loads.layer_bounds(*[layer.read(spark, data_dir) for layer in layers])
+
+
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each table's loads per day: completions, durations and the longest pause."""
     return loads.log_health(inputs.loads(spark, data_dir))
@@ -45,6 +52,17 @@ def city_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.daily_coverage(inputs.SILVER.read(spark, data_dir))
 
 
+def polling_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how often each city is polled, and how many polls it has missed."""
+    return loads.cadence(inputs.SILVER.read(spark, data_dir))
+
+
+def city_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find list entries whose name, country or position contradicts the endpoint's."""
+    cities = inputs.CITIES.read(spark, data_dir)
+    return city_list.list_drift(cities, inputs.SILVER.read(spark, data_dir))
+
+
 def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cities that were never observed, have gone stale or are no longer listed."""
     return loads.freshness(inputs.CITIES.read(spark, data_dir), inputs.SILVER.read(spark, data_dir))
@@ -70,6 +88,12 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.measure_profile(inputs.SILVER.read(spark, data_dir))
 
 
+def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert temperatures served in Celsius, blank impossible values and say what was changed."""
+    rows = sensors.cleaned(inputs.SILVER.read(spark, data_dir))
+    return rows.select("obs_id", "city_id", "dt", *MEASURES, "converted", "removed")
+
+
 def stuck_sensor_runs(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from skymart.functions import utc
 from skymart.operators.ranks import nearest_rank, value_counts, values_at_ranks
+from skymart.plans.forecast import with_typed_columns
+from skymart.readings import city_hours
 from skymart.sources.city_list import listed_cities
-from skymart.warehouse.layout import BRONZE, SILVER
+from skymart.warehouse.layout import BRONZE, HOURLY_FACT, SILVER
 from skymart.warehouse.run_log import COMPLETED
+from skymart.warehouse.tables import TableSpec
 
 LATE_AFTER_SECONDS = 3600
 STALE_AFTER_SECONDS = 24 * 3600
@@ -55,6 +58,27 @@ def reconcile(bronze: DataFrame, silver: DataFrame, log: DataFrame) -> DataFrame
     )
 
 
+def layer_bounds(bronze: DataFrame, silver: DataFrame, hourly: DataFrame) -> DataFrame:
+    """For bronze, silver and the hourly fact: the span of event times and of loads that each holds."""
+
+    def bounds(rows: DataFrame, spec: TableSpec, at: Column) -> DataFrame:
+        return rows.select(at.alias("at"), "created_on").agg(
+            F.lit(spec.name).alias("table_name"),
+            F.count("*").alias("stored_rows"),
+            F.count("at").alias("timed_rows"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
+            F.min("created_on").alias("first_loaded"),
+            F.max("created_on").alias("last_loaded"),
+        )
+
+    return (
+        bounds(bronze, BRONZE, F.timestamp_seconds("result.dt"))
+        .union(bounds(silver, SILVER, F.timestamp_seconds("dt")))
+        .union(bounds(with_typed_columns(hourly), HOURLY_FACT, F.col("observed_at")))
+    )
+
+
 def log_health(log: DataFrame) -> DataFrame:
     """Per target table and day: how many loads completed, how fast, and the longest pause."""
     start = F.col("process_start_time")
@@ -121,6 +145,32 @@ def daily_coverage(silver: DataFrame) -> DataFrame:
     )
 
 
+def cadence(silver: DataFrame) -> DataFrame:
+    """How many hours usually pass between a city's loads, and how many loads it has missed.
+
+    The usual pause is the commonest one, the shortest on a tie. Cities loaded in one hour only have
+    none and are left out.
+    """
+    pause, times, usual = F.col("pause"), F.col("count"), F.col("usual_hours")
+    commonest = F.first(pause).over(Window.partitionBy("city_id").orderBy(times.desc(), pause))
+    return (
+        silver.where(F.col("city_id").isNotNull())
+        .select("city_id", utc.hour(F.unix_seconds("created_on")).alias("hour"))
+        .distinct()
+        .withColumn("pause", F.col("hour") - F.lag("hour").over(city_hours()))
+        .where(pause.isNotNull())
+        .groupBy("city_id", "pause")
+        .count()
+        .withColumn("usual_hours", commonest)
+        .groupBy("city_id", "usual_hours")
+        .agg(
+            (F.sum(times) + 1).alias("loaded_hours"),
+            F.max(pause).alias("longest_pause_hours"),
+            F.sum(times * F.greatest(F.floor(pause / usual) - 1, F.lit(0))).alias("missed_loads"),
+        )
+    )
+
+
 def freshness(cities: DataFrame, silver: DataFrame) -> DataFrame:
     """Whether each listed or observed city is fresh, stale, never seen or no longer listed."""
     observed = (

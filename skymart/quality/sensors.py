@@ -1,10 +1,18 @@
 """Are the stations' values believable?"""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions import utc
-from skymart.functions.measures import is_plausible
+from skymart.functions.measures import (
+    FREEZING_POINT,
+    PLAUSIBLE_RANGES,
+    TEMPERATURES,
+    if_plausible,
+    is_plausible,
+)
 from skymart.operators.latest import latest_per_key, top_per_key
 from skymart.operators.ranks import median_per_key, value_counts
 from skymart.operators.sequences import equal_runs
@@ -37,6 +45,29 @@ def measure_profile(silver: DataFrame) -> DataFrame:
     )
 
 
+def cleaned(silver: DataFrame) -> DataFrame:
+    """Silver's rows with believable measures only, and which ones were `converted` or `removed`.
+
+    A temperature that is plausible only in degrees Celsius is converted to kelvin. Any other
+    implausible value becomes null, and a wind from 360 degrees comes from 0.
+    """
+    in_celsius = {
+        name: (F.col(name) + FREEZING_POINT).between(*PLAUSIBLE_RANGES[name]) for name in TEMPERATURES
+    }
+    values = {name: if_plausible(name) for name in MEASURES}
+    for name, is_celsius in in_celsius.items():
+        values[name] = values[name].when(is_celsius, F.col(name) + FREEZING_POINT)
+    values["wind_deg"] %= 360
+    lost = {name: F.col(name).isNotNull() & value.isNull() for name, value in values.items()}
+
+    def names_where(tests: Mapping[str, Column]) -> Column:
+        return F.concat_ws(",", *[F.when(test, name) for name, test in tests.items()])
+
+    return silver.withColumns(
+        {**values, "converted": names_where(in_celsius), "removed": names_where(lost)}
+    )
+
+
 def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """Stretches in which a station's clock moves on while its main values stay exactly equal."""
     watched = ["temp", "pressure", "humidity"]

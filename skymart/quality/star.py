@@ -58,6 +58,16 @@ def hourly_integrity(fact: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def dimension_usage(dimension: DataFrame, key: str, readings: DataFrame) -> DataFrame:
+    """The date or hourly time dimension, with the readings and cities that each `key` stands for."""
+    usage = (
+        readings.select("city_id", *utc.hour_keys("hour"))
+        .groupBy(key)
+        .agg(F.count("*").alias("readings"), F.count_distinct("city_id").alias("cities"))
+    )
+    return dimension.join(usage, key, "left").fillna({"readings": 0, "cities": 0})
+
+
 def city_day_trace(warehouse: Warehouse) -> DataFrame:
     """Each city-day's rows in silver and in the hourly fact, beside its main daily means.
 

@@ -86,7 +86,8 @@ judged_responses AS (
     SELECT *,
            ['id', 'dt', 'cod', 'timezone', 'visibility', 'coord.lat', 'coord.lon', 'main.temp',
             'main.temp_min', 'main.temp_max', 'main.pressure', 'main.humidity', 'wind.speed',
-            'wind.deg', 'wind.gust', 'clouds.all'] AS paths,
+            'wind.deg', 'wind.gust', 'clouds.all', 'main.feels_like', 'main.sea_level',
+            'main.grnd_level', 'sys.sunrise', 'sys.sunset', 'weather[0].id'] AS paths,
            [json_extract(doc, '$.' || p)::VARCHAR FOR p IN paths] AS texts,
            map(paths, [try_cast(regexp_extract(t, '^-?[0-9]+$') AS BIGINT) FOR t IN texts])
                AS whole,

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from skymart.functions import utc
 from skymart.functions.calendar import Calendar
-from skymart.functions.measures import MEAN_COLUMNS, means
+from skymart.functions.measures import FREEZING_POINT, MEAN_COLUMNS, is_plausible, means
 from skymart.operators.skew import salted_join
-from skymart.plans.dimensions import date_dimension
+from skymart.plans.dimensions import date_dimension, time_dimension
+from skymart.plans.hourly import hourly_fact
 from skymart.plans.silver import flatten
-from skymart.readings import current_cities, dated_readings, hourly_rows, with_date_key
+from skymart.readings import (
+    current_cities,
+    dated_readings,
+    hourly_rows,
+    hourly_temperatures,
+    with_date_key,
+)
+from skymart.schemas import MEASURES
 
 # The compass sectors, clockwise from north.
 SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
@@ -37,6 +45,39 @@ def daily_report(silver: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def hourly_report(silver: DataFrame, calendar: Calendar) -> DataFrame:
+    """The hourly fact, with the labels of all three dimensions in place of its keys."""
+    spark = silver.sparkSession
+    return (
+        hourly_fact(dated_readings(silver, calendar))
+        .join(F.broadcast(date_dimension(spark, calendar)), "date_key_id")
+        .join(F.broadcast(time_dimension(spark)), "time_id")
+        .join(current_cities(silver, ["city_name", "country"]), "city_id")
+        .select("city_id", "date", "time", "city_name", "country", "day_of_week", *MEASURES)
+    )
+
+
+def degree_days(readings: DataFrame, base_celsius: float = 18.0) -> DataFrame:
+    """Per city and month, how far its days' means lay below and above a base temperature.
+
+    These sums track the energy spent on heating and on cooling. A day's mean is taken over its
+    hourly rows with a plausible temperature; `days` says how much of the month is covered.
+    """
+    excess = F.col("temp") - (FREEZING_POINT + base_celsius)
+    return (
+        hourly_temperatures(readings)
+        .where(is_plausible("temp"))
+        .groupBy("city_id", utc.day_of_hour("hour").alias("day"))
+        .agg(F.avg("temp").alias("temp"))
+        .groupBy("city_id", F.year("day").alias("year"), F.month("day").alias("month"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(F.greatest(-excess, F.lit(0.0))).alias("heating_degree_days"),
+            F.sum(F.greatest(excess, F.lit(0.0))).alias("cooling_degree_days"),
+        )
+    )
+
+
 def beside_day_means(readings: DataFrame) -> DataFrame:
     """Every reading's temperature, beside the ten means of its city and day."""
     rows = readings.select("obs_id", "city_id", "day", "temp")

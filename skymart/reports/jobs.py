@@ -17,6 +17,20 @@ def city_daily_report(
     return cities.daily_report(inputs.SILVER.read(spark, data_dir), calendar)
 
 
+def city_hourly_report(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Show each city's weather hour by hour, with its name, the date and the time of day."""
+    return cities.hourly_report(inputs.SILVER.read(spark, data_dir), calendar)
+
+
+def degree_days(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Sum each city's heating and cooling degree days per month."""
+    return cities.degree_days(inputs.readings(spark, data_dir, calendar))
+
+
 def partition_mean(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting flows, and the writes that they share."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from skymart.warehouse.tables import Partitioning, Table
 BY_BATCH = Partitioning("batch_id", regroup=False)
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Flow:
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
-        with _default_settings(spark, defaults):
+        with _STARTING, _default_settings(spark, defaults):
             return writer.start()
 
     def catch_up(self) -> None:
