@@ -24,8 +24,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any row order; doubles may differ by summation order."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert actual.schema == expected.schema
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, got, wanted)), f"{actual.column_names}\n{got}\n{wanted}"
 

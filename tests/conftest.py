@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from skymart.session import build_session
 from skymart.warehouse.catalog import Warehouse
+from tests.awkward import write_awkward_tables
+from tests.compare import INPUTS
+from tests.rows import land
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +41,21 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUTS:
+        land(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
