@@ -11,7 +11,10 @@ from importlib.resources import files
 def sql_definition(job: Callable) -> str | None:
     """One statement over the input tables, or None if the job's result isn't fixed."""
     path = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not path.is_file():
-        return None
+    return with_shared_views(path.read_text(encoding="utf-8")) if path.is_file() else None
+
+
+def with_shared_views(query: str) -> str:
+    """A query, preceded by the views of readings, cities and answers that all definitions share."""
     views = (files("skymart") / "readings.sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{views}SELECT * FROM (\n{query})"

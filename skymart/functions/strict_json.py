@@ -58,7 +58,8 @@ def shape(text: Column) -> Column:
 
 def mark(text: Column) -> Column:
     """JSON with a mark opening every string, so that `"7"` and `7` differ when read as text."""
-    return F.regexp_replace(text, f'"({_CHARACTERS})"', f'"{_MARK}$1"')
+    unindented = F.ltrim(text, F.lit(" \t\r\n"))
+    return F.regexp_replace(unindented, f'"({_CHARACTERS})"', f'"{_MARK}$1"')
 
 
 def members(marked: Column) -> Column:

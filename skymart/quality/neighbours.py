@@ -71,11 +71,10 @@ def _suspects(rows: DataFrame, cell_pairs: DataFrame, tolerance: int) -> DataFra
     A median can be too far above a row only if at least half of the neighbours are. That is ruled
     out if the possible neighbours that may be so warm are fewer than the certain ones that aren't.
     The same holds for too far below. Wild values share the two outermost degrees, which limits the
-    counts per cell and hour; rows with such values are never cleared.
+    counts per cell and hour; rows with implausible values are never cleared.
     """
     low, high = PLAUSIBLE_RANGES["temp"]
-    outermost = [low - tolerance, high + tolerance]
-    degree = F.floor(F.least(F.greatest("temp", F.lit(outermost[0])), F.lit(outermost[1])))
+    degree = F.floor(F.least(F.greatest("temp", F.lit(low - tolerance)), F.lit(high + tolerance)))
     keys = ["cell", "hour", "degree"]
     binned = rows.withColumn("degree", degree)
     bins = binned.groupBy(*keys).count()
@@ -88,7 +87,7 @@ def _suspects(rows: DataFrame, cell_pairs: DataFrame, tolerance: int) -> DataFra
         return F.bool_or(is_far) & (lead >= -1)
 
     is_doubtful = (F.sum(count) > MIN_NEIGHBOURS) & (
-        F.col("degree").isin(outermost)
+        ~F.col("degree").between(low, high)
         | may_prevail(excess >= tolerance)
         | may_prevail(excess <= -tolerance)
     )

@@ -54,6 +54,7 @@ ODD_BODIES = [
     '{"id":1,"dt":1734400000},{"id":2}',
     "{'id':1,'dt':1734400000}",
     '{"cod":"404","message":"city not found"}',
+    '\n {"id":1,"dt":1734400000,"cod":"200","indented":true}',
     '{"ID":1,"dt":1734400000}',
     '{"id":"1","dt":1734400000}',
     '{"id":1.0,"dt":1734400000}',
@@ -67,8 +68,8 @@ ODD_BODIES = [
 ]
 
 
-def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
-    """Write all input tables, each shuffled, with copies of rows and in three files."""
+def awkward_tables(seed: int = 0) -> dict[inputs.Input, list[dict]]:
+    """The rows of all input tables, shuffled and, except in the run log, with copies."""
     draw = random.Random(seed)
     tables = {
         inputs.CITIES: [_list_entry(draw, text) for text in ID_TEXTS],
@@ -78,13 +79,18 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
         inputs.LEGACY_HOURLY: _hourly(draw),
         inputs.LOAD_LOG_CHANGES: [_message(draw, number) for number in range(60)],
     }
-    for table, rows in tables.items():
-        rows = rows + draw.choices(rows, k=len(rows) // 8)
+    for rows in tables.values():
+        rows += draw.choices(rows, k=len(rows) // 8)
         draw.shuffle(rows)
+    logged_hours = draw.sample(range(130), 117)
+    return {**tables, inputs.LOAD_LOG: [_log_entry(draw, hour) for hour in logged_hours]}
+
+
+def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
+    """Write each table as three files."""
+    for table, rows in awkward_tables(seed).items():
         for part in range(3):
             land(data_dir, table, rows[part::3])
-    logged_hours = [hour for hour in range(130) if draw.random() < 0.9]
-    land(data_dir, inputs.LOAD_LOG, [_log_entry(draw, hour) for hour in logged_hours])
 
 
 def _mostly(draw: random.Random, usual, odd: Sequence, rate: float = 0.05):

@@ -4,9 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skymart.definitions import with_shared_views
 from skymart.sources import inputs
 
 INPUTS = [table for table in vars(inputs).values() if isinstance(table, inputs.Input)]
@@ -21,6 +23,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def ask(query: str, data_dir: str) -> pd.DataFrame:
+    """The answer to a query over the input tables and the views that definitions share."""
+    return run_sql(with_shared_views(query), data_dir).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any row order; doubles may differ by summation order."""
     actual, expected = _comparable(actual), _comparable(expected)

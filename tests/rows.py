@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    """Like `toPandas`, but with timestamps in UTC whatever the session's zone."""
+    return rows.toArrow().to_pandas()
+
+
+def files_of(rows: DataFrame) -> set[str]:
+    """The files that hold some stored rows. Rewritten rows lie in files with new names."""
+    return set(values(rows.select("_metadata.file_path"), "file_path"))
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

@@ -1,12 +1,10 @@
 """Every job with a SQL definition returns exactly what that SQL returns, on any tables."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from skymart.definitions import sql_definition
 from skymart.registry import all_jobs
+from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = all_jobs()
@@ -19,30 +17,22 @@ def folders(data_dir, awkward_dir, empty_dir) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """The results of the selected cases. Small jobs mostly wait, so several run at a time."""
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-
+def results(request, spark, folders):
     def run(name: str, tables: str):
         return JOBS[name](spark, folders[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(results, folders, name, tables):
     expected = run_sql(sql_definition(JOBS[name]), folders[tables])
-    assert_same_rows(results[name, tables].result(), expected)
+    assert expected.num_rows or tables == "empty"
+    assert_same_rows(results(name=name, tables=tables), expected)
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
 def test_job_without_a_definition_returns_nothing_for_nothing(results, name, tables):
-    assert results[name, tables].result().num_rows == 0
+    assert results(name=name, tables=tables).num_rows == 0
