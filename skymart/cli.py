@@ -17,7 +17,7 @@ from skymart.sources import inputs
 from skymart.sources.endpoint import HttpEndpoint, PollPolicy
 from skymart.sources.polling import poll_cities
 from skymart.warehouse.catalog import DEFAULT_AUTHOR, Warehouse, utc_now
-from skymart.warehouse.layout import HOURLY_FACT
+from skymart.warehouse.layout import HOURLY_FACT, RESPONSES
 
 # The key comes from the environment, since arguments show up in process lists and in Spark's logs.
 KEY_VARIABLE = "SKYMART_API_KEY"
@@ -53,7 +53,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _poll(options: argparse.Namespace) -> None:
-    """Poll the city list, and load the answers through to the facts."""
+    """Poll the city list, and take all answers not loaded yet through to the facts."""
     api_key = os.environ.get(KEY_VARIABLE)
     if not api_key:
         raise SystemExit(f"set {KEY_VARIABLE} to the weather service's API key")
@@ -62,8 +62,8 @@ def _poll(options: argparse.Namespace) -> None:
     policy = PollPolicy(requests_per_second=options.requests_per_second, lanes=options.lanes)
     warehouse, endpoint = _warehouse(options), HttpEndpoint(options.url)
     cities = inputs.CITIES.read(warehouse.spark, options.data)
-    responses = poll_cities(warehouse, cities, endpoint, api_key, policy, options.limit)
-    pipeline.refresh(warehouse, cities, responses, incremental=options.incremental)
+    poll_cities(warehouse, cities, endpoint, api_key, policy, options.limit)
+    pipeline.refresh(warehouse, cities, warehouse.read(RESPONSES), incremental=options.incremental)
 
 
 def _resume(options: argparse.Namespace) -> None:
@@ -76,6 +76,11 @@ def _forecast(options: argparse.Namespace) -> None:
     add_forecast(_warehouse(options).table(HOURLY_FACT), options.hours)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that frequent loads leave."""
+    pipeline.merge_small_files(_warehouse(options))
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
@@ -92,7 +97,7 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skymart", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands, day = parser.add_subparsers(required=True), date.fromisoformat
 
     def command(action) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
@@ -101,18 +106,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_list)
     run, poll, resume, forecast = map(command, (_run, _poll, _resume, _forecast))
-    for each in (run, poll, resume, forecast):
+    for each in (run, poll, resume, forecast, command(_compact)):
         each.add_argument("--warehouse", required=each is not run, help="absolute path or URI")
         each.add_argument("--author", default=DEFAULT_AUTHOR, help="the name stamped on loads")
-        each.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day)
-        each.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last_day)
+        each.add_argument("--first-day", type=day, default=DEFAULT_CALENDAR.first_day)
+        each.add_argument("--last-day", type=day, default=DEFAULT_CALENDAR.last_day)
         each.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     for each in (run, poll):
         each.add_argument("--data", required=True, help="the folder of input tables")
     for each in (poll, resume):
         each.add_argument("--incremental", action="store_true", help="rewrite only touched days")
     run.add_argument("job", choices=registry.all_jobs(), metavar="job", help="a name from `list`")
-    run.add_argument("--output", help="a new folder for the result; without it, a few rows are shown")
+    run.add_argument("--output", help="a new folder for the result, or else a few rows are shown")
     poll.add_argument("--url", required=True, help="the service's current-weather address")
     poll.add_argument("--requests-per-second", type=float, help="the whole cluster's quota")
     poll.add_argument("--lanes", type=int, help="the number of tasks that send requests")

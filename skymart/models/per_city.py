@@ -45,7 +45,8 @@ def daily_cycles(hourly: DataFrame, min_rows: int = 24) -> DataFrame:
     def weight(wave: str, other: str) -> Column:
         shared = covariance("cos", "sin")
         return F.try_divide(
-            covariance("temp", wave) * covariance(other, other) - covariance("temp", other) * shared,
+            covariance("temp", wave) * covariance(other, other)
+            - covariance("temp", other) * shared,
             covariance("cos", "cos") * covariance("sin", "sin") - shared * shared,
         )
 

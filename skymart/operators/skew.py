@@ -61,7 +61,7 @@ def salted_join(
 def repeat_rows(
     rows: DataFrame, keys: Sequence[str], copies: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Each key's row as often as its column `copies` says. Large counts are shared out in slices."""
+    """Each key's row as often as its column `copies` says. Large counts are cut into slices."""
     count = F.col(copies)
     slice_size = F.least(count - F.col("_start"), F.lit(rows_per_slice))
     tasks = rows.sparkSession.sparkContext.defaultParallelism

@@ -111,7 +111,12 @@ def nearest_others(members: DataFrame, member: str, count: int) -> DataFrame:
 
 
 def _with_cells_near(
-    rows: DataFrame, name: str, low: Column, high: Column, reach: Column | float, side: Column | float
+    rows: DataFrame,
+    name: str,
+    low: Column,
+    high: Column,
+    reach: Column | float,
+    side: Column | float,
 ) -> DataFrame:
     """Repeat each row for every grid cell that its box overlaps once it is widened by `reach`."""
     spread = rows

@@ -34,9 +34,9 @@ def decode_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def load_bronze(warehouse: Warehouse, answers: DataFrame) -> Load:
+def load_bronze(warehouse: Warehouse, answers: DataFrame, run_id: str | None = None) -> Load:
     """Append answers to bronze, usable or not, so that later layers never need the endpoint."""
-    with logged_load(warehouse, BRONZE, RAW_LOAD) as load:
+    with logged_load(warehouse, BRONZE, RAW_LOAD, run_id) as load:
         load.append(decode_answers(answers).withColumn("obs_id", F.col("response_id")))
     return load
 

@@ -33,14 +33,16 @@ def load_daily_fact(warehouse: Warehouse, silver: DataFrame) -> Load:
     return load
 
 
-def refresh_days(warehouse: Warehouse, silver: DataFrame, date_keys: Collection[str]) -> Load:
+def refresh_days(
+    warehouse: Warehouse, silver: DataFrame, date_keys: Collection[str], run_id: str | None = None
+) -> Load:
     """Compute the given days of the stored fact afresh from `silver`; no other day is written.
 
     Recomputing a day, unlike adding to it, can be repeated without harm.
     """
     days = [date.fromisoformat(key) for key in date_keys]
     span = Calendar(min(days), max(days)) if days else warehouse.calendar
-    with logged_load(warehouse, DAILY_FACT, FACT_LOAD) as load:
+    with logged_load(warehouse, DAILY_FACT, FACT_LOAD, run_id) as load:
         readings = dated_readings(silver, span).where(F.col("day").isin(days))
         load.replace(daily_fact(readings), date_keys)
     return load

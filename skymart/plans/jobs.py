@@ -141,7 +141,8 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
     """Rebuild the date dimension, and count the readings and cities that each day keys."""
     warehouse = warehouse or Warehouse(spark)
     days = warehouse.publish(layout.DIM_DATE, dimensions.date_dimension(spark, warehouse.calendar))
-    return dimension_usage(days, "date_key_id", inputs.readings(spark, data_dir, warehouse.calendar))
+    readings = inputs.readings(spark, data_dir, warehouse.calendar)
+    return dimension_usage(days, "date_key_id", readings)
 
 
 def dim_time(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

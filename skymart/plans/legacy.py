@@ -133,5 +133,5 @@ def replace_by_shifted_forecast(fact: Table, cities: DataFrame) -> None:
 
 
 def _last_loads(rows: DataFrame, name: str) -> DataFrame:
-    """The time of the last load that touched each `day`: at most one row per day of the calendar."""
+    """The time of the last load that touched each `day`; the calendar bounds its size."""
     return F.broadcast(rows.groupBy("day").agg(F.max("created_on").alias(name)))

@@ -1,62 +1,63 @@
 """The whole warehouse run, built so that it can be stopped anywhere and started again.
 
-Nothing is remembered outside the warehouse. The run log says which loads completed, and the
-handovers table says which load took on which upstream load. A handover counts only once the load
-that took it has completed, so the work of a load that died is simply pending again.
+Nothing is remembered outside the warehouse: the run log says which loads completed, and each layer
+takes on whatever the layer before it holds that no completed load has claimed.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skymart.operators.latest import latest_per_key
 from skymart.operators.skew import salted_join
 from skymart.parallel import together
 from skymart.plans import bronze, daily, dimensions, hourly, silver
 from skymart.plans.rollback import roll_back
 from skymart.readings import dated_readings, touched_days
-from skymart.schemas import STRING, record
 from skymart.scratch import materialize
 from skymart.sources.city_list import cities_to_poll
 from skymart.warehouse.catalog import Warehouse
-from skymart.warehouse.layout import BRONZE, CORE, DIM, FACT, LOAD_LOG, SILVER, UNDATED
+from skymart.warehouse.handovers import HANDOVERS, Backlog
+from skymart.warehouse.layout import (
+    BRONZE,
+    DAILY_FACT,
+    DIM,
+    FACT,
+    HOURLY_FACT,
+    LOAD_LOG,
+    RESPONSES,
+    SILVER,
+    UNDATED,
+)
 from skymart.warehouse.run_log import (
     COMPLETED,
     EXTRACTING,
     FAILED,
     ROLLED_BACK,
-    Load,
     close_entries,
     current_log,
-)
-from skymart.warehouse.tables import TableSpec
-
-# One row for each partition of an upstream load, naming the load that took it on.
-HANDOVERS = TableSpec(
-    CORE, "handovers", record(source=STRING, load_run_id=STRING, part=STRING, taken_by=STRING)
+    new_run_id,
 )
 
 
 def refresh(
     warehouse: Warehouse, cities: DataFrame, responses: DataFrame, *, incremental: bool = False
 ) -> None:
-    """Take fetched responses through bronze and silver into the dimensions and both facts.
+    """Take the responses of finished polls through bronze and silver into the star.
 
-    The star is rebuilt from all of silver unless `incremental` is set. If a run stops after its
-    bronze load has completed, finish it with `resume`; running it again would load bronze twice.
+    Polls that were loaded before are skipped, so a run that stopped can simply be repeated. The
+    dimensions and facts are rebuilt from all of silver unless `incremental` is set.
     """
     recover(warehouse)
-    listed = salted_join(
-        bronze.last_answers(responses), cities_to_poll(cities), ["city_id"], counted=responses
-    )
-    bronze.load_bronze(warehouse, listed)
-    _catch_up(warehouse, incremental)
+    ingest_pending(warehouse, cities, responses)
+    flatten_pending(warehouse)
+    _load_star(warehouse, incremental)
 
 
 def resume(warehouse: Warehouse, *, incremental: bool = False) -> None:
-    """Finish whatever the stored state shows as unfinished or not yet begun."""
+    """Finish whatever is unfinished or not yet begun from bronze onward, and nothing else."""
     recover(warehouse)
-    _catch_up(warehouse, incremental)
+    if flatten_pending(warehouse) or not _star_is_current(warehouse):
+        _load_star(warehouse, incremental)
 
 
 def recover(warehouse: Warehouse) -> None:
@@ -81,15 +82,24 @@ def recover(warehouse: Warehouse) -> None:
         close_entries(warehouse, broken.where(~appended), FAILED, "stopped before it completed")
 
 
-def flatten_pending(warehouse: Warehouse) -> None:
-    """Bring the bronze loads that silver lacks into it, in one load per day, oldest first."""
-    start_id = str(uuid.uuid4())
-    taken_by = F.concat_ws("-", F.lit(start_id), "part")
-    warehouse.table(HANDOVERS).append(_pending(warehouse, BRONZE).withColumn("taken_by", taken_by))
-    taken = warehouse.read(HANDOVERS).where(F.col("taken_by").startswith(start_id))
-    for day in _parts(taken):
-        rows = _rows_of(warehouse, BRONZE, taken, [day])
-        silver.load_silver(warehouse, rows, run_id=f"{start_id}-{day}")
+def ingest_pending(warehouse: Warehouse, cities: DataFrame, responses: DataFrame) -> None:
+    """Append the listed cities' answers from the polls that bronze lacks, as one load."""
+    backlog, run_id = Backlog(warehouse, RESPONSES, responses), new_run_id()
+    answers = bronze.last_answers(backlog.claimed_rows(run_id, backlog.claim(run_id)))
+    listed = salted_join(answers, cities_to_poll(cities), ["city_id"], counted=responses)
+    bronze.load_bronze(warehouse, listed, run_id)
+
+
+def flatten_pending(warehouse: Warehouse) -> int:
+    """Bring the bronze rows that silver lacks into it; returns the number of loads this took.
+
+    There is one load for each day of bronze loads, oldest first.
+    """
+    backlog, run_id = Backlog(warehouse, BRONZE), new_run_id()
+    days = backlog.claim(run_id, per_partition=True)
+    for day in days:
+        silver.load_silver(warehouse, backlog.claimed_rows(run_id, [day]), f"{run_id}-{day}")
+    return len(days)
 
 
 def rebuild_star(warehouse: Warehouse) -> None:
@@ -103,63 +113,43 @@ def rebuild_star(warehouse: Warehouse) -> None:
         lambda: hourly.load_hourly_fact(warehouse, rows),
         lambda: daily.load_daily_fact(warehouse, rows),
     )
-    _hand_over(warehouse, _pending(warehouse, SILVER), load)
+    Backlog(warehouse, SILVER).claim(load.run_id)
 
 
 def update_star(warehouse: Warehouse) -> None:
     """Bring the silver loads that the star lacks into it, touching only the days they hold."""
-    pending = materialize(_pending(warehouse, SILVER), "pending-loads")
-    parts = _parts(pending)
-    if not parts:
-        return
-    new_rows = _rows_of(warehouse, SILVER, pending, parts)
-    days = touched_days(dated_readings(new_rows, warehouse.calendar))
-    # Rows stored under a shorter calendar may belong to these days too.
-    day_rows = warehouse.table(SILVER).read([*days, UNDATED])
-    together(
+    backlog, run_id = Backlog(warehouse, SILVER), new_run_id()
+    new_rows = backlog.claimed_rows(run_id, backlog.claim(run_id))
+    days, *_ = together(
         warehouse.spark,
+        lambda: touched_days(dated_readings(new_rows, warehouse.calendar)),
         lambda: dimensions.merge_city_dimension(warehouse, new_rows),
         lambda: dimensions.load_calendar_dimensions(warehouse),
     )
-    _, load = together(
-        warehouse.spark,
-        lambda: hourly.merge_hourly_fact(warehouse, new_rows),
-        lambda: daily.refresh_days(warehouse, day_rows, days),
-    )
-    _hand_over(warehouse, pending, load)
+    hourly.merge_hourly_fact(warehouse, new_rows)
+    # Rows stored under a shorter calendar may belong to these days too. This load holds the claim,
+    # so it must be the last to complete.
+    day_rows = warehouse.table(SILVER).read([*days, UNDATED])
+    daily.refresh_days(warehouse, day_rows, days, run_id)
 
 
-def _catch_up(warehouse: Warehouse, incremental: bool) -> None:
-    flatten_pending(warehouse)
+def merge_small_files(warehouse: Warehouse) -> None:
+    """Tidy the tables to which every run adds files. Their rows don't change."""
+    for spec in (RESPONSES, BRONZE, SILVER, LOAD_LOG, HANDOVERS):
+        warehouse.table(spec).merge_small_files()
+
+
+def _load_star(warehouse: Warehouse, incremental: bool) -> None:
     if incremental:
         update_star(warehouse)
     else:
         rebuild_star(warehouse)
 
 
-def _pending(warehouse: Warehouse, source: TableSpec) -> DataFrame:
-    """The loads of `source`, by partition, that no completed load has taken on."""
-    completed = warehouse.read(LOAD_LOG).where(F.col("status") == COMPLETED)
-    taken = warehouse.read(HANDOVERS).join(completed, F.col("taken_by") == F.col("id"), "left_semi")
-    stored = warehouse.read(source).select(
-        F.lit(source.name).alias("source"),
-        "load_run_id",
-        F.col(source.partitioning.column).alias("part"),
-    )
-    return stored.distinct().exceptAll(taken.select(*stored.columns))
-
-
-def _hand_over(warehouse: Warehouse, pending: DataFrame, load: Load) -> None:
-    warehouse.table(HANDOVERS).append(pending.withColumn("taken_by", F.lit(load.run_id)))
-
-
-def _parts(loads: DataFrame) -> list[str]:
-    return sorted(row.part for row in loads.select("part").distinct().collect())
-
-
-def _rows_of(
-    warehouse: Warehouse, source: TableSpec, loads: DataFrame, parts: list[str]
-) -> DataFrame:
-    keys = ["load_run_id", source.partitioning.column]
-    wanted = loads.select("load_run_id", "part").toDF(*keys)
-    return warehouse.table(source).read(parts).join(wanted, keys, "left_semi")
+def _star_is_current(warehouse: Warehouse) -> bool:
+    """Whether the last load of each fact completed, and silver has gained nothing since."""
+    facts = [HOURLY_FACT.name, DAILY_FACT.name]
+    entries = current_log(warehouse).where(F.col("table_name").isin(facts))
+    last_loads = latest_per_key(entries, ["table_name"], ["process_start_time"], ["status"])
+    completed = last_loads.where(F.col("status") == COMPLETED).count()
+    return completed == len(facts) and Backlog(warehouse, SILVER).pending().isEmpty()

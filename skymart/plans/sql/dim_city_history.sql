@@ -7,7 +7,8 @@ WITH loads AS (
     ) = 1
 ), changes AS (
     SELECT * FROM loads
-    QUALIFY described IS DISTINCT FROM lag(described) OVER (PARTITION BY city_id ORDER BY created_on)
+    QUALIFY described IS DISTINCT FROM
+            lag(described) OVER (PARTITION BY city_id ORDER BY created_on)
 )
 SELECT city_id, (row_number() OVER city)::INT AS version, city_name, lat, lon, country,
        created_on AS valid_from, lead(created_on) OVER city AS valid_to,

@@ -59,7 +59,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame, log: DataFrame) -> DataFrame
 
 
 def layer_bounds(bronze: DataFrame, silver: DataFrame, hourly: DataFrame) -> DataFrame:
-    """For bronze, silver and the hourly fact: the span of event times and of loads that each holds."""
+    """The span of event times and of loads that bronze, silver and the hourly fact each hold."""
 
     def bounds(rows: DataFrame, spec: TableSpec, at: Column) -> DataFrame:
         return rows.select(at.alias("at"), "created_on").agg(

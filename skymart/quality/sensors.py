@@ -52,7 +52,8 @@ def cleaned(silver: DataFrame) -> DataFrame:
     implausible value becomes null, and a wind from 360 degrees comes from 0.
     """
     in_celsius = {
-        name: (F.col(name) + FREEZING_POINT).between(*PLAUSIBLE_RANGES[name]) for name in TEMPERATURES
+        name: (F.col(name) + FREEZING_POINT).between(*PLAUSIBLE_RANGES[name])
+        for name in TEMPERATURES
     }
     values = {name: if_plausible(name) for name in MEASURES}
     for name, is_celsius in in_celsius.items():

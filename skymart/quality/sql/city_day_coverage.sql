@@ -4,7 +4,8 @@ WITH loaded AS (
     WHERE city_id IS NOT NULL
 ), spine AS (
     SELECT city_id,
-           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM loaded
     GROUP BY city_id
 )

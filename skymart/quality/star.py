@@ -59,7 +59,7 @@ def hourly_integrity(fact: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def dimension_usage(dimension: DataFrame, key: str, readings: DataFrame) -> DataFrame:
-    """The date or hourly time dimension, with the readings and cities that each `key` stands for."""
+    """The date or hourly time dimension, with the readings and cities behind each `key`."""
     usage = (
         readings.select("city_id", *utc.hour_keys("hour"))
         .groupBy(key)

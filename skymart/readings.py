@@ -26,10 +26,10 @@ def dated_readings(silver: DataFrame, calendar: Calendar) -> DataFrame:
 
 def text_dated_readings(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """Like `dated_readings`, but taking the time from `date_text`, as the legacy facts do."""
-    seconds = utc.seconds_of_text("date_text")
+    seconds, day = utc.seconds_of_text("date_text"), utc.day_of_text("date_text")
     return (
         rows.where(F.col("city_id").isNotNull() & calendar.covers_text(F.col("date_text")))
-        .withColumns({"dt": seconds, "day": utc.day_of_text("date_text"), "hour": utc.hour(seconds)})
+        .withColumns({"dt": seconds, "day": day, "hour": utc.hour(seconds)})
         .where(F.col("day").isNotNull())
     )
 

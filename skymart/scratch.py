@@ -28,7 +28,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     files, path = _resolve(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
-    return folder
+    return files.makeQualified(path).toString()
 
 
 def has_files(spark: SparkSession, folder: str) -> bool:

@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     if FOLDER_COLUMN not in lines.columns and not lines.inputFiles():
         return spark.createDataFrame([], _LINE)
     return lines.where(F.col("value").rlike(r"\S")).select(
-        F.url_decode(F.regexp_replace(FOLDER_COLUMN, f"^{_FOLDER_PREFIX}", "")).alias("load_run_id"),
+        F.url_decode(F.substr(FOLDER_COLUMN, F.lit(len(_FOLDER_PREFIX) + 1))).alias("load_run_id"),
         F.col("_metadata.file_path").alias("file"),
         F.col("value").alias("line"),
     )
@@ -49,7 +49,8 @@ def ingest(warehouse: Warehouse, landing_dir: str) -> None:
     lines = read_lines(warehouse.spark, landing_dir)
     line = F.col("line")
     # A filter on the decoded column would have Spark decode every line a second time.
-    decoded = lines.withColumn("result", F.explode(F.array_compact(F.array(payload.decode("line")))))
+    if_decoded = F.explode(F.array_compact(F.array(payload.decode("line"))))
+    decoded = lines.withColumn("result", if_decoded)
     corrupt = lines.where(~strict_json.is_object(line)).withColumn("line", mask_body(line))
     together(
         warehouse.spark,

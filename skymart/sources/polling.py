@@ -1,6 +1,5 @@
 """Polling an endpoint from the executors, and storing what it answers."""
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from skymart.sources.city_list import cities_to_poll
 from skymart.sources.endpoint import Endpoint, Lane, PollPolicy
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import RESPONSES
+from skymart.warehouse.run_log import new_run_id
 
 _ATTEMPT = StructType([f for f in schemas.RESPONSES if f.name not in ("response_id", "request_id")])
 
@@ -70,7 +70,7 @@ def poll_cities(
     limit: int | None = None,
 ) -> DataFrame:
     """Poll every valid city on the list, or the first `limit`; returns the stored attempts."""
-    run_id = str(uuid.uuid4())
+    run_id = new_run_id()
     polls = cities_to_poll(cities, limit).withColumn("load_run_id", F.lit(run_id))
     store_answers(warehouse, polls, endpoint, api_key, policy)
     return warehouse.read(RESPONSES).where(F.col("load_run_id") == run_id)

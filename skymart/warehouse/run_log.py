@@ -57,6 +57,10 @@ class Load:
         return self.table.read().where(F.col("load_run_id") == self.run_id)
 
 
+def new_run_id() -> str:
+    return str(uuid.uuid4())
+
+
 @contextmanager
 def logged_load(
     warehouse: Warehouse, spec: TableSpec, load_type: str, run_id: str | None = None
@@ -67,7 +71,7 @@ def logged_load(
     stage raises, the entry is closed as FAILED and the error is passed on. A process that dies
     leaves the entry open, which is how a restart finds it.
     """
-    run_id = run_id or str(uuid.uuid4())
+    run_id = run_id or new_run_id()
     load = Load(warehouse.table(spec), run_id, warehouse.clock(), warehouse.author)
     entry = warehouse.spark.range(1, numPartitions=1).select(
         F.lit(run_id).alias("id"),

@@ -12,6 +12,8 @@ from skymart.functions.calendar import Calendar
 from skymart.schemas import STRING, record
 from skymart.scratch import has_files
 
+SMALL_FILE_BYTES = 4 * 2**20
+
 # The run log says which loads are complete, so tables need no marker files.
 _OPTIONS = (
     "partitionOverwriteMode 'dynamic', 'mapreduce.fileoutputcommitter.marksuccessfuljobs' 'false'"
@@ -138,6 +140,21 @@ class Table:
             self._clear(name)
         return written
 
+    def merge_small_files(self, at_least: int = 16) -> list[str]:
+        """Rewrite the partitions that appends have left with many small files, and return them."""
+        size, path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
+        crowded = self.partitions_of(
+            self.read()
+            .where(size < SMALL_FILE_BYTES)
+            .groupBy(self._partition)
+            .agg(F.count_distinct(path).alias("files"))
+            .where(F.col("files") >= at_least)
+        )
+        if crowded:
+            rows = self.read(crowded).hint("rebalance", self.spec.partitioning.column)
+            self.replace(rows, crowded, clustered=True)
+        return crowded
+
     @property
     def _partition(self) -> Column:
         return F.col(self.spec.partitioning.column)

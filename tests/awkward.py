@@ -39,6 +39,8 @@ ID_TEXTS = [
 ]
 NAMES = [None, "", "Åby", "Åby", "åby", "Åby ", 'Say "when", 12:30', "北港"]
 COUNTRIES = [None, "", "XA", "XA", "xa", "XB"]
+EDGE_DIRECTIONS = [0, 22, 23, 180, 337, 338, 360, -5, 999]
+ODD_RUN_IDS = ["", "a=b %20+é", "007"]
 WRONG_CLOCKS = [
     *(None, 0, -1, -MAX_INT - 1, MAX_INT, epoch("2024-02-29 00:30"), epoch("2023-01-01 00:00")),
     *(epoch("2022-12-31 23:59:59"), epoch("2024-12-31 23:59:59"), epoch("2025-01-01 00:00")),
@@ -132,7 +134,7 @@ def _reading(draw: random.Random, obs_id: int, hour: int, city: int | None) -> d
         "humidity": _mostly(draw, draw.randrange(101), [255, -7]),
         "visibility": draw.choice([0, 9300, 10_000, 10_001]),
         "wind_speed": _mostly(draw, draw.randrange(60) / 10, [0.0, -1.0], 0.15),
-        "wind_deg": _mostly(draw, draw.randrange(361), [0, 22, 23, 180, 337, 338, 360, -5, 999], 0.3),
+        "wind_deg": _mostly(draw, draw.randrange(361), EDGE_DIRECTIONS, 0.3),
         "wind_gust": _mostly(draw, draw.choice([None, 5.5, 17.1]), [17.2, 30.0]),
         "clouds_all": float(draw.randrange(101)),
     }
@@ -185,7 +187,7 @@ def _responses(draw: random.Random) -> list[dict]:
                     "response_id": next(ids),
                     "request_id": request,
                     "attempt": _mostly(draw, attempt, [1, 2]),
-                    "load_run_id": _mostly(draw, row["load_run_id"], ["", "a=b %20+é", "007"], 0.02),
+                    "load_run_id": _mostly(draw, row["load_run_id"], ODD_RUN_IDS, 0.02),
                     "city_id": row["city_id"] or 0,
                     "requested_at": row["created_on"] + timedelta(minutes=draw.choice([0, 0, 90])),
                     "status": _mostly(draw, 200, statuses, 0.3),

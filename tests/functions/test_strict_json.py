@@ -92,7 +92,8 @@ def test_random_bodies_decode_as_python_reads_them(spark, payloads):
 
 def test_a_shape_keeps_keys_and_kinds_but_no_values(spark):
     body = '{"1h" : -12.50, "a:1\\"":["x:2", 31, true, null], "n":{"e":2E-3,"s":"\\":9"}}'
-    shapes = frame(spark, "body string", [(body,)]).select(strict_json.shape(F.col("body")).alias("s"))
-    assert values(shapes, "s") == [
+    rows = frame(spark, "body string", [(body,)])
+    shapes = rows.withColumn("shape", strict_json.shape(rows.body))
+    assert values(shapes, "shape") == [
         '{"1h" : 0.0, "a:1\\"":["0", 0, true, null], "n":{"e":0E0,"s":"0"}}'
     ]

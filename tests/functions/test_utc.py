@@ -38,11 +38,13 @@ def test_days_hours_and_labels_are_those_of_utc(spark):
 
 def test_text_reads_back_as_the_same_time(spark):
     rows = frame(spark, "dt long", [(time,) for time in TIMES])
-    assert values(rows.select(utc.seconds_of_text(utc.to_text("dt")).alias("dt")), "dt") == sorted(TIMES)
+    read_back = rows.withColumn("dt", utc.seconds_of_text(utc.to_text("dt")))
+    assert values(read_back, "dt") == sorted(TIMES)
 
 
 def test_text_of_any_other_shape_names_no_time(spark):
-    texts = [None, *ODD_TIME_TEXTS, "2024-12-18 10:00:60", "2024-12-18 10:00:00\n", "2024-1-8 1:0:0"]
+    texts = [None, *ODD_TIME_TEXTS, "2024-1-8 1:0:0"]
+    texts += ["2024-12-18 10:00:60", "2024-12-18 10:00:00\n"]
     rows = frame(spark, "text string", [(text,) for text in texts])
     parsed = rows.select(utc.seconds_of_text("text"), utc.day_of_text("text"))
     assert set(tuples(parsed)) == {(None, None)}

@@ -35,7 +35,8 @@ def metres(one: tuple[float, float], other: tuple[float, float]) -> float:
 
 
 def points_frame(spark: SparkSession, places: Places) -> DataFrame:
-    rows = frame(spark, "city_id long, lat double, lon double", [(k, *v) for k, v in places.items()])
+    positions = [(city, *spot) for city, spot in places.items()]
+    rows = frame(spark, "city_id long, lat double, lon double", positions)
     return rows.select("city_id", geo.point(F.col("lat"), F.col("lon")).alias("point"))
 
 

@@ -43,11 +43,12 @@ def test_the_temperature_forecast_beats_repeating_the_last_value(spark, data_dir
 
 def test_the_temperature_forecast_is_finite_and_never_looks_ahead(spark, tmp_path):
     now, predictions = at("2024-12-20 12:00"), []
-    for name, shift in [("as it was", 0), ("warmer later", 9)]:
+    for name, later_temp in [("as it was", None), ("warmer later", 284.0)]:
         rows = awkward_tables()[inputs.SILVER]
-        is_later = [(row["dt"] or 0) >= now.timestamp() and row["temp"] is not None for row in rows]
-        changed = [{**r, "temp": r["temp"] + shift} if later else r for r, later in zip(rows, is_later)]
-        land(tmp_path / name, inputs.SILVER, changed)
+        for row in rows:
+            if (row["dt"] or 0) >= now.timestamp() and later_temp:
+                row["temp"] = later_temp
+        land(tmp_path / name, inputs.SILVER, rows)
         result = jobs.learned_temperature_forecast(spark, str(tmp_path / name))
         assert np.isfinite(as_pandas(result).predicted_temp).all()
         predictions.append(result.where(result.anchor_hour < now).drop("actual_temp"))
@@ -94,7 +95,8 @@ def test_climate_types_are_compact_and_settled(spark, warehouse, data_dir):
         result,
         """SELECT city_id, avg(temp) AS avg_temp, avg(humidity) AS avg_humidity,
                   avg(wind_speed) AS avg_wind_speed
-           FROM readings GROUP BY ALL HAVING avg_temp + avg_humidity + avg_wind_speed IS NOT NULL""",
+           FROM readings GROUP BY ALL
+           HAVING avg_temp + avg_humidity + avg_wind_speed IS NOT NULL""",
         data_dir,
     )
     rows = as_pandas(result)

@@ -1,7 +1,7 @@
-import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 
 from skymart.operators.ranks import median_per_key, nearest_rank, value_counts, values_at_ranks
@@ -29,7 +29,7 @@ def test_percentiles_are_exact_whatever_the_bucket_width(counts, bucket_width):
     percents = (1, 50, 95, 100)
     ranks = {f"p{percent}": nearest_rank(percent) for percent in percents}
     assert tuples(values_at_ranks(counts, ["key"], "value", ranks, bucket_width)) == [
-        (key, len(sample), *[sorted(sample)[math.ceil(len(sample) * p / 100) - 1] for p in percents])
+        (key, len(sample), *np.percentile(sample, percents, method="inverted_cdf"))
         for key, sample in SAMPLES.items()
     ]
 

@@ -16,11 +16,12 @@ def hot_rows(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, "key long, label string", [(0, "hot"), (10, "a"), (10, "b"), (None, "none")])
+    labels = [(0, "hot"), (10, "a"), (10, "b"), (None, "none")]
+    return frame(spark, "key long, label string", labels)
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    sizes = values(rows.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
     return max(sizes) / sum(sizes)
 
 

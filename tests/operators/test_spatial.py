@@ -23,7 +23,7 @@ def test_nearest_places_are_found_at_any_distance(spark, setting, places):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     expected = []
     for city, spot in places.items():
-        others = sorted((round(metres(spot, places[other])), other) for other in places.keys() - {city})
+        others = sorted((round(metres(spot, places[c])), c) for c in places if c != city)
         expected += [(city, place, other, far) for place, (far, other) in enumerate(others[:3], 1)]
     assert tuples(nearest_others(points_frame(spark, places), "city_id", 3)) == sorted(expected)
 
@@ -32,7 +32,8 @@ def test_regions_follow_chains_of_short_steps_within_each_group(spark):
     expected = []
     for group in (1, 2, 3):
         members = [city for city in PLACES if city % group == 0]
-        close = [(a, b) for a, b in combinations(members, 2) if metres(PLACES[a], PLACES[b]) <= 30_000]
+        pairs = combinations(members, 2)
+        close = [(a, b) for a, b in pairs if metres(PLACES[a], PLACES[b]) <= 30_000]
         regions = components(members, close)
         expected += [(group, city, min(region), len(region)) for city, region in regions.items()]
     members = (

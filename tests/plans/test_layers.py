@@ -6,7 +6,17 @@ from skymart import schemas
 from skymart.plans import bronze, rollback, silver
 from skymart.warehouse.layout import BRONZE, SILVER
 from skymart.warehouse.run_log import current_log
-from tests.rows import at, bronze_row, files_of, frame, reading, response, silver_frame, tuples, values
+from tests.rows import (
+    at,
+    bronze_row,
+    files_of,
+    frame,
+    reading,
+    response,
+    silver_frame,
+    tuples,
+    values,
+)
 
 NOON = "2024-12-30 12:00"
 RESPONSES = [

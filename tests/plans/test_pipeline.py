@@ -64,7 +64,7 @@ def restarted(request, spark):
             refresh(first, incremental)
         # Under a new name, the warehouse knows nothing but what its files say.
         second = Warehouse(spark, first.location, name=f"second_{uuid.uuid4().hex}")
-        if moment == "bronze written":
+        if moment in ("never", "bronze written", "bronze closed"):
             refresh(second, incremental)
         else:
             pipeline.resume(second, incremental=incremental)

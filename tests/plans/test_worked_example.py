@@ -37,7 +37,8 @@ def text_dated(spark):
 
 def test_the_hourly_fact_keeps_each_hours_last_loaded_reading(spark):
     fact = hourly.hourly_fact(readings_frame(spark, READINGS))
-    assert tuples(fact, "obs_id", "time_id") == [(1, 1), (3, 11), (4, 11), (5, 24), (6, 11), (7, 12)]
+    slots = tuples(fact, "obs_id", "time_id")
+    assert slots == [(1, 1), (3, 11), (4, 11), (5, 24), (6, 11), (7, 12)]
 
 
 def test_the_legacy_hourly_fact_loses_midnight_and_earlier_days(text_dated):

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from datetime import UTC, datetime
 
 from skymart.quality.neighbours import disagreements
 from tests.compare import assert_same_rows
@@ -29,7 +30,9 @@ def test_pruning_by_cell_never_hides_a_disagreement(spark):
         near = [c for c in places if c != city and metres(places[c], places[city]) <= 30_000]
         around = [temps[other, hour] for other in near if (other, hour) in temps]
         if len(around) >= 2 and round(abs(temp - statistics.median(around)), 6) > 5:
-            expected.append((city, hour * 3_600_000_000, temp, len(around), statistics.median(around)))
-    hourly = frame(spark, "city_id long, hour long, temp double", [(*k, v) for k, v in temps.items()])
+            start = datetime.fromtimestamp(hour * 3600, UTC)
+            expected.append((city, start, temp, len(around), statistics.median(around)))
+    rows = [(*key, temp) for key, temp in temps.items()]
+    hourly = frame(spark, "city_id long, hour long, temp double", rows)
     found = disagreements(hourly, points_frame(spark, places))
     assert_same_rows(found, frame(spark, found.schema, expected))

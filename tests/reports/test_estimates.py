@@ -35,7 +35,9 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, folder):
 def test_quantiles_of_a_group_far_larger_than_its_sketch(spark):
     size = 300_000
     readings = spark.range(size, numPartitions=5).select(
-        F.lit("XA").alias("country"), F.current_date().alias("day"), (F.col("id") / size).alias("temp")
+        F.lit("XA").alias("country"),
+        F.current_date().alias("day"),
+        (F.col("id") / size).alias("temp"),
     )
     ((*_, low, middle, high),) = tuples(countries.temperature_quantiles(readings))
     assert (low, middle, high) == pytest.approx((0.05, 0.5, 0.95), abs=0.002)

@@ -30,7 +30,7 @@ def epoch(text: str) -> int:
 def reading(
     obs_id: int, city_id: int | None, taken: str | None, loaded: str | None = None, **values
 ) -> dict:
-    """A silver row. Unless `loaded` says otherwise, it was loaded ten minutes after it was taken."""
+    """A silver row, loaded ten minutes after it was taken unless `loaded` says otherwise."""
     created_on = at(loaded) if loaded else at(taken) + timedelta(minutes=10)
     return {
         "obs_id": obs_id,
@@ -57,7 +57,9 @@ def bronze_row(row: Mapping) -> dict:
     return {**row, "result": payload_of(row)}
 
 
-def response(response_id: int, city_id: int, asked: str, status: int | None = 200, **values) -> dict:
+def response(
+    response_id: int, city_id: int, asked: str, status: int | None = 200, **values
+) -> dict:
     """The first attempt of a request of its own. A success holds a reading of that moment."""
     body = {"id": city_id, "dt": epoch(asked), "main": {"temp": values.get("temp", 280.0)}}
     return {

@@ -22,7 +22,7 @@ def test_a_second_ingest_takes_only_new_folders(warehouse, tmp_path):
     for load in ("first", "second"):
         drop(tmp_path / "in", f"load=run-{load}", '{"id":1,"dt":1}', "{cut")
         landing.ingest(warehouse, str(tmp_path / "in"))
-    accounts = tuples(landing.line_accounts(warehouse), "load_run_id", "line_count", "corrupt_lines")
+    accounts = [account[:3] for account in tuples(landing.line_accounts(warehouse))]
     assert accounts == [("first", 2, 1), ("second", 2, 1)]
 
 

@@ -37,7 +37,7 @@ def test_retries_wait_twice_as_long_each_time(monkeypatch):
     assert waits == [0, 2, 4, 8]
 
 
-def test_each_valid_city_is_asked_once_however_often_the_answers_are_read(spark, warehouse, tmp_path):
+def test_each_valid_city_is_asked_once_however_often_answers_are_read(spark, warehouse, tmp_path):
     calls = tmp_path / "calls"
 
     def endpoint(request: Request) -> Answer:
@@ -62,7 +62,8 @@ def test_a_failing_city_stops_nothing_and_the_key_is_stored_nowhere(spark, wareh
         (1, 3, None, None, True),
         (2, 1, 401, "unknown key ***", True),
     ]
-    assert set(values(responses, "error")) == {None, "TimeoutError: no answer from /w?id=1&appid=***"}
+    errors = set(values(responses, "error"))
+    assert errors == {None, "TimeoutError: no answer from /w?id=1&appid=***"}
     assert len(set(values(responses, "response_id"))) == 4
     assert API_KEY not in repr(Request(1, 1, 1.0, API_KEY))
 
@@ -95,7 +96,8 @@ def test_an_http_request_carries_the_city_the_key_and_a_timeout():
     session = requests.Session()
     session.mount("https://", Echo())
     answer = HttpEndpoint("https://weather.invalid/now", session)(Request(7, 1, 2.5, API_KEY))
-    assert answer == Answer(200, "https://weather.invalid/now?id=7&appid=made+up%2Fkey in 2.5 s for Åby")
+    assert answer.status == 200
+    assert answer.body == "https://weather.invalid/now?id=7&appid=made+up%2Fkey in 2.5 s for Åby"
 
 
 @pytest.mark.parametrize("limits", [{"max_attempts": 0}, {"lanes": 0}, {"backoff_seconds": -1}])

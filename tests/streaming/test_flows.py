@@ -18,14 +18,14 @@ def test_a_day_is_published_only_when_loads_reach_its_close(spark, warehouse, tm
     assert published(just_in_time, too_late) == [("20241201", 2)]
 
 
-def test_readings_are_held_until_their_load_completes_and_then_forgotten(spark, warehouse, tmp_path):
+def test_readings_are_held_only_until_their_load_completes(spark, warehouse, tmp_path):
     def released(rows: list[dict], entries: list[dict]) -> list[int]:
         land(tmp_path, inputs.SILVER, rows)
         land(tmp_path, inputs.LOAD_LOG, entries)
         return values(jobs.stream_committed_readings(spark, str(tmp_path), warehouse), "obs_id")
 
     early, stuck, late = (
-        reading(number, 7, "2024-12-01 10:00", load_run_id=load) for number, load in enumerate("aba")
+        reading(number, 7, "2024-12-01", load_run_id=load) for number, load in enumerate("aba")
     )
     assert released([early, stuck], [{"id": "b", "status": "EXTRACTING"}]) == []
     assert released([], [{"id": "a", "status": "COMPLETED"}]) == [0]

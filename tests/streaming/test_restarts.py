@@ -53,7 +53,7 @@ def streamed(request, spark, tmp_path_factory):
 
     def run(name: str):
         warehouse, data_dir = Warehouse(spark), str(root / name)
-        rows_of = {**tables, inputs.SILVER: in_load_order} if name == "stream_closed_days" else tables
+        rows_of = tables | ({inputs.SILVER: in_load_order} if name == "stream_closed_days" else {})
 
         def deliver(third: int) -> None:
             for table, rows in rows_of.items():

@@ -18,7 +18,8 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 
 
 def test_a_job_runs_over_the_days_asked_for(spark, data_dir, tmp_path):
-    output, days = str(tmp_path / "report"), ["--first-day", "2024-12-24", "--last-day", "2024-12-25"]
+    output = str(tmp_path / "report")
+    days = ["--first-day", "2024-12-24", "--last-day", "2024-12-25"]
     cli.main(["run", "city_daily_report", "--data", data_dir, "--output", output, *days])
     assert set(values(spark.read.parquet(output), "day_of_week")) == {"Tuesday", "Wednesday"}
 
@@ -37,6 +38,7 @@ def test_a_poll_fills_a_warehouse_that_forecasts_and_checks_can_use(
 
     cli.main(["poll", "--data", str(tmp_path), "--url", "https://weather.invalid", *place])
     cli.main(["forecast", "--hours", "2", *place])
+    cli.main(["compact", *place])
     hours = tuples(warehouse.read(HOURLY_FACT), "temp", "is_forecast")
     assert hours == [(280, False), (280, True), (280, True)]
 
@@ -52,4 +54,4 @@ def test_a_poll_fills_a_warehouse_that_forecasts_and_checks_can_use(
 def test_a_poll_that_could_load_nothing_is_refused(monkeypatch, key, complaint):
     monkeypatch.setenv(cli.KEY_VARIABLE, key)
     with pytest.raises(SystemExit, match=complaint):
-        cli.main(["poll", "--data", "/in", "--warehouse", "/out", "--url", "https://weather.invalid"])
+        cli.main(["poll", "--data", "/in", "--warehouse", "/out", "--url", "https://w.invalid"])

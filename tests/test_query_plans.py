@@ -1,14 +1,14 @@
 """The shapes of plan on which the jobs rely at scale."""
 
-import inspect
 import re
+from inspect import signature
 
 import pytest
 
 from skymart.registry import all_jobs
 
 JOBS = all_jobs()
-REPORTING = [name for name, job in JOBS.items() if "warehouse" not in inspect.signature(job).parameters]
+REPORTING = [name for name, job in JOBS.items() if "warehouse" not in signature(job).parameters]
 
 
 @pytest.fixture

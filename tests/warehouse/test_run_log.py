@@ -27,7 +27,8 @@ def test_a_load_is_opened_stamped_and_closed_with_its_bounds(spark, warehouse):
     readings = [reading(1, 7, "2024-12-01 10:00"), reading(2, 7, "2024-12-03 11:00")]
     rows = [*map(bronze_row, readings), {**readings[0], "obs_id": 3, "result": None}]
     with logged_load(warehouse, BRONZE, RAW_LOAD, "run") as load:
-        assert tuples(current_log(warehouse), "status", "process_end_time") == [("EXTRACTING", None)]
+        opened = tuples(current_log(warehouse), "status", "process_end_time")
+        assert opened == [("EXTRACTING", None)]
         load.append(frame(spark, schemas.BRONZE, rows))
     assert current_log(warehouse).toArrow().to_pylist() == [
         {
@@ -66,7 +67,7 @@ def test_a_failure_is_logged_without_the_api_key_and_passed_on(warehouse):
 def test_messages_apply_in_any_order_and_more_than_once(spark, warehouse):
     def message(number: int, kind: str, load: str, minute: int, status: str) -> dict:
         time = START + timedelta(minutes=minute)
-        return {"change_id": number, "change_kind": kind, "changed_at": time, "id": load, "status": status}
+        return dict(change_id=number, change_kind=kind, changed_at=time, id=load, status=status)
 
     messages = [
         message(1, "CLOSE", "twice", 9, "FAILED"),

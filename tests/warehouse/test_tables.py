@@ -49,11 +49,21 @@ def test_replacing_some_partitions_leaves_the_other_files_alone(spark, notes):
 
 
 def test_a_failed_replacement_leaves_the_old_rows(notes):
+    note = F.when(F.col("id") == 2, F.raise_error("halfway"))
     with pytest.raises(Exception, match="halfway"):
-        notes.replace(notes.read().withColumn("note", F.when(F.col("id") == 2, F.raise_error("halfway"))))
+        notes.replace(notes.read().withColumn("note", note))
     assert tuples(notes.read()) == FIRST_ROWS
 
 
+def test_small_files_are_merged_only_where_there_are_many(spark, notes):
+    for number in (4, 5):
+        notes.append(frame(spark, NOTES.schema, [(number, "more", "mon")]))
+    rows = tuples(notes.read())
+    assert notes.merge_small_files(at_least=3) == ["mon"]
+    assert len(files_of(notes.read(["mon"]))) == 1
+    assert tuples(notes.read()) == rows
+
+
 def test_adding_a_column_rewrites_nothing_and_can_be_repeated(notes):
     files = notes.read().inputFiles()
     notes.add_columns({"weight": DOUBLE})
