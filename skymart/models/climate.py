@@ -1,7 +1,9 @@
 """Climate types: cities grouped by their mean temperature, humidity and wind."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.models.training import with_features
@@ -28,30 +30,37 @@ def climate_types(
     """Give each city with all three traits a `cluster`, and store the centres and the scaling."""
     means = [F.avg(measure).alias(trait) for trait, measure in TRAITS.items()]
     cities = materialize(readings.groupBy("city_id").agg(*means).dropna(), "climates")
-    wanted = cities.select(*TRAITS).distinct().limit(clusters).count()
-    if wanted == 0:
-        return cities.withColumn("cluster", F.lit(0))
-
     moments = cities.select(*[F.struct(F.avg(t), F.stddev_pop(t)) for t in TRAITS]).first()
     scaling = {trait: (mean, spread or 1.0) for trait, (mean, spread) in zip(TRAITS, moments)}
-    points = with_features(cities, [(F.col(t) - mean) / s for t, (mean, s) in scaling.items()])
-    model = _fit(points, clusters, wanted, seed)
+    point = [(F.col(trait) - mean) / scale for trait, (mean, scale) in scaling.items()]
+    centres = _centres(cities, point, clusters, seed)
 
-    centres = [
-        (cluster, trait, float(value), *scaling[trait])
-        for cluster, centre in enumerate(model.clusterCenters())
+    described = [
+        (cluster, trait, value, *scaling[trait])
+        for cluster, centre in enumerate(centres)
         for trait, value in zip(TRAITS, centre)
     ]
-    stored = warehouse.spark.createDataFrame(centres, CLIMATE_CENTRES.schema)
+    stored = warehouse.spark.createDataFrame(described, CLIMATE_CENTRES.schema)
     warehouse.table(CLIMATE_CENTRES).replace(stored.repartition(1))
-    return model.transform(points).drop("features")
+    distances = F.array(*[sum((a - b) ** 2 for a, b in zip(point, centre)) for centre in centres])
+    distances = distances.cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return cities.withColumn("cluster", nearest.cast("int"))
+
 
+def _centres(
+    cities: DataFrame, point: Sequence[Column], clusters: int, seed: int
+) -> list[Sequence[float]]:
+    """The centres that k-means finds, in ascending order, or the points if they are no more.
 
-def _fit(points: DataFrame, clusters: int, wanted: int, seed: int) -> KMeansModel:
-    """Run k-means, from a fresh start whenever it ends with fewer than `wanted` clusters in use."""
-    k_means = KMeans(k=clusters, initSteps=4, maxIter=100, tol=1e-3, predictionCol="cluster")
+    A run that ends with a cluster unused is repeated from a fresh start.
+    """
+    few = cities.select(*point).distinct().limit(clusters + 1).collect()
+    if len(few) <= clusters:
+        return sorted(few)
+    k_means = KMeans(k=clusters, initSteps=4, maxIter=100, tol=1e-3)
     for start in range(_MAX_STARTS):
-        model = k_means.setSeed(seed + start).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
+        model = k_means.setSeed(seed + start).fit(with_features(cities, point))
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
-    return model
+    return sorted(centre.tolist() for centre in model.clusterCenters())

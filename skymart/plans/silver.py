@@ -95,4 +95,4 @@ def compact_repeats(warehouse: Warehouse) -> None:
 
 
 def _optional_columns(silver: Table) -> list[str]:
-    return [name for name in silver.read().columns if name in payload.OPTIONAL_PATHS]
+    return [name for name in silver.columns if name in payload.OPTIONAL_PATHS]

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column costs several calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One warehouse run compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

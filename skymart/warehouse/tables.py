@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,7 @@ class Table:
         self.name = name
         self.spec = spec
         self.calendar = calendar
+        self._shape: DataFrame | None = None
         self._writing = threading.Lock()
 
     def create(self, location: str) -> None:
@@ -81,10 +83,18 @@ class Table:
             # Even a lasting metastore lags behind the files if a run stopped between the two.
             self.spark.catalog.recoverPartitions(self.name)
 
+    @property
+    def columns(self) -> list[str]:
+        """The declared columns, those added since, and the partition column."""
+        return self._no_rows().columns
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or only those of the given partitions."""
         rows = self.spark.table(self.name)
-        return rows if partitions is None else rows.where(self._partition.isin(*partitions))
+        if partitions is not None:
+            return rows.where(self._partition.isin(*partitions))
+        # Spark takes a partitioned table for huge until a partition filter makes it size the files.
+        return rows.where(self._partition.isNotNull()) if self.spec.partitioning else rows
 
     def partitions(self) -> list[str]:
         """The stored partitions, as the catalog lists them."""
@@ -109,10 +119,10 @@ class Table:
 
     def add_columns(self, columns: Mapping[str, DataType]) -> None:
         """Add the columns that are missing. No file is rewritten; old rows read null."""
-        present = self.read().columns
-        missing = {name: kind for name, kind in columns.items() if name not in present}
+        missing = {name: kind for name, kind in columns.items() if name not in self.columns}
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({record(**missing).toDDL()})")
+            self._shape = None
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Add rows. Columns match by name: missing ones are null, unknown ones are ignored."""
@@ -179,29 +189,36 @@ class Table:
         return self.spark.read.option("mergeSchema", True).parquet(location).schema.fields
 
     def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.read().dtypes]
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        """An empty frame with the table's columns."""
+        if self._shape is None:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.read().dtypes]
+            self._shape = self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return self._shape
+
+    @cached_property
+    def _metrics(self) -> list[Column]:
+        """The aggregates that fill `Written`."""
+        metrics = [
+            "count(*) AS rows",
+            f"unix_micros(min({self.spec.time})) AS first_time",
+            f"unix_micros(max({self.spec.time})) AS last_time",
+        ]
+        if self.spec.partitioning:
+            metrics.append(f"collect_set({self.spec.partitioning.column}) AS partitions")
+        return [F.expr(metric) for metric in metrics]
 
     def _insert(self, rows: DataFrame, overwrite: bool, clustered: bool) -> Written:
         # Starting from the table's own shape also runs the write in the table's own session,
         # whose file listing would go stale if a stream's copy of the session did the writing.
         shape, partitioning = self._no_rows(), self.spec.partitioning
         aligned = shape.unionByName(self.with_partition(rows), allowMissingColumns=True)
-        aligned = aligned.select(*shape.columns)
-        time = F.unix_micros(F.expr(self.spec.time))
-        metrics = [
-            F.count("*").alias("rows"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-        ]
-        if partitioning:
-            metrics.append(F.collect_set(self._partition).alias("partitions"))
-            if partitioning.regroup and not clustered:
-                # Unlike `repartition`, this splits a large partition over as many tasks as needed.
-                aligned = aligned.hint("rebalance", partitioning.column)
+        aligned = aligned.to(shape.schema)
+        if partitioning and partitioning.regroup and not clustered:
+            # Unlike `repartition`, this splits a large partition over as many tasks as needed.
+            aligned = aligned.hint("rebalance", partitioning.column)
         observation = Observation()
         with self._writing:
-            aligned.observe(observation, *metrics).write.insertInto(self.name, overwrite)
+            aligned.observe(observation, *self._metrics).write.insertInto(self.name, overwrite)
         return Written(**observation.get)
 
     def _clear(self, partition: str) -> None:
