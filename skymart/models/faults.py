@@ -33,7 +33,9 @@ TYPICAL_VALUES = TableSpec(
 # One row: the matrix, row after row, in the order of the measures.
 DEVIATION_COVARIANCE = TableSpec(MODEL, "deviation_covariance", record(cells=ArrayType(DOUBLE)))
 
+# Both are in standard deviations.
 SUSPECT_SCORE = 7.0
+_EXTREME_ALONE = 5.0
 _SIZE = len(MEASURES)
 # No measure is trusted to be more exact than a thousandth of its plausible range.
 _NOISE_FLOOR = np.diag([((high - low) / 1000) ** 2 for low, high in PLAUSIBLE_RANGES.values()])
@@ -71,7 +73,8 @@ def score_faults(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Score readings with the stored model.
 
     `fault_score` is the Mahalanobis distance over the measures that a reading has, about 3 for a
-    sound one. `likely_cause` is the measure that the others explain worst.
+    sound one. `likely_cause` is the most extreme measure or, if none is extreme, the one that the
+    others explain worst.
     """
     covariance = np.reshape(warehouse.read(DEVIATION_COVARIANCE).first().cells, (_SIZE, _SIZE))
 
@@ -158,5 +161,9 @@ def _distances(values: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray,
         known = values[np.ix_(rows, columns)].clip(-1e12, 1e12)
         pulls = known @ precision
         distance[rows] = np.sqrt(np.abs((pulls * known).sum(axis=1)))
-        cause[rows] = columns[(np.abs(pulls) / np.sqrt(precision.diagonal())).argmax(axis=1)]
+        alone = np.abs(known) / np.sqrt(covariance.diagonal()[columns])
+        given_others = np.abs(pulls) / np.sqrt(precision.diagonal())
+        # Measures that fail together, like three temperatures in Celsius, explain each other.
+        is_extreme = alone.max(axis=1, keepdims=True) > _EXTREME_ALONE
+        cause[rows] = columns[np.where(is_extreme, alone, given_others).argmax(axis=1)]
     return distance, cause

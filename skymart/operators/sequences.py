@@ -7,6 +7,7 @@ time, and pass a summary of each block, not its rows, through the per-key step.
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in the order of columns that identify a row.
 
     Ranges of the order are sorted in parallel and stored, which pins the sampled range bounds.
-    The broadcast offsets hold one row per shuffle partition.
+    Only the size of each range is collected, and there is one range per shuffle partition.
     """
     ranges = materialize(
         rows.repartitionByRange(*order)
@@ -25,14 +26,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
         "ranges",
     )
-    rows_so_far = F.sum("_rows").over(Window.orderBy("_range"))
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-        .select("_range", (rows_so_far - F.col("_last_id")).alias("_offset"))
-    )
-    number = (F.col("_id") + F.col("_offset")).alias(name)
-    return ranges.join(F.broadcast(offsets), "_range").select(number, *rows.columns)
+    sizes = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
+    offsets, next_number = [0] * (sizes[-1][0] + 1 if sizes else 1), 1
+    for index, first_id, size in sizes:
+        offsets[index] = next_number - first_id
+        next_number += size
+    number = F.col("_id") + F.lit(np.array(offsets))[F.col("_range")]
+    return ranges.select(number.alias(name), *rows.columns)
 
 
 def as_of_join(

@@ -28,12 +28,17 @@ class Request:
 
 @dataclass(frozen=True)
 class Answer:
-    """What came back. An endpoint sets `final` if it knows that asking again is pointless."""
+    """What came back.
+
+    An endpoint sets `final` if it knows that asking again is pointless, and `wait_seconds` if the
+    service says how long to wait first.
+    """
 
     status: int | None
     body: str | None = None
     error: str | None = None
     final: bool = False
+    wait_seconds: float = 0.0
 
     @property
     def worth_retrying(self) -> bool:
@@ -55,12 +60,14 @@ class PollPolicy:
     max_attempts: int = 3
     timeout_seconds: float = 10.0
     backoff_seconds: float = 1.0
+    max_wait_seconds: float = 60.0
     requests_per_second: float | None = None
     lanes: int | None = None
 
     def __post_init__(self) -> None:
         limits = (self.max_attempts, self.timeout_seconds, self.requests_per_second, self.lanes)
-        if self.backoff_seconds < 0 or any(limit is not None and limit <= 0 for limit in limits):
+        waits = (self.backoff_seconds, self.max_wait_seconds)
+        if min(waits) < 0 or any(limit is not None and limit <= 0 for limit in limits):
             raise ValueError(f"limits must be positive: {self}")
 
 
@@ -77,7 +84,9 @@ class HttpEndpoint:
     def __call__(self, request: Request) -> Answer:
         query = {"id": request.city_id, "appid": request.api_key}
         response = self.session.get(self.url, params=query, timeout=request.timeout_seconds)
-        return Answer(response.status_code, response.content.decode("utf-8", errors="replace"))
+        body = response.content.decode("utf-8", errors="replace")
+        wait = response.headers.get("Retry-After", "")
+        return Answer(response.status_code, body, wait_seconds=int(wait) if wait.isdecimal() else 0)
 
 
 class Lane:
@@ -113,7 +122,8 @@ class Lane:
             }
             if not answer.worth_retrying:
                 return
-            backoff = self.policy.backoff_seconds * 2 ** (attempt - 1)
+            backoff = max(self.policy.backoff_seconds * 2 ** (attempt - 1), answer.wait_seconds)
+            backoff = min(backoff, self.policy.max_wait_seconds)
 
     def _ask(self, row: Mapping[str, Any], attempt: int) -> Answer:
         request = Request(row["city_id"], attempt, self.policy.timeout_seconds, self.api_key, row)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from skymart.definitions import with_shared_views
+from skymart.functions.measures import TEMPERATURES
 from skymart.models import climate, faults, jobs
 from skymart.models.store import load_model
 from skymart.schemas import MEASURES
@@ -142,11 +143,13 @@ def test_planted_faults_are_found_and_their_cause_is_named(spark, warehouse):
     }
     for obs_id, (measure, value) in planted.items():
         rows[obs_id][measure] = value
+    rows[4] |= {name: rows[4][name] - 273.15 for name in TEMPERATURES}
     readings = faults.distinct_readings(silver_frame(spark, [*rows, reading(-1, 0, "2024-12-01")]))
     faults.train_faults(warehouse, readings)
     scores = faults.score_faults(warehouse, readings)
     assert scores.dropna(subset=["fault_score"]).count() == len(rows) + 1
-    suspects = tuples(scores.where("is_suspect"), "obs_id", "likely_cause")
+    *suspects, in_celsius = tuples(scores.where("is_suspect"), "obs_id", "likely_cause")
+    assert in_celsius in [(4, name) for name in TEMPERATURES]
     assert suspects == [(obs_id, measure) for obs_id, (measure, _) in planted.items()]
 
 

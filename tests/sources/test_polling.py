@@ -2,6 +2,7 @@
 
 import io
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 import requests
@@ -29,12 +30,17 @@ def test_only_passing_trouble_is_retried_and_not_for_ever(answers, asked):
     assert [attempt["status"] for attempt in lane.attempts(POLLED)] == answers[:asked]
 
 
-def test_retries_wait_twice_as_long_each_time(monkeypatch):
+@pytest.mark.parametrize(
+    ("asked_wait", "expected"), [(0, [0, 2, 4, 8]), (5, [0, 5, 5, 8]), (9999, [0, 60, 60, 60])]
+)
+def test_retries_wait_ever_longer_or_as_long_as_the_service_asks(monkeypatch, asked_wait, expected):
     waits = []
-    monkeypatch.setattr("time.sleep", waits.append)
+    clock = SimpleNamespace(sleep=waits.append, monotonic=lambda: 0.0)
+    monkeypatch.setattr("skymart.sources.endpoint.time", clock)
     policy = PollPolicy(max_attempts=4, backoff_seconds=2)
-    list(Lane(lambda _: Answer(503), API_KEY, policy, lanes=1).attempts(POLLED))
-    assert waits == [0, 2, 4, 8]
+    lane = Lane(lambda _: Answer(429, wait_seconds=asked_wait), API_KEY, policy, lanes=1)
+    list(lane.attempts(POLLED))
+    assert waits == expected
 
 
 def test_each_valid_city_is_asked_once_however_often_answers_are_read(spark, warehouse, tmp_path):
@@ -89,14 +95,14 @@ def test_an_http_request_carries_the_city_the_key_and_a_timeout():
     class Echo(requests.adapters.BaseAdapter):
         def send(self, request, timeout=None, **_):
             response = requests.Response()
-            response.status_code = 200
+            response.status_code, response.headers["Retry-After"] = 429, "3"
             response.raw = io.BytesIO(f"{request.url} in {timeout} s for Åby".encode())
             return response
 
     session = requests.Session()
     session.mount("https://", Echo())
     answer = HttpEndpoint("https://weather.invalid/now", session)(Request(7, 1, 2.5, API_KEY))
-    assert answer.status == 200
+    assert (answer.status, answer.wait_seconds) == (429, 3)
     assert answer.body == "https://weather.invalid/now?id=7&appid=made+up%2Fkey in 2.5 s for Åby"
 
 
