@@ -123,13 +123,14 @@ def versions(rows: DataFrame, key: str, time: str, value: str, block: Column) ->
     next version's start, or null for the last version.
     """
     in_block = Window.partitionBy(key, "_block").orderBy(time)
-    changes = (
+    changes = materialize(
         rows.withColumn("_block", block)
         .withColumn("_starts", _differs_from_previous(value, in_block))
         .where("_starts")
         .withColumns(
             {"_place": F.row_number().over(in_block), "_next": F.lead(time).over(in_block)}
-        )
+        ),
+        "changes",
     )
     # A block's first row is no change if the block before ended on the same value.
     by_block = Window.partitionBy(key).orderBy("_block")

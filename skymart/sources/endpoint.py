@@ -99,6 +99,7 @@ class Lane:
     def __init__(self, endpoint: Endpoint, api_key: str, policy: PollPolicy, lanes: int):
         self.endpoint = endpoint
         self.api_key = api_key
+        self.key_spellings = (quote_plus(api_key), api_key) if api_key else ()
         self.policy = policy
         self.interval = lanes / policy.requests_per_second if policy.requests_per_second else 0.0
         self.last_sent = time.monotonic()
@@ -107,7 +108,8 @@ class Lane:
         """Ask for one city until there is an answer worth keeping; yields every attempt."""
         backoff = 0.0
         for attempt in range(1, self.policy.max_attempts + 1):
-            time.sleep(max(backoff, self.last_sent + self.interval - time.monotonic()))
+            if pause := max(backoff, self.last_sent + self.interval - time.monotonic()):
+                time.sleep(pause)
             self.last_sent, requested_at = time.monotonic(), datetime.now(UTC)
             answer = self._ask(row, attempt)
             yield {
@@ -134,6 +136,6 @@ class Lane:
             return Answer(None, error=f"{type(error).__name__}: {error}")
 
     def _without_key(self, text: str | None) -> str | None:
-        if text is None or not self.api_key:
-            return text
-        return text.replace(quote_plus(self.api_key), "***").replace(self.api_key, "***")
+        for spelling in self.key_spellings:
+            text = text and text.replace(spelling, "***")
+        return text

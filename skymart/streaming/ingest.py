@@ -45,7 +45,8 @@ def response_ingest(warehouse: Warehouse, responses: DataFrame) -> Flow:
     usable = F.col("reason").isNull()
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(decode_answers(batch.dropDuplicates(["response_id"]))) as judged:
+        answers = decode_answers(batch.dropDuplicates(["response_id"]))
+        with cached(answers.withColumn("body", F.when(~usable, F.col("body")))) as judged:
             silver.append_unseen(flatten(judged.where(usable).withColumns(as_bronze)), ["obs_id"])
             rejects.append_unseen(judged.where(~usable), ["response_id"])
 

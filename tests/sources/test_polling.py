@@ -31,7 +31,7 @@ def test_only_passing_trouble_is_retried_and_not_for_ever(answers, asked):
 
 
 @pytest.mark.parametrize(
-    ("asked_wait", "expected"), [(0, [0, 2, 4, 8]), (5, [0, 5, 5, 8]), (9999, [0, 60, 60, 60])]
+    ("asked_wait", "expected"), [(0, [2, 4, 8]), (5, [5, 5, 8]), (9999, [60, 60, 60])]
 )
 def test_retries_wait_ever_longer_or_as_long_as_the_service_asks(monkeypatch, asked_wait, expected):
     waits = []
