@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     run, poll, resume, forecast = map(command, (_run, _poll, _resume, _forecast))
     for each in (run, poll, resume, forecast, command(_compact)):
-        each.add_argument("--warehouse", required=each is not run, help="absolute path or URI")
+        each.add_argument("--warehouse", required=each is not run, help="the warehouse's folder")
         each.add_argument("--author", default=DEFAULT_AUTHOR, help="the name stamped on loads")
         each.add_argument("--first-day", type=day, default=DEFAULT_CALENDAR.first_day)
         each.add_argument("--last-day", type=day, default=DEFAULT_CALENDAR.last_day)

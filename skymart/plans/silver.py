@@ -10,12 +10,15 @@ from skymart.operators.latest import latest
 from skymart.parallel import together
 from skymart.schemas import BOOLEAN, LINEAGE, LONG, MEASURES, PAYLOAD, STRING, TIMESTAMP, record
 from skymart.warehouse.catalog import Warehouse
-from skymart.warehouse.layout import QUARANTINE, SILVER
+from skymart.warehouse.layout import BY_LOAD_DAY, QUARANTINE, SILVER
 from skymart.warehouse.run_log import PROCESSED_LOAD, Load, logged_load
 from skymart.warehouse.tables import Table, TableSpec
 
 REJECTED_PAYLOADS = TableSpec(
-    QUARANTINE, "rejected_payloads", record(obs_id=LONG, reason=STRING, result=PAYLOAD, **LINEAGE)
+    QUARANTINE,
+    "rejected_payloads",
+    record(obs_id=LONG, reason=STRING, result=PAYLOAD, **LINEAGE),
+    BY_LOAD_DAY,
 )
 KEYLESS_READINGS = TableSpec(QUARANTINE, "keyless_readings", SILVER.schema)
 

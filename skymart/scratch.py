@@ -31,6 +31,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.makeQualified(path).toString()
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The one full spelling of a folder, with its file system."""
+    files, path = _resolve(spark, folder)
+    return files.makeQualified(path).toString()
+
+
 def has_files(spark: SparkSession, folder: str) -> bool:
     """Whether a folder, on any file system that Spark can read, exists and holds something."""
     files, path = _resolve(spark, folder)

@@ -36,7 +36,7 @@ def fetch(polls: DataFrame, endpoint: Endpoint, api_key: str, policy: PollPolicy
             attempts = [attempt for row in batch.to_pylist() for attempt in lane.attempts(row)]
             yield pa.RecordBatch.from_pylist(attempts, attempt_schema)
 
-    # Unlike a hash of the city, these ids cannot collide within a poll, however large it is.
+    # Unlike a hash of the city, this gives every city of a poll its own id, however many there are.
     city = F.col("city_id")
     derived = {
         "request_id": city.bitwiseXOR(F.xxhash64("load_run_id")),

@@ -40,7 +40,7 @@ class Warehouse:
         if name is not None and not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"a warehouse name is a lower-case identifier, not {name!r}")
         self.spark = spark
-        self.location = _absolute(location) if location else scratch.new_folder(spark, "warehouse")
+        self.location = scratch.qualified(spark, location or scratch.new_folder(spark, "warehouse"))
         self.name = name or f"skymart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.author = author
         self.clock = clock
@@ -88,24 +88,18 @@ class Warehouse:
         The tables are external, so no data file is deleted: the rows of a table stay until its
         next load replaces them. A namespace in which someone keeps managed tables is refused.
         """
-        if scratch.has_files(self.spark, self._namespace_folder(layer)):
+        if scratch.has_files(self.spark, self.path("namespaces", layer)):
             raise RuntimeError(f"the {layer} namespace holds managed tables, which would be lost")
-        self.spark.sql(f"DROP SCHEMA IF EXISTS {self.name}_{layer} CASCADE")
+        self.spark.sql(f"DROP SCHEMA {self._create_namespace(layer)} CASCADE")
         self._tables = {key: table for key, table in self._tables.items() if key[0] != layer}
         self._create_namespace(layer)
 
-    def _namespace_folder(self, layer: str) -> str:
-        return self.spark.catalog.getDatabase(self._create_namespace(layer)).locationUri
-
     def _create_namespace(self, layer: str) -> str:
-        namespace, folder = f"{self.name}_{layer}", self.path("namespaces", layer)
+        """Create a layer's namespace unless it exists, and refuse one that isn't ours."""
+        namespace, owner = f"{self.name}_{layer}", f"Part of the warehouse at {self.location}"
         if not self.spark.catalog.databaseExists(namespace):
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(folder)}")
+            folder = sql_text(self.path("namespaces", layer))
+            self.spark.sql(f"CREATE SCHEMA {namespace} COMMENT {sql_text(owner)} LOCATION {folder}")
+        elif self.spark.catalog.getDatabase(namespace).description != owner:
+            raise ValueError(f"{namespace} is in use for something else; choose another name")
         return namespace
-
-
-def _absolute(location: str) -> str:
-    """Spark resolves a relative table location and a relative file path differently."""
-    if not re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:", location):
-        raise ValueError(f"a warehouse location is an absolute path or a URI, not {location!r}")
-    return location.rstrip("/")

@@ -1,5 +1,6 @@
 """Catalog tables that are written by column name and replaced partition by partition."""
 
+import secrets
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,11 +16,6 @@ from skymart.scratch import has_files
 
 SMALL_FILE_BYTES = 4 * 2**20
 
-# The run log says which loads are complete, so tables need no marker files.
-_OPTIONS = (
-    "partitionOverwriteMode 'dynamic', 'mapreduce.fileoutputcommitter.marksuccessfuljobs' 'false'"
-)
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -77,7 +73,10 @@ class Table:
     def create(self, location: str) -> None:
         """Create the table unless it exists, taking over any files already at `location`."""
         attached = has_files(self.spark, location)
-        if not self.spark.catalog.tableExists(self.name):
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({_write_options()})")
+            self.spark.catalog.refreshTable(self.name)
+        else:
             self._declare(location, self._stored_fields(location) if attached else [])
         if attached and self.spec.partitioning:
             # Even a lasting metastore lags behind the files if a run stopped between the two.
@@ -179,7 +178,7 @@ class Table:
         layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({record(**fields).toDDL()}) USING parquet {layout} "
-            f"OPTIONS ({_OPTIONS}) LOCATION {sql_text(location)}"
+            f"OPTIONS ({_write_options()}) LOCATION {sql_text(location)}"
         )
 
     def _stored_fields(self, location: str) -> list[StructField]:
@@ -233,3 +232,15 @@ class Table:
 def sql_text(value: str) -> str:
     """Text as a SQL literal, for the places in DDL that take no parameters."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _write_options() -> str:
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        # The run log says which loads are complete, so tables need no marker files.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        # A write commits all task files in its attempt's folder. With the default attempt, 0, those
+        # would include the files that a killed application left there.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+    }
+    return ", ".join(f"'{key}' = '{value}'" for key, value in options.items())

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import pytest
@@ -55,6 +56,17 @@ def test_a_failed_replacement_leaves_the_old_rows(notes):
     assert tuples(notes.read()) == FIRST_ROWS
 
 
+@pytest.mark.parametrize("name", [None, "new_catalog"])
+def test_the_task_files_of_a_killed_append_are_never_committed(spark, warehouse, notes, name):
+    declared = spark.sql(f"SHOW CREATE TABLE {notes.name}").first()[0]
+    for attempt in ("0", re.search(r"attempt\.id' = '(\d+)'", declared)[1]):
+        task = warehouse.path("core/notes.parquet/_temporary", attempt, "task_1_0001_m_000000")
+        frame(spark, NOTES.schema, [(8, "killed", "mon")]).write.partitionBy("day").parquet(task)
+    restarted = Warehouse(spark, warehouse.location, name=name).table(NOTES)
+    restarted.append(frame(spark, NOTES.schema, [(9, "next", "mon")]))
+    assert values(restarted.read(), "id") == [1, 2, 3, 9]
+
+
 def test_small_files_are_merged_only_where_there_are_many(spark, notes):
     for number in (4, 5):
         notes.append(frame(spark, NOTES.schema, [(number, "more", "mon")]))
@@ -104,9 +116,14 @@ def test_a_location_may_hold_quotes_and_spaces(spark, tmp_path):
     assert tuples(warehouse.publish(NOTES, frame(spark, NOTES.schema, FIRST_ROWS))) == FIRST_ROWS
 
 
-@pytest.mark.parametrize(
-    "arguments", [{"location": "relative/path"}, {"location": "/fine", "name": "a; DROP"}]
-)
-def test_unsafe_names_and_locations_are_refused(spark, arguments):
-    with pytest.raises(ValueError, match="a warehouse"):
-        Warehouse(spark, **arguments)
+def test_a_name_that_is_no_identifier_is_refused(spark):
+    with pytest.raises(ValueError, match="identifier"):
+        Warehouse(spark, name="a; DROP")
+
+
+def test_a_name_in_use_for_another_location_is_refused(spark, warehouse, notes):
+    elsewhere = Warehouse(spark, name=warehouse.name)
+    for use in (lambda: elsewhere.table(NOTES), lambda: elsewhere.reset_namespace("core")):
+        with pytest.raises(ValueError, match="in use"):
+            use()
+    assert tuples(notes.read()) == FIRST_ROWS
