@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +56,58 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The intermediate tables of one computation, which are removed when it ends.
+
+    Like `materialize`, it cuts lineages through shared storage. A write also gives up its shuffle
+    files at once, so a long computation needs disk for its largest step and not for all of them.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._label = label
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        """Compute `rows` once and read them back. They can be used until they are released."""
+        folder = new_folder(self._spark, self._label)
+        with changed_setting(self._spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(f"{folder}/rows", compression=compression)
+        stored = self._spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def result(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        """Store `rows`, unless they are stored already, and keep them until the application ends."""
+        stored = rows if rows in self._folders else self.store(rows, compression)
+        del self._folders[stored]
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned."""
+        for table in tables:
+            files, path = _resolve(self._spark, self._folders.pop(table))
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while one step uses them several times. Lost parts are computed again."""
