@@ -2,8 +2,9 @@
 
 Labels belong to whole documents, so nearly all words of a toxic document are innocent, and copies
 of that document would make its rare words look guilty. Evidence is therefore counted by variety. A
-word counts once for each distinct pair of neighbours, a stem once for each distinct word that it
-begins, and no document adds more than a few to either. Stems score inflections that were never seen.
+word counts only where it has new neighbours on both sides, which an edited copy hardly ever gives
+it. A stem counts once per fold for each distinct word that it begins, and no document adds more
+than a few to either. Stems score inflections that were never seen.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import Batches, owners, small_batches
+from skymart.llm.arrays import Batches, owners, ranges, small_batches
 from skymart.llm.words import FIRST_BYTES, Words, find_words
 from skymart.scratch import Workspace
 
@@ -24,7 +25,7 @@ FOLDS = 5
 
 # A term's kind is the number of bytes in a stem, or 0 for a whole word.
 _WHOLE_WORD = 0
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _MAX_COUNT_PER_DOCUMENT = 3
 # Other words must score below zero, or a passage would never end.
 _MILDEST_BACKGROUND, _HARSHEST_BACKGROUND = -0.005, -1.0
@@ -57,11 +58,16 @@ class Lexicon:
         return scores
 
 
+def fold_of_example() -> Column:
+    """The fold that the number in the column `example` stands for."""
+    return F.pmod("example", F.lit(FOLDS))
+
+
 def fit_lexicons(examples: DataFrame, settings: LexiconSettings, work: Workspace) -> list[Lexicon]:
     """One lexicon that leaves out each fold of `examples`, and last the one learned from them all.
 
-    `examples` has `text`, the boolean `toxic`, and a number `example` whose remainder by `FOLDS` is
-    its fold. Only significant terms are collected; the words of the toxic examples bound them.
+    `examples` has `text`, the boolean `toxic`, and a number `example`. Only significant terms are
+    collected; the words of the toxic examples bound them.
     """
     counts = work.store(_term_counts(examples, work))
     learned = (
@@ -92,29 +98,33 @@ def fit_lexicons(examples: DataFrame, settings: LexiconSettings, work: Workspace
 
 def _term_counts(examples: DataFrame, work: Workspace) -> DataFrame:
     """For each `kind` and `term`, its counts in `toxic` and in `clean` text, as lists by fold."""
+    sides = F.posexplode(F.array("before", "after")).alias("side", "neighbour")
+    new_neighbours = (F.count_if(F.col("side") == side) for side in (0, 1))
     by_example = work.store(
-        _contexts(examples)
-        .groupBy("word", "head", "context", "toxic")
+        _occurrences(examples)
+        .select("*", sides)
+        .groupBy("word", "head", "toxic", "side", "neighbour")
         .agg(F.min("example").alias("example"))
         .groupBy("word", "head", "toxic", "example")
-        .count()
+        .agg(F.least(*new_neighbours).alias("count"))
     )
     words = by_example.select(
         F.lit(_WHOLE_WORD).alias("kind"), F.col("word").alias("term"), "toxic", "example", "count"
     )
     stems = (
-        by_example.groupBy("word", "head", "toxic")
-        .agg(F.min("example").alias("example"))
+        by_example.where(F.col("count") > 0)
+        .groupBy("word", "head", "toxic", fold_of_example())
+        .agg(F.min_by("example", F.xxhash64("word", "example")).alias("example"))
         .withColumn("kind", F.explode(F.lit(list(_STEM_BYTES))))
         .where("shiftrightunsigned(head, 8 * kind - 8) != 0")
-        .withColumn("term", F.expr("head & (shiftleft(1L, 8 * kind) - 1)"))
+        .withColumn("term", F.expr("head & shiftrightunsigned(-1L, 64 - 8 * kind)"))
         .groupBy("kind", "term", "toxic", "example")
         .count()
     )
     count = F.least("count", F.lit(_MAX_COUNT_PER_DOCUMENT))
 
     def by_fold(has_label: Column) -> Column:
-        in_fold = (has_label & (F.pmod("example", F.lit(FOLDS)) == n) for n in range(FOLDS))
+        in_fold = (has_label & (fold_of_example() == n) for n in range(FOLDS))
         return F.array(*(F.sum(F.when(counts, count).otherwise(0)) for counts in in_fold))
 
     return (
@@ -124,26 +134,26 @@ def _term_counts(examples: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _contexts(examples: DataFrame) -> DataFrame:
-    """Every word of the examples, with a hash of it and the words on either side."""
+def _occurrences(examples: DataFrame) -> DataFrame:
+    """Every word of the examples, with short hashes of the words `before` and `after` it."""
 
     def list_words(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             words = find_words(batch["text"])
-            texts, places = owners(words.counts), np.arange(len(words.hashes))
-            firsts = np.maximum(places - 1, words.offsets[texts])
-            ends = np.minimum(places + 2, words.offsets[texts + 1])
+            texts, short = owners(words.counts), words.hashes.astype(np.int16)
+            places = ranges(0, words.counts)
             yield pa.record_batch(
                 {
                     "example": batch["example"].take(texts),
                     "toxic": batch["toxic"].take(texts),
                     "word": words.hashes.view(np.int64),
                     "head": words.heads.view(np.int64),
-                    "context": words.run_hashes(firsts, ends - firsts).astype(np.int32),
+                    "before": np.roll(short, 1) * (places > 0),
+                    "after": np.roll(short, -1) * (places < words.counts[texts] - 1),
                 }
             )
 
-    schema = "example int, toxic boolean, word long, head long, context int"
+    schema = "example int, toxic boolean, word long, head long, before short, after short"
     return examples.select("example", "toxic", "text").mapInArrow(list_words, schema)
 
 

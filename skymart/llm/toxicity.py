@@ -12,6 +12,7 @@ of Karlin and Altschul (1993), and its p-value updates the share of toxic labels
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.arrays import small_batches
 from skymart.llm.documents import text_or_empty
-from skymart.llm.toxic_lexicon import FOLDS, Lexicon, LexiconSettings, fit_lexicons
+from skymart.llm.toxic_lexicon import Lexicon, LexiconSettings, fit_lexicons, fold_of_example
 from skymart.llm.words import find_words
 from skymart.scratch import Workspace
 
@@ -161,14 +162,13 @@ def _fit_chance(clean: DataFrame, held_out: Sequence[Lexicon], floor: float) ->
     One imagined passage, 1 above the floor, keeps both defined where clean text has none. It gives
     the decay of 1 that true log-odds have.
     """
-    first, *others = (
-        clean.where(F.pmod("example", F.lit(FOLDS)) == fold).select(_scan(lexicon).alias("scan"))
+    scans = (
+        clean.where(fold_of_example() == fold).select(_scan(lexicon).alias("scan"))
         for fold, lexicon in enumerate(held_out)
     )
-    for scans in others:
-        first = first.union(scans)
     excess = F.aggregate("scan.passages.log_odds", F.lit(0.0), lambda total, s: total + s - floor)
-    sums = first.agg(F.sum("scan.words"), F.sum(F.size("scan.passages")), F.sum(excess)).first()
+    measures = F.sum("scan.words"), F.sum(F.size("scan.passages")), F.sum(excess)
+    sums = reduce(DataFrame.union, scans).agg(*measures).first()
     words, passages, total_excess = (round(value or 0, 6) + 1 for value in sums)
     decay = passages / total_excess
     return decay, math.log(passages / words) + decay * floor
