@@ -58,13 +58,13 @@ def flat_columns() -> list[Column]:
 
 
 def leaf_columns(value: Column, kind: DataType = PAYLOAD, path: Sequence[str] = ()) -> list[Column]:
-    """Every leaf of a payload, named by its path. A list shows its size and its first entry."""
+    """Every leaf of a payload, named by its path. A list shows its size, and a list per leaf."""
     if isinstance(kind, StructType):
         members = [(value[field.name], field.dataType, [*path, field.name]) for field in kind]
         return [leaf for member in members for leaf in leaf_columns(*member)]
     if isinstance(kind, ArrayType):
         size = F.array_size(value).alias("_".join([*path, "count"]))
-        return [size, *leaf_columns(F.get(value, 0), kind.elementType, path)]
+        return [size, *leaf_columns(value, kind.elementType, path)]
     return [value.alias("_".join(path))]
 
 

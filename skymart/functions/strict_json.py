@@ -5,6 +5,7 @@ Used alone, `from_json` ignores whatever follows the first value, returns the sa
 repeated key when the last is mistyped. These expressions close those gaps.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,41 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MISFIT = "_misfit"
+_MISFIT, _SEAL = "_misfit", "_seal"
+# A text that knew this key could close the envelope around it and open another.
+_ENVELOPE = f"_{secrets.token_hex(8)}"
 _MARK = "'"
 _CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 
 def is_object(text: Column) -> Column:
-    """Whether text is exactly one complete JSON object. Never null.
-
-    The text is read as the first entry of a list whose second entry carries the text's hash.
-    Only if the text neither ends early nor runs on does that entry come out in second place.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-
-    def is_intact(entries: Column) -> Column:
-        return F.get(entries, 0).isNotNull() & F.get(entries, 1)["_seal"].eqNullSafe(seal)
-
-    return _once(F.from_json(sealed, "array<struct<_seal:string>>", _STRICT), is_intact)
+    """Whether text is exactly one complete JSON object. Never null."""
+    entries = F.from_json(_sealed(text), f"array<struct<{_SEAL}:string>>", _STRICT)
+    return _once(entries, lambda parsed: _is_intact(parsed, text))
 
 
 def decode(text: Column, schema: StructType) -> Column:
     """One JSON object as a struct, or null if the text is anything else.
 
     Keys match case-sensitively, unknown keys vanish and the last of repeated keys counts. A value
-    that doesn't fit its field, such as a quoted number, nulls that field alone. Only objects with
-    such a value take the slower field-by-field path.
+    that doesn't fit its field, such as a quoted number, nulls that field alone. A sound object is
+    checked and typed in a single parse; only other texts take the slower field-by-field path.
     """
-    flagged = StructType([*schema.fields, StructField(_MISFIT, StringType())])
-    typed = F.from_json(text, flagged, {**_STRICT, "columnNameOfCorruptRecord": _MISFIT})
+    entries = ArrayType(StructType([*schema.fields, StructField(_SEAL, StringType())]))
+    flagged = StructType([StructField(_ENVELOPE, entries), StructField(_MISFIT, StringType())])
+    wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":'), _sealed(text), F.lit("}"))
+    typed = F.from_json(wrapped, flagged, {**_STRICT, "columnNameOfCorruptRecord": _MISFIT})
 
     def repaired(parsed: Column) -> Column:
-        fits = parsed[_MISFIT].isNull()
-        return F.when(fits, parsed.dropFields(_MISFIT)).otherwise(_convert(mark(text), schema))
+        is_sound = parsed[_MISFIT].isNull() & _is_intact(parsed[_ENVELOPE], text)
+        value = F.get(parsed[_ENVELOPE], 0).dropFields(_SEAL)
+        return F.when(is_sound, value).when(is_object(text), _convert(mark(text), schema))
 
-    return F.when(is_object(text), _once(typed, repaired))
+    return _once(typed, repaired)
 
 
 def shape(text: Column) -> Column:
@@ -86,6 +83,20 @@ def kind(marked: Column) -> Column:
     )
 
 
+def _sealed(text: Column) -> Column:
+    """A list of the text and an entry with the text's hash.
+
+    Only if the text neither ends early nor runs on does that entry come out in second place.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
+
+
+def _is_intact(entries: Column, text: Column) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    return F.get(entries, 0).isNotNull() & F.get(entries, 1)[_SEAL].eqNullSafe(seal)
+
+
 def _convert(marked: Column, target: DataType) -> Column:
     if isinstance(target, StructType):
         texts = StructType([StructField(_MARK + name, StringType()) for name in target.names])

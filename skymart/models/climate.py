@@ -62,5 +62,5 @@ def _centres(
     for start in range(_MAX_STARTS):
         model = k_means.setSeed(seed + start).fit(with_features(cities, point))
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+            return sorted(centre.tolist() for centre in model.clusterCenters())
+    raise RuntimeError(f"k-means left a cluster unused in {_MAX_STARTS} starts; ask for fewer")

@@ -10,13 +10,17 @@ SELECT response_id, doc IS NOT NULL AS decoded,
        number['clouds.all'] AS clouds_all, doc ->> '$.sys.country' AS sys_country,
        whole['sys.sunrise'] AS sys_sunrise, whole['sys.sunset'] AS sys_sunset, whole['dt'] AS dt,
        number['coord.lon'] AS coord_lon, number['coord.lat'] AS coord_lat, doc ->> '$.name' AS name,
-       CASE WHEN json_type(doc, '$.weather') = 'ARRAY'
-            THEN json_array_length(doc, '$.weather')::INT END AS weather_count,
-       try_cast(whole['weather[0].id'] AS INT) AS weather_id,
-       doc ->> '$.weather[0].main' AS weather_main,
-       doc ->> '$.weather[0].description' AS weather_description,
-       doc ->> '$.weather[0].icon' AS weather_icon,
+       len(entries)::INT AS weather_count,
+       [try_cast(regexp_extract((entry -> '$.id')::VARCHAR, '^-?[0-9]+$') AS INT)
+        FOR entry IN entries] AS weather_id,
+       [entry ->> '$.main' FOR entry IN entries] AS weather_main,
+       [entry ->> '$.description' FOR entry IN entries] AS weather_description,
+       [entry ->> '$.icon' FOR entry IN entries] AS weather_icon,
        try_cast(whole['cod'] AS INT) AS cod, whole['id'] AS id, number['wind.speed'] AS wind_speed,
        try_cast(whole['wind.deg'] AS INT) AS wind_deg, number['wind.gust'] AS wind_gust,
        doc ->> '$.base' AS base
-FROM judged_responses
+FROM (
+    SELECT *, CASE WHEN json_type(doc, '$.weather') = 'ARRAY'
+                   THEN json_extract(doc, '$.weather[*]') END AS entries
+    FROM judged_responses
+)

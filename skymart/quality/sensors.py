@@ -48,8 +48,8 @@ def measure_profile(silver: DataFrame) -> DataFrame:
 def cleaned(silver: DataFrame) -> DataFrame:
     """Silver's rows with believable measures only, and which ones were `converted` or `removed`.
 
-    A temperature that is plausible only in degrees Celsius is converted to kelvin. Any other
-    implausible value becomes null, and a wind from 360 degrees comes from 0.
+    A temperature that is plausible only in degrees Celsius is converted to kelvin, and a wind from
+    360 degrees to one from 0. Any other implausible value becomes null.
     """
     in_celsius = {
         name: (F.col(name) + FREEZING_POINT).between(*PLAUSIBLE_RANGES[name])
@@ -64,8 +64,9 @@ def cleaned(silver: DataFrame) -> DataFrame:
     def names_where(tests: Mapping[str, Column]) -> Column:
         return F.concat_ws(",", *[F.when(test, name) for name, test in tests.items()])
 
+    converted = {**in_celsius, "wind_deg": F.col("wind_deg") == 360}
     return silver.withColumns(
-        {**values, "converted": names_where(in_celsius), "removed": names_where(lost)}
+        {**values, "converted": names_where(converted), "removed": names_where(lost)}
     )
 
 

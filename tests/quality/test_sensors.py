@@ -37,5 +37,5 @@ def test_cleaning_converts_celsius_and_blanks_what_is_impossible(spark):
     served = {"temp": 10.0, "temp_min": 100.0, "temp_max": 285.0, "humidity": 255, "wind_deg": 360}
     rows = sensors.cleaned(silver_frame(spark, [reading(1, 7, "2024-12-01", **served)]))
     assert tuples(rows, *served, "converted", "removed") == [
-        (283.15, None, 285.0, None, 0, "temp", "temp_min,humidity")
+        (283.15, None, 285.0, None, 0, "temp,wind_deg", "temp_min,humidity")
     ]
