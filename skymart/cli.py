@@ -4,7 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +15,16 @@ from skymart.plans.forecast import HORIZON_HOURS, add_forecast
 from skymart.session import build_session
 from skymart.sources import inputs
 from skymart.sources.endpoint import HttpEndpoint, PollPolicy
-from skymart.sources.polling import poll_cities
-from skymart.warehouse.catalog import DEFAULT_AUTHOR, Warehouse, utc_now
+from skymart.sources.polling import KEY_VARIABLE, poll_cities
+from skymart.warehouse.catalog import (
+    DEFAULT_AUTHOR,
+    TABLE_FORMATS,
+    Warehouse,
+    stored_calendars,
+    utc_now,
+)
 from skymart.warehouse.layout import HOURLY_FACT, RESPONSES
 
-# The key comes from the environment, since arguments show up in process lists and in Spark's logs.
-KEY_VARIABLE = "SKYMART_API_KEY"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
@@ -42,7 +45,7 @@ def _run(options: argparse.Namespace) -> None:
     spark, job = _session(options), registry.all_jobs()[options.job]
     parameters, arguments = inspect.signature(job).parameters, {}
     if "calendar" in parameters:
-        arguments["calendar"] = _calendar(options)
+        arguments["calendar"] = _named_calendar(options)
     if "warehouse" in parameters:
         arguments["warehouse"] = _warehouse(options)
     result = job(spark, options.data, **arguments)
@@ -57,8 +60,9 @@ def _poll(options: argparse.Namespace) -> None:
     api_key = os.environ.get(KEY_VARIABLE)
     if not api_key:
         raise SystemExit(f"set {KEY_VARIABLE} to the weather service's API key")
-    if not options.first_day <= utc_now().date() <= options.last_day:
-        raise SystemExit("today is outside the calendar: set --first-day and --last-day")
+    calendar = _named_calendar(options)
+    if not calendar.first_day <= utc_now().date() <= calendar.last_day:
+        raise SystemExit(f"today is outside the calendar {calendar}: name or extend it")
     policy = PollPolicy(requests_per_second=options.requests_per_second, lanes=options.lanes)
     warehouse, endpoint = _warehouse(options), HttpEndpoint(options.url)
     cities = inputs.CITIES.read(warehouse.spark, options.data)
@@ -81,17 +85,38 @@ def _compact(options: argparse.Namespace) -> None:
     pipeline.merge_small_files(_warehouse(options))
 
 
+def _extend(options: argparse.Namespace) -> None:
+    """Lengthen the calendar, and fill its new days from the stored readings."""
+    warehouse = Warehouse(_session(options), options.warehouse, author=options.author)
+    pipeline.extend_calendar(warehouse, _calendar(options, warehouse.calendar))
+
+
+def _archive(options: argparse.Namespace) -> None:
+    """Move old readings from silver to its archive. The facts keep them."""
+    pipeline.archive_before(_warehouse(options), datetime.combine(options.before, time.min, UTC))
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
-def _calendar(options: argparse.Namespace) -> Calendar:
-    return Calendar(options.first_day, options.last_day)
+def _calendar(options: argparse.Namespace, usual: Calendar) -> Calendar:
+    return Calendar(options.first_day or usual.first_day, options.last_day or usual.last_day)
+
+
+def _named_calendar(options: argparse.Namespace) -> Calendar:
+    """The days asked for; where none are named, those of the warehouse or else the default."""
+    stored = options.warehouse and stored_calendars(_session(options), options.warehouse)
+    return _calendar(options, stored[-1] if stored else DEFAULT_CALENDAR)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(
-        _session(options), options.warehouse, author=options.author, calendar=_calendar(options)
+        _session(options),
+        options.warehouse,
+        author=options.author,
+        calendar=_named_calendar(options),
+        table_format=options.format,
     )
 
 
@@ -105,15 +130,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_list)
-    run, poll, resume, forecast = map(command, (_run, _poll, _resume, _forecast))
-    for each in (run, poll, resume, forecast, command(_compact)):
+    run, poll, resume, forecast, archive = map(command, (_run, _poll, _resume, _forecast, _archive))
+    for each in (run, poll, resume, forecast, archive, command(_compact), command(_extend)):
         each.add_argument("--warehouse", required=each is not run, help="the warehouse's folder")
         each.add_argument("--author", default=DEFAULT_AUTHOR, help="the name stamped on loads")
-        each.add_argument("--first-day", type=day, default=DEFAULT_CALENDAR.first_day)
-        each.add_argument("--last-day", type=day, default=DEFAULT_CALENDAR.last_day)
+        each.add_argument("--first-day", type=day, help="by default, the warehouse's own")
+        each.add_argument("--last-day", type=day, help="by default, the warehouse's own")
+        each.add_argument("--format", choices=TABLE_FORMATS, help="of a new warehouse's tables")
         each.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     for each in (run, poll):
-        each.add_argument("--data", required=True, help="the folder of input tables")
+        each.add_argument("--data", required=True, help="a folder, or catalog:<namespace>")
     for each in (poll, resume):
         each.add_argument("--incremental", action="store_true", help="rewrite only touched days")
     run.add_argument("job", choices=registry.all_jobs(), metavar="job", help="a name from `list`")
@@ -123,4 +149,5 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--lanes", type=int, help="the number of tasks that send requests")
     poll.add_argument("--limit", type=int, help="poll only this many cities, as a trial")
     forecast.add_argument("--hours", type=int, default=HORIZON_HOURS)
+    archive.add_argument("--before", type=day, required=True, help="the first day that stays")
     return parser

@@ -27,6 +27,9 @@ class Calendar:
         if not 1 <= self.days <= MAX_DAYS:
             raise ValueError(f"a calendar spans 1 to {MAX_DAYS} days, not {self.days}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day} to {self.last_day}"
+
     @property
     def days(self) -> int:
         return (self.last_day - self.first_day).days + 1

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+# The first and the last second of the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 _TEXT_SHAPE = r"\A\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
@@ -17,14 +19,30 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def if_datable(seconds: Column | str) -> Column:
+    """An epoch time, or null if it lies outside the years 1 to 9999, as a wild clock's may."""
+    return F.when(_column(seconds).between(_FIRST_SECOND, _LAST_SECOND), _column(seconds))
+
+
+def instant(seconds: Column | str) -> Column:
+    """An epoch time as a timestamp, or null if it is not datable."""
+    return F.timestamp_seconds(if_datable(seconds))
+
+
+def instant_sql(seconds: str) -> str:
+    """`instant` as SQL text, for declarations that are made before there is a session."""
+    is_datable = f"{seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
+    return f"timestamp_seconds(CASE WHEN {is_datable} THEN {seconds} END)"
+
+
 def day(seconds: Column | str) -> Column:
     """The date on which an epoch time falls."""
     return F.date_from_unix_date(F.floor(_column(seconds) / SECONDS_PER_DAY).cast("int"))
 
 
-def day_of_instant(instant: Column | str) -> Column:
+def day_of_instant(time: Column | str) -> Column:
     """The date on which a timestamp falls."""
-    return day(F.unix_seconds(instant))
+    return day(F.unix_seconds(time))
 
 
 def day_start(date: Column | str) -> Column:
@@ -71,9 +89,9 @@ def is_weekend(date: Column | str) -> Column:
 
 
 def to_text(seconds: Column | str) -> Column:
-    """An epoch time as `yyyy-MM-dd HH:mm:ss`."""
+    """An epoch time as `yyyy-MM-dd HH:mm:ss`, or null if it is not datable."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", _column(seconds), epoch).cast("string")
+    return F.timestamp_add("SECOND", if_datable(seconds), epoch).cast("string")
 
 
 def day_of_text(text: Column | str) -> Column:

@@ -23,6 +23,17 @@ def last_answers(responses: DataFrame) -> DataFrame:
     return final_attempts(responses, ["city_id", "requested_at", "status", "body", "error"])
 
 
+def unsettled(answers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The answers that add something to the `stored` bronze rows.
+
+    A request gives at most one reading. A retry that is delivered after its failed attempt is new.
+    """
+    known = stored.select(F.struct("request_id", "response_id", "reason").alias("known"))
+    settles = F.col("known.reason").isNull() | (F.col("known.response_id") == F.col("response_id"))
+    is_same_request = F.col("known.request_id") == F.col("request_id")
+    return answers.join(known, is_same_request & settles, "left_anti")
+
+
 def decode_answers(answers: DataFrame) -> DataFrame:
     """Add the decoded `result` and the `reason`, if any, why it is no reading; mask API keys."""
     return answers.withColumn("result", payload.decode()).withColumns(

@@ -14,6 +14,7 @@ from skymart.readings import dated_readings, hourly_rows, with_date_key
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import DAILY_FACT
 from skymart.warehouse.run_log import FACT_LOAD, Load, logged_load
+from skymart.warehouse.tables import TableSpec
 
 
 def daily_fact(readings: DataFrame) -> DataFrame:
@@ -25,11 +26,13 @@ def daily_fact(readings: DataFrame) -> DataFrame:
     )
 
 
-def load_daily_fact(warehouse: Warehouse, silver: DataFrame) -> Load:
+def load_daily_fact(
+    warehouse: Warehouse, silver: DataFrame, run_id: str | None = None, spec: TableSpec = DAILY_FACT
+) -> Load:
     """Rebuild the stored daily fact from all of silver. The dimensions must be loaded."""
-    with logged_load(warehouse, DAILY_FACT, FACT_LOAD) as load:
-        fact = daily_fact(dated_readings(silver, warehouse.calendar))
-        load.replace(keyed_to_dimensions(warehouse, fact))
+    with logged_load(warehouse, spec, FACT_LOAD, run_id) as load:
+        readings = dated_readings(silver, warehouse.calendar)
+        load.replace(keyed_to_dimensions(warehouse, daily_fact(readings), readings))
     return load
 
 

@@ -53,6 +53,11 @@ def step_seconds(step: timedelta) -> int:
     return int(step.total_seconds())
 
 
+def second_of_day(at: time) -> int:
+    """The whole seconds from midnight to a time of day."""
+    return at.hour * utc.SECONDS_PER_HOUR + at.minute * 60 + at.second
+
+
 def time_dimension(
     spark: SparkSession,
     step: timedelta = timedelta(hours=1),
@@ -60,7 +65,7 @@ def time_dimension(
     end: time = time.max,
 ) -> DataFrame:
     """One row per slot that starts from `start` to `end`, numbered from 1."""
-    first, last = (at.hour * 3600 + at.minute * 60 + at.second for at in (start, end))
+    first, last = second_of_day(start), second_of_day(end)
     length = step_seconds(step)
     second = F.col("id") * length + first
     return spark.range(len(range(first, last + 1, length)), numPartitions=1).select(
@@ -70,6 +75,13 @@ def time_dimension(
     )
 
 
+def with_slot(readings: DataFrame, step: timedelta, start: time = time.min) -> DataFrame:
+    """Add to dated readings the `time_id` that they have in a time dimension of that shape."""
+    since_start = F.col("dt") - utc.day_start("day") - second_of_day(start)
+    slot = F.floor(since_start / step_seconds(step)) + 1
+    return readings.withColumn("time_id", slot.cast("int"))
+
+
 def city_history(silver: DataFrame) -> DataFrame:
     """Each city's successive descriptions, valid from the load that first showed them."""
     described = silver.where(F.col("city_id").isNotNull()).withColumn(
@@ -81,13 +93,17 @@ def city_history(silver: DataFrame) -> DataFrame:
     return changes.select("city_id", "version", "city.*", "valid_from", "valid_to", is_current)
 
 
+def load_date_dimension(warehouse: Warehouse) -> None:
+    """Replace the date dimension by the days of the warehouse's calendar."""
+    warehouse.table(DIM_DATE).replace(date_dimension(warehouse.spark, warehouse.calendar))
+
+
 def load_calendar_dimensions(warehouse: Warehouse) -> None:
     """Replace the date dimension and the hourly time dimension."""
-    spark = warehouse.spark
     together(
-        spark,
-        lambda: warehouse.table(DIM_DATE).replace(date_dimension(spark, warehouse.calendar)),
-        lambda: warehouse.table(DIM_TIME).replace(time_dimension(spark)),
+        warehouse.spark,
+        lambda: load_date_dimension(warehouse),
+        lambda: warehouse.table(DIM_TIME).replace(time_dimension(warehouse.spark)),
     )
 
 
@@ -109,17 +125,22 @@ def merge_city_dimension(warehouse: Warehouse, new_rows: DataFrame) -> None:
     """Bring new, renamed and moved cities into the stored dimension without reading silver."""
     cities = warehouse.table(DIM_CITY)
     incoming = current_cities(new_rows, CITY_ATTRIBUTES)
-    cities.replace(merge_latest(cities.read(), incoming, ["city_id"], LOAD_ORDER, CITY_ATTRIBUTES))
+    cities.rewrite(merge_latest(cities.read(), incoming, ["city_id"], LOAD_ORDER, CITY_ATTRIBUTES))
 
 
-def keyed_to_dimensions(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+def keyed_to_dimensions(
+    warehouse: Warehouse, fact: DataFrame, readings: DataFrame | None = None
+) -> DataFrame:
     """The rows of an aggregated fact whose keys all exist in the stored dimensions.
 
     These are inner joins on unique keys: semi-joins would be pushed below the aggregate, where a
     hot city still has all its rows. The calendar and the clock bound the two broadcast dimensions.
-    The city dimension grows, so Spark picks that join by its size.
+    The city dimension grows, so the fact is joined to it only if it lacks one of the distinct
+    cities. Those are taken from the `readings` behind the fact, if given.
     """
+    known = warehouse.read(DIM_CITY).select("city_id")
+    cities = (fact if readings is None else readings).select("city_id").distinct()
     for key, spec in (("date_key_id", DIM_DATE), ("time_id", DIM_TIME)):
         if key in fact.columns:
             fact = fact.join(F.broadcast(warehouse.read(spec).select(key)), key)
-    return fact.join(warehouse.read(DIM_CITY).select("city_id"), "city_id")
+    return fact if cities.exceptAll(known).isEmpty() else fact.join(known, "city_id")

@@ -15,6 +15,8 @@ from skymart.warehouse.tables import Table
 HORIZON_HOURS = 5
 TYPED_COLUMNS = {"observed_at": TIMESTAMP, "is_forecast": BOOLEAN}
 
+_FORECAST_PARTITIONS = "forecast_partitions"
+
 
 def lead_hours(horizon: int) -> Column:
     """Generator: one row for each of the coming hours, from 1 to `horizon`."""
@@ -89,7 +91,21 @@ def add_forecast(fact: Table, horizon: int = HORIZON_HOURS) -> None:
     outdated = fact.read().where(~F.col("is_forecast").eqNullSafe(False))
     partitions = fact.partitions_of(outdated.unionByName(forecasts, allowMissingColumns=True))
     kept = actual_rows(fact.read(partitions))
-    fact.replace(kept.unionByName(forecasts, allowMissingColumns=True), partitions, clustered=True)
+    fact.set_note(_FORECAST_PARTITIONS, partitions)
+    fact.rewrite(kept.unionByName(forecasts, allowMissingColumns=True), partitions, clustered=True)
+
+
+def drop_forecasts(fact: Table, readings: DataFrame) -> None:
+    """Remove the stored forecasts of the cities that have new `readings`.
+
+    Only the partitions that the last forecast wrote are looked at.
+    """
+    if not (candidates := fact.note(_FORECAST_PARTITIONS)):
+        return
+    keys = ["city_id", "is_forecast"]
+    outdated = readings.select("city_id").distinct().withColumn("is_forecast", F.lit(True))
+    if partitions := fact.partitions_of(fact.read(candidates).join(outdated, keys, "left_semi")):
+        fact.rewrite(fact.read(partitions).join(outdated, keys, "left_anti"), partitions)
 
 
 def with_later_temps(hourly: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:

@@ -1,33 +1,30 @@
 """The hourly fact, and facts on finer slots."""
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions import utc
-from skymart.operators.latest import latest, merge_latest
+from skymart.operators.latest import latest, latest_per_key, merge_latest
 from skymart.operators.sequences import number_rows
-from skymart.plans.dimensions import keyed_to_dimensions, step_seconds, time_dimension
-from skymart.readings import LOAD_ORDER, dated_readings, hourly_rows, touched_days
+from skymart.plans.dimensions import keyed_to_dimensions, time_dimension, with_slot
+from skymart.readings import LOAD_ORDER, dated_readings, hourly_rows, touched_days, with_date_key
 from skymart.schemas import MEASURES
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import HOURLY_FACT
 from skymart.warehouse.run_log import FACT_LOAD, Load, logged_load
 
+SLOT_FACT = replace(HOURLY_FACT, name="fact_slots")
+
+_CARRIED = [*MEASURES, "load_run_id"]
+
 
 def hourly_fact(readings: DataFrame) -> DataFrame:
     """The last-loaded reading of each city and hour, with the load that it came from."""
-    return hourly_rows(readings, [*MEASURES, "load_run_id"]).select(
-        "city_id",
-        *utc.hour_keys("hour"),
-        "obs_id",
-        F.timestamp_seconds("dt").alias("observed_at"),
-        *MEASURES,
-        F.lit(False).alias("is_forecast"),
-        F.col("load_run_id").alias("source_run_id"),
-        F.col("created_on").alias("source_created_on"),
-    )
+    winners = hourly_rows(readings, _CARRIED)
+    return winners.select("city_id", *utc.hour_keys("hour"), *_reading_columns())
 
 
 def merge_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -42,8 +39,8 @@ def merge_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def load_hourly_fact(warehouse: Warehouse, silver: DataFrame) -> Load:
     """Rebuild the stored hourly fact from all of silver. The dimensions must be loaded."""
     with logged_load(warehouse, HOURLY_FACT, FACT_LOAD) as load:
-        fact = hourly_fact(dated_readings(silver, warehouse.calendar))
-        load.replace(keyed_to_dimensions(warehouse, fact))
+        readings = dated_readings(silver, warehouse.calendar)
+        load.replace(keyed_to_dimensions(warehouse, hourly_fact(readings), readings))
     return load
 
 
@@ -56,16 +53,29 @@ def merge_hourly_fact(warehouse: Warehouse, new_rows: DataFrame) -> Load:
         readings = dated_readings(new_rows, warehouse.calendar)
         days = touched_days(readings)
         merged = merge_hours(load.table.read(days), load.stamp(hourly_fact(readings)))
-        load.written = load.table.replace(merged, days)
+        load.written = load.table.rewrite(merged, days)
+    return load
+
+
+def load_slot_fact(warehouse: Warehouse, silver: DataFrame, step: timedelta, start: time) -> Load:
+    """Rebuild a fact like the hourly one, on the slots of the stored time dimension.
+
+    `step` and `start` are those of the dimension. Readings outside its slots are left out.
+    """
+    readings = with_slot(dated_readings(silver, warehouse.calendar), step, start)
+    winners = latest_per_key(readings, ["city_id", "day", "time_id"], LOAD_ORDER, _CARRIED)
+    with logged_load(warehouse, SLOT_FACT, FACT_LOAD) as load:
+        fact = with_date_key(winners.select("city_id", "day", "time_id", *_reading_columns()))
+        load.replace(keyed_to_dimensions(warehouse, fact, readings))
     return load
 
 
 def slot_fact(readings: DataFrame, step: timedelta) -> DataFrame:
     """For each city, day and slot of length `step`: its number of readings and the last loaded."""
-    slot = F.floor((F.col("dt") - utc.day_start("day")) / step_seconds(step)) + 1
     slots = time_dimension(readings.sparkSession, step).select("time_id", "time")
     return (
-        readings.groupBy("city_id", "day", slot.cast("int").alias("time_id"))
+        with_slot(readings, step)
+        .groupBy("city_id", "day", "time_id")
         .agg(F.count("*").alias("readings"), latest(LOAD_ORDER, ["temp"]).alias("winner"))
         .join(F.broadcast(slots), "time_id")
         .select(
@@ -85,3 +95,14 @@ def hourly_keys(readings: DataFrame) -> DataFrame:
     city_hours = readings.select("hour", "city_id").distinct()
     numbered = number_rows(city_hours, ["hour", "city_id"], "fact_key")
     return numbered.select("fact_key", "city_id", utc.hour_start("hour").alias("hour_start"))
+
+
+def _reading_columns() -> list[Column | str]:
+    return [
+        "obs_id",
+        F.timestamp_seconds("dt").alias("observed_at"),
+        *MEASURES,
+        F.lit(False).alias("is_forecast"),
+        F.col("load_run_id").alias("source_run_id"),
+        F.col("created_on").alias("source_created_on"),
+    ]

@@ -4,7 +4,8 @@ A job that stores something takes the `warehouse` to store it in, by default a t
 returns rows read back from there.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,25 @@ from pyspark.sql import functions as F
 from skymart.functions import payload
 from skymart.functions.calendar import DEFAULT_CALENDAR, Calendar
 from skymart.operators.latest import MERGE_ACTION
-from skymart.plans import bronze, daily, dimensions, hourly, legacy, pipeline, rollback, silver
+from skymart.parallel import together
+from skymart.plans import (
+    bronze,
+    daily,
+    dimensions,
+    hourly,
+    legacy,
+    pipeline,
+    rollback,
+    silver,
+    takeover,
+)
 from skymart.plans.forecast import HORIZON_HOURS, add_forecast, smooth
-from skymart.quality.star import city_day_trace, dimension_usage
-from skymart.readings import dated_readings, touched_days
+from skymart.quality.star import calendar_trace, city_day_trace, dimension_usage, retention_trace
+from skymart.readings import dated_readings, touched_days, with_date_key
 from skymart.schemas import CITY_ATTRIBUTES, LINEAGE, MEASURES, READING
 from skymart.sources import inputs
 from skymart.warehouse import layout, run_log
-from skymart.warehouse.catalog import Warehouse
+from skymart.warehouse.catalog import Warehouse, utc_now
 from skymart.warehouse.tables import TableSpec
 
 _CITY_DAY = ("city_id", "date_key_id")
@@ -142,14 +154,22 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
     warehouse = warehouse or Warehouse(spark)
     days = warehouse.publish(layout.DIM_DATE, dimensions.date_dimension(spark, warehouse.calendar))
     readings = inputs.readings(spark, data_dir, warehouse.calendar)
-    return dimension_usage(days, "date_key_id", readings)
+    return dimension_usage(days, "date_key_id", with_date_key(readings))
 
 
-def dim_time(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dim_time(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    step: timedelta = timedelta(hours=1),
+    start: time = time.min,
+    end: time = time.max,
+) -> DataFrame:
     """Rebuild the time dimension, and count the readings and cities that each slot keys."""
     warehouse = warehouse or Warehouse(spark)
-    slots = warehouse.publish(layout.DIM_TIME, dimensions.time_dimension(spark))
-    return dimension_usage(slots, "time_id", inputs.readings(spark, data_dir, warehouse.calendar))
+    slots = warehouse.publish(layout.DIM_TIME, dimensions.time_dimension(spark, step, start, end))
+    readings = inputs.readings(spark, data_dir, warehouse.calendar)
+    return dimension_usage(slots, "time_id", dimensions.with_slot(readings, step, start))
 
 
 def dim_city(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -201,8 +221,7 @@ def fact_hourly_upsert(
 ) -> DataFrame:
     """Merge pending bronze readings into the hourly fact of silver, without rebuilding it."""
     warehouse = warehouse or Warehouse(spark)
-    readings = inputs.readings(spark, data_dir, warehouse.calendar)
-    _start_fact(warehouse, layout.HOURLY_FACT, hourly.hourly_fact(readings))
+    _start_fact(warehouse, layout.HOURLY_FACT, hourly.hourly_fact, data_dir)
     load = hourly.merge_hourly_fact(warehouse, _pending_rows(spark, data_dir))
     return load.table.read().select(*_CITY_DAY, "time_id", *_HOURLY_READING, _action())
 
@@ -234,9 +253,13 @@ def surrogate_key(
 
 
 def fact_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the dimensions and the daily fact: the ten means of each city and day."""
+    """Rebuild the daily fact, the ten means of each city and day, with its two dimensions."""
     warehouse, rows = warehouse or Warehouse(spark), inputs.SILVER.read(spark, data_dir)
-    dimensions.load_dimensions(warehouse, rows)
+    together(
+        spark,
+        lambda: dimensions.load_city_dimension(warehouse, rows),
+        lambda: dimensions.load_date_dimension(warehouse),
+    )
     fact = daily.load_daily_fact(warehouse, rows).stored_rows()
     return fact.select(*_CITY_DAY, *layout.DAILY_MEANS, "created_date")
 
@@ -247,8 +270,7 @@ def fact_daily_incremental(
     """Refresh only those days of silver's daily fact that pending bronze readings touch."""
     warehouse = warehouse or Warehouse(spark)
     old_rows, new_rows = inputs.SILVER.read(spark, data_dir), _pending_rows(spark, data_dir)
-    old_readings = dated_readings(old_rows, warehouse.calendar)
-    _start_fact(warehouse, layout.DAILY_FACT, daily.daily_fact(old_readings))
+    _start_fact(warehouse, layout.DAILY_FACT, daily.daily_fact, data_dir)
     days = touched_days(dated_readings(new_rows, warehouse.calendar))
     all_rows = old_rows.unionByName(new_rows.select(*old_rows.columns))
     load = daily.refresh_days(warehouse, all_rows, days)
@@ -311,7 +333,7 @@ def forecast_literal(
 ) -> DataFrame:
     """Run the legacy forecast, which smooths the hourly fact and copies slots one slot on."""
     warehouse = warehouse or Warehouse(spark)
-    fact = warehouse.adopt(legacy.TEXT_HOURLY_FACT, inputs.LEGACY_HOURLY.read(spark, data_dir))
+    fact = warehouse.adopt(legacy.SHIFTED_HOURLY_FACT, inputs.LEGACY_HOURLY.read(spark, data_dir))
     legacy.replace_by_shifted_forecast(fact, _observed_cities(spark, data_dir))
     return fact.read().select(*_FORECAST_COLUMNS)
 
@@ -322,8 +344,7 @@ def warehouse_refresh(
     """Run the whole warehouse on the fetched answers, and trace each city-day through it."""
     warehouse = warehouse or Warehouse(spark)
     silver.adopt_silver(warehouse, inputs.SILVER.read(spark, data_dir))
-    cities, responses = inputs.CITIES.read(spark, data_dir), inputs.RESPONSES.read(spark, data_dir)
-    pipeline.refresh(warehouse, cities, responses)
+    _load_answers(warehouse, data_dir, incremental=False)
     return city_day_trace(warehouse)
 
 
@@ -331,13 +352,91 @@ def warehouse_update(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the fetched answers into a warehouse that is up to date, rewriting only their days."""
+    warehouse = _up_to_date(warehouse or Warehouse(spark), data_dir)
+    _load_answers(warehouse, data_dir)
+    return city_day_trace(warehouse)
+
+
+def warehouse_forecast_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    horizon: int = HORIZON_HOURS,
+) -> DataFrame:
+    """Build the star, forecast from it, load the fetched answers and renew the forecast."""
+    warehouse = warehouse or Warehouse(spark, clock=_clock_after_stored_loads(spark, data_dir))
+    add_forecast(_up_to_date(warehouse, data_dir).table(layout.HOURLY_FACT), horizon)
+    _load_answers(warehouse, data_dir)
+    add_forecast(warehouse.table(layout.HOURLY_FACT), horizon)
+    return warehouse.read(layout.HOURLY_FACT).select(*_FORECAST_COLUMNS).drop("observed_at")
+
+
+def calendar_extension(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    last_day: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Extend a loaded warehouse's calendar, backfill the facts, and show what each day holds."""
     warehouse = warehouse or Warehouse(spark)
     silver.adopt_silver(warehouse, inputs.SILVER.read(spark, data_dir))
-    if warehouse.table(layout.DAILY_FACT).is_empty():
-        pipeline.rebuild_star(warehouse)
+    _load_answers(warehouse, data_dir)
+    pipeline.extend_calendar(warehouse, Calendar(warehouse.calendar.first_day, last_day))
+    return calendar_trace(Warehouse(spark, warehouse.location, name=warehouse.name))
+
+
+def silver_retention(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: datetime = datetime(2024, 12, 25, tzinfo=UTC),
+) -> DataFrame:
+    """Archive silver's old readings, load pending bronze, and show where each city-day lies."""
+    warehouse = _up_to_date(warehouse or Warehouse(spark), data_dir)
+    pipeline.archive_before(warehouse, cutoff)
+    warehouse.adopt(layout.BRONZE, inputs.BRONZE.read(spark, data_dir))
+    pipeline.resume(warehouse, incremental=True)
+    return retention_trace(warehouse)
+
+
+def catalog_warehouse_setup(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    table_format: str = "orc",
+    step: timedelta = timedelta(hours=3),
+    start: time = time.min,
+    end: time = time.max,
+) -> DataFrame:
+    """Set up a warehouse from catalog tables, in the given format and with the given slots.
+
+    A given warehouse has its own format. A folder's tables are first registered in the catalog.
+    """
+    warehouse = warehouse or Warehouse(spark, table_format=table_format)
+    tables = (inputs.BRONZE, inputs.SILVER, inputs.LOAD_LOG)
+    source = inputs.in_catalog(warehouse, data_dir, tables)
+    takeover.take_over(warehouse, *(t.read(spark, source) for t in tables), step, start, end)
+    return takeover.inventory(warehouse)
+
+
+def _up_to_date(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    """The warehouse, started from the folder's silver and with nothing left pending."""
+    silver.adopt_silver(warehouse, inputs.SILVER.read(warehouse.spark, data_dir))
+    pipeline.resume(warehouse, incremental=True)
+    return warehouse
+
+
+def _load_answers(warehouse: Warehouse, data_dir: str, incremental: bool = True) -> None:
+    spark = warehouse.spark
     cities, responses = inputs.CITIES.read(spark, data_dir), inputs.RESPONSES.read(spark, data_dir)
-    pipeline.refresh(warehouse, cities, responses, incremental=True)
-    return city_day_trace(warehouse)
+    pipeline.refresh(warehouse, cities, responses, incremental=incremental)
+
+
+def _clock_after_stored_loads(spark: SparkSession, data_dir: str) -> Callable[[], datetime]:
+    """The time, moved ahead if the folder's loads were stamped by a clock that ran fast."""
+    (last,) = inputs.SILVER.read(spark, data_dir).select(F.unix_seconds(F.max("created_on"))).first()
+    lead = max(datetime.fromtimestamp((last or 0) + 1, UTC) - utc_now(), timedelta(0))
+    return lambda: utc_now() + lead
 
 
 def _observed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,11 +447,16 @@ def _pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.flatten(inputs.BRONZE.read(spark, data_dir))
 
 
-def _start_fact(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Give an empty fact its first rows, so that there is something to bring up to date."""
-    if warehouse.table(spec).is_empty():
+def _start_fact(
+    warehouse: Warehouse, spec: TableSpec, build: Callable[[DataFrame], DataFrame], data_dir: str
+) -> None:
+    """Start a fact from the folder's silver, so that there is something to bring up to date."""
+
+    def first_load(rows: DataFrame) -> None:
         with run_log.logged_load(warehouse, spec, run_log.FACT_LOAD) as load:
-            load.append(rows)
+            load.append(build(dated_readings(rows, warehouse.calendar)))
+
+    warehouse.adopt(spec, inputs.SILVER.read(warehouse.spark, data_dir), first_load)
 
 
 def _action() -> Column:

@@ -4,6 +4,8 @@ Reports built on the older tables depend on their quirks, so these loads keep th
 in a namespace of their own. New work should use the current forms.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ TEXT_HOURLY_FACT = TableSpec(
     schemas.LEGACY_HOURLY,
     by_event_day(lambda: utc.seconds_of_text("date_text")),
 )
+# The shifted forecast destroys hourly values, so it works on a copy of its own.
+SHIFTED_HOURLY_FACT = replace(TEXT_HOURLY_FACT, name="shifted_hourly_weather")
 
 
 def load_city_variants(warehouse: Warehouse, silver: DataFrame) -> None:
@@ -129,7 +133,7 @@ def shifted_forecast(smoothed: DataFrame) -> DataFrame:
 def replace_by_shifted_forecast(fact: Table, cities: DataFrame) -> None:
     """Overwrite a stored text-layout fact with its shifted forecast. Hourly values are lost."""
     fact.add_columns(TYPED_COLUMNS)
-    fact.replace(shifted_forecast(smoothed_last_loads(fact.read(), cities, fact.calendar)))
+    fact.rewrite(shifted_forecast(smoothed_last_loads(fact.read(), cities, fact.calendar)))
 
 
 def _last_loads(rows: DataFrame, name: str) -> DataFrame:

@@ -4,18 +4,23 @@ Nothing is remembered outside the warehouse: the run log says which loads comple
 takes on whatever the layer before it holds that no completed load has claimed.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skymart.functions.calendar import Calendar
 from skymart.operators.latest import latest_per_key
 from skymart.operators.skew import salted_join
 from skymart.parallel import together
-from skymart.plans import bronze, daily, dimensions, hourly, silver
+from skymart.plans import bronze, daily, dimensions, hourly, retention, silver
+from skymart.plans.forecast import drop_forecasts
 from skymart.plans.rollback import roll_back
 from skymart.readings import dated_readings, touched_days
 from skymart.scratch import materialize
 from skymart.sources.city_list import cities_to_poll
 from skymart.warehouse.catalog import Warehouse
+from skymart.warehouse.compaction import compact
 from skymart.warehouse.handovers import HANDOVERS, Backlog
 from skymart.warehouse.layout import (
     BRONZE,
@@ -38,13 +43,18 @@ from skymart.warehouse.run_log import (
     new_run_id,
 )
 
+# Notes on the star: that its namespaces were reset and not yet filled, and how many of the
+# calendar's extensions its facts have caught up with.
+_REBUILDING, _BACKFILLED = "star.rebuilding", "star.backfilled"
+_SPARE_FILES = 15
+
 
 def refresh(
     warehouse: Warehouse, cities: DataFrame, responses: DataFrame, *, incremental: bool = False
 ) -> None:
-    """Take the responses of finished polls through bronze and silver into the star.
+    """Take responses through bronze and silver into the star.
 
-    Polls that were loaded before are skipped, so a run that stopped can simply be repeated. The
+    Answers that were loaded before are skipped, so a run that stopped can simply be repeated. The
     dimensions and facts are rebuilt from all of silver unless `incremental` is set.
     """
     recover(warehouse)
@@ -65,6 +75,7 @@ def recover(warehouse: Warehouse) -> None:
 
     Facts need no undoing, since their loads replace what they write and can be repeated.
     """
+    retention.finish_move(warehouse)
     if warehouse.table(LOAD_LOG).is_empty():
         return
     status, appended = F.col("status"), F.col("table_name").isin(BRONZE.name, SILVER.name)
@@ -83,10 +94,18 @@ def recover(warehouse: Warehouse) -> None:
 
 
 def ingest_pending(warehouse: Warehouse, cities: DataFrame, responses: DataFrame) -> None:
-    """Append the listed cities' answers from the polls that bronze lacks, as one load."""
+    """Append the listed cities' answers that bronze lacks, as one load.
+
+    A poll may arrive in several deliveries. Its answers are then held against the bronze days that
+    took its earlier ones, and against no others.
+    """
     backlog, run_id = Backlog(warehouse, RESPONSES, responses), new_run_id()
-    answers = bronze.last_answers(backlog.claimed_rows(run_id, backlog.claim(run_id)))
-    listed = salted_join(answers, cities_to_poll(cities), ["city_id"], counted=responses)
+    delivered = backlog.claimed_rows(run_id, backlog.claim(run_id))
+    answers, stored = bronze.last_answers(delivered), warehouse.table(BRONZE)
+    if not stored.is_empty():
+        days = stored.partitions_of(backlog.earlier_takers(run_id))
+        answers = bronze.unsettled(answers, stored.read(days))
+    listed = salted_join(answers, cities_to_poll(cities), ["city_id"], counted=delivered)
     bronze.load_bronze(warehouse, listed, run_id)
 
 
@@ -103,51 +122,89 @@ def flatten_pending(warehouse: Warehouse) -> int:
 
 
 def rebuild_star(warehouse: Warehouse) -> None:
-    """Recreate the dimension and fact namespaces, and fill them from all of silver."""
+    """Recreate the dimension and fact namespaces, and fill them from silver and its archive."""
+    warehouse.notes.write(_REBUILDING, True)
     warehouse.reset_namespace(DIM)
     warehouse.reset_namespace(FACT)
-    rows = warehouse.read(SILVER)
-    dimensions.load_dimensions(warehouse, rows)
-    _, load = together(
+    rows, run_id = retention.whole_history(warehouse), new_run_id()
+    together(
+        warehouse.spark,
+        lambda: dimensions.load_dimensions(warehouse, rows),
+        lambda: Backlog(warehouse, SILVER).claim(run_id),
+    )
+    together(
         warehouse.spark,
         lambda: hourly.load_hourly_fact(warehouse, rows),
-        lambda: daily.load_daily_fact(warehouse, rows),
+        lambda: daily.load_daily_fact(warehouse, rows, run_id),
     )
-    Backlog(warehouse, SILVER).claim(load.run_id)
+    warehouse.notes.write(_BACKFILLED, len(warehouse.calendars) - 1)
+    warehouse.notes.write(_REBUILDING, False)
 
 
 def update_star(warehouse: Warehouse) -> None:
-    """Bring the silver loads that the star lacks into it, touching only the days they hold."""
+    """Bring what the star lacks into it, touching only the days concerned.
+
+    That is the silver loads which it hasn't taken, and the readings of days that the calendar has
+    gained. Cities with such readings lose their forecasts, which are out of date now.
+    """
     backlog, run_id = Backlog(warehouse, SILVER), new_run_id()
     new_rows = backlog.claimed_rows(run_id, backlog.claim(run_id))
+    if (covered := _backfilled_calendar(warehouse)) != warehouse.calendar:
+        dropped = retention.whole_history(warehouse, [UNDATED]).where(~covered.covers(F.col("dt")))
+        new_rows = new_rows.unionByName(dropped)
+    readings = dated_readings(new_rows, warehouse.calendar)
     days, *_ = together(
         warehouse.spark,
-        lambda: touched_days(dated_readings(new_rows, warehouse.calendar)),
+        lambda: touched_days(readings),
         lambda: dimensions.merge_city_dimension(warehouse, new_rows),
         lambda: dimensions.load_calendar_dimensions(warehouse),
+        lambda: drop_forecasts(warehouse.table(HOURLY_FACT), readings),
     )
     hourly.merge_hourly_fact(warehouse, new_rows)
     # Rows stored under a shorter calendar may belong to these days too. This load holds the claim,
     # so it must be the last to complete.
-    day_rows = warehouse.table(SILVER).read([*days, UNDATED])
-    daily.refresh_days(warehouse, day_rows, days, run_id)
+    daily.refresh_days(warehouse, retention.whole_history(warehouse, [*days, UNDATED]), days, run_id)
+    warehouse.notes.write(_BACKFILLED, len(warehouse.calendars) - 1)
+
+
+def extend_calendar(warehouse: Warehouse, calendar: Calendar) -> None:
+    """Keep a longer calendar from now on, and fill its new days from the stored readings."""
+    warehouse.widen_calendar(calendar)
+    resume(warehouse, incremental=True)
+
+
+def archive_before(warehouse: Warehouse, cutoff: datetime) -> None:
+    """Move the readings taken before `cutoff` out of silver, once the star has taken them all."""
+    resume(warehouse, incremental=True)
+    retention.archive_before(warehouse, cutoff)
 
 
 def merge_small_files(warehouse: Warehouse) -> None:
     """Tidy the tables to which every run adds files. Their rows don't change."""
     for spec in (RESPONSES, BRONZE, SILVER, LOAD_LOG, HANDOVERS):
-        warehouse.table(spec).merge_small_files()
+        compact(warehouse.table(spec), spare_files=_SPARE_FILES)
 
 
 def _load_star(warehouse: Warehouse, incremental: bool) -> None:
-    if incremental:
+    if incremental and _star_is_whole(warehouse):
         update_star(warehouse)
     else:
         rebuild_star(warehouse)
 
 
+def _star_is_whole(warehouse: Warehouse) -> bool:
+    """Whether the star has been built, and the last rebuild ran to its end."""
+    return warehouse.notes.read(_REBUILDING) is False
+
+
+def _backfilled_calendar(warehouse: Warehouse) -> Calendar:
+    return warehouse.calendars[warehouse.notes.read(_BACKFILLED) or 0]
+
+
 def _star_is_current(warehouse: Warehouse) -> bool:
-    """Whether the last load of each fact completed, and silver has gained nothing since."""
+    """Whether the last load of each fact completed, and nothing has come since."""
+    if not _star_is_whole(warehouse) or _backfilled_calendar(warehouse) != warehouse.calendar:
+        return False
     facts = [HOURLY_FACT.name, DAILY_FACT.name]
     entries = current_log(warehouse).where(F.col("table_name").isin(facts))
     last_loads = latest_per_key(entries, ["table_name"], ["process_start_time"], ["status"])

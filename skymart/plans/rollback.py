@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.warehouse.catalog import Warehouse
+from skymart.warehouse.handovers import Backlog
 from skymart.warehouse.layout import QUARANTINE
 from skymart.warehouse.run_log import COMPLETED
 from skymart.warehouse.tables import Table, TableSpec
@@ -24,13 +25,14 @@ def roll_back(warehouse: Warehouse, spec: TableSpec, log: DataFrame) -> None:
     """
     table = warehouse.table(spec)
     unfinished = log.where(F.col("status") != COMPLETED).select(F.col("id").alias("load_run_id"))
-    partitions = table.partitions_of(table.read().join(unfinished, "load_run_id", "left_semi"))
+    affected = Backlog(warehouse, spec).contents().join(unfinished.distinct(), "load_run_id")
+    partitions = [row.part for row in affected.select("part").distinct().collect()]
     if not partitions:
         return
     rows = table.read(partitions)
     removed = rows.join(unfinished, "load_run_id", "left_semi")
     rolled_back_rows(warehouse, spec).append_unseen(removed, ["load_run_id", "obs_id"])
-    table.replace(rows.join(unfinished, "load_run_id", "left_anti"), partitions, clustered=True)
+    table.rewrite(rows.join(unfinished, "load_run_id", "left_anti"), partitions, clustered=True)
 
 
 def losses_per_city(kept: DataFrame, removed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions import payload
+from skymart.functions import payload, utc
 from skymart.operators.latest import latest
 from skymart.parallel import together
 from skymart.schemas import BOOLEAN, LINEAGE, LONG, MEASURES, PAYLOAD, STRING, TIMESTAMP, record
@@ -30,8 +30,8 @@ def flatten(bronze: DataFrame, optional: Iterable[str] = ()) -> DataFrame:
 
 
 def with_instant(rows: DataFrame) -> DataFrame:
-    """Add `observed_at`, the event time `dt` as a timestamp."""
-    return rows.withColumn("observed_at", F.timestamp_seconds("dt"))
+    """Add `observed_at`, the event time `dt` as a timestamp, or null if no timestamp can hold it."""
+    return rows.withColumn("observed_at", utc.instant("dt"))
 
 
 def adopt_silver(warehouse: Warehouse, silver: DataFrame) -> Table:
@@ -94,7 +94,7 @@ def compact_repeats(warehouse: Warehouse) -> None:
             ((F.count_if("revised") > 0) | (F.min(measures) != F.max(measures))).alias("revised"),
         )
     )
-    silver.replace(survivors.select(*keys, "survivor.*", *history))
+    silver.rewrite(survivors.select(*keys, "survivor.*", *history))
 
 
 def _optional_columns(silver: Table) -> list[str]:

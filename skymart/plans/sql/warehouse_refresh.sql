@@ -1,15 +1,7 @@
-WITH silver AS (
-    SELECT city_id, dt, temp, pressure, wind_speed, false AS appended FROM weather_silver
-    UNION ALL
-    SELECT whole['id'], whole['dt'], number['main.temp'], try_cast(whole['main.pressure'] AS INT),
-           number['wind.speed'], true
-    FROM last_answers SEMI JOIN listed USING (city_id)
-    WHERE reason IS NULL
-)
 SELECT city_id, strftime(make_timestamp(dt * 1000000), '%Y%m%d') AS date_key_id,
        count(*) AS readings, count(*) FILTER (appended) AS new_readings,
        count(DISTINCT dt // 3600) AS hourly_rows, avg(temp) AS avg_temperature,
        avg(pressure) AS avg_pressure, avg(wind_speed) AS avg_wind_speed
-FROM silver
+FROM refreshed_silver
 WHERE city_id IS NOT NULL AND dt >= epoch(DATE '2023-01-01') AND dt < epoch(DATE '2025-01-01')
 GROUP BY ALL

@@ -73,8 +73,8 @@ def layer_bounds(bronze: DataFrame, silver: DataFrame, hourly: DataFrame) -> Dat
         )
 
     return (
-        bounds(bronze, BRONZE, F.timestamp_seconds("result.dt"))
-        .union(bounds(silver, SILVER, F.timestamp_seconds("dt")))
+        bounds(bronze, BRONZE, utc.instant("result.dt"))
+        .union(bounds(silver, SILVER, utc.instant("dt")))
         .union(bounds(with_typed_columns(hourly), HOURLY_FACT, F.col("observed_at")))
     )
 

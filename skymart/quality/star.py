@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from skymart.functions import utc
 from skymart.functions.calendar import Calendar
+from skymart.plans.forecast import actual_rows
+from skymart.plans.retention import ARCHIVE, whole_history
 from skymart.readings import dated_readings, with_date_key
 from skymart.schemas import LONG, STRING, record
 from skymart.sources.city_list import listed_cities
 from skymart.warehouse.catalog import Warehouse
-from skymart.warehouse.layout import DAILY_FACT, HOURLY_FACT, LOAD_LOG, QUARANTINE, SILVER
+from skymart.warehouse.layout import DAILY_FACT, DIM_DATE, HOURLY_FACT, LOAD_LOG, QUARANTINE, SILVER
 from skymart.warehouse.run_log import COMPLETED
 from skymart.warehouse.tables import TableSpec
 
@@ -59,11 +61,9 @@ def hourly_integrity(fact: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def dimension_usage(dimension: DataFrame, key: str, readings: DataFrame) -> DataFrame:
-    """The date or hourly time dimension, with the readings and cities behind each `key`."""
-    usage = (
-        readings.select("city_id", *utc.hour_keys("hour"))
-        .groupBy(key)
-        .agg(F.count("*").alias("readings"), F.count_distinct("city_id").alias("cities"))
+    """The date or time dimension, with the readings and cities that bear each `key`."""
+    usage = readings.groupBy(key).agg(
+        F.count("*").alias("readings"), F.count_distinct("city_id").alias("cities")
     )
     return dimension.join(usage, key, "left").fillna({"readings": 0, "cities": 0})
 
@@ -79,7 +79,7 @@ def city_day_trace(warehouse: Warehouse) -> DataFrame:
         .groupBy("city_id", "day")
         .agg(F.count("*").alias("readings"), F.count("loaded_here").alias("new_readings"))
     )
-    hours = warehouse.read(HOURLY_FACT).groupBy(*city_day).agg(F.count("*").alias("hourly_rows"))
+    hours = _actual_hours(warehouse, *city_day)
     means = warehouse.read(DAILY_FACT).select(
         *city_day, "avg_temperature", "avg_pressure", "avg_wind_speed"
     )
@@ -94,13 +94,61 @@ def city_trace(warehouse: Warehouse) -> DataFrame:
         .groupBy("city_id")
         .agg(F.count("*").alias("silver_rows"), F.count("loaded_here").alias("loaded_rows"))
     )
-    for spec, name in ((HOURLY_FACT, "hourly_rows"), (DAILY_FACT, "daily_rows")):
-        counts = warehouse.read(spec).groupBy("city_id").agg(F.count("*").alias(name))
-        trace = trace.join(counts, "city_id", "left").fillna({name: 0})
-    return trace
+    days = warehouse.read(DAILY_FACT).groupBy("city_id").agg(F.count("*").alias("daily_rows"))
+    return (
+        trace.join(_actual_hours(warehouse, "city_id"), "city_id", "left")
+        .join(days, "city_id", "left")
+        .fillna(0, ["hourly_rows", "daily_rows"])
+    )
+
+
+def calendar_trace(warehouse: Warehouse) -> DataFrame:
+    """Each day's rows in both facts, and whether the calendar's last extension `added` it."""
+    before = warehouse.calendars[-2:][0]
+    added = ~F.col("date").between(before.first_day, before.last_day)
+    days = (
+        warehouse.read(DAILY_FACT)
+        .groupBy("date_key_id")
+        .agg(F.count("*").alias("daily_rows"), F.avg("avg_temperature").alias("avg_temperature"))
+    )
+    return (
+        warehouse.read(DIM_DATE)
+        .join(days, "date_key_id", "left")
+        .join(_actual_hours(warehouse, "date_key_id"), "date_key_id", "left")
+        .fillna(0, ["daily_rows", "hourly_rows"])
+        .select("date_key_id", added.alias("added"), "daily_rows", "hourly_rows", "avg_temperature")
+    )
+
+
+def retention_trace(warehouse: Warehouse) -> DataFrame:
+    """Each city-day's rows in the archive and in silver, beside what the facts hold of it."""
+    city_day, is_archived = ["city_id", "date_key_id"], F.col("is_archived")
+    archived, current = (
+        warehouse.read(spec).select("city_id", "dt", F.lit(spec is ARCHIVE).alias("is_archived"))
+        for spec in (ARCHIVE, SILVER)
+    )
+    stored = (
+        archived.union(current)
+        .groupBy("city_id", utc.day(utc.if_datable("dt")).alias("day"))
+        .agg(
+            F.count_if(is_archived).alias("archived_rows"),
+            F.count_if(~is_archived).alias("silver_rows"),
+        )
+    )
+    return (
+        with_date_key(stored)
+        .join(_actual_hours(warehouse, *city_day), city_day, "left")
+        .join(warehouse.read(DAILY_FACT).select(*city_day, "avg_temperature"), city_day, "left")
+        .fillna(0, "hourly_rows")
+    )
+
+
+def _actual_hours(warehouse: Warehouse, *keys: str) -> DataFrame:
+    hours = actual_rows(warehouse.read(HOURLY_FACT))
+    return hours.groupBy(*keys).agg(F.count("*").alias("hourly_rows"))
 
 
 def _silver_with_origin(warehouse: Warehouse) -> DataFrame:
     completed = warehouse.read(LOAD_LOG).where(F.col("status") == COMPLETED)
     is_logged = completed.where(F.col("id") == F.col("load_run_id").outer()).exists()
-    return warehouse.read(SILVER).withColumn("loaded_here", F.when(is_logged, True))
+    return whole_history(warehouse).withColumn("loaded_here", F.when(is_logged, True))

@@ -87,7 +87,7 @@ judged_responses AS (
            ['id', 'dt', 'cod', 'timezone', 'visibility', 'coord.lat', 'coord.lon', 'main.temp',
             'main.temp_min', 'main.temp_max', 'main.pressure', 'main.humidity', 'wind.speed',
             'wind.deg', 'wind.gust', 'clouds.all', 'main.feels_like', 'main.sea_level',
-            'main.grnd_level', 'sys.sunrise', 'sys.sunset', 'weather[0].id'] AS paths,
+            'main.grnd_level', 'sys.sunrise', 'sys.sunset'] AS paths,
            [json_extract(doc, '$.' || p)::VARCHAR FOR p IN paths] AS texts,
            map(paths, [try_cast(regexp_extract(t, '^-?[0-9]+$') AS BIGINT) FOR t IN texts])
                AS whole,
@@ -103,4 +103,18 @@ judged_responses AS (
 last_answers AS (
     SELECT * FROM judged_responses
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, response_id DESC) = 1
+),
+-- Silver after the listed cities' usable answers were appended, in a load later than all others.
+refreshed_silver AS (
+    SELECT *, false AS appended FROM weather_silver
+    UNION ALL BY NAME
+    SELECT true AS appended, response_id AS obs_id, whole['id'] AS city_id, whole['dt'] AS dt,
+           number['main.temp'] AS temp, number['main.temp_min'] AS temp_min,
+           number['main.temp_max'] AS temp_max, try_cast(whole['main.pressure'] AS INT) AS pressure,
+           try_cast(whole['main.humidity'] AS INT) AS humidity,
+           try_cast(whole['visibility'] AS INT) AS visibility, number['wind.speed'] AS wind_speed,
+           try_cast(whole['wind.deg'] AS INT) AS wind_deg, number['wind.gust'] AS wind_gust,
+           number['clouds.all'] AS clouds_all
+    FROM last_answers SEMI JOIN listed USING (city_id)
+    WHERE reason IS NULL
 )

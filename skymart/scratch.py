@@ -32,6 +32,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.makeQualified(path).toString()
 
 
+@contextmanager
+def folder_until_done(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a fresh folder inside `parent`, and remove it only if the block ends without an error."""
+    files, path = _resolve(spark, f"{parent}/{uuid.uuid4().hex}")
+    files.mkdirs(path)
+    yield files.makeQualified(path).toString()
+    files.delete(path, True)
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The one full spelling of a folder, with its file system."""
     files, path = _resolve(spark, folder)

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from email.utils import mktime_tz, parsedate_tz
 from typing import Any
 from urllib.parse import quote_plus
 
@@ -55,6 +56,7 @@ class PollPolicy:
 
     `lanes` is the number of tasks that send requests; by default, one per core of the cluster.
     `requests_per_second` is the quota of all lanes together, retries included.
+    `max_wait_seconds` bounds the doubling backoff, but never a wait that the service asks for.
     """
 
     max_attempts: int = 3
@@ -85,8 +87,18 @@ class HttpEndpoint:
         query = {"id": request.city_id, "appid": request.api_key}
         response = self.session.get(self.url, params=query, timeout=request.timeout_seconds)
         body = response.content.decode("utf-8", errors="replace")
-        wait = response.headers.get("Retry-After", "")
-        return Answer(response.status_code, body, wait_seconds=int(wait) if wait.isdecimal() else 0)
+        wait = _seconds_to_wait(response.headers.get("Retry-After", "").strip())
+        return Answer(response.status_code, body, wait_seconds=wait)
+
+
+@dataclass(frozen=True)
+class UnsetEndpoint:
+    """Takes the place of a service that cannot be called. Each request fails with the reason."""
+
+    reason: str
+
+    def __call__(self, request: Request) -> Answer:
+        return Answer(None, error=f"not sent: {self.reason}", final=True)
 
 
 class Lane:
@@ -103,15 +115,17 @@ class Lane:
         self.policy = policy
         self.interval = lanes / policy.requests_per_second if policy.requests_per_second else 0.0
         self.last_sent = time.monotonic()
+        self.owed_wait = 0.0  # What the service asked for after the last city's last attempt.
 
     def attempts(self, row: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
         """Ask for one city until there is an answer worth keeping; yields every attempt."""
-        backoff = 0.0
+        backoff = self.owed_wait
         for attempt in range(1, self.policy.max_attempts + 1):
             if pause := max(backoff, self.last_sent + self.interval - time.monotonic()):
                 time.sleep(pause)
             self.last_sent, requested_at = time.monotonic(), datetime.now(UTC)
             answer = self._ask(row, attempt)
+            self.owed_wait = answer.wait_seconds
             yield {
                 "load_run_id": row["load_run_id"],
                 "city_id": row["city_id"],
@@ -124,8 +138,8 @@ class Lane:
             }
             if not answer.worth_retrying:
                 return
-            backoff = max(self.policy.backoff_seconds * 2 ** (attempt - 1), answer.wait_seconds)
-            backoff = min(backoff, self.policy.max_wait_seconds)
+            doubled = self.policy.backoff_seconds * 2 ** (attempt - 1)
+            backoff = max(min(doubled, self.policy.max_wait_seconds), answer.wait_seconds)
 
     def _ask(self, row: Mapping[str, Any], attempt: int) -> Answer:
         request = Request(row["city_id"], attempt, self.policy.timeout_seconds, self.api_key, row)
@@ -139,3 +153,11 @@ class Lane:
         for spelling in self.key_spellings:
             text = text and text.replace(spelling, "***")
         return text
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """What a `Retry-After` header asks for, as a number of seconds or as a date."""
+    if retry_after.isdecimal():
+        return int(retry_after)
+    until = parsedate_tz(retry_after)
+    return max(mktime_tz(until) - time.time(), 0) if until else 0

@@ -1,8 +1,10 @@
 """The input tables that jobs read from a folder, each as `<name>.parquet` (a file or a folder).
 
 A warehouse's `core` folder is such a folder, so checks and reports can run on a live warehouse.
+In place of a folder, `catalog:<namespace>` names the tables of a namespace in Spark's catalog.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,12 @@ from pyspark.sql.types import StructType
 from skymart import schemas
 from skymart.functions.calendar import Calendar
 from skymart.readings import dated_readings
+from skymart.scratch import qualified
+from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.run_log import newest_entries
 
+CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Input:
@@ -23,18 +29,26 @@ class Input:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's declared columns, without any that only name its partitions."""
-        rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        if data_dir.startswith(CATALOG):
+            rows = spark.table(self._catalog_name(data_dir))
+        else:
+            rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
         return rows.selectExpr(*self.schema.names)
 
     def stream(
         self, spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None
     ) -> DataFrame:
         """The table's files as a stream: those already there, then those that land later."""
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream
         if bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        if data_dir.startswith(CATALOG):
+            return reader.table(self._catalog_name(data_dir)).selectExpr(*self.schema.names)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        return reader.parquet(f"{data_dir}/{self.name}[.]parquet")
+        return reader.schema(self.schema).parquet(f"{data_dir}/{self.name}[.]parquet")
+
+    def _catalog_name(self, source: str) -> str:
+        return f"{source.removeprefix(CATALOG)}.{self.name}"
 
 
 CITIES = Input("cities", schemas.CITIES)
@@ -46,6 +60,23 @@ LOAD_LOG = Input("load_log", schemas.LOAD_LOG)
 LOAD_LOG_CHANGES = Input("load_log_changes", schemas.LOAD_LOG_CHANGES)
 
 
+def in_catalog(warehouse: Warehouse, data_dir: str, tables: Iterable[Input]) -> str:
+    """Register a folder's tables in the warehouse's `input` namespace, and name that as a source.
+
+    No file is copied or changed. A source that is in the catalog already is returned as it is.
+    """
+    if data_dir.startswith(CATALOG):
+        return data_dir
+    spark, namespace = warehouse.spark, warehouse.create_namespace("input")
+    for table in tables:
+        name, path = f"{namespace}.{table.name}", f"{data_dir}/{table.name}.parquet"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(
+            name, qualified(spark, path), "parquet", table.schema, recursiveFileLookup="true"
+        )
+    return CATALOG + namespace
+
+
 def readings(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
     """The rows of the folder's silver table that have a city and a time in the calendar."""
     return dated_readings(SILVER.read(spark, data_dir), calendar)

@@ -1,8 +1,11 @@
 """Jobs on the city list."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skymart.sources import city_list, inputs
+from skymart.sources import city_list, inputs, polling
+from skymart.sources.endpoint import Endpoint, HttpEndpoint, PollPolicy, UnsetEndpoint
 from skymart.warehouse.catalog import Warehouse
 
 
@@ -17,3 +20,30 @@ def city_poll_list(
 def limit_keys(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Pick the same small batch of cities every time, for a trial poll."""
     return city_list.cities_to_poll(inputs.CITIES.read(spark, data_dir), limit)
+
+
+def live_endpoint_poll(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    endpoint: Endpoint | None = None,
+    api_key: str | None = None,
+    requests_per_second: float | None = 50,
+) -> DataFrame:
+    """Poll the weather service for every listed city, within one quota for the whole cluster.
+
+    The service's address and the key come from the environment unless they are given. Without an
+    address nothing is sent, and every city is stored as failed for that reason.
+    """
+    if endpoint is None and (url := os.environ.get(polling.URL_VARIABLE)):
+        endpoint = HttpEndpoint(url)
+    elif endpoint is None:
+        endpoint, requests_per_second = UnsetEndpoint(f"{polling.URL_VARIABLE} is not set"), None
+    responses = polling.poll_cities(
+        warehouse or Warehouse(spark),
+        inputs.CITIES.read(spark, data_dir),
+        endpoint,
+        api_key or os.environ.get(polling.KEY_VARIABLE, ""),
+        PollPolicy(requests_per_second=requests_per_second),
+    )
+    return polling.poll_outcomes(responses)

@@ -1,26 +1,33 @@
 """Answers that other collectors drop as JSON-lines files.
 
 Each load has its own folder, `<landing>/load=run-<id>/`, with the id URL-encoded so that any text
-makes a valid folder name. A collector moves a folder into place once it is complete.
+makes a valid folder name. A collector moves a file into place once it is complete, and may add
+more files to a folder later.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.functions import payload, strict_json
+from skymart.functions import payload
 from skymart.functions.secrets import mask_body
-from skymart.parallel import together
 from skymart.schemas import PAYLOAD, STRING, record
+from skymart.scratch import cached, qualified
+from skymart.streaming.flow import BY_BATCH, BYTES_PER_BATCH, Flow, write_batch
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import CORE, QUARANTINE
-from skymart.warehouse.tables import Table, TableSpec
+from skymart.warehouse.tables import TableSpec
 
 FOLDER_COLUMN = "load"
 _FOLDER_PREFIX = "run-"
-_LINE = record(load_run_id=STRING, file=STRING, line=STRING)
 
-LANDED_PAYLOADS = TableSpec(CORE, "landed_payloads", record(load_run_id=STRING, result=PAYLOAD))
-CORRUPT_LINES = TableSpec(QUARANTINE, "corrupt_lines", _LINE)
+LANDED_PAYLOADS = TableSpec(
+    CORE, "landed_payloads", record(load_run_id=STRING, result=PAYLOAD), BY_BATCH
+)
+CORRUPT_LINES = TableSpec(
+    QUARANTINE, "corrupt_lines", record(load_run_id=STRING, file=STRING, line=STRING), BY_BATCH
+)
 
 
 def folder_of(run_id: Column) -> Column:
@@ -29,14 +36,18 @@ def folder_of(run_id: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every line that isn't blank, with its file and the load that its folder names.
+    """A stream of every line that isn't blank, with its file and the load that its folder names.
 
     Spark's JSON reader would turn a line holding a list into several rows or none, so lines are
     read as text and decoded with the payload schema afterwards.
     """
-    lines = spark.read.text(landing_dir)
-    if FOLDER_COLUMN not in lines.columns and not lines.inputFiles():
-        return spark.createDataFrame([], _LINE)
+    lines = (
+        spark.readStream.schema(record(value=STRING, **{FOLDER_COLUMN: STRING}))
+        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        # A file that is moved into place keeps its old modification time.
+        .option("maxFileAge", "36500d")
+        .text(landing_dir)
+    )
     return lines.where(F.col("value").rlike(r"\S")).select(
         F.url_decode(F.substr(FOLDER_COLUMN, F.lit(len(_FOLDER_PREFIX) + 1))).alias("load_run_id"),
         F.col("_metadata.file_path").alias("file"),
@@ -45,18 +56,21 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ingest(warehouse: Warehouse, landing_dir: str) -> None:
-    """Store the decoded payloads and the corrupt lines of every load not ingested before."""
-    lines = read_lines(warehouse.spark, landing_dir)
-    line = F.col("line")
-    # A filter on the decoded column would have Spark decode every line a second time.
-    if_decoded = F.explode(F.array_compact(F.array(payload.decode("line"))))
-    decoded = lines.withColumn("result", if_decoded)
-    corrupt = lines.where(~strict_json.is_object(line)).withColumn("line", mask_body(line))
-    together(
-        warehouse.spark,
-        lambda: _append_new_loads(warehouse.table(LANDED_PAYLOADS), decoded),
-        lambda: _append_new_loads(warehouse.table(CORRUPT_LINES), corrupt),
-    )
+    """Store the decoded payloads and the corrupt lines of every file not ingested before.
+
+    A stream's checkpoint remembers the files, so neither they nor the tables are read again.
+    """
+    payloads, corrupt = warehouse.table(LANDED_PAYLOADS), warehouse.table(CORRUPT_LINES)
+    source = hashlib.sha256(qualified(warehouse.spark, landing_dir).encode()).hexdigest()[:12]
+    is_corrupt = F.col("result").isNull()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = batch.withColumn("result", payload.decode("line"))
+        with cached(decoded.withColumn("line", F.when(is_corrupt, mask_body(F.col("line"))))) as lines:
+            write_batch(payloads, lines.where(~is_corrupt), f"{source}-{batch_id}")
+            write_batch(corrupt, lines.where(is_corrupt), f"{source}-{batch_id}")
+
+    Flow(warehouse, f"landing_{source}", read_lines(warehouse.spark, landing_dir), write).catch_up()
 
 
 def line_accounts(warehouse: Warehouse) -> DataFrame:
@@ -80,10 +94,3 @@ def line_accounts(warehouse: Warehouse) -> DataFrame:
             F.max("dt").alias("last_dt"),
         )
     )
-
-
-def _append_new_loads(table: Table, rows: DataFrame) -> None:
-    # One id per folder, and Spark lists the folders in this process anyway. As a literal filter,
-    # the ids keep the scan out of the folders that are done.
-    done = [row.load_run_id for row in table.read().select("load_run_id").distinct().collect()]
-    table.append(rows.where(~F.col("load_run_id").isin(done)))

@@ -17,6 +17,11 @@ from skymart.sources.endpoint import Endpoint, Lane, PollPolicy
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import RESPONSES
 from skymart.warehouse.run_log import new_run_id
+from skymart.warehouse.tables import Written
+
+URL_VARIABLE = "SKYMART_SERVICE_URL"
+# The key comes from the environment, since arguments show up in process lists and in Spark's logs.
+KEY_VARIABLE = "SKYMART_API_KEY"
 
 _ATTEMPT = StructType([f for f in schemas.RESPONSES if f.name not in ("response_id", "request_id")])
 
@@ -53,12 +58,12 @@ def fetch(polls: DataFrame, endpoint: Endpoint, api_key: str, policy: PollPolicy
 
 def store_answers(
     warehouse: Warehouse, polls: DataFrame, endpoint: Endpoint, api_key: str, policy: PollPolicy
-) -> None:
+) -> Written:
     """Send the requests for `polls` once, and append every attempt to the responses table."""
     speculates = warehouse.spark.conf.get("spark.speculation", "false").lower() == "true"
     if speculates and policy.requests_per_second:
         raise ValueError("turn spark.speculation off: copies of a task would exceed the quota")
-    warehouse.table(RESPONSES).append(fetch(polls, endpoint, api_key, policy))
+    return warehouse.table(RESPONSES).append(fetch(polls, endpoint, api_key, policy))
 
 
 def poll_cities(
@@ -72,8 +77,8 @@ def poll_cities(
     """Poll every valid city on the list, or the first `limit`; returns the stored attempts."""
     run_id = new_run_id()
     polls = cities_to_poll(cities, limit).withColumn("load_run_id", F.lit(run_id))
-    store_answers(warehouse, polls, endpoint, api_key, policy)
-    return warehouse.read(RESPONSES).where(F.col("load_run_id") == run_id)
+    days = store_answers(warehouse, polls, endpoint, api_key, policy).partitions
+    return warehouse.table(RESPONSES).read(days).where(F.col("load_run_id") == run_id)
 
 
 def final_attempts(responses: DataFrame, columns: list[str]) -> DataFrame:
@@ -83,5 +88,6 @@ def final_attempts(responses: DataFrame, columns: list[str]) -> DataFrame:
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:
     """For each poll and city, the number of requests made and the last answer."""
-    last = latest_per_key(responses, ["load_run_id", "city_id"], ["attempt"], ["status", "body"])
+    answer = ["status", "body", "error"]
+    last = latest_per_key(responses, ["load_run_id", "city_id"], ["attempt"], answer)
     return last.withColumnRenamed("attempt", "requests").withColumn("failed", payload.is_failure())

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions import payload, utc
@@ -57,19 +57,23 @@ INCIDENTS = TableSpec(
         throttled=LONG,
         unanswered=LONG,
     ),
-    by_day_of("started_at", "start_day", regroup=True),
+    by_day_of("ended_at", "end_day", regroup=True),
 )
 
 
-def gale_periods(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """The three-hour periods, sliding by the hour, in which a listed city had a gale gust."""
-    hours = readings.groupBy("city_id", utc.hour("dt").alias("hour")).agg(
+def hourly_winds(readings: DataFrame) -> DataFrame:
+    """The totals of each city and `hour`, from which any longer period can be added up."""
+    return readings.groupBy("city_id", utc.hour("dt").alias("hour")).agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("wind_gust") >= GALE_GUST).alias("gale_readings"),
         F.max("wind_gust").alias("max_gust"),
         F.sum("wind_speed").alias("speed_sum"),
         F.count("wind_speed").alias("speeds"),
     )
+
+
+def gale_periods(hours: DataFrame, cities: DataFrame) -> DataFrame:
+    """The three-hour periods, sliding by the hour, in which a listed city had a gale gust."""
     return (
         hours.join(cities_to_poll(cities), "city_id")
         # Gales are rare, and only the hours around one need to be copied into their periods.
@@ -89,15 +93,27 @@ def gale_periods(readings: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def gale_alerts(warehouse: Warehouse, silver: DataFrame, cities: DataFrame) -> Flow:
-    """Keep the gale alerts current, counting each reading once however often it is delivered."""
+    """Keep the gale alerts current, counting each reading once however often it is delivered.
+
+    A micro-batch redoes only its own cities' periods around its own hours. Alerts are never taken
+    back, so only the days on which such a period has a gale are rewritten.
+    """
     winds, alerts = warehouse.table(WIND_READINGS), warehouse.table(GALE_ALERTS)
+    period = ["city_id", "period_start"]
 
     def write(batch: DataFrame, _: int) -> None:
         winds.append_unseen(batch.distinct(), ["obs_id"])
         # A period that starts before midnight takes in readings of the next day.
-        start_days = _widened(winds.partitions_of(batch), -1)
-        periods = alerts.with_partition(gale_periods(winds.read(_widened(start_days, 1)), cities))
-        alerts.replace(periods.where(F.col("period_day").isin(start_days)), start_days)
+        days = _widened(_widened(winds.partitions_of(batch), -1), 1)
+        with cached(batch.select("city_id", utc.hour("dt").alias("hour")).distinct()) as touched:
+            first, last = touched.select(F.min("hour") - 2, F.max("hour") + 3).first()
+            span = (F.lit(hour).cast("long") * utc.SECONDS_PER_HOUR for hour in (first, last))
+            hours = hourly_winds(winds.read(days).where(F.col("dt").between(*span)))
+            nearby = hours.join(_hours_around(touched, 2, 2), ["city_id", "hour"])
+            starts = _hours_around(touched, 2, 0).select("city_id", utc.hour_start("hour"))
+            with cached(gale_periods(nearby, cities).join(starts.toDF(*period), period)) as renewed:
+                kept = alerts.read(alerts.partitions_of(renewed)).join(renewed, period, "left_anti")
+                alerts.overwrite_touched(kept.unionByName(alerts.with_partition(renewed)))
 
     readings = dated_readings(silver, warehouse.calendar).select(*WIND_READINGS.schema.names)
     return Flow(warehouse, "gale_alerts", readings, write)
@@ -109,6 +125,7 @@ def failure_incidents(
     """Group each city's failed attempts into incidents, which a late failure can still join.
 
     A city's incidents are worked out afresh from the first one that a new failure can reach.
+    Incidents lie by the day they end, so days that ended before that are not read.
     """
     failures, incidents = warehouse.table(FAILURES), warehouse.table(INCIDENTS)
     tallies = {
@@ -118,13 +135,17 @@ def failure_incidents(
     }
     since = F.col("since")
 
+    def days_since(rows: DataFrame, seconds: Column) -> list[str]:
+        (first_day,) = rows.select(utc.date_key(utc.day(F.min(seconds)))).first()
+        return [day for day in failures.partitions() if first_day and day >= first_day]
+
     def write(batch: DataFrame, _: int) -> None:
         failures.append_unseen(batch.distinct(), ["response_id"])
-        with cached(_reopened_since(incidents.read(), batch, gap)) as reopened:
-            (first_day,) = reopened.select(utc.date_key(utc.day_of_instant(F.min(since)))).first()
-            days = [day for day in failures.partitions() if first_day and day >= first_day]
+        days = days_since(batch, F.unix_seconds("requested_at") - gap.total_seconds())
+        with cached(_reopened_since(incidents.read(days), batch, gap)) as reopened:
+            in_reach = failures.read(days_since(reopened, F.unix_seconds(since)))
             recent = (
-                salted_join(failures.read(days), reopened, ["city_id"])
+                salted_join(in_reach, reopened, ["city_id"])
                 .where(F.col("requested_at") >= since)
                 .withColumns(tallies)
             )
@@ -152,6 +173,12 @@ def _reopened_since(incidents: DataFrame, new_failures: DataFrame, gap: timedelt
     )
 
 
+def _hours_around(hours: DataFrame, before: int, after: int) -> DataFrame:
+    """Each `city_id` and `hour` that lies so near one of that city's given hours."""
+    around = F.explode(F.sequence(F.col("hour") - before, F.col("hour") + after))
+    return hours.select("city_id", around.alias("hour")).distinct()
+
+
 def _widened(date_keys: Iterable[str], days: int) -> list[str]:
     """The given days, and those that lie `days` from each."""
     dates = {date.fromisoformat(key) + timedelta(shift) for key in date_keys for shift in (0, days)}

@@ -16,10 +16,16 @@ from skymart.schemas import DOUBLE, INT, LONG, MEASURES, SILVER, STRING, TIMESTA
 from skymart.scratch import cached
 from skymart.streaming.flow import BY_BATCH, Flow, write_batch
 from skymart.warehouse.catalog import Warehouse
-from skymart.warehouse.layout import BY_DATE_KEY, DAILY_FACT, HOURLY_FACT, IN_ONE_PIECE, STREAM
-from skymart.warehouse.tables import TableSpec
+from skymart.warehouse.layout import BY_DATE_KEY, DAILY_FACT, HOURLY_FACT, STREAM
+from skymart.warehouse.tables import Partitioning, TableSpec
 
 _FORECAST_MEASURES = {name: MEASURES[name] for name in ("temp", "wind_speed", "humidity")}
+_LOAD_CLOCK = "load_clock"
+
+CITY_BUCKETS = 32
+BY_CITY_BUCKET = Partitioning(
+    "city_bucket", lambda _: F.pmod(F.xxhash64("city_id"), F.lit(CITY_BUCKETS)).cast("string")
+)
 
 STREAMED_HOURLY_FACT = replace(HOURLY_FACT, layer=STREAM)
 STREAMED_DAILY_FACT = replace(DAILY_FACT, layer=STREAM)
@@ -31,6 +37,20 @@ CLOSED_DAYS = TableSpec(
     ),
     BY_DATE_KEY,
 )
+OPEN_DAYS = TableSpec(
+    STREAM,
+    "open_days",
+    record(
+        city_id=LONG,
+        date_key_id=STRING,
+        closes_at=TIMESTAMP,
+        readings=LONG,
+        temp_sum=DOUBLE,
+        temps=LONG,
+        high_temp=DOUBLE,
+    ),
+    BY_BATCH,
+)
 LATE_READINGS = TableSpec(STREAM, "late_readings", SILVER, BY_BATCH)
 ANCHOR_DAYS = TableSpec(
     STREAM,
@@ -38,13 +58,13 @@ ANCHOR_DAYS = TableSpec(
     record(
         city_id=LONG, hour=LONG, created_on=TIMESTAMP, dt=LONG, obs_id=LONG, **_FORECAST_MEASURES
     ),
-    IN_ONE_PIECE,
+    BY_CITY_BUCKET,
 )
 CITY_FORECASTS = TableSpec(
     STREAM,
     "city_forecasts",
     record(city_id=LONG, lead_hours=INT, hour_start=TIMESTAMP, **_FORECAST_MEASURES),
-    IN_ONE_PIECE,
+    BY_CITY_BUCKET,
 )
 
 
@@ -76,42 +96,56 @@ def daily(warehouse: Warehouse, silver: DataFrame) -> Flow:
     return Flow(warehouse, "daily_fact", running_means, write, output_mode="update")
 
 
-def closed_days(warehouse: Warehouse, silver: DataFrame, grace_hours: int = 6) -> Flow:
+def closed_days(
+    warehouse: Warehouse, silver: DataFrame, grace_hours: int = 6, in_load_order: bool = True
+) -> Flow:
     """Publish each city-day once, when loads have moved `grace_hours` past its end.
 
-    The stream must come in order of `created_on`. Days are grouped by their closing time, which a
-    wrong station clock can put far ahead. Spark goes by the least of a query's watermarks, so a
-    second branch that passes on no rows holds the watermark back to the latest load time.
+    Each micro-batch stores its totals for the days that are open, and moves a clock up to its
+    latest load time. A wrong station clock therefore closes nothing. Unless the stream comes
+    `in_load_order`, days stay open until `publish_closed_days` is called.
     """
-    table = warehouse.table(CLOSED_DAYS)
-    if warehouse.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
-        raise ValueError("days close early unless the multiple watermark policy is 'min'")
-    on_time = (
-        _with_closing_time(warehouse, silver, grace_hours)
-        .where(F.col("created_on") < F.col("closes_at"))
-        .select("city_id", "day", "temp", "closes_at")
-        .withWatermark("closes_at", "0 seconds")
-    )
-    load_clock = (
-        silver.select(F.col("created_on").alias("closes_at"))
-        .withWatermark("closes_at", "0 seconds")
-        .where(F.col("closes_at").isNull())
-    )
-    days = (
-        on_time.unionByName(load_clock, allowMissingColumns=True)
-        .groupBy("closes_at", "city_id", "day")
+    open_days = warehouse.table(OPEN_DAYS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = (
+            _with_closing_time(warehouse, batch, grace_hours)
+            .where(F.col("created_on") < F.col("closes_at"))
+            .groupBy("closes_at", "city_id", "day")
+            .agg(
+                F.count("*").alias("readings"),
+                F.sum("temp").alias("temp_sum"),
+                F.count("temp").alias("temps"),
+                F.max("temp").alias("high_temp"),
+            )
+        )
+        write_batch(open_days, with_date_key(totals), batch_id)
+        clock = F.greatest(F.unix_micros(F.max("created_on")), F.lit(open_days.note(_LOAD_CLOCK)))
+        open_days.set_note(_LOAD_CLOCK, batch.select(clock).first()[0])
+        if in_load_order:
+            publish_closed_days(warehouse)
+
+    return Flow(warehouse, "day_totals", silver.select("city_id", "dt", "temp", "created_on"), write)
+
+
+def publish_closed_days(warehouse: Warehouse) -> None:
+    """Append the city-days that the loads seen so far have closed, and forget their totals."""
+    open_days, city_day = warehouse.table(OPEN_DAYS), ["city_id", "date_key_id"]
+    is_closed = F.unix_micros("closes_at") <= F.lit(open_days.note(_LOAD_CLOCK))
+    if not (batches := open_days.partitions_of(open_days.read().where(is_closed))):
+        return
+    totals = open_days.read(batches)
+    closed = (
+        totals.where(is_closed)
+        .groupBy(*city_day)
         .agg(
-            F.count("*").alias("readings"),
-            F.avg("temp").alias("avg_temperature"),
-            F.max("temp").alias("high_temp"),
+            F.sum("readings").alias("readings"),
+            F.try_divide(F.sum("temp_sum"), F.sum("temps")).alias("avg_temperature"),
+            F.max("high_temp").alias("high_temp"),
         )
     )
-
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(batch) as closed:
-            table.append_unseen(closed, ["city_id", "date_key_id"])
-
-    return Flow(warehouse, "closed_days", with_date_key(days), write)
+    warehouse.table(CLOSED_DAYS).append_unseen(closed, city_day)
+    open_days.rewrite(totals.where(~is_closed), batches)
 
 
 def late_readings(warehouse: Warehouse, silver: DataFrame, grace_hours: int = 6) -> Flow:
@@ -126,16 +160,21 @@ def forecast(warehouse: Warehouse, silver: DataFrame, horizon: int = HORIZON_HOU
     """Keep each city's day-mean forecast current.
 
     A city's latest day never moves back, so at most that day's 24 hourly rows are remembered.
+    Cities lie in buckets, of which a micro-batch reads and writes only those it has readings for.
     """
     anchor_days, forecasts = warehouse.table(ANCHOR_DAYS), warehouse.table(CITY_FORECASTS)
     columns, day = ANCHOR_DAYS.schema.names, utc.day_of_hour("hour")
 
     def write(batch: DataFrame, _: int) -> None:
-        hours = hourly_rows(anchor_days.read().select(*columns).union(batch), _FORECAST_MEASURES)
-        last_day = F.max(day).over(Window.partitionBy("city_id"))
-        anchor_days.replace(hours.withColumn("last_day", last_day).where(day == F.col("last_day")))
-        forecasts.replace(
-            anchor_days.read()
+        buckets = anchor_days.partitions_of(batch)
+        known = anchor_days.read(buckets).select(*columns)
+        anchor_days.overwrite_touched(
+            hourly_rows(known.union(batch), _FORECAST_MEASURES)
+            .withColumn("last_day", F.max(day).over(Window.partitionBy("city_id")))
+            .where(day == F.col("last_day"))
+        )
+        forecasts.overwrite_touched(
+            anchor_days.read(buckets)
             .groupBy("city_id")
             .agg(F.max("hour").alias("anchor"), *means_as_stored(_FORECAST_MEASURES))
             .withColumn("lead_hours", lead_hours(horizon))

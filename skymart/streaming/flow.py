@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skymart.warehouse.catalog import Warehouse
-from skymart.warehouse.tables import Partitioning, Table
+from skymart.warehouse.tables import Partitioning, Table, Written
 
 BY_BATCH = Partitioning("batch_id", regroup=False)
+# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 * 2**30
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
@@ -52,9 +54,12 @@ class Flow:
         self.start().awaitTermination()
 
 
-def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append rows that have no key, as a partition that a replay of the batch overwrites."""
-    table.replace(rows.withColumn(BY_BATCH.column, F.lit(str(batch_id))), [str(batch_id)])
+def write_batch(table: Table, rows: DataFrame, batch_id: int | str) -> Written:
+    """Append rows that have no key, as a partition that a replay of the batch overwrites.
+
+    A replay has the same rows, so no partition needs to be listed or emptied.
+    """
+    return table.overwrite_touched(rows.withColumn(BY_BATCH.column, F.lit(str(batch_id))))
 
 
 @contextmanager

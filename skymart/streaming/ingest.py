@@ -18,6 +18,7 @@ from skymart.warehouse.tables import Table, TableSpec
 
 _READING = {"obs_id": LONG, "city_id": LONG, "dt": LONG, "temp": DOUBLE}
 _COMMIT = {"load_run_id": STRING, "committed_at": TIMESTAMP}
+_LAST_RELEASE = "last_release"
 
 STREAMED_SILVER = replace(SILVER, layer=STREAM)
 REJECTED_RESPONSES = TableSpec(
@@ -69,6 +70,7 @@ def committed_readings(warehouse: Warehouse, silver: DataFrame, log: DataFrame)
 
     A stream-stream join without a time limit would keep every row for ever, each load's in a
     single task. Here only rows that really have to wait are kept, and only until they are released.
+    They are read again only when a new commit has come.
     """
     commits, held = warehouse.table(COMMITS), warehouse.table(HELD_READINGS)
     released = warehouse.table(COMMITTED_READINGS)
@@ -82,19 +84,21 @@ def committed_readings(warehouse: Warehouse, silver: DataFrame, log: DataFrame)
     def write(batch: DataFrame, batch_id: int) -> None:
         is_earlier = F.col("batch_id").cast("long") < batch_id
         earlier_commits = commits.read().where(is_earlier).select(*_COMMIT)
-        _forget_released(held, earlier_commits)
+        if held.note(_LAST_RELEASE) == batch_id - 1:
+            _forget_released(held, earlier_commits)
         new_commits = (
             batch.where("is_commit")
             .groupBy("load_run_id")
             .agg(F.min("committed_at").alias("committed_at"))
             .join(earlier_commits, "load_run_id", "left_anti")
         )
-        write_batch(commits, new_commits, batch_id)
+        arrived = candidates = batch.where(~F.col("is_commit")).select(*_READING, "load_run_id")
+        if write_batch(commits, new_commits, batch_id).rows:
+            candidates = arrived.union(held.read().where(is_earlier).select(*arrived.columns))
+            held.set_note(_LAST_RELEASE, batch_id)
 
         known = commits.read().select(*_COMMIT)
-        arrived = batch.where(~F.col("is_commit")).select(*_READING, "load_run_id")
-        waiting = held.read().where(is_earlier).select(*arrived.columns)
-        write_batch(released, waiting.union(arrived).join(known, "load_run_id"), batch_id)
+        write_batch(released, candidates.join(known, "load_run_id"), batch_id)
         write_batch(held, arrived.join(known, "load_run_id", "left_anti"), batch_id)
 
     events = readings.unionByName(completions, allowMissingColumns=True)
@@ -103,8 +107,6 @@ def committed_readings(warehouse: Warehouse, silver: DataFrame, log: DataFrame)
 
 def _forget_released(held: Table, commits: DataFrame) -> None:
     """Drop the rows that earlier batches released; those batches will not be replayed."""
-    if not held.partitions():
-        return
     batches = held.partitions_of(held.read().join(commits, "load_run_id", "left_semi"))
     if batches:
-        held.replace(held.read(batches).join(commits, "load_run_id", "left_anti"), batches)
+        held.rewrite(held.read(batches).join(commits, "load_run_id", "left_anti"), batches)

@@ -12,13 +12,11 @@ from skymart.parallel import together
 from skymart.schemas import MEASURES
 from skymart.sources import inputs
 from skymart.streaming import alerts, facts, ingest
+from skymart.streaming.flow import BYTES_PER_BATCH
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import DAILY_MEANS
 from skymart.warehouse.tables import TableSpec
 
-# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
-BYTES_PER_BATCH = 256 * 2**30
-
 
 def stream_response_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -74,10 +72,11 @@ def stream_closed_days(
 ) -> DataFrame:
     """Publish each city-day once, six hours after it ends, and divert later readings."""
     warehouse = warehouse or Warehouse(spark)
-    # The files of a backlog needn't be in order of load time, so they all form one micro-batch.
-    silver = inputs.SILVER.stream(spark, data_dir)
-    closed, late = facts.closed_days(warehouse, silver), facts.late_readings(warehouse, silver)
-    together(spark, closed.catch_up, late.catch_up)
+    silver = _stream(inputs.SILVER, spark, data_dir)
+    # The files of a backlog needn't be in order of load time, so days close only at its end.
+    closed = facts.closed_days(warehouse, silver, in_load_order=False)
+    together(spark, closed.catch_up, facts.late_readings(warehouse, silver).catch_up)
+    facts.publish_closed_days(warehouse)
     return _stored(warehouse, facts.CLOSED_DAYS)
 
 

@@ -4,27 +4,45 @@ import hashlib
 import re
 import threading
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skymart import scratch
 from skymart.functions.calendar import DEFAULT_CALENDAR, Calendar
-from skymart.warehouse.tables import Table, TableSpec, sql_text
+from skymart.parallel import together
+from skymart.warehouse.files import list_files
+from skymart.warehouse.layout import FACT
+from skymart.warehouse.notes import Notes
+from skymart.warehouse.tables import Storage, Table, TableSpec, sql_text
 
 DEFAULT_AUTHOR = "skymart"
+TABLE_FORMATS = ("parquet", "orc")
+
+_NOTES, _SETTINGS = "notes", "settings"
+_NO_ROWS = "0"
 
 
 def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+def stored_calendars(spark: SparkSession, location: str) -> list[Calendar]:
+    """The calendars that the warehouse at `location` has had, oldest first; none if it is new."""
+    settings = Notes(spark, f"{location}/{_NOTES}").read(_SETTINGS) or {"calendars": []}
+    return [Calendar(*map(date.fromisoformat, days)) for days in settings["calendars"]]
+
+
 class Warehouse:
     """Tables under one `location`, registered in the catalog as `<name>_<layer>.<table>`.
 
     All state is in the files, so a new session that opens the same location carries on where the
     last one stopped, with or without a lasting metastore. Without a location the warehouse is a
     trial one in the cluster's shared folder, and lasts as long as the application.
+
+    A new warehouse stores its `calendar` and `table_format`, by default 2023 to 2024 in Parquet.
+    Later sessions needn't name them again, and may not name others.
     """
 
     def __init__(
@@ -35,19 +53,49 @@ class Warehouse:
         name: str | None = None,
         author: str = DEFAULT_AUTHOR,
         clock: Callable[[], datetime] = utc_now,
-        calendar: Calendar = DEFAULT_CALENDAR,
+        calendar: Calendar | None = None,
+        table_format: str | None = None,
     ):
         if name is not None and not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"a warehouse name is a lower-case identifier, not {name!r}")
+        if table_format not in (None, *TABLE_FORMATS):
+            raise ValueError(f"a table format is one of {TABLE_FORMATS}, not {table_format!r}")
         self.spark = spark
         self.location = scratch.qualified(spark, location or scratch.new_folder(spark, "warehouse"))
         self.name = name or f"skymart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.author = author
         self.clock = clock
-        self.calendar = calendar
+        self.notes = Notes(spark, self.path(_NOTES))
         self._tables: dict[tuple[str, str], Table] = {}
         self._creating = threading.Lock()
 
+        self.calendars = stored_calendars(spark, self.location)
+        if self.calendars:
+            self.table_format = self.notes.read(_SETTINGS)["table_format"]
+        elif calendar is None and scratch.has_files(spark, self.path(FACT)):
+            raise ValueError("the warehouse has facts but no stored calendar; name their calendar")
+        else:
+            self.table_format = table_format or TABLE_FORMATS[0]
+            self._store_settings([calendar or DEFAULT_CALENDAR])
+        if calendar not in (None, self.calendar):
+            raise ValueError(f"the warehouse has the calendar {self.calendar}; it can only be extended")
+        if table_format not in (None, self.table_format):
+            raise ValueError(f"the warehouse has the table format {self.table_format}")
+
+    @property
+    def calendar(self) -> Calendar:
+        """The days that the facts cover: the last of the `calendars` that the warehouse has had."""
+        return self.calendars[-1]
+
+    def widen_calendar(self, calendar: Calendar) -> None:
+        """Store a calendar that holds all days of the present one. No table changes."""
+        if calendar.first_day > self.calendar.first_day or calendar.last_day < self.calendar.last_day:
+            raise ValueError(f"the calendar {calendar} lacks days of {self.calendar}")
+        if calendar != self.calendar:
+            self._store_settings([*self.calendars, calendar])
+            for table in self._tables.values():
+                table.calendar = calendar
+
     def path(self, *parts: str) -> str:
         """A place inside the warehouse's folder."""
         return "/".join([self.location, *parts])
@@ -56,10 +104,12 @@ class Warehouse:
         """The table declared by `spec`, created on first use."""
         key = (spec.layer, spec.name)
         with self._creating:
-            if key not in self._tables:
-                name = f"{self._create_namespace(spec.layer)}.{spec.name}"
-                table = Table(self.spark, name, spec, self.calendar)
-                table.create(self.path(spec.layer, f"{spec.name}.parquet"))
+            if key not in self._tables or self._tables[key].is_torn:
+                name = f"{self.create_namespace(spec.layer)}.{spec.name}"
+                folder = self.path(spec.layer, f"{spec.name}.{self.table_format}")
+                storage = Storage(folder, self.table_format, self.path("staging"), self.notes)
+                table = Table(self.spark, name, spec, self.calendar, storage)
+                table.open(generation=self.notes.read(_resets(spec.layer)))
                 self._tables[key] = table
             return self._tables[key]
 
@@ -72,29 +122,53 @@ class Warehouse:
         self.table(spec).replace(rows)
         return self.read(spec).select(*rows.columns)
 
-    def adopt(self, spec: TableSpec, rows: DataFrame) -> Table:
-        """Start a table as a copy of `rows`, lineage and all. A table with rows is left alone.
+    def adopt(
+        self, spec: TableSpec, rows: DataFrame, load: Callable[[DataFrame], object] | None = None
+    ) -> Table:
+        """Start a table from `rows`. Offering the same rows again does nothing; others are refused.
 
-        The rows are taken to come from files in load order, and are copied without a shuffle.
+        By default the rows are copied, lineage and all. They are taken to come from files in load
+        order, and are not shuffled. A `load` instead fills the table from them.
         """
-        table = self.table(spec)
-        if table.is_empty():
-            table.append(rows, clustered=True)
+        table, generation = self.table(spec), self.notes.read(_resets(spec.layer)) or 0
+        note = f"{spec.layer}.{spec.name}.adopted.{generation}"
+        adopted = self.notes.read(note) or {}
+        if table.is_empty() and adopted.get("digest", _NO_ROWS) == _NO_ROWS:
+            if load:
+                digest, _ = together(self.spark, lambda: _digest_of(rows), lambda: load(rows))
+            else:
+                seen = Observation()
+                table.append(rows.observe(seen, _digest(rows)), clustered=True)
+                digest = seen.get.get("digest", _NO_ROWS)
+            self.notes.write(note, {"digest": digest})
+            return table
+
+        # Unchanged files spare the comparison a pass over all rows.
+        files = _file_signature(rows)
+        if files is None or files != adopted.get("files"):
+            digest = _digest_of(rows)
+            if not adopted and not load:
+                adopted = {"digest": _digest_of(table.read().select(*rows.columns))}
+            if digest != adopted.get("digest"):
+                raise ValueError(f"{table.name} began with other rows; new rows must come as a load")
+            self.notes.write(note, {"digest": digest, "files": files})
         return table
 
     def reset_namespace(self, layer: str) -> None:
-        """Drop a layer's namespace with its table definitions, and create it afresh.
+        """Drop a layer's namespace with its tables, and create it afresh.
 
-        The tables are external, so no data file is deleted: the rows of a table stay until its
-        next load replaces them. A namespace in which someone keeps managed tables is refused.
+        Each of its tables is overwritten with no rows when it is next used, in whichever session.
+        A namespace in which someone keeps managed tables is refused.
         """
         if scratch.has_files(self.spark, self.path("namespaces", layer)):
             raise RuntimeError(f"the {layer} namespace holds managed tables, which would be lost")
-        self.spark.sql(f"DROP SCHEMA {self._create_namespace(layer)} CASCADE")
+        namespace = self.create_namespace(layer)
+        self.notes.write(_resets(layer), (self.notes.read(_resets(layer)) or 0) + 1)
+        self.spark.sql(f"DROP SCHEMA {namespace} CASCADE")
         self._tables = {key: table for key, table in self._tables.items() if key[0] != layer}
-        self._create_namespace(layer)
+        self.create_namespace(layer)
 
-    def _create_namespace(self, layer: str) -> str:
+    def create_namespace(self, layer: str) -> str:
         """Create a layer's namespace unless it exists, and refuse one that isn't ours."""
         namespace, owner = f"{self.name}_{layer}", f"Part of the warehouse at {self.location}"
         if not self.spark.catalog.databaseExists(namespace):
@@ -103,3 +177,28 @@ class Warehouse:
         elif self.spark.catalog.getDatabase(namespace).description != owner:
             raise ValueError(f"{namespace} is in use for something else; choose another name")
         return namespace
+
+    def _store_settings(self, calendars: list[Calendar]) -> None:
+        days = [[str(calendar.first_day), str(calendar.last_day)] for calendar in calendars]
+        self.notes.write(_SETTINGS, {"table_format": self.table_format, "calendars": days})
+        self.calendars = calendars
+
+
+def _resets(layer: str) -> str:
+    return f"{layer}.resets"
+
+
+def _digest(rows: DataFrame) -> Column:
+    """Aggregate: a text that tells multisets of rows with these columns apart, in any order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))
+    return F.concat_ws(" ", F.count("*"), total).alias("digest")
+
+
+def _digest_of(rows: DataFrame) -> str:
+    return rows.select(_digest(rows)).first().digest
+
+
+def _file_signature(rows: DataFrame) -> str | None:
+    """A text that changes with the files behind `rows` or with their number; None without files."""
+    files = list_files(rows)
+    return None if files is None else f"{rows.count()} {_digest_of(files)}"

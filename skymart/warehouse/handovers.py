@@ -1,63 +1,112 @@
 """Which load has taken on which upstream load.
 
 A claim counts only once the load that made it has completed, so the work of a load that died is
-simply pending again. Loads are listed by partition, so that only their partitions are read.
+simply pending again. The same table says which loads each file holds. A file is therefore opened
+once to find pending work, and a quiet day is only ever listed.
 """
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.schemas import STRING, record
 from skymart.warehouse.catalog import Warehouse
+from skymart.warehouse.files import file_columns, in_files, list_files
 from skymart.warehouse.layout import CORE, IN_ONE_PIECE, LOAD_LOG
-from skymart.warehouse.run_log import COMPLETED
+from skymart.warehouse.run_log import COMPLETED, new_run_id
 from skymart.warehouse.tables import TableSpec
 
+_CONTENT = ["file", "file_name", "load_run_id", "part"]
+
 HANDOVERS = TableSpec(
     CORE,
     "handovers",
-    record(source=STRING, load_run_id=STRING, part=STRING, taken_by=STRING),
+    record(source=STRING, **dict.fromkeys(_CONTENT, STRING), taken_by=STRING),
     IN_ONE_PIECE,
 )
 
 
 class Backlog:
-    """The loads in `rows`, by default the stored table of `spec`, that the next layer lacks."""
+    """The loads in the stored table of `spec` that the next layer lacks.
+
+    A logged load is written at once, so it is claimed as a whole. Rows that are `delivered` from
+    outside take the table's place, and are claimed file by file, as more of a load may still come.
+    If they aren't read straight from files, all of them are pending.
+    """
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, rows: DataFrame | None = None):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, delivered: DataFrame | None = None):
         self.warehouse = warehouse
-        self.source = spec.name
-        self.part = spec.partitioning.column
-        table = warehouse.table(spec)
-        self.rows = table.read() if rows is None else table.with_partition(rows)
+        self.table = warehouse.table(spec)
+        self.rows = self.table.read() if delivered is None else self.table.with_partition(delivered)
+        self._keys = ["load_run_id", "part"] + ([] if delivered is None else ["file"])
+        self._has_files = _is_file_scan(self.rows)
+        no_file = [F.lit(new_run_id()).alias(name) for name in ("file", "file_name")]
+        part = F.col(spec.partitioning.column).alias("part")
+        self._origin = [*(file_columns() if self._has_files else no_file), part]
+
+    def contents(self) -> DataFrame:
+        """One row per `file`, load and partition (`part`), and whether the file `is_new`."""
+        if not self._has_files or self.warehouse.table(HANDOVERS).is_empty():
+            return self._scanned(self.rows)
+        files, noted = list_files(self.rows), self._entries().select(*_CONTENT).distinct()
+        new_rows = in_files(self.rows, files.join(noted, "file", "left_anti"))
+        known = noted.join(files.select("file"), "file").withColumn("is_new", F.lit(False))
+        return known.unionByName(self._scanned(new_rows))
 
     def pending(self) -> DataFrame:
-        """One row per load and partition that no completed load has claimed."""
-        completed = self.warehouse.read(LOAD_LOG).where(F.col("status") == COMPLETED)
-        claims = self.warehouse.read(HANDOVERS)
-        taken = claims.join(completed, F.col("taken_by") == F.col("id"), "left_semi")
-        stored = self.rows.select(
-            F.lit(self.source).alias("source"), "load_run_id", F.col(self.part).alias("part")
-        )
-        # An anti-join would be pushed below `distinct`, where a load still has all its rows.
-        return stored.distinct().exceptAll(taken.select(*stored.columns))
+        """The contents that no completed load has claimed."""
+        return self._with_status().where("is_pending")
 
     def claim(self, run_id: str, *, per_partition: bool = False) -> list[str]:
         """Claim all that is pending for the load `run_id`, and return its partitions in order.
 
         With `per_partition`, each partition goes to a load of its own, `<run_id>-<partition>`.
         """
-        taken_by = F.concat_ws("-", F.lit(run_id), "part") if per_partition else F.lit(run_id)
-        self.warehouse.table(HANDOVERS).append(self.pending().withColumn("taken_by", taken_by))
+        taker = F.concat_ws("-", F.lit(run_id), "part") if per_partition else F.lit(run_id)
+        claims = {"source": F.lit(self.table.spec.name), "taken_by": F.when(F.col("is_pending"), taker)}
+        entries = self._with_status().where("is_pending OR is_new").withColumns(claims)
+        self.warehouse.table(HANDOVERS).append(entries)
         return sorted(row.part for row in self._claims(run_id).select("part").distinct().collect())
 
     def claimed_rows(self, run_id: str, partitions: Sequence[str]) -> DataFrame:
         """The rows in the given partitions that were claimed under `run_id`."""
-        keys = ["load_run_id", self.part]
-        claims = self._claims(run_id).select("load_run_id", "part").toDF(*keys)
-        return self.rows.where(F.col(self.part).isin(*partitions)).join(claims, keys, "left_semi")
+        claims = self._claims(run_id).where(F.col("part").isin(*partitions))
+        rows = self.rows.where(F.col(self.table.spec.partitioning.column).isin(*partitions))
+        if self._has_files:
+            rows = in_files(rows, claims)
+        claimed = rows.select("*", *self._origin).join(claims, self._keys, "left_semi")
+        return claimed.select(*self.rows.columns)
+
+    def earlier_takers(self, run_id: str) -> DataFrame:
+        """The log entries of the completed loads that took other parts of what `run_id` claimed."""
+        related = self._entries().join(self._claims(run_id), "load_run_id", "left_semi")
+        return self._completed().join(related, "taken_by", "left_semi")
+
+    def _scanned(self, rows: DataFrame) -> DataFrame:
+        return rows.select("load_run_id", *self._origin).distinct().withColumn("is_new", F.lit(True))
+
+    def _with_status(self) -> DataFrame:
+        taken = self._entries().join(self._completed(), "taken_by", "left_semi")
+        done = taken.select(*self._keys).distinct().withColumn("is_pending", F.lit(False))
+        return self.contents().join(done, self._keys, "left").fillna({"is_pending": True})
+
+    def _completed(self) -> DataFrame:
+        log = self.warehouse.read(LOAD_LOG).withColumnRenamed("id", "taken_by")
+        return log.where(F.col("status") == COMPLETED)
+
+    def _entries(self) -> DataFrame:
+        return self.warehouse.read(HANDOVERS).where(F.col("source") == self.table.spec.name)
 
     def _claims(self, run_id: str) -> DataFrame:
-        return self.warehouse.read(HANDOVERS).where(F.col("taken_by").startswith(run_id))
+        return self._entries().where(F.col("taken_by").startswith(run_id))
+
+
+def _is_file_scan(rows: DataFrame) -> bool:
+    """Whether each row still knows its file, which it doesn't after a union or an aggregate."""
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return bool(rows.inputFiles())

@@ -79,7 +79,7 @@ BRONZE = TableSpec(
     "weather_bronze",
     record(obs_id=LONG, **ANSWER, result=PAYLOAD, **LINEAGE),
     BY_LOAD_DAY,
-    time="timestamp_seconds(result.dt)",
+    time=utc.instant_sql("result.dt"),
 )
 
 SILVER = TableSpec(

@@ -1,6 +1,6 @@
 """The run log: one entry per load, and the lineage that ties stored rows to it.
 
-Parquet rows cannot be updated, so a load appends its entry when it opens and again when it
+Stored rows cannot be updated, so a load appends its entry when it opens and again when it
 closes. `current_log` shows the newest state of each.
 """
 
@@ -54,7 +54,8 @@ class Load:
 
     def stored_rows(self) -> DataFrame:
         """This load's rows, read from the table and not computed again."""
-        return self.table.read().where(F.col("load_run_id") == self.run_id)
+        partitions = self.written.partitions if self.table.spec.partitioning else None
+        return self.table.read(partitions).where(F.col("load_run_id") == self.run_id)
 
 
 def new_run_id() -> str:
@@ -114,6 +115,11 @@ def newest_entries(log: DataFrame) -> DataFrame:
     return latest_per_key(log, ["id"], order).select(*schemas.LOAD_LOG.names)
 
 
+def fold_log(warehouse: Warehouse) -> None:
+    """Rewrite the stored log with only the newest entry of each load."""
+    warehouse.table(LOAD_LOG).rewrite(current_log(warehouse))
+
+
 def audit_trail(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """A table's log entries, each with the number of stored rows that bear its whole lineage."""
     stamped = (
@@ -139,7 +145,7 @@ def apply_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     log = warehouse.table(LOAD_LOG)
     closes = messages.where(F.col("change_kind") == "CLOSE")
     opens = messages.where(F.col("change_kind") == "OPEN")
-    log.replace(_with_closes(_with_opens(current_log(warehouse), opens), closes))
+    log.rewrite(_with_closes(_with_opens(current_log(warehouse), opens), closes))
     orphans = closes.distinct().join(log.read(), "id", "left_anti")
     warehouse.table(ORPHAN_CLOSES).append_unseen(orphans, ["change_id"])
 

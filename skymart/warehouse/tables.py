@@ -1,10 +1,12 @@
 """Catalog tables that are written by column name and replaced partition by partition."""
 
+import json
 import secrets
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from skymart.functions.calendar import Calendar
 from skymart.schemas import STRING, record
-from skymart.scratch import has_files
+from skymart.scratch import folder_until_done, has_files
+from skymart.warehouse.notes import Notes
 
-SMALL_FILE_BYTES = 4 * 2**20
+FILE_NUMBER = "_file_number"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,16 @@ class TableSpec:
     time: str = "CAST(NULL AS TIMESTAMP)"
 
 
+@dataclass(frozen=True)
+class Storage:
+    """Where a table keeps its files and in which format, and where it prepares a rewrite."""
+
+    location: str
+    table_format: str
+    staging: str
+    notes: Notes
+
+
 @dataclass(frozen=True)
 class Written:
     """What a write stored, measured while it ran. Times are microseconds since 1970."""
@@ -52,35 +65,52 @@ class Written:
 
 
 class Table:
-    """An external Parquet table that one application writes, one write at a time.
+    """An external table that one application writes, one write at a time.
 
     Partitions are overwritten dynamically: Spark writes the new files aside and swaps them in
     once the job has succeeded. A partitioned table can therefore be replaced by a query that
-    reads it, and a job that fails or loses executors leaves the old rows in place.
+    reads it, and a job that fails or loses executors leaves the old rows in place. The swap itself
+    is not atomic, so rows that cannot be computed again go through `rewrite`.
 
     Rows are `clustered` if each task holds few partitions already, as when they come unshuffled
     from this table or from files in load order. Such rows are written without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, calendar: Calendar):
+    def __init__(
+        self, spark: SparkSession, name: str, spec: TableSpec, calendar: Calendar, storage: Storage
+    ):
         self.spark = spark
         self.name = name
         self.spec = spec
         self.calendar = calendar
+        self.storage = storage
+        self.is_torn = False  # Whether a rewrite has begun to swap files and not ended.
         self._shape: DataFrame | None = None
         self._writing = threading.Lock()
 
-    def create(self, location: str) -> None:
-        """Create the table unless it exists, taking over any files already at `location`."""
-        attached = has_files(self.spark, location)
-        if self.spark.catalog.tableExists(self.name):
+    def open(self, generation: int | None = None) -> None:
+        """Create the table unless it exists, taking over any files already at its location.
+
+        Files from another `generation` of its namespace are overwritten with no rows. A rewrite
+        that was stopped is finished.
+        """
+        catalog, attached = self.spark.catalog, has_files(self.spark, self.storage.location)
+        if self.note("generation") != generation:
+            if attached:
+                self._overwrite_with_nothing()
+                self.set_note("rewrite", None)
+            self.set_note("generation", generation)
+        if catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({_write_options()})")
-            self.spark.catalog.refreshTable(self.name)
+            catalog.refreshTable(self.name)
+            self.add_columns({field.name: field.dataType for field in self.spec.schema})
         else:
-            self._declare(location, self._stored_fields(location) if attached else [])
+            self._declare(self._stored_fields() if attached else [], _write_options())
         if attached and self.spec.partitioning:
             # Even a lasting metastore lags behind the files if a run stopped between the two.
-            self.spark.catalog.recoverPartitions(self.name)
+            catalog.recoverPartitions(self.name)
+        if stopped := self.note("rewrite"):
+            self._swap_in(**stopped)
 
     @property
     def columns(self) -> list[str]:
@@ -95,10 +125,16 @@ class Table:
         # Spark takes a partitioned table for huge until a partition filter makes it size the files.
         return rows.where(self._partition.isNotNull()) if self.spec.partitioning else rows
 
-    def partitions(self) -> list[str]:
-        """The stored partitions, as the catalog lists them."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [row.partition.split("=", 1)[1] for row in listed]
+    def partitions(self, among: Collection[str] | None = None) -> list[str]:
+        """The stored partitions, or those `among` the given ones, which are looked up one by one."""
+        wanted = [""] if among is None else map(self._partition_clause, among)
+        listings = (self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}") for clause in wanted)
+        return [row.partition.split("=", 1)[1] for listed in listings for row in listed.collect()]
+
+    def catalog_format(self) -> str:
+        """The format under which the catalog knows the table."""
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
+        return json.loads(described)["provider"].lower()
 
     def is_empty(self) -> bool:
         """Whether no row is stored. For a partitioned table the catalog alone can tell."""
@@ -137,39 +173,79 @@ class Table:
         touched = self.partitions_of(rows) if self.spec.partitioning else None
         return self.append(rows.join(self.read(touched).select(*keys), list(keys), "left_anti"))
 
+    def overwrite_touched(self, rows: DataFrame) -> Written:
+        """Make `rows` the content of the partitions in which they lie, and leave all others."""
+        return self._insert(rows, overwrite=True, clustered=False)
+
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, *, clustered: bool = False
     ) -> Written:
         """Make `rows` the content of the table, or of the given partitions, where they must lie."""
         if not self.spec.partitioning:
             return self._insert(rows, overwrite=True, clustered=clustered)
-        replaced = [name for name in self.partitions() if partitions is None or name in partitions]
         written = self._insert(rows, overwrite=True, clustered=clustered)
-        for name in set(replaced) - set(written.partitions):
-            self._clear(name)
+        filled = set(written.partitions)
+        for name in self.partitions(None if partitions is None else set(partitions) - filled):
+            if name not in filled:
+                self._clear(name)
         return written
 
-    def merge_small_files(self, at_least: int = 16) -> list[str]:
-        """Rewrite the partitions that appends have left with many small files, and return them."""
-        size, path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
-        crowded = self.partitions_of(
-            self.read()
-            .where(size < SMALL_FILE_BYTES)
-            .groupBy(self._partition)
-            .agg(F.count_distinct(path).alias("files"))
-            .where(F.col("files") >= at_least)
-        )
-        if crowded:
-            rows = self.read(crowded).hint("rebalance", self.spec.partitioning.column)
-            self.replace(rows, crowded, clustered=True)
-        return crowded
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        *,
+        clustered: bool = False,
+        files: int | None = None,
+    ) -> Written:
+        """Like `replace`, but a stop at any moment loses no row.
+
+        The rows are stored aside and a note says so. Whoever opens the table and still finds that
+        note repeats the overwrite. Given the number of `files` to write, each row says in the
+        column `FILE_NUMBER` to which it belongs.
+        """
+        rows = self.with_partition(rows)
+        kept = [name for name in rows.columns if name in (*self.columns, FILE_NUMBER)]
+        with folder_until_done(self.spark, self.storage.staging) as folder:
+            rows.select(*kept).write.parquet(f"{folder}/rows")
+            swap = {
+                "staged": f"{folder}/rows",
+                "partitions": None if partitions is None else list(partitions),
+                "clustered": clustered,
+                "files": files,
+            }
+            self.set_note("rewrite", swap)
+            return self._swap_in(**swap)
+
+    def note(self, topic: str) -> Any:
+        """What was last noted about the table under `topic`, or None."""
+        return self.storage.notes.read(f"{self.spec.layer}.{self.spec.name}.{topic}")
+
+    def set_note(self, topic: str, value: Any) -> None:
+        """Keep a small JSON value with the table."""
+        self.storage.notes.write(f"{self.spec.layer}.{self.spec.name}.{topic}", value)
+
+    def _swap_in(
+        self, staged: str, partitions: list[str] | None, clustered: bool, files: int | None
+    ) -> Written:
+        self.is_torn = True
+        rows = self.spark.read.parquet(staged)
+        if files:
+            rows = rows.repartitionById(files, FILE_NUMBER)
+        written = self.replace(rows, partitions, clustered=clustered or bool(files))
+        self.set_note("rewrite", None)
+        self.is_torn = False
+        return written
 
     @property
     def _partition(self) -> Column:
         return F.col(self.spec.partitioning.column)
 
-    def _declare(self, location: str, stored_fields: Sequence[StructField]) -> None:
-        partitioning = self.spec.partitioning
+    def _partition_clause(self, partition: str) -> str:
+        return f"PARTITION ({self.spec.partitioning.column} = {sql_text(partition)})"
+
+    def _declare(self, stored_fields: Sequence[StructField], options: str) -> None:
+        partitioning, storage = self.spec.partitioning, self.storage
         fields = {field.name: field.dataType for field in self.spec.schema}
         if partitioning:
             fields[partitioning.column] = STRING
@@ -177,15 +253,23 @@ class Table:
             fields.setdefault(field.name, field.dataType)
         layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({record(**fields).toDDL()}) USING parquet {layout} "
-            f"OPTIONS ({_write_options()}) LOCATION {sql_text(location)}"
+            f"CREATE TABLE {self.name} ({record(**fields).toDDL()}) USING {storage.table_format} "
+            f"{layout} OPTIONS ({options}) LOCATION {sql_text(storage.location)}"
         )
 
-    def _stored_fields(self, location: str) -> list[StructField]:
+    def _overwrite_with_nothing(self) -> None:
+        """Empty all partitions in one write, through a definition that overwrites statically."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._declare([], _write_options("static"))
+        self.spark.sql(f"INSERT OVERWRITE {self.name} TABLE {{rows}}", rows=self._no_rows())
+        self.spark.sql(f"DROP TABLE {self.name}")
+
+    def _stored_fields(self) -> list[StructField]:
         """The columns in existing files, including any that an earlier session added."""
-        if self.spark.read.schema(self.spec.schema).parquet(location).isEmpty():
+        files = (self.storage.location, self.storage.table_format)
+        if self.spark.read.load(*files, schema=self.spec.schema).isEmpty():
             return []
-        return self.spark.read.option("mergeSchema", True).parquet(location).schema.fields
+        return self.spark.read.load(*files, mergeSchema=True).schema.fields
 
     def _no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
@@ -222,9 +306,8 @@ class Table:
 
     def _clear(self, partition: str) -> None:
         """Empty a partition for which a dynamic overwrite had no rows."""
-        column = self.spec.partitioning.column
-        target = f"PARTITION ({column} = {sql_text(partition)})"
-        nothing = self._no_rows().drop(column)
+        target = self._partition_clause(partition)
+        nothing = self._no_rows().drop(self.spec.partitioning.column)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {target} TABLE {{rows}}", rows=nothing)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {target}")
 
@@ -234,9 +317,9 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _write_options() -> str:
+def _write_options(overwrite_mode: str = "dynamic") -> str:
     options = {
-        "partitionOverwriteMode": "dynamic",
+        "partitionOverwriteMode": overwrite_mode,
         # The run log says which loads are complete, so tables need no marker files.
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # A write commits all task files in its attempt's folder. With the default attempt, 0, those

@@ -1,9 +1,12 @@
 """Building small tables for tests. All rows made here are invented."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pandas as pd
 import pyarrow as pa
@@ -115,6 +118,27 @@ def files_of(rows: DataFrame) -> set[str]:
     return set(values(rows.select("_metadata.file_path"), "file_path"))
 
 
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Blank some files on purpose for the length of a block, so that reading one fails.
+
+    Their sizes and times stay. Afterwards they must still be there, and get their content back.
+    """
+    paths = [Path(unquote(urlparse(file).path)) for file in files]
+    saved = {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in paths}
+    assert saved
+
+    def fill(content_of) -> None:
+        for path, (content, changed) in saved.items():
+            with path.open("r+b") as file:
+                file.write(content_of(content))
+            os.utime(path, ns=(changed, changed))
+
+    fill(lambda content: bytes(len(content)))
+    yield
+    fill(lambda content: content)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

@@ -1,5 +1,7 @@
 """Landed files, whose damaged lines and key are made up for the tests."""
 
+import os
+
 from skymart.sources import landing
 from tests.rows import tuples, values
 
@@ -26,6 +28,18 @@ def test_a_second_ingest_takes_only_new_folders(warehouse, tmp_path):
     assert accounts == [("first", 2, 1), ("second", 2, 1)]
 
 
+def test_a_later_file_of_a_load_is_taken_and_no_old_file_is_opened(warehouse, tmp_path):
+    drop(tmp_path / "in", "load=run-a", '{"id":1,"dt":1}')
+    landing.ingest(warehouse, str(tmp_path / "in"))
+    (tmp_path / "in/load=run-a/answers.jsonl").write_text("would be corrupt if read again")
+    later = tmp_path / "in/load=run-a/more.jsonl"
+    later.write_text('{"id":2,"dt":2}')
+    os.utime(later, (1e9, 1e9))
+    for _ in range(2):
+        landing.ingest(warehouse, str(tmp_path / "in"))
+    assert tuples(landing.line_accounts(warehouse)) == [("a", 2, 0, 2, 2, 1, 2)]
+
+
 def test_an_empty_landing_folder_is_no_error(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     landing.ingest(warehouse, str(tmp_path / "in"))

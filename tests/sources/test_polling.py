@@ -8,9 +8,11 @@ import pytest
 import requests
 
 from skymart import schemas
+from skymart.sources import inputs
 from skymart.sources.endpoint import Answer, HttpEndpoint, Lane, PollPolicy, Request
-from skymart.sources.polling import poll_cities, poll_outcomes
-from tests.rows import frame, tuples, values
+from skymart.sources.jobs import live_endpoint_poll
+from skymart.sources.polling import URL_VARIABLE, poll_cities, poll_outcomes
+from tests.rows import frame, land, tuples, values
 
 API_KEY = "made up/key"
 EAGER = PollPolicy(backoff_seconds=0, lanes=2)
@@ -31,7 +33,7 @@ def test_only_passing_trouble_is_retried_and_not_for_ever(answers, asked):
 
 
 @pytest.mark.parametrize(
-    ("asked_wait", "expected"), [(0, [2, 4, 8]), (5, [5, 5, 8]), (9999, [60, 60, 60])]
+    ("asked_wait", "expected"), [(0, [2, 4, 8]), (5, [5, 5, 8]), (120, [120, 120, 120])]
 )
 def test_retries_wait_ever_longer_or_as_long_as_the_service_asks(monkeypatch, asked_wait, expected):
     waits = []
@@ -106,6 +108,53 @@ def test_an_http_request_carries_the_city_the_key_and_a_timeout():
     assert answer.body == "https://weather.invalid/now?id=7&appid=made+up%2Fkey in 2.5 s for Åby"
 
 
+def service(reply) -> HttpEndpoint:
+    """An HTTP endpoint whose requests are answered in the process, by `reply(url)`."""
+
+    class InProcess(requests.adapters.BaseAdapter):
+        def send(self, request, **_):
+            response = requests.Response()
+            response.status_code, headers, body = reply(request.url)
+            response.headers.update(headers)
+            response.raw = io.BytesIO(body.encode())
+            return response
+
+    session = requests.Session()
+    session.mount("https://", InProcess())
+    return HttpEndpoint("https://weather.invalid/now", session)
+
+
+@pytest.mark.parametrize(
+    ("header", "wait"), [("120", 120), ("Thu, 01 Jan 1970 00:10:00 GMT", 500), ("soon", 1)]
+)
+def test_a_ban_is_sat_out_in_full_even_before_the_next_city(monkeypatch, header, wait):
+    waits = []
+    clock = SimpleNamespace(sleep=waits.append, monotonic=lambda: 0.0, time=lambda: 100.0)
+    monkeypatch.setattr("skymart.sources.endpoint.time", clock)
+    endpoint = service(lambda _: (429, {"Retry-After": header}, ""))
+    lane = Lane(endpoint, API_KEY, PollPolicy(max_attempts=2), lanes=1)
+    for _ in range(2):
+        list(lane.attempts(POLLED))
+    assert waits == [wait] * (2 if header == "soon" else 3)
+
+
+def test_the_live_poll_sends_one_request_for_every_listed_city(spark, tmp_path):
+    land(tmp_path, inputs.CITIES, [{"id": "7"}, {"id": " 07"}, {"id": "8"}, {"id": "x"}])
+    endpoint = service(lambda url: (200, {}, url))
+    found = live_endpoint_poll(spark, str(tmp_path), endpoint=endpoint, api_key=API_KEY)
+    assert tuples(found, "city_id", "requests", "body", "failed") == [
+        (city, 1, f"https://weather.invalid/now?id={city}&appid=***", False) for city in (7, 8)
+    ]
+
+
+def test_without_an_address_the_live_poll_says_why_nothing_was_sent(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(URL_VARIABLE, raising=False)
+    land(tmp_path, inputs.CITIES, [{"id": "7"}])
+    assert tuples(live_endpoint_poll(spark, str(tmp_path)), "city_id", "status", "error", "failed") == [
+        (7, None, f"not sent: {URL_VARIABLE} is not set", True)
+    ]
+
+
 @pytest.mark.parametrize("limits", [{"max_attempts": 0}, {"lanes": 0}, {"backoff_seconds": -1}])
 def test_senseless_limits_are_refused(limits):
     with pytest.raises(ValueError, match="limits"):

@@ -1,8 +1,8 @@
 """What flows have published part-way through their input."""
 
 from skymart.sources import inputs
-from skymart.streaming import ingest, jobs
-from tests.rows import at, land, reading, response, tuples, values
+from skymart.streaming import alerts, facts, ingest, jobs
+from tests.rows import at, files_of, land, reading, response, tuples, unreadable, values
 
 
 def test_a_day_is_published_only_when_loads_reach_its_close(spark, warehouse, tmp_path):
@@ -43,3 +43,63 @@ def test_a_late_failure_joins_two_incidents_across_midnight(spark, warehouse, tm
     apart = incidents(response(1, 7, first, 500), response(2, 7, last, None))
     assert apart == [(at(first), 1), (at(last), 1)]
     assert incidents(response(3, 7, middle, 429)) == [(at(first), 3)]
+
+
+def test_a_backlog_out_of_load_order_is_worked_off_in_several_batches(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(jobs, "BYTES_PER_BATCH", 1)
+    for number, taken in enumerate(["2024-12-01 10:00", "2024-12-05 10:00", "2024-12-01 11:00"]):
+        land(tmp_path, inputs.SILVER, [reading(number, 7, taken, temp=270.0 + number)])
+    days = jobs.stream_closed_days(spark, str(tmp_path), warehouse)
+    assert tuples(days) == [(7, "20241201", 2, 271.0, 272.0)]
+    assert len(list((tmp_path / "warehouse/checkpoints/day_totals/commits").glob("[0-9]"))) == 3
+    assert values(warehouse.read(facts.OPEN_DAYS), "date_key_id") == ["20241205"]
+
+
+def test_held_readings_are_not_read_until_a_commit_comes(spark, warehouse, tmp_path):
+    def deliver(number: int) -> None:
+        land(tmp_path, inputs.SILVER, [reading(number, 7, "2024-12-01", load_run_id="dead")])
+        land(tmp_path, inputs.LOAD_LOG, [{"id": "other", "status": "COMPLETED"}])
+        jobs.stream_committed_readings(spark, str(tmp_path), warehouse)
+
+    for number in (1, 2):
+        deliver(number)
+    with unreadable(files_of(warehouse.read(ingest.HELD_READINGS))):
+        deliver(3)
+    assert values(warehouse.read(ingest.HELD_READINGS), "obs_id") == [1, 2, 3]
+
+
+def test_a_forecast_is_renewed_without_touching_other_buckets(spark, warehouse, tmp_path):
+    land(tmp_path, inputs.SILVER, [reading(n, n, "2024-12-01 10:00", temp=270) for n in (7, 8)])
+    jobs.stream_forecast(spark, str(tmp_path), warehouse)
+    land(tmp_path, inputs.SILVER, [reading(9, 7, "2024-12-01 11:00", temp=280)])
+    other_city = (warehouse.read(t).where("city_id = 8") for t in (facts.ANCHOR_DAYS, facts.CITY_FORECASTS))
+    with unreadable(set.union(*map(files_of, other_city))):
+        found = jobs.stream_forecast(spark, str(tmp_path), warehouse)
+    assert set(tuples(found, "city_id", "temp")) == {(7, 275), (8, 270)}
+
+
+def test_a_gale_is_added_without_touching_far_days_or_other_periods(spark, warehouse, tmp_path):
+    gusts = [(1, "2024-12-01 10:00"), (2, "2024-12-09 10:00")]
+    land(tmp_path, inputs.CITIES, [{"id": "7"}])
+    land(tmp_path, inputs.SILVER, [reading(n, 7, taken, wind_gust=20) for n, taken in gusts])
+    jobs.stream_gale_alerts(spark, str(tmp_path), warehouse)
+    far = files_of(warehouse.table(alerts.WIND_READINGS).read(["20241201"]))
+    with unreadable(far | files_of(warehouse.read(alerts.GALE_ALERTS))):
+        land(tmp_path, inputs.SILVER, [reading(3, 7, "2024-12-09 13:00", wind_gust=1)])
+        jobs.stream_gale_alerts(spark, str(tmp_path), warehouse)
+    land(tmp_path, inputs.SILVER, [reading(4, 7, "2024-12-09 12:00", wind_gust=1)])
+    found = jobs.stream_gale_alerts(spark, str(tmp_path), warehouse)
+    assert [count for _, count in tuples(found, "period_start", "readings")] == [1, 1, 1, 1, 1, 2]
+
+
+def test_a_failure_is_added_without_reading_incidents_that_ended_long_ago(spark, warehouse, tmp_path):
+    times = ["2024-12-01 10:00", "2024-12-29 23:30", "2024-12-30 00:30"]
+    land(tmp_path, inputs.RESPONSES, [response(n, 7, asked, 500) for n, asked in enumerate(times)])
+    jobs.stream_failure_sessions(spark, str(tmp_path), warehouse)
+    land(tmp_path, inputs.RESPONSES, [response(9, 7, "2024-12-30 02:00", 500)])
+    old = (warehouse.table(spec).read(["20241201"]) for spec in (alerts.FAILURES, alerts.INCIDENTS))
+    with unreadable(set.union(*map(files_of, old))):
+        found = jobs.stream_failure_sessions(spark, str(tmp_path), warehouse)
+    assert tuples(found, "started_at", "failures") == [(at(times[0]), 1), (at(times[1]), 3)]

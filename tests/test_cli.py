@@ -37,8 +37,10 @@ def test_a_poll_fills_a_warehouse_that_forecasts_and_checks_can_use(
     place += ["--last-day", f"{now + timedelta(days=1):%Y-%m-%d}"]
 
     cli.main(["poll", "--data", str(tmp_path), "--url", "https://weather.invalid", *place])
-    cli.main(["forecast", "--hours", "2", *place])
-    cli.main(["compact", *place])
+    cli.main(["extend", *place[:2], "--last-day", f"{now + timedelta(days=9):%Y-%m-%d}"])
+    cli.main(["forecast", "--hours", "2", *place[:2]])
+    cli.main(["archive", "--before", "2020-01-01", *place[:2]])
+    cli.main(["compact", *place[:2]])
     hours = tuples(warehouse.read(HOURLY_FACT), "temp", "is_forecast")
     assert hours == [(280, False), (280, True), (280, True)]
 
@@ -51,7 +53,7 @@ def test_a_poll_fills_a_warehouse_that_forecasts_and_checks_can_use(
 
 
 @pytest.mark.parametrize(("key", "complaint"), [("", cli.KEY_VARIABLE), ("made-up", "calendar")])
-def test_a_poll_that_could_load_nothing_is_refused(monkeypatch, key, complaint):
+def test_a_poll_that_could_load_nothing_is_refused(spark, monkeypatch, key, complaint):
     monkeypatch.setenv(cli.KEY_VARIABLE, key)
     with pytest.raises(SystemExit, match=complaint):
         cli.main(["poll", "--data", "/in", "--warehouse", "/out", "--url", "https://w.invalid"])

@@ -19,3 +19,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_workspace_removes_its_tables_but_keeps_its_result(spark):
+    with scratch.Workspace(spark, "steps") as work:
+        first = work.store(spark.range(3))
+        second = work.store(first.selectExpr("id + 1 AS id"))
+        result = work.result(second.where("id > 1"))
+        folders = [rows.inputFiles()[0].rpartition("/")[0] for rows in (first, second, result)]
+        work.release(first)
+        assert [scratch.has_files(spark, folder) for folder in folders] == [False, True, True]
+    assert [scratch.has_files(spark, folder) for folder in folders] == [False, False, True]
+    assert tuples(result) == [(2,), (3,)]

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymart.schemas import DOUBLE, LONG, STRING, record
+from skymart.scratch import has_files
 from skymart.warehouse.catalog import Warehouse
+from skymart.warehouse.compaction import compact
 from skymart.warehouse.tables import Partitioning, TableSpec, Written
 from tests.rows import files_of, frame, tuples, values
 
@@ -68,12 +70,43 @@ def test_the_task_files_of_a_killed_append_are_never_committed(spark, warehouse,
 
 
 def test_small_files_are_merged_only_where_there_are_many(spark, notes):
-    for number in (4, 5):
-        notes.append(frame(spark, NOTES.schema, [(number, "more", "mon")]))
-    rows = tuples(notes.read())
-    assert notes.merge_small_files(at_least=3) == ["mon"]
+    for number, day in ((4, "mon"), (5, "mon"), (6, "tue")):
+        notes.append(frame(spark, NOTES.schema, [(number, "more", day)]))
+    rows, untouched = tuples(notes.read()), files_of(notes.read(["tue", "wed"]))
+    assert values(compact(notes, spare_files=1).where("compacted"), "part") == ["mon"]
     assert len(files_of(notes.read(["mon"]))) == 1
-    assert tuples(notes.read()) == rows
+    assert tuples(notes.read()) == rows and files_of(notes.read(["tue", "wed"])) == untouched
+
+
+def test_compaction_leaves_just_the_files_that_the_rows_need_and_then_rests(spark, notes):
+    for _ in range(4):
+        notes.append(frame(spark, NOTES.schema, [(7, "copy", "mon"), (7, "copy", "tue")]))
+    rows = tuples(notes.read())
+    assert tuples(compact(notes, 2)) == [("mon", 5, True), ("tue", 5, True), ("wed", 1, False)]
+    files = files_of(notes.read())
+    assert len(files) == 3 + 3 + 1 and tuples(notes.read()) == rows
+    assert not any(values(compact(notes, 2), "compacted")) and files_of(notes.read()) == files
+
+
+@pytest.mark.parametrize("in_a_new_session", [False, True])
+def test_a_rewrite_that_stops_between_removing_and_moving_in_loses_no_row(
+    spark, warehouse, notes, monkeypatch, in_a_new_session
+):
+    def remove_and_stop(*_, **__):
+        notes._clear("mon")
+        raise OSError("stopped on purpose")
+
+    monkeypatch.setattr(notes, "replace", remove_and_stop)
+    with pytest.raises(OSError, match="on purpose"):
+        notes.rewrite(notes.read(["mon"]).withColumn("note", F.lit("new")), ["mon", "tue"])
+    if in_a_new_session:
+        warehouse = Warehouse(spark, warehouse.location, name="after_the_stop")
+    assert tuples(warehouse.read(NOTES)) == [(1, "new", "mon"), (3, "c", "wed")]
+
+
+def test_a_finished_rewrite_leaves_nothing_staged(spark, warehouse, notes):
+    notes.rewrite(notes.read().where("id > 1"))
+    assert values(notes.read(), "id") == [2, 3] and not has_files(spark, warehouse.path("staging"))
 
 
 def test_adding_a_column_rewrites_nothing_and_can_be_repeated(notes):
@@ -91,9 +124,48 @@ def test_a_new_catalog_finds_rows_and_added_columns_in_the_files(spark, warehous
     assert tuples(reopened.read(NOTES), "id", "weight") == [(2, 0.5), (3, None)]
 
 
-def test_adopting_leaves_a_table_with_rows_alone(spark, warehouse, notes):
-    warehouse.adopt(NOTES, frame(spark, NOTES.schema, [(9, "z", "sun")]))
-    assert tuples(notes.read()) == FIRST_ROWS
+def test_the_adopted_rows_may_be_offered_again_but_no_others(spark, warehouse, notes):
+    notes.replace(notes.read().where("id > 1"))
+    reopened = Warehouse(spark, warehouse.location, name="adopting_again")
+    reopened.adopt(NOTES, frame(spark, NOTES.schema, FIRST_ROWS[::-1]))
+    for others in ([(9, "z", "sun")], FIRST_ROWS * 2, []):
+        with pytest.raises(ValueError, match="other rows"):
+            reopened.adopt(NOTES, frame(spark, NOTES.schema, others))
+    assert tuples(notes.read()) == FIRST_ROWS[1:]
+
+
+def test_adopted_files_that_have_grown_are_refused(spark, warehouse, tmp_path):
+    folder = str(tmp_path / "old notes")
+    frame(spark, NOTES.schema, FIRST_ROWS).write.parquet(folder)
+    for _ in range(3):
+        assert tuples(warehouse.adopt(NOTES, spark.read.parquet(folder)).read()) == FIRST_ROWS
+    frame(spark, NOTES.schema, FIRST_ROWS[:1]).write.parquet(folder, mode="append")
+    with pytest.raises(ValueError, match="other rows"):
+        warehouse.adopt(NOTES, spark.read.parquet(folder))
+
+
+@pytest.mark.parametrize("in_a_new_session", [False, True])
+def test_after_a_reset_every_table_of_the_layer_reads_empty(spark, warehouse, in_a_new_session):
+    specs = [replace(NOTES, layer="dim"), replace(NOTES, layer="dim", name="flat", partitioning=None)]
+    for spec in specs:
+        warehouse.adopt(spec, frame(spark, NOTES.schema, FIRST_ROWS))
+    warehouse.reset_namespace("dim")
+    if in_a_new_session:
+        warehouse = Warehouse(spark, warehouse.location, name="after_the_reset")
+    for spec in specs:
+        assert tuples(warehouse.read(spec)) == []
+        warehouse.adopt(spec, frame(spark, NOTES.schema, FIRST_ROWS[:1]))
+        assert tuples(Warehouse(spark, warehouse.location).read(spec)) == FIRST_ROWS[:1]
+
+
+def test_a_warehouse_keeps_its_table_format(spark, tmp_path):
+    first = Warehouse(spark, str(tmp_path), table_format="orc")
+    first.adopt(NOTES, frame(spark, NOTES.schema, FIRST_ROWS))
+    table = Warehouse(spark, str(tmp_path), name="still_orc").table(NOTES)
+    assert table.catalog_format() == "orc" and tuples(table.read()) == FIRST_ROWS
+    assert all(file.endswith(".orc") for file in files_of(table.read()))
+    with pytest.raises(ValueError, match="format"):
+        Warehouse(spark, str(tmp_path), table_format="parquet")
 
 
 def test_resetting_a_namespace_drops_only_its_own_tables(spark, warehouse, notes):
