@@ -11,6 +11,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # The increment of the SplitMix64 generator: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+SMALL_BATCH_ROW_BITS = 13
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,10 +55,13 @@ def chunks(sizes: np.ndarray, budget: int) -> Iterable[tuple[int, int]]:
 
 
 def small_batches(batches: Batches, column: str = "text", budget: int = 1 << 20) -> Batches:
-    """The same rows in batches with about `budget` bytes of `column`, to bound working memory."""
+    """The same rows in batches with about `budget` bytes of `column`, to bound working memory.
+
+    A row's number in its batch fits `SMALL_BATCH_ROW_BITS`, however short the rows are.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in chunks(sizes + 128, budget):
+        for start, end in chunks(sizes + (budget >> SMALL_BATCH_ROW_BITS) + 1, budget):
             yield batch.slice(start, end - start)
 
 

@@ -101,7 +101,7 @@ def _window_links(vectors: DataFrame, settings: ProjectionSettings, work: Worksp
     work.release(keys)
     # A block is a stretch of the order. It also gets the last window of the block before it.
     place, block_size = F.col("place"), _WINDOWS_PER_BLOCK * settings.window
-    blocks = F.sequence(F.floor(place / block_size), F.floor((place + settings.window) / block_size))
+    blocks = F.sequence(*(F.floor(at / block_size) for at in (place, place + settings.window)))
     block = ["pass", "dimensions", "block"]
 
     def link(batches: Batches) -> Batches:

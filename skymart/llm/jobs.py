@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def training_recipe(whole_documents: bool) -> Recipe:
-    """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and no third copy."""
+    """150% of the corpus, with sources weighing 5, 2 and 1 in turn and no document taken thrice."""
     return Recipe((5, 2, 1), total_share=1.5, max_repeats=2, whole_documents=whole_documents)
 
 
@@ -54,7 +54,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -87,7 +87,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that nearly repeat earlier ones, and which those were."""
+    """Each document's text without the lines that nearly repeat earlier ones, and their list."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(documents).withColumn("n_removed", F.size("removed"))
 
@@ -105,5 +105,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's number of near duplicates, its component, and whether it is the one that stays."""
+    """Each vector's number of near duplicates, its component, and whether it stays."""
     return embedding_components(read_table(spark, data_dir, "embeddings"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording and its label. A span matches if its score reaches `min_score`; 1 is word for word."""
+    """A wording and its label. A span matches from `min_score` on; 1 is word for word."""
 
     label: str
     text: str

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.arrays import (
+    SMALL_BATCH_ROW_BITS,
     Batches,
     binary_array,
     chunks,
@@ -49,7 +50,8 @@ _ENTRY = np.dtype(
 _ENTRY_COLUMNS = "word long, handle long, size int, reach int, low_bits long, high_bits long"
 
 # A sort key holds a line's number in its batch, a word's rarity class and most of the word's hash.
-_HASH_BITS, _RARITY_BITS = 42, 8
+_RARITY_BITS = 8
+_HASH_BITS = 63 - SMALL_BATCH_ROW_BITS - _RARITY_BITS
 _COUNTER_BITS, _COUNTER_BLOCK_BITS = 20, 12
 _WORDS_PER_EXTRA_SHARED = 50
 _ENTRIES_AT_ONCE = 1 << 18
@@ -108,7 +110,8 @@ def suspect_entries(documents: DataFrame, lines: DataFrame, settings: LineSettin
             entries = np.frombuffer(b"".join(block["entries"].to_pylist()), _ENTRY)
             entries, is_repeated = _distinct(entries)
             is_first = entries["reach"] == _full_reach(entries["size"], settings)
-            kept = entries[is_hot(entries) | is_repeated & is_first | _have_partners(entries, settings)]
+            is_sure = is_hot(entries) | (is_repeated & is_first)
+            kept = entries[is_sure | _have_partners(entries, settings)]
             yield pa.record_batch({name: kept[name].copy() for name in _ENTRY.names})
 
     return (
@@ -161,8 +164,9 @@ def word_counts(documents: DataFrame) -> np.ndarray:
     schema = "first long, counts binary"
     texts = documents.select(text_or_empty().alias("text"))
     totals = np.zeros(1 << _COUNTER_BITS, np.int64)
-    for row in texts.mapInArrow(count, schema).repartition("first").mapInArrow(add_up, schema).collect():
-        totals[row.first : row.first + (1 << _COUNTER_BLOCK_BITS)] = np.frombuffer(row.counts, np.int64)
+    blocks = texts.mapInArrow(count, schema).repartition("first").mapInArrow(add_up, schema)
+    for first, counts in blocks.collect():
+        totals[first : first + (1 << _COUNTER_BLOCK_BITS)] = np.frombuffer(counts, np.int64)
     return totals
 
 
@@ -249,7 +253,7 @@ def _have_partners(entries: np.ndarray, settings: LineSettings) -> np.ndarray:
         one = start + owners(counts[start:end])
         other = smaller[ranges(firsts[start:end], counts[start:end])]
         needed = settings.min_overlap(sizes[one], sizes[other])
-        distance = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
+        distance = sum(np.bitwise_count(half[one] ^ half[other]) for half in (low, high))
         is_close = distance <= sizes[one] + sizes[other] - 2 * needed
         passes = is_close & (reaches[other] >= needed) & (one != other)
         found[one[passes]] = found[other[passes]] = True

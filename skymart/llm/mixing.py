@@ -58,7 +58,8 @@ def source_targets(sizes: Mapping[Source, int], recipe: Recipe) -> dict[Source,
     if any(weight < 0 for weight in named.values()):
         raise ValueError("a weight cannot be negative")
     weights = {source: Fraction(named[source]) for source in sources if named.get(source)}
-    words_left, weight_left = Fraction(recipe.total_share) * sum(sizes.values()), sum(weights.values())
+    words_left = Fraction(recipe.total_share) * sum(sizes.values())
+    weight_left = sum(weights.values())
     targets = dict.fromkeys(sources, Fraction(0))
     for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
         share = words_left * weights[source] / weight_left
@@ -103,7 +104,7 @@ class Mix:
         self.shards = max(1, -(-sum(targets.values()) // recipe.words_per_shard))
 
     def account(self) -> DataFrame:
-        """Each row's `doc_id`, `size`, `source_size`, `target`, words `taken` and their `shards`."""
+        """Each row's `doc_id`, `size`, `source_size`, `target`, words `taken` and `shards`."""
         taken = F.aggregate("draws.words", F.lit(0).cast("long"), lambda total, more: total + more)
         return self._drawn(self._outline).select(
             "doc_id",

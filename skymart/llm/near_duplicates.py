@@ -46,7 +46,7 @@ class MinHashSettings:
 def duplicate_classes(
     documents: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
-    """One row per `doc_id`, with `class_id`, the least id in its class, and `kept` if that is its own.
+    """One row per `doc_id`: `class_id`, the least id in its class, and `kept` if that is its own.
 
     A text with fewer words than a shingle is one shingle. Texts without any word, such as null and
     empty ones, are linked only with equal texts. Rows that share an id are one document, linked
@@ -119,7 +119,8 @@ def _sign(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
         salts = np.arange(1, components + 1, dtype=np.uint64) * GOLDEN
         for batch in small_batches(batches):
             words = find_words(batch["text"])
-            salted = mix(signatures(shingle_bags(words, settings.shingle_words), components) + salts)
+            bags = shingle_bags(words, settings.shingle_words)
+            salted = mix(signatures(bags, components) + salts)
             buckets = salted.reshape(-1, settings.rows_per_band).sum(axis=1).view(np.int64)
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * settings.bands
             yield pa.record_batch(
@@ -138,7 +139,8 @@ def _sign(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _shared_buckets(signed: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The members of every bucket (`group`) that has several, with the least as its `leader`."""
-    load = F.greatest(F.col("words") / settings.words_per_slice, F.lit(1 / settings.texts_per_slice))
+    least_load = F.lit(1 / settings.texts_per_slice)
+    load = F.greatest(F.col("words") / settings.words_per_slice, least_load)
     members = signed.where(F.col("words") > 0).select(
         F.explode("buckets").alias("group"), "node", "words"
     )

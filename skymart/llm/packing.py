@@ -87,15 +87,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")
 
     slots = literal_table(spark, _slots(histogram, capacity), _SLOT)
-    place = F.col("rank") - F.col("first_rank")
     return (
         permute(stored, "length", "length")
         .join(F.broadcast(slots), "length")
-        .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
+        .where("first_rank <= rank AND rank < end_rank")
         .select(
             "row.*",
             F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+            F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
         )
     )
 

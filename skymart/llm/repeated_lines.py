@@ -26,7 +26,7 @@ def repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()
     """The lines to remove: the key of their document and their number `line`, from 0.
 
     `source_doc_id` and `source_line` name an earlier line that matches with this `similarity`.
-    Every large join is between stored tables, so adaptive execution can split a common line or word.
+    Large joins are between stored tables, so adaptive execution can split a common line or word.
     """
     lines = _lines(documents)
     with Workspace(documents.sparkSession, "lines") as work:
@@ -125,7 +125,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
         for batch in small_batches(batches):
             both = zip(word_sets(batch["text"]), word_sets(batch["source_text"]))
             similarity = [len(one & other) / len(one | other) for one, other in both]
-            yield batch.select(["place", "source"]).append_column("similarity", pa.array(similarity))
+            pairs = batch.select(["place", "source"])
+            yield pairs.append_column("similarity", pa.array(similarity))
 
     sources = texts.select(F.col("place").alias("source"), F.col("text").alias("source_text"))
     return (

@@ -42,7 +42,7 @@ class LexiconSettings:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Log-odds of toxic against clean text: for listed terms, and one `background` for all others."""
+    """Log-odds of toxic against clean text: for listed terms, and one `background` for the rest."""
 
     terms: dict[int, tuple[np.ndarray, np.ndarray]]  # By kind, the terms and their log-odds.
     background: float

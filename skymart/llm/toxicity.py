@@ -31,12 +31,12 @@ REJECT_AT = 0.7
 
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()})
 _SCAN = pa.struct({"words": pa.int64(), "passages": pa.list_(_PASSAGE)})
-_SCAN_COLUMN = "struct<words: long, passages: array<struct<start: int, end: int, log_odds: double>>>"
+_SCAN_COLUMN = "words long, passages array<struct<start: int, end: int, log_odds: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the extreme-value law of its passages in clean text, and the odds before reading."""
+    """A lexicon, the extreme-value law of its passages in clean text, and the prior odds."""
 
     lexicon: Lexicon
     decay: float
@@ -97,7 +97,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row a `score` from 0 to 1 and its significant `passages`, without a shuffle.
 
     A passage has `start` and `end` in code points from 0, its `log_odds`, and its `surprise`: minus
-    the logarithm of how many such passages a clean text of that length has. A text without any, such
+    the log of how many such passages a clean text of that length has. A text without any, such
     as a null or empty one, scores 0. Only `text` is read, so null and repeated ids make no
     difference. Columns that have one of the two new names are replaced.
     """
@@ -110,7 +110,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, at: float = REJECT_AT
 
 
 def maximal_segments(hits: Iterable[tuple[int, float, float]]) -> list[Segment]:
-    """All maximal scoring segments, from each positive word's place and running totals around it."""
+    """All maximal scoring segments, from each positive word's place and the totals around it."""
     found: list[Segment] = []
     for last, before, after in hits:
         first, lower = last, len(found) - 1
@@ -137,7 +137,7 @@ def _scan(lexicon: Lexicon) -> Column:
         starts = words.code_points(owners, words.starts[hits]).tolist()
         ends = words.code_points(owners, words.ends[hits]).tolist()
         scans = []
-        for text, (first, end) in enumerate(pairwise(np.searchsorted(hits, words.offsets).tolist())):
+        for text, (first, end) in enumerate(pairwise(np.searchsorted(hits, words.offsets))):
             segments = []
             if first < end:
                 own, offset = hits[first:end], words.offsets[text]
@@ -150,14 +150,15 @@ def _scan(lexicon: Lexicon) -> Column:
     @F.arrow_udf(_SCAN_COLUMN)
     def scan(texts: pa.Array) -> pa.Array:
         parts = small_batches(iter([pa.record_batch({"text": texts})]))
-        return pa.concat_arrays([pa.array([], _SCAN), *(scan_batch(part["text"]) for part in parts)])
+        scans = [scan_batch(part["text"]) for part in parts]
+        return pa.chunked_array(scans, _SCAN).combine_chunks()
 
     # The mark keeps the optimiser from running the scan again for a filter on its result.
     return scan.asNondeterministic()(text_or_empty())
 
 
 def _fit_chance(clean: DataFrame, held_out: Sequence[Lexicon], floor: float) -> tuple[float, float]:
-    """The decay and log K, from the passages above `floor` (the island method, Altschul et al., 2001).
+    """The decay and log K, from the passages above `floor` (Altschul et al., 2001).
 
     One imagined passage, 1 above the floor, keeps both defined where clean text has none. It gives
     the decay of 1 that true log-odds have.

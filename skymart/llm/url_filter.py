@@ -48,7 +48,7 @@ class Propagation:
     steps: int = 20
     min_distrust: float = 0.01
     distrust_per_trust: float = 2.0
-    link_subdomains: bool = True  # Whether a host and the domain above it count as linked both ways.
+    link_subdomains: bool = True  # Whether a host and the domain above it link to each other.
 
 
 def judge_urls(
@@ -169,7 +169,7 @@ def _subdomain_links(hosts: DataFrame) -> DataFrame:
 
 
 def _arcs(links: DataFrame) -> DataFrame:
-    """For each link, the share of trust that it carries forward and of distrust that it carries back."""
+    """For each link, the share of trust that it carries forward and of distrust that goes back."""
     both_ways = links.selectExpr(
         "stack(2, source, target, true, target, source, false) AS (host, receiver, is_forward)"
     )

@@ -94,6 +94,7 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     words, steps = np.repeat(long, further), ranges(1, further)
-    parts = eights[starts[words] + 8 * steps] & FIRST_BYTES[np.minimum(lengths[words] - 8 * steps, 8)]
+    bytes_left = lengths[words] - 8 * steps
+    parts = eights[starts[words] + 8 * steps] & FIRST_BYTES[np.minimum(bytes_left, 8)]
     np.add.at(hashes, words, mix(parts + steps.view(np.uint64) * GOLDEN))
     return heads, hashes

@@ -55,7 +55,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], parts: int = 3) ->
     """Rows of id, text and perhaps source, with all the usual columns and many clashing ones."""
     filled = [(doc_id, text, *(source or ["web"])) for doc_id, text, *source in rows]
     table = frame(spark, "doc_id long, text string, source string", filled)
-    return with_clashes(table.withColumn("n_chars", F.length("text").cast("long"))).repartition(parts)
+    measured = table.withColumn("n_chars", F.length("text").cast("long"))
+    return with_clashes(measured).repartition(parts)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

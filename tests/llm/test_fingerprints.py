@@ -40,7 +40,8 @@ def estimated(spark, pairs: list[tuple[list[str], list[str]]]) -> np.ndarray:
 def test_estimates_are_exact_while_sketches_have_room(spark):
     chance = random.Random(7)
     base = prose(chance, 50)
-    texts = [[], base[:1], base[:4], base[:5], base, base[10:], edited(chance, base, 3), base[:8] * 9]
+    texts = [base[:length] for length in (0, 1, 4, 5, 50)]
+    texts += [base[10:], edited(chance, base, 3), base[:8] * 9]
     pairs = list(product(texts, texts))
     assert estimated(spark, pairs) == pytest.approx(np.array([exact(*pair) for pair in pairs]))
 
@@ -57,9 +58,10 @@ def test_estimates_of_long_texts_are_unbiased_and_within_their_error(spark):
 def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark):
     words = prose(random.Random(9), 40_000)
     parts = [" ".join(words[at : at + 4004]) for at in range(0, len(words), 4000)]
-    rows = [*((1, part) for part in parts), (1, parts[0]), (1, None), (2, " ".join(words)), (None, "")]
+    rows = [(1, part) for part in (*parts, parts[0], None)] + [(2, " ".join(words)), (None, "")]
     sketches = fingerprint_documents(documents(spark, rows))
-    (_, nothing), (_, merged), (_, whole) = tuples(SKETCHER.merge_groups(sketches, ["doc_id"], "sketch"))
+    by_id = SKETCHER.merge_groups(sketches, ["doc_id"], "sketch")
+    (_, nothing), (_, merged), (_, whole) = tuples(by_id)
     assert merged == whole and len(whole) == SKETCHER.k and nothing == []
     folded = F.aggregate(F.collect_list("sketch"), F.array().cast("array<long>"), SKETCHER.merge)
     assert sketches.where("doc_id = 1").select(folded).first()[0] == whole

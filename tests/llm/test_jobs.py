@@ -17,7 +17,7 @@ from skymart.llm import jobs
 from skymart.llm.tokens import default_tokenizer_file
 from skymart.parallel import together
 from skymart.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, documents, plan_of
+from tests.llm.corpus import ODD_ROWS, documents, plan_of, words_of
 from tests.rows import as_pandas, tuples, values
 
 
@@ -36,14 +36,14 @@ def stage_results(docs: DataFrame, data_dir: str) -> dict[str, DataFrame]:
 def runs(spark, data_dir) -> dict:
     steps = {
         "sample": lambda: stage_results(jobs.read_table(spark, data_dir, "documents"), data_dir),
-        "odd": lambda: stage_results(documents(spark, [*ODD_ROWS, (1, "no source", None)]), data_dir),
+        "odd": lambda: stage_results(documents(spark, [*ODD_ROWS, (1, "a b", None)]), data_dir),
         "empty": lambda: stage_results(documents(spark, []), data_dir),
         "in one call": lambda: corpus_pipeline.run(spark, data_dir),
     }
     return dict(zip(steps, together(spark, *steps.values())))
 
 
-def test_toxicity_is_learned_without_the_held_out_labels_and_predicts_them(spark, data_dir, tmp_path):
+def test_toxicity_is_learned_without_held_out_labels_and_predicts_them(spark, data_dir, tmp_path):
     labels = table(data_dir, "labels")
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
     labels.assign(toxic=labels.toxic ^ held_out).to_parquet(tmp_path / "labels.parquet")
@@ -60,7 +60,7 @@ def test_toxicity_is_learned_without_the_held_out_labels_and_predicts_them(spark
 def test_checksums_are_those_of_the_tokenizers_ids_and_little_room_is_wasted(spark, data_dir):
     tokenizer, texts = Tokenizer.from_file(default_tokenizer_file()), table(data_dir, "documents")
     encodings = tokenizer.encode_batch(list(texts.text.fillna("")), add_special_tokens=False)
-    ids = {doc_id: np.array([*found.ids, 0], "<u4") for doc_id, found in zip(texts.doc_id, encodings)}
+    ids = dict(zip(texts.doc_id, (np.array([*found.ids, 0], "<u4") for found in encodings)))
     pieces = as_pandas(jobs.packed_pieces(spark, data_dir))
     for piece in pieces.itertuples():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
@@ -68,7 +68,9 @@ def test_checksums_are_those_of_the_tokenizers_ids_and_little_room_is_wasted(spa
     assert pieces.sequence_id.nunique() <= 1.01 * pieces.length.sum() / 2048
 
 
-@pytest.mark.parametrize("job", [jobs.url_verdicts, jobs.license_labels, jobs.document_fingerprints])
+@pytest.mark.parametrize(
+    "job", [jobs.url_verdicts, jobs.license_labels, jobs.document_fingerprints]
+)
 def test_some_jobs_run_no_python_on_executors(spark, data_dir, monkeypatch, job):
     plans, frame_type = [], type(spark.range(0))
     writer = frame_type.write.fget
@@ -91,7 +93,7 @@ def test_each_stages_decisions_reach_the_next(runs, data_dir):
     assert stays[0] > 0.98 and stays[1] < 0.3
     assert sorted(trimmed.doc_id) == sorted(polite.doc_id)
     assert trimmed.n_chars.sum() == trimmed.text.str.len().sum() < polite.n_chars.sum()
-    lines = Counter(line for text in trimmed.text for line in text.split("\n") if re.search(r"[^\W_]", line))
+    lines = Counter(line for text in trimmed.text for line in text.split("\n") if words_of(line))
     assert set(lines.values()) == {1}
     assert distinct.text.is_unique and len(distinct) < len(trimmed)
     assert set(mixed.text) < set(distinct.text) and mixed.doc_id.value_counts().max() == 2

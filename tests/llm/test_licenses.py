@@ -38,7 +38,8 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
         if words[place : place + len(wanted)] == wanted
     ]
     places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
+    bounds = min(places, default=None), max(places, default=None)
+    return doc_id, len(words), len(found), *bounds, labels
 
 
 def test_base_phrases_are_found_at_exactly_their_places(spark):
@@ -54,7 +55,11 @@ def test_base_phrases_are_found_at_exactly_their_places(spark):
 
 @pytest.mark.parametrize(
     ("case", "starts"),
-    [("verbatim", [0]), ("at the end of a long text", [len(FILLER)]), ("twice", [0, len(MIT) + 100])],
+    [
+        ("verbatim", [0]),
+        ("at the end of a long text", [len(FILLER)]),
+        ("twice", [0, len(MIT) + 100]),
+    ],
 )
 def test_each_copy_of_a_notice_is_one_span(scanned, case, starts):
     spans = [tuple(span) for span in scanned[case].spans]

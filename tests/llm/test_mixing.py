@@ -125,5 +125,6 @@ def test_tasks_agree_on_the_tree_without_talking_to_each_other():
     draws = np.concatenate([np.arange(quota) for quota in quotas])
     at_once = deal_to_shards(sources, draws, quotas, 13, seed=0)
     for part in np.array_split(np.random.default_rng(0).permutation(len(draws)), 50):
-        assert np.array_equal(deal_to_shards(sources[part], draws[part], quotas, 13, 0), at_once[part])
+        alone = deal_to_shards(sources[part], draws[part], quotas, 13, seed=0)
+        assert np.array_equal(alone, at_once[part])
     assert set(np.bincount(at_once)) == {77, 78}

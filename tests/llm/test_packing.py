@@ -124,7 +124,8 @@ def test_a_rerun_on_other_partitions_gives_the_same_places(spark, rows, packed):
 
 def test_other_columns_are_carried_along_whatever_their_names(spark):
     schema = "doc_id long, piece int, length long, rank string, lot string, offset string"
-    assert tuples(pack(frame(spark, schema, [(1, 0, 5, "r", "l", "o")]))) == [(1, 0, 5, "r", "l", 0, 0)]
+    placed = pack(frame(spark, schema, [(1, 0, 5, "r", "l", "o")]))
+    assert tuples(placed) == [(1, 0, 5, "r", "l", 0, 0)]
 
 
 def test_an_empty_table_gives_no_sequences(spark):

@@ -19,7 +19,9 @@ def test_every_line_goes_that_stood_earlier_in_any_spelling(spark):
     stock = [" ".join(prose(chance, chance.randint(1, 8))) for _ in range(150)]
     styles = [str, str.upper, "  «{}»!".format, lambda line: line.replace(" ", ",\t")]
     texts = [
-        "\n".join(chance.choice(styles)(line) for line in chance.choices(stock, k=chance.randint(1, 7)))
+        "\n".join(
+            chance.choice(styles)(line) for line in chance.choices(stock, k=chance.randint(1, 7))
+        )
         for _ in range(80)
     ]
     seen, expected = set(), []
@@ -44,7 +46,9 @@ def test_fifty_words_are_caught_even_in_the_middle_of_a_line(spark):
     chance = random.Random(12)
     passages = [prose(chance, 50) for _ in range(30)]
     texts = [
-        " ".join(prose(chance, chance.randint(0, 80)) + passage + prose(chance, chance.randint(0, 80)))
+        " ".join(
+            prose(chance, chance.randint(0, 80)) + passage + prose(chance, chance.randint(0, 80))
+        )
         for passage in passages * 3
     ]
     texts.append(" ".join(prose(chance, 50_000) + passages[0]))

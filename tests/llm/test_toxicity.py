@@ -36,7 +36,7 @@ def model(spark):
     clean = [prose(chance, chance.randint(30, 400)) for _ in range(600)]
     rows = [*enumerate(" ".join(words) for words in toxic + clean), *ODD_ROWS]
     labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
-    odd_labels = [(0, 0), (1, 1), (9001, 1), (9002, 0), (9005, None), (9006, 0), (None, 1), (-77, 1)]
+    odd_labels = [(0, 0), (1, 1), (9001, 1), (9002, 0), (9005, None), (9006, 0), (None, 1), (-7, 1)]
     return fit_toxicity(documents(spark, rows), frame(spark, LABELS, labels + odd_labels))
 
 
@@ -74,7 +74,7 @@ def test_every_tirade_in_a_very_long_text_is_found_where_it_stands(spark, model)
     chance, outburst = random.Random(18), ["Zib", "wört1", "GROK", "snarfa", "zib"]
     words = prose(chance, 40_000) + outburst + prose(chance, 40_000) + outburst
     (row,) = scored(spark, model, [words])
-    assert [" ".join(words)[found.start : found.end] for found in row.passages] == [" ".join(outburst)] * 2
+    assert [row.text[found.start : found.end] for found in row.passages] == [" ".join(outburst)] * 2
     assert row.score > 0.99
 
 

@@ -84,7 +84,11 @@ def test_scores_equal_a_power_iteration_on_the_link_matrix(spark):
     with Workspace(spark, "test") as work:
         scores = host_reputation(
             frame(spark, "source string, target string", [map(str, link) for link in links]),
-            frame(spark, "host string, trust double, distrust double", [(str(n), *seeds[n]) for n in (0, 7, 20)]),
+            frame(
+                spark,
+                "host string, trust double, distrust double",
+                [(str(host), *seeds[host]) for host in (0, 7, 20)],
+            ),
             walk,
             work,
         )
