@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result, or else a few rows are shown")
     poll.add_argument("--url", required=True, help="the service's current-weather address")
     poll.add_argument("--requests-per-second", type=float, help="the whole cluster's quota")
-    poll.add_argument("--lanes", type=int, help="the number of tasks that send requests")
+    poll.add_argument("--lanes", type=int, help="the most requests in flight at once")
     poll.add_argument("--limit", type=int, help="poll only this many cities, as a trial")
     forecast.add_argument("--hours", type=int, default=HORIZON_HOURS)
     archive.add_argument("--before", type=day, required=True, help="the first day that stays")

@@ -7,7 +7,7 @@ number of passes grows with the logarithm of a component's size, not with its di
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.scratch import materialize
+from skymart.scratch import Workspace
 
 
 def component_roots(edges: DataFrame, group: str) -> DataFrame:
@@ -20,10 +20,12 @@ def component_roots(edges: DataFrame, group: str) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         group, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    while True:
-        links = materialize(_small_star(_large_star(links, group), group), "components")
-        if _are_stars(links, group):
-            return links
+    with Workspace(edges.sparkSession, "components") as work:
+        links = work.store(_small_star(_large_star(links, group), group))
+        while not _are_stars(links, group):
+            previous, links = links, work.store(_small_star(_large_star(links, group), group))
+            work.release(previous)
+        return work.result(links)
 
 
 def _both_ways(links: DataFrame, group: str) -> DataFrame:

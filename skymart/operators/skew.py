@@ -2,13 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skymart.scratch import materialize
+
 ROWS_PER_SLICE = 250_000
 MAX_SLICES = 8192
 MAX_HOT_KEYS = 20_000
 
+_GROUP_ROWS = "_group_rows"
+
+
+def group_statistics(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Stored aggregates per key, as a lookup that tells `salted_join` how large each group is."""
+    sizes = F.count("*").alias(_GROUP_ROWS)
+    return materialize(rows.groupBy(*keys).agg(*aggregates, sizes), "groups")
+
 
 def salted_join(
     rows: DataFrame,
@@ -30,18 +40,21 @@ def salted_join(
     partition, so exact copies spread too and a retried task sends every row where it went before.
 
     Keys are counted in `counted` if given: a frame that is cheaper to compute than `rows` and has
-    about the same keys. The counts affect only speed, never the result.
+    about the same keys. A lookup from `group_statistics` brings its counts along. The counts affect
+    only speed, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     keys = list(keys)
-    slice_count = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES))
+    if _GROUP_ROWS in lookup.columns:
+        sizes, lookup = lookup, lookup.drop(_GROUP_ROWS)
+    else:
+        groups = (rows if counted is None else counted).groupBy(*keys)
+        sizes = groups.agg(F.count("*").alias(_GROUP_ROWS))
+    slice_count = F.least(F.ceil(F.col(_GROUP_ROWS) / rows_per_slice), F.lit(MAX_SLICES))
     hot_keys = F.broadcast(
-        (rows if counted is None else counted)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_slice)
-        .orderBy(F.desc("_rows"), *keys)
+        sizes.where(F.col(_GROUP_ROWS) > rows_per_slice)
+        .orderBy(F.desc(_GROUP_ROWS), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, slice_count.cast("int").alias("_slices"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skymart.functions import utc
 from skymart.functions.measures import means_as_stored
 from skymart.operators.latest import latest, latest_per_key
-from skymart.operators.skew import salted_join
+from skymart.operators.skew import group_statistics, salted_join
 from skymart.readings import city_hours
 from skymart.schemas import BOOLEAN, LINEAGE, MEASURES, TIMESTAMP
 from skymart.scratch import materialize
@@ -48,7 +48,7 @@ def actual_rows(fact: DataFrame) -> DataFrame:
 def smooth(fact: DataFrame) -> DataFrame:
     """The actual rows, with each measure replaced by its city-day mean in its storage type."""
     actual, city_day = actual_rows(fact), ["city_id", "date_key_id"]
-    day_means = actual.groupBy(*city_day).agg(*means_as_stored())
+    day_means = group_statistics(actual, city_day, *means_as_stored())
     slots = actual.select("obs_id", *city_day, "time_id")
     return salted_join(slots, day_means, city_day).select(*slots.columns, *MEASURES)
 

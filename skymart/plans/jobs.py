@@ -434,7 +434,8 @@ def _load_answers(warehouse: Warehouse, data_dir: str, incremental: bool = True)
 
 def _clock_after_stored_loads(spark: SparkSession, data_dir: str) -> Callable[[], datetime]:
     """The time, moved ahead if the folder's loads were stamped by a clock that ran fast."""
-    (last,) = inputs.SILVER.read(spark, data_dir).select(F.unix_seconds(F.max("created_on"))).first()
+    stored = inputs.SILVER.read(spark, data_dir)
+    (last,) = stored.select(F.unix_seconds(F.max("created_on"))).first()
     lead = max(datetime.fromtimestamp((last or 0) + 1, UTC) - utc_now(), timedelta(0))
     return lambda: utc_now() + lead
 

@@ -163,7 +163,8 @@ def update_star(warehouse: Warehouse) -> None:
     hourly.merge_hourly_fact(warehouse, new_rows)
     # Rows stored under a shorter calendar may belong to these days too. This load holds the claim,
     # so it must be the last to complete.
-    daily.refresh_days(warehouse, retention.whole_history(warehouse, [*days, UNDATED]), days, run_id)
+    day_rows = retention.whole_history(warehouse, [*days, UNDATED])
+    daily.refresh_days(warehouse, day_rows, days, run_id)
     warehouse.notes.write(_BACKFILLED, len(warehouse.calendars) - 1)
 
 

@@ -30,7 +30,7 @@ def flatten(bronze: DataFrame, optional: Iterable[str] = ()) -> DataFrame:
 
 
 def with_instant(rows: DataFrame) -> DataFrame:
-    """Add `observed_at`, the event time `dt` as a timestamp, or null if no timestamp can hold it."""
+    """Add `observed_at`, the event time `dt` as a timestamp, or null if none can hold it."""
     return rows.withColumn("observed_at", utc.instant("dt"))
 
 

@@ -7,7 +7,9 @@ WITH actual AS (
         PARTITION BY city_id, hour ORDER BY appended DESC, created_on DESC, dt DESC, obs_id DESC
     ) = 1
 ),
-last_days AS (SELECT * FROM actual QUALIFY hour // 24 = max(hour // 24) OVER (PARTITION BY city_id)),
+last_days AS (
+    SELECT * FROM actual QUALIFY hour // 24 = max(hour // 24) OVER (PARTITION BY city_id)
+),
 fact AS (
     SELECT *, false AS is_forecast FROM actual
     UNION ALL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skymart.functions import utc
 from skymart.functions.calendar import Calendar
 from skymart.functions.measures import FREEZING_POINT, MEAN_COLUMNS, is_plausible, means
-from skymart.operators.skew import salted_join
+from skymart.operators.skew import group_statistics, salted_join
 from skymart.plans.dimensions import date_dimension, time_dimension
 from skymart.plans.hourly import hourly_fact
 from skymart.plans.silver import flatten
@@ -81,7 +81,7 @@ def degree_days(readings: DataFrame, base_celsius: float = 18.0) -> DataFrame:
 def beside_day_means(readings: DataFrame) -> DataFrame:
     """Every reading's temperature, beside the ten means of its city and day."""
     rows = readings.select("obs_id", "city_id", "day", "temp")
-    day_means = readings.groupBy("city_id", "day").agg(*means())
+    day_means = group_statistics(readings, ["city_id", "day"], *means())
     joined = salted_join(rows, day_means, ["city_id", "day"])
     return with_date_key(joined.select(*rows.columns, *MEAN_COLUMNS.values()))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions import utc
 from skymart.operators.latest import latest_per_key, top_per_key
-from skymart.operators.skew import salted_join
+from skymart.operators.skew import group_statistics, salted_join
 from skymart.readings import hourly_rows, with_date_key
 from skymart.schemas import MEASURES
 
@@ -30,6 +30,6 @@ def recent_hours(readings: DataFrame, hours: int = 5) -> DataFrame:
 def last_deliveries(readings: DataFrame) -> DataFrame:
     """All readings, copies too, that the last load to touch each city-day delivered for it."""
     rows = readings.select("city_id", "day", "obs_id", "dt", "temp", "load_run_id", "created_on")
-    last_loads = rows.groupBy("city_id", "day").agg(F.max("created_on").alias("created_on"))
+    last_loads = group_statistics(rows, ["city_id", "day"], F.max("created_on").alias("created_on"))
     delivered = salted_join(rows, last_loads, ["city_id", "day", "created_on"])
     return with_date_key(delivered.select(*rows.columns))

@@ -1,6 +1,7 @@
 """Working folders and intermediate results, kept where losing an executor does no harm."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, the value of that setting which every write in progress found.
+_cleanup_before: dict[SparkSession, list[str]] = {}
+_cleanup_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without one."""
@@ -34,7 +39,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def folder_until_done(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a fresh folder inside `parent`, and remove it only if the block ends without an error."""
+    """Make a fresh folder inside `parent`, and remove it only if the block ends without error."""
     files, path = _resolve(spark, f"{parent}/{uuid.uuid4().hex}")
     files.mkdirs(path)
     yield files.makeQualified(path).toString()
@@ -86,14 +91,14 @@ class Workspace:
     def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back. They can be used until they are released."""
         folder = new_folder(self._spark, self._label)
-        with changed_setting(self._spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        with _shuffle_cleanup(self._spark):
             rows.write.parquet(f"{folder}/rows", compression=compression)
         stored = self._spark.read.schema(rows.schema).parquet(f"{folder}/rows")
         self._folders[stored] = folder
         return stored
 
     def result(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
-        """Store `rows`, unless they are stored already, and keep them until the application ends."""
+        """Store `rows` unless they are stored already, and keep them until the application ends."""
         stored = rows if rows in self._folders else self.store(rows, compression)
         del self._folders[stored]
         return stored
@@ -107,23 +112,25 @@ class Workspace:
 
 
 @contextmanager
-def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while one step uses them several times. Lost parts are computed again."""
     try:
-        yield
+        yield rows.persist()
     finally:
-        spark.conf.set(key, before)
+        rows.unpersist()
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while one step uses them several times. Lost parts are computed again."""
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have queries remove their shuffle files as they end, until the last such block is left."""
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield rows.persist()
+        yield
     finally:
-        rows.unpersist()
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before[spark].pop())
 
 
 def _resolve(spark: SparkSession, folder: str):

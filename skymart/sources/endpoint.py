@@ -2,7 +2,8 @@
 
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from email.utils import mktime_tz, parsedate_tz
@@ -15,6 +16,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LANES_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Request:
@@ -54,7 +57,7 @@ Endpoint = Callable[[Request], Answer]
 class PollPolicy:
     """How hard to try, and how much of the service to use.
 
-    `lanes` is the number of tasks that send requests; by default, one per core of the cluster.
+    `lanes` is the most requests in flight at once; by default, a few per core of the cluster.
     `requests_per_second` is the quota of all lanes together, retries included.
     `max_wait_seconds` bounds the doubling backoff, but never a wait that the service asks for.
     """
@@ -76,7 +79,7 @@ class PollPolicy:
 class HttpEndpoint:
     """A current-weather service that takes the city as `id` and the key as `appid`.
 
-    Each task gets its own copy of `session`, and so keeps one connection open for its requests.
+    Each lane gets its own copy of `session`, and so keeps one connection open for its requests.
     """
 
     def __init__(self, url: str, session: requests.Session | None = None):
@@ -102,7 +105,7 @@ class UnsetEndpoint:
 
 
 class Lane:
-    """One task's share of a poll.
+    """A share of a poll that sends one request at a time.
 
     Each of n lanes keeps to an nth of the quota, so the cluster keeps to all of it without any
     coordination. A lane also waits before its first request, so a restarted task cannot burst.
@@ -155,6 +158,17 @@ class Lane:
         return text
 
 
+def share_out(rows: Sequence[Mapping[str, Any]], lanes: Sequence[Lane]) -> list[dict[str, Any]]:
+    """All attempts for `rows`. A free lane takes the next row, so a wait holds up no other."""
+    waiting = iter(rows)
+
+    def drain(lane: Lane) -> list[dict[str, Any]]:
+        return [attempt for row in waiting for attempt in lane.attempts(row)]
+
+    with ThreadPoolExecutor(len(lanes)) as pool:
+        return [attempt for attempts in pool.map(drain, lanes) for attempt in attempts]
+
+
 def _seconds_to_wait(retry_after: str) -> float:
     """What a `Retry-After` header asks for, as a number of seconds or as a date."""
     if retry_after.isdecimal():

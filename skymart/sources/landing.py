@@ -66,7 +66,8 @@ def ingest(warehouse: Warehouse, landing_dir: str) -> None:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.withColumn("result", payload.decode("line"))
-        with cached(decoded.withColumn("line", F.when(is_corrupt, mask_body(F.col("line"))))) as lines:
+        corrupt_text = F.when(is_corrupt, mask_body(F.col("line")))
+        with cached(decoded.withColumn("line", corrupt_text)) as lines:
             write_batch(payloads, lines.where(~is_corrupt), f"{source}-{batch_id}")
             write_batch(corrupt, lines.where(is_corrupt), f"{source}-{batch_id}")
 

@@ -1,6 +1,7 @@
 """Polling an endpoint from the executors, and storing what it answers."""
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from skymart.functions import payload
 from skymart.functions.secrets import mask_message
 from skymart.operators.latest import latest_per_key
 from skymart.sources.city_list import cities_to_poll
-from skymart.sources.endpoint import Endpoint, Lane, PollPolicy
+from skymart.sources.endpoint import LANES_PER_CORE, Endpoint, Lane, PollPolicy, share_out
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.layout import RESPONSES
 from skymart.warehouse.run_log import new_run_id
@@ -32,14 +33,18 @@ def fetch(polls: DataFrame, endpoint: Endpoint, api_key: str, policy: PollPolicy
     Every action on the result sends the requests again, so write it once, as `store_answers`
     does. A task that is retried repeats its requests, but only one set of its rows is committed.
     """
-    lanes = policy.lanes or polls.sparkSession.sparkContext.defaultParallelism
+    cores = polls.sparkSession.sparkContext.defaultParallelism
+    tasks = min(policy.lanes or cores, cores)
+    lanes_per_task = policy.lanes // tasks if policy.lanes else LANES_PER_CORE
     attempt_schema = to_arrow_schema(_ATTEMPT)
 
-    def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = Lane(endpoint, api_key, policy, lanes)
+    def run_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lanes = [
+            Lane(deepcopy(endpoint), api_key, policy, tasks * lanes_per_task)
+            for _ in range(lanes_per_task)
+        ]
         for batch in batches:
-            attempts = [attempt for row in batch.to_pylist() for attempt in lane.attempts(row)]
-            yield pa.RecordBatch.from_pylist(attempts, attempt_schema)
+            yield pa.RecordBatch.from_pylist(share_out(batch.to_pylist(), lanes), attempt_schema)
 
     # Unlike a hash of the city, this gives every city of a poll its own id, however many there are.
     city = F.col("city_id")
@@ -49,8 +54,8 @@ def fetch(polls: DataFrame, endpoint: Endpoint, api_key: str, policy: PollPolicy
         "error": mask_message(F.col("error")),
     }
     return (
-        polls.repartition(lanes, "load_run_id", "city_id")
-        .mapInArrow(run_lane, _ATTEMPT)
+        polls.repartition(tasks, "load_run_id", "city_id")
+        .mapInArrow(run_lanes, _ATTEMPT)
         .withColumns(derived)
         .select(*schemas.RESPONSES.names)
     )

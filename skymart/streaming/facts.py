@@ -125,7 +125,8 @@ def closed_days(
         if in_load_order:
             publish_closed_days(warehouse)
 
-    return Flow(warehouse, "day_totals", silver.select("city_id", "dt", "temp", "created_on"), write)
+    readings = silver.select("city_id", "dt", "temp", "created_on")
+    return Flow(warehouse, "day_totals", readings, write)
 
 
 def publish_closed_days(warehouse: Warehouse) -> None:

@@ -78,7 +78,7 @@ class Warehouse:
             self.table_format = table_format or TABLE_FORMATS[0]
             self._store_settings([calendar or DEFAULT_CALENDAR])
         if calendar not in (None, self.calendar):
-            raise ValueError(f"the warehouse has the calendar {self.calendar}; it can only be extended")
+            raise ValueError(f"the stored calendar is {self.calendar}; it can only be extended")
         if table_format not in (None, self.table_format):
             raise ValueError(f"the warehouse has the table format {self.table_format}")
 
@@ -89,7 +89,8 @@ class Warehouse:
 
     def widen_calendar(self, calendar: Calendar) -> None:
         """Store a calendar that holds all days of the present one. No table changes."""
-        if calendar.first_day > self.calendar.first_day or calendar.last_day < self.calendar.last_day:
+        present = self.calendar
+        if calendar.first_day > present.first_day or calendar.last_day < present.last_day:
             raise ValueError(f"the calendar {calendar} lacks days of {self.calendar}")
         if calendar != self.calendar:
             self._store_settings([*self.calendars, calendar])
@@ -150,7 +151,7 @@ class Warehouse:
             if not adopted and not load:
                 adopted = {"digest": _digest_of(table.read().select(*rows.columns))}
             if digest != adopted.get("digest"):
-                raise ValueError(f"{table.name} began with other rows; new rows must come as a load")
+                raise ValueError(f"{table.name} began with other rows; add new rows by a load")
             self.notes.write(note, {"digest": digest, "files": files})
         return table
 

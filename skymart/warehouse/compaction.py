@@ -28,7 +28,8 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, spare_files: int =
     sizes = materialize(file_sizes(table), "files")
     plan = (
         sizes.groupBy("part")
-        .agg(F.count("*").alias("files_before"), F.ceil(F.sum("rows") / rows_per_file).alias("needed"))
+        .agg(F.count("*").alias("files_before"), F.sum("rows").alias("rows"))
+        .select("part", "files_before", F.ceil(F.col("rows") / rows_per_file).alias("needed"))
         .withColumn("compacted", F.col("files_before") > F.col("needed") + spare_files)
     )
     first_files, files = {}, 0
@@ -36,7 +37,8 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, spare_files: int =
         first_files[row.part], files = files, files + row.needed
     if files:
         # Rows are numbered through their partition, old file by old file.
-        earlier_rows = F.sum("rows").over(Window.partitionBy("part").orderBy("file")) - F.col("rows")
+        up_to_file = Window.partitionBy("part").orderBy("file")
+        earlier_rows = F.sum("rows").over(up_to_file) - F.col("rows")
         first_file = F.map_from_arrays(F.lit([*first_files]), F.lit([*first_files.values()]))
         first_row = first_file[F.col("part")].cast("long") * rows_per_file + earlier_rows
         starts = sizes.select(F.col("file").alias("_file"), first_row.alias("_first_row"))

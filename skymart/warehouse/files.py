@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def file_columns() -> list[Column]:
-    """The `file_name` that a row was read from, and a key `file` that changes when that file does."""
+    """The `file_name` that a row was read from, and a key `file` that changes with that file."""
     changed = F.unix_micros("_metadata.file_modification_time")
     key = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
     return [key.alias("file"), F.col("_metadata.file_name")]

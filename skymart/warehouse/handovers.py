@@ -65,7 +65,8 @@ class Backlog:
         With `per_partition`, each partition goes to a load of its own, `<run_id>-<partition>`.
         """
         taker = F.concat_ws("-", F.lit(run_id), "part") if per_partition else F.lit(run_id)
-        claims = {"source": F.lit(self.table.spec.name), "taken_by": F.when(F.col("is_pending"), taker)}
+        taken_by = F.when(F.col("is_pending"), taker)
+        claims = {"source": F.lit(self.table.spec.name), "taken_by": taken_by}
         entries = self._with_status().where("is_pending OR is_new").withColumns(claims)
         self.warehouse.table(HANDOVERS).append(entries)
         return sorted(row.part for row in self._claims(run_id).select("part").distinct().collect())
@@ -85,7 +86,7 @@ class Backlog:
         return self._completed().join(related, "taken_by", "left_semi")
 
     def _scanned(self, rows: DataFrame) -> DataFrame:
-        return rows.select("load_run_id", *self._origin).distinct().withColumn("is_new", F.lit(True))
+        return rows.select("load_run_id", *self._origin, F.lit(True).alias("is_new")).distinct()
 
     def _with_status(self) -> DataFrame:
         taken = self._entries().join(self._completed(), "taken_by", "left_semi")

@@ -126,7 +126,7 @@ class Table:
         return rows.where(self._partition.isNotNull()) if self.spec.partitioning else rows
 
     def partitions(self, among: Collection[str] | None = None) -> list[str]:
-        """The stored partitions, or those `among` the given ones, which are looked up one by one."""
+        """The stored partitions, or those `among` the given ones, looked up one by one."""
         wanted = [""] if among is None else map(self._partition_clause, among)
         listings = (self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}") for clause in wanted)
         return [row.partition.split("=", 1)[1] for listed in listings for row in listed.collect()]

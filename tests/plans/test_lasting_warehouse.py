@@ -73,7 +73,8 @@ def test_a_stopped_extension_is_finished_and_leaves_old_days_unwritten(spark, wa
     longer = Calendar(DEFAULT_CALENDAR.first_day, date(2025, 12, 31))
     warehouse.widen_calendar(longer)
     pipeline.resume(again := reopened(warehouse), incremental=True)
-    assert values(again.read(HOURLY_FACT), "obs_id") == [1, 2] and again.read(DIM_DATE).count() == 1096
+    assert values(again.read(HOURLY_FACT), "obs_id") == [1, 2]
+    assert again.read(DIM_DATE).count() == 1096
     assert old_files < files_of(again.read(HOURLY_FACT)) | files_of(again.read(DAILY_FACT))
     log = tuples(current_log(again))
     pipeline.extend_calendar(again, longer)
@@ -124,7 +125,7 @@ def test_an_update_after_a_forecast_equals_a_full_refresh(spark, warehouse, fold
     assert values(warehouse.read(HOURLY_FACT).where("is_forecast"), "city_id") == [8] * 5
 
 
-def test_a_rebuild_that_stops_after_the_reset_is_finished_by_an_update(spark, warehouse, monkeypatch):
+def test_an_update_finishes_a_rebuild_that_stopped_after_the_reset(spark, warehouse, monkeypatch):
     adopt_silver(warehouse, silver_frame(spark, [reading(1, 7, "2024-12-30")]))
     pipeline.resume(warehouse)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
@@ -143,10 +144,13 @@ def test_a_stopped_move_to_the_archive_doubles_nothing_in_a_rebuild(spark, wareh
     pipeline.resume(again := reopened(warehouse))
     assert values(again.read(retention.ARCHIVE), "obs_id") == [1, 1]
     assert values(again.read(SILVER), "obs_id") == [2, 3]
-    assert tuples(again.read(DAILY_FACT), "date_key_id", "readings") == [("20241201", 2), ("20241225", 1)]
+    days = tuples(again.read(DAILY_FACT), "date_key_id", "readings")
+    assert days == [("20241201", 2), ("20241225", 1)]
 
 
-@pytest.mark.parametrize("job", [jobs.bronze_ingest, jobs.warehouse_refresh, stream_response_ingest])
+@pytest.mark.parametrize(
+    "job", [jobs.bronze_ingest, jobs.warehouse_refresh, stream_response_ingest]
+)
 def test_no_clock_is_wild_enough_to_stop_ingestion(spark, warehouse, folder, job):
     times = [-(2**63), 1735561800, 1735561800000000, 2**63 - 1]
     bodies = (json.dumps({"id": 8, "dt": dt}) for dt in times)

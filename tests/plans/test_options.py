@@ -30,7 +30,8 @@ def test_the_stored_time_dimension_has_the_callers_slots(spark, tmp_path):
 def test_a_slot_fact_keeps_the_last_reading_of_each_of_the_callers_slots(spark, tmp_path):
     for table in (inputs.SILVER, inputs.BRONZE, inputs.LOAD_LOG):
         land(tmp_path, table, READINGS if table is inputs.SILVER else [])
-    stored = tuples(jobs.catalog_warehouse_setup(spark, str(tmp_path), table_format="parquet", **SLOTS))
+    found = jobs.catalog_warehouse_setup(spark, str(tmp_path), table_format="parquet", **SLOTS)
+    stored = tuples(found)
     assert ("fact_slots", 7, "parquet", 2, 272.5) in stored
     assert ("load_log", None, "parquet", 2, None) in stored
 

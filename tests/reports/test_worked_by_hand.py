@@ -25,7 +25,8 @@ def run(spark, tmp_path):
 
 def test_a_pause_of_three_usual_ones_is_two_missed_loads(run):
     hours = ["00:00", "00:20", "03:00", "06:00", "15:00", "16:00"]
-    assert run(quality.polling_cadence, *((f"01 {hour}", {}) for hour in hours)) == [(7, 3, 5, 9, 2)]
+    found = run(quality.polling_cadence, *((f"01 {hour}", {}) for hour in hours))
+    assert found == [(7, 3, 5, 9, 2)]
 
 
 def test_degree_days_weigh_hours_alike_and_skip_impossible_temperatures(run):

@@ -1,6 +1,7 @@
 """Polling against endpoints that live in the test. The key and all answers are made up."""
 
 import io
+import threading
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import requests
 
 from skymart import schemas
 from skymart.sources import inputs
-from skymart.sources.endpoint import Answer, HttpEndpoint, Lane, PollPolicy, Request
+from skymart.sources.endpoint import Answer, HttpEndpoint, Lane, PollPolicy, Request, share_out
 from skymart.sources.jobs import live_endpoint_poll
 from skymart.sources.polling import URL_VARIABLE, poll_cities, poll_outcomes
 from tests.rows import frame, land, tuples, values
@@ -87,6 +88,19 @@ def test_all_lanes_together_keep_to_the_quota(spark, warehouse):
         assert later - first >= timedelta(seconds=0.5)
 
 
+def test_a_slow_city_holds_up_no_other_of_its_task():
+    last_is_done = threading.Event()
+
+    def endpoint(request: Request) -> Answer:
+        if request.city_id == 9:
+            last_is_done.set()
+        return Answer(200 if request.city_id or last_is_done.wait(10) else 408)
+
+    lanes = [Lane(endpoint, API_KEY, EAGER, lanes=2) for _ in range(2)]
+    attempts = share_out([{**POLLED, "city_id": city} for city in range(10)], lanes)
+    assert sorted((a["city_id"], a["status"]) for a in attempts) == [(n, 200) for n in range(10)]
+
+
 def test_a_trial_poll_takes_the_smallest_ids(spark, warehouse):
     cities = city_list(spark, ["10", "9", "009", "-2"])
     responses = poll_cities(warehouse, cities, lambda _: Answer(200), API_KEY, EAGER, limit=2)
@@ -150,7 +164,8 @@ def test_the_live_poll_sends_one_request_for_every_listed_city(spark, tmp_path):
 def test_without_an_address_the_live_poll_says_why_nothing_was_sent(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     land(tmp_path, inputs.CITIES, [{"id": "7"}])
-    assert tuples(live_endpoint_poll(spark, str(tmp_path)), "city_id", "status", "error", "failed") == [
+    found = live_endpoint_poll(spark, str(tmp_path))
+    assert tuples(found, "city_id", "status", "error", "failed") == [
         (7, None, f"not sent: {URL_VARIABLE} is not set", True)
     ]
 

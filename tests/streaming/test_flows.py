@@ -74,7 +74,8 @@ def test_a_forecast_is_renewed_without_touching_other_buckets(spark, warehouse,
     land(tmp_path, inputs.SILVER, [reading(n, n, "2024-12-01 10:00", temp=270) for n in (7, 8)])
     jobs.stream_forecast(spark, str(tmp_path), warehouse)
     land(tmp_path, inputs.SILVER, [reading(9, 7, "2024-12-01 11:00", temp=280)])
-    other_city = (warehouse.read(t).where("city_id = 8") for t in (facts.ANCHOR_DAYS, facts.CITY_FORECASTS))
+    tables = (facts.ANCHOR_DAYS, facts.CITY_FORECASTS)
+    other_city = (warehouse.read(spec).where("city_id = 8") for spec in tables)
     with unreadable(set.union(*map(files_of, other_city))):
         found = jobs.stream_forecast(spark, str(tmp_path), warehouse)
     assert set(tuples(found, "city_id", "temp")) == {(7, 275), (8, 270)}
@@ -94,7 +95,7 @@ def test_a_gale_is_added_without_touching_far_days_or_other_periods(spark, wareh
     assert [count for _, count in tuples(found, "period_start", "readings")] == [1, 1, 1, 1, 1, 2]
 
 
-def test_a_failure_is_added_without_reading_incidents_that_ended_long_ago(spark, warehouse, tmp_path):
+def test_a_failure_is_added_without_reading_old_incidents(spark, warehouse, tmp_path):
     times = ["2024-12-01 10:00", "2024-12-29 23:30", "2024-12-30 00:30"]
     land(tmp_path, inputs.RESPONSES, [response(n, 7, asked, 500) for n, asked in enumerate(times)])
     jobs.stream_failure_sessions(spark, str(tmp_path), warehouse)

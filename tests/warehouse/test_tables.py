@@ -146,7 +146,7 @@ def test_adopted_files_that_have_grown_are_refused(spark, warehouse, tmp_path):
 
 @pytest.mark.parametrize("in_a_new_session", [False, True])
 def test_after_a_reset_every_table_of_the_layer_reads_empty(spark, warehouse, in_a_new_session):
-    specs = [replace(NOTES, layer="dim"), replace(NOTES, layer="dim", name="flat", partitioning=None)]
+    specs = [replace(NOTES, layer="dim"), TableSpec("dim", "flat", NOTES.schema)]
     for spec in specs:
         warehouse.adopt(spec, frame(spark, NOTES.schema, FIRST_ROWS))
     warehouse.reset_namespace("dim")
