@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skymart.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, utf8_bytes
+from skymart.llm.arrays import GOLDEN, mix, owners, ranges, utf8_bytes
 
 _IN_WORD = np.array([unicodedata.category(chr(code))[0] in "LNM" for code in range(0x10000)])
 _BYTE_IN_WORD = _IN_WORD[:0x80].tobytes() + b"\x01" * 0x80
