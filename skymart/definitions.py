@@ -4,13 +4,15 @@ A job's definition lies beside it, in its package's `sql` folder. The definition
 DuckDB and for clarity, with no regard for scale; the tests hold the jobs to them.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def sql_definition(job: Callable) -> str | None:
     """One statement over the input tables, or None if the job's result isn't fixed."""
-    path = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return with_shared_views(path.read_text(encoding="utf-8")) if path.is_file() else None
 
 

@@ -6,7 +6,7 @@ from skymart import cli
 from skymart.registry import all_jobs
 from skymart.sources import inputs
 from skymart.sources.endpoint import Answer
-from skymart.warehouse.catalog import utc_now
+from skymart.warehouse.catalog import Warehouse, utc_now
 from skymart.warehouse.layout import HOURLY_FACT
 from tests.rows import land, response, tuples, values
 
@@ -24,16 +24,14 @@ def test_a_job_runs_over_the_days_asked_for(spark, data_dir, tmp_path):
     assert set(values(spark.read.parquet(output), "day_of_week")) == {"Tuesday", "Wednesday"}
 
 
-def test_a_poll_fills_a_warehouse_that_forecasts_and_checks_can_use(
-    spark, warehouse, tmp_path, monkeypatch
-):
-    now = utc_now()
+def test_a_poll_fills_a_warehouse_that_forecasts_and_checks_can_use(spark, tmp_path, monkeypatch):
+    now, location = utc_now(), str(tmp_path / "warehouse")
     body = response(1, 7, f"{now:%Y-%m-%d %H:%M}")["body"]
     # The service and its key are made up for the test.
     monkeypatch.setattr(cli, "HttpEndpoint", lambda url: lambda request: Answer(200, body))
     monkeypatch.setenv(cli.KEY_VARIABLE, "made-up")
     land(tmp_path, inputs.CITIES, [{"id": "7"}])
-    place = ["--warehouse", warehouse.location, "--first-day", f"{now:%Y-%m-%d}"]
+    place = ["--warehouse", location, "--first-day", f"{now:%Y-%m-%d}"]
     place += ["--last-day", f"{now + timedelta(days=1):%Y-%m-%d}"]
 
     cli.main(["poll", "--data", str(tmp_path), "--url", "https://weather.invalid", *place])
@@ -41,6 +39,8 @@ def test_a_poll_fills_a_warehouse_that_forecasts_and_checks_can_use(
     cli.main(["forecast", "--hours", "2", *place[:2]])
     cli.main(["archive", "--before", "2020-01-01", *place[:2]])
     cli.main(["compact", *place[:2]])
+    warehouse = Warehouse(spark, location)
+    assert warehouse.calendar.days == 10
     hours = tuples(warehouse.read(HOURLY_FACT), "temp", "is_forecast")
     assert hours == [(280, False), (280, True), (280, True)]
 
