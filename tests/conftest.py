@@ -20,7 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Most code runs once on a few rows, so loading and compiling it quickly matters most.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # A zone far from UTC, with summer time, exposes any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
