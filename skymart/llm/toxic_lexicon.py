@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import Batches, owners, ranges, small_batches
+from skymart.llm.arrays import Batches, owners, ranges, run_offsets, small_batches
 from skymart.llm.words import FIRST_BYTES, Words, find_words
 from skymart.scratch import Workspace
 
@@ -102,6 +102,7 @@ def _term_counts(examples: DataFrame, work: Workspace) -> DataFrame:
     new_neighbours = (F.count_if(F.col("side") == side) for side in (0, 1))
     by_example = work.store(
         _occurrences(examples)
+        .repartition("word")
         .select("*", sides)
         .groupBy("word", "head", "toxic", "side", "neighbour")
         .agg(F.min("example").alias("example"))
@@ -135,23 +136,28 @@ def _term_counts(examples: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _occurrences(examples: DataFrame) -> DataFrame:
-    """Every word of the examples, with short hashes of the words `before` and `after` it."""
+    """The occurrences of words that count, with short hashes of the words `before` and `after`.
+
+    An example gives only its first few of each word, so not even the commonest word is a hot key.
+    """
 
     def list_words(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             words = find_words(batch["text"])
             texts, short = owners(words.counts), words.hashes.astype(np.int16)
             places = ranges(0, words.counts)
-            yield pa.record_batch(
-                {
-                    "example": batch["example"].take(texts),
-                    "toxic": batch["toxic"].take(texts),
-                    "word": words.hashes.view(np.int64),
-                    "head": words.heads.view(np.int64),
-                    "before": np.roll(short, 1) * (places > 0),
-                    "after": np.roll(short, -1) * (places < words.counts[texts] - 1),
-                }
-            )
+            in_text = words.hashes + texts.view(np.uint64)
+            order = np.argsort(in_text, kind="stable")
+            repeats = ranges(0, np.diff(run_offsets(in_text[order])))
+            occurrences = {
+                "example": batch["example"].take(texts),
+                "toxic": batch["toxic"].take(texts),
+                "word": words.hashes.view(np.int64),
+                "head": words.heads.view(np.int64),
+                "before": np.roll(short, 1) * (places > 0),
+                "after": np.roll(short, -1) * (places < words.counts[texts] - 1),
+            }
+            yield pa.record_batch(occurrences).take(order[repeats < _MAX_COUNT_PER_DOCUMENT])
 
     schema = "example int, toxic boolean, word long, head long, before short, after short"
     return examples.select("example", "toxic", "text").mapInArrow(list_words, schema)
