@@ -451,13 +451,14 @@ def _pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _start_fact(
     warehouse: Warehouse, spec: TableSpec, build: Callable[[DataFrame], DataFrame], data_dir: str
 ) -> None:
-    """Start a fact from the folder's silver, so that there is something to bring up to date."""
+    """Build a fact from the folder's silver, so that there is something to bring up to date."""
+    rows = inputs.SILVER.read(warehouse.spark, data_dir)
 
-    def first_load(rows: DataFrame) -> None:
+    def first_load() -> None:
         with run_log.logged_load(warehouse, spec, run_log.FACT_LOAD) as load:
-            load.append(build(dated_readings(rows, warehouse.calendar)))
+            load.replace(build(dated_readings(rows, warehouse.calendar)))
 
-    warehouse.adopt(spec, inputs.SILVER.read(warehouse.spark, data_dir), first_load)
+    warehouse.derive(spec, rows, first_load)
 
 
 def _action() -> Column:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from skymart import scratch
 from skymart.functions.calendar import DEFAULT_CALENDAR, Calendar
-from skymart.parallel import together
 from skymart.warehouse.files import list_files
 from skymart.warehouse.layout import FACT
 from skymart.warehouse.notes import Notes
-from skymart.warehouse.tables import Storage, Table, TableSpec, sql_text
+from skymart.warehouse.tables import ORIGIN, Storage, Table, TableSpec, sql_text
 
 DEFAULT_AUTHOR = "skymart"
 TABLE_FORMATS = ("parquet", "orc")
@@ -123,38 +122,36 @@ class Warehouse:
         self.table(spec).replace(rows)
         return self.read(spec).select(*rows.columns)
 
-    def adopt(
-        self, spec: TableSpec, rows: DataFrame, load: Callable[[DataFrame], object] | None = None
-    ) -> Table:
-        """Start a table from `rows`. Offering the same rows again does nothing; others are refused.
+    def adopt(self, spec: TableSpec, rows: DataFrame) -> Table:
+        """Start a table as a copy of `rows`, lineage and all.
 
-        By default the rows are copied, lineage and all. They are taken to come from files in load
-        order, and are not shuffled. A `load` instead fills the table from them.
+        Offering the same rows again does nothing, and other rows are refused. The rows are taken
+        to come from files in load order, and are copied without a shuffle.
         """
-        table, generation = self.table(spec), self.notes.read(_resets(spec.layer)) or 0
-        note = f"{spec.layer}.{spec.name}.adopted.{generation}"
-        adopted = self.notes.read(note) or {}
-        if table.is_empty() and adopted.get("digest", _NO_ROWS) == _NO_ROWS:
-            if load:
-                digest, _ = together(self.spark, lambda: _digest_of(rows), lambda: load(rows))
-            else:
-                seen = Observation()
-                table.append(rows.observe(seen, _digest(rows)), clustered=True)
-                digest = seen.get.get("digest", _NO_ROWS)
-            self.notes.write(note, {"digest": digest})
+        table = self.table(spec)
+        origin = table.note(ORIGIN) or {}
+        if table.is_empty() and origin.get("digest", _NO_ROWS) == _NO_ROWS:
+            seen = Observation()
+            table.append(rows.observe(seen, _digest(rows)), clustered=True)
+            table.set_note(ORIGIN, {"digest": seen.get.get("digest", _NO_ROWS)})
             return table
 
         # Unchanged files spare the comparison a pass over all rows.
         files = _file_signature(rows)
-        if files is None or files != adopted.get("files"):
-            digest = _digest_of(rows)
-            if not adopted and not load:
-                adopted = {"digest": _digest_of(table.read().select(*rows.columns))}
-            if digest != adopted.get("digest"):
+        if files is None or files != origin.get("files"):
+            digest = origin.get("digest") or _digest_of(table.read().select(*rows.columns))
+            if digest != _digest_of(rows):
                 raise ValueError(f"{table.name} began with other rows; add new rows by a load")
-            self.notes.write(note, {"digest": digest, "files": files})
+            table.set_note(ORIGIN, {"digest": digest, "files": files})
         return table
 
+    def derive(self, spec: TableSpec, rows: DataFrame, load: Callable[[], object]) -> None:
+        """Have `load` build a table from `rows`, unless it was built from the same files."""
+        table, files = self.table(spec), _file_signature(rows)
+        if files is None or table.note(ORIGIN) != {"files": files}:
+            load()
+            table.set_note(ORIGIN, {"files": files})
+
     def reset_namespace(self, layer: str) -> None:
         """Drop a layer's namespace with its tables, and create it afresh.
 

@@ -18,6 +18,8 @@ from skymart.scratch import folder_until_done, has_files
 from skymart.warehouse.notes import Notes
 
 FILE_NUMBER = "_file_number"
+# Notes on a table: what it was started from, a rewrite in progress, and its namespace's resets.
+ORIGIN, _REWRITE, _GENERATION = "origin", "rewrite", "generation"
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class Table:
         self.spec = spec
         self.calendar = calendar
         self.storage = storage
-        self.is_torn = False  # Whether a rewrite has begun to swap files and not ended.
+        self.is_torn = False  # Whether a rewrite failed while swapping, and awaits `open`.
         self._shape: DataFrame | None = None
         self._writing = threading.Lock()
 
@@ -95,11 +97,12 @@ class Table:
         that was stopped is finished.
         """
         catalog, attached = self.spark.catalog, has_files(self.spark, self.storage.location)
-        if self.note("generation") != generation:
+        if self.note(_GENERATION) != generation:
             if attached:
                 self._overwrite_with_nothing()
-                self.set_note("rewrite", None)
-            self.set_note("generation", generation)
+            self.set_note(ORIGIN, None)
+            self.set_note(_REWRITE, None)
+            self.set_note(_GENERATION, generation)
         if catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({_write_options()})")
             catalog.refreshTable(self.name)
@@ -109,7 +112,7 @@ class Table:
         if attached and self.spec.partitioning:
             # Even a lasting metastore lags behind the files if a run stopped between the two.
             catalog.recoverPartitions(self.name)
-        if stopped := self.note("rewrite"):
+        if stopped := self.note(_REWRITE):
             self._swap_in(**stopped)
 
     @property
@@ -214,7 +217,7 @@ class Table:
                 "clustered": clustered,
                 "files": files,
             }
-            self.set_note("rewrite", swap)
+            self.set_note(_REWRITE, swap)
             return self._swap_in(**swap)
 
     def note(self, topic: str) -> Any:
@@ -228,13 +231,15 @@ class Table:
     def _swap_in(
         self, staged: str, partitions: list[str] | None, clustered: bool, files: int | None
     ) -> Written:
-        self.is_torn = True
         rows = self.spark.read.parquet(staged)
         if files:
             rows = rows.repartitionById(files, FILE_NUMBER)
-        written = self.replace(rows, partitions, clustered=clustered or bool(files))
-        self.set_note("rewrite", None)
-        self.is_torn = False
+        try:
+            written = self.replace(rows, partitions, clustered=clustered or bool(files))
+        except BaseException:
+            self.is_torn = True
+            raise
+        self.set_note(_REWRITE, None)
         return written
 
     @property

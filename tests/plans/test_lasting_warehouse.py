@@ -170,3 +170,14 @@ def test_the_two_forecasts_do_not_share_a_table(spark, warehouse, awkward_dir, d
     assert tuples(jobs.forecast(spark, awkward_dir, warehouse).where("NOT is_forecast")) == before
     with pytest.raises(ValueError, match="other rows"):
         jobs.forecast(spark, data_dir, warehouse)
+
+
+def test_an_upsert_takes_in_silver_that_has_grown_and_otherwise_keeps_its_fact(
+    spark, warehouse, folder
+):
+    land(folder, inputs.BRONZE, [bronze_row(reading(3, 7, "2024-12-30 11:00"))])
+    jobs.fact_hourly_upsert(spark, folder, warehouse)
+    with unreadable(files_of(warehouse.table(HOURLY_FACT).read(["20241220"]))):
+        jobs.fact_hourly_upsert(spark, folder, warehouse)
+    land(folder, inputs.SILVER, [reading(4, 8, "2024-12-21 10:00")])
+    assert values(jobs.fact_hourly_upsert(spark, folder, warehouse), "obs_id") == [1, 2, 3, 4]
