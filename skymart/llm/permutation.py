@@ -12,11 +12,11 @@ def permute(
     """Order each group by its 64-bit hash `lot`, and add two columns.
 
     They are `rank`, from 0, and `amount_before`, the sum of `amount` over the group's earlier rows.
-    The order is cut into ranges of `lot`, several for each shuffle partition. Ranges are sorted in
+    The order is cut into ranges of `lot`, one or two per shuffle partition. Ranges are sorted in
     parallel, and only their totals meet per group. The totals are taken from `outline` if given: a
     frame with the same `group`, `lot` and `amount` that is cheaper to read than `rows`.
     """
-    lot_range = F.shiftright("lot", 62 - shuffle_partitions(rows).bit_length()).alias("lot_range")
+    lot_range = F.shiftright("lot", 64 - shuffle_partitions(rows).bit_length()).alias("lot_range")
     up_to_range = Window.partitionBy(group).orderBy("lot_range")
     starts = (
         (rows if outline is None else outline)
