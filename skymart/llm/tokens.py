@@ -65,6 +65,8 @@ class Encoder:
         data, text_offsets = utf8_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         words = self._look_up(binary_array(data, cuts))
+        # The look-up's hash table is large, and Arrow would hold on to its memory.
+        pa.default_memory_pool().release_unused()
         lengths = self._lengths[words]
         ids = self._ids[ranges(offsets_of(self._lengths)[words], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
