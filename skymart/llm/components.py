@@ -37,7 +37,10 @@ def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
 
 
 def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """At most one link per node, connecting just what `nodes[left]` to `nodes[right]` connect."""
+    """A link from each node to the least one that `nodes[left]` to `nodes[right]` connect it with.
+
+    The result doesn't depend on the order of the nodes, so a retried task sends the same links.
+    """
     root = np.arange(len(nodes))
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
@@ -45,8 +48,10 @@ def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa
         while not np.array_equal(root, above := root[root]):
             root = above
         left, right = root[left], root[right]
-    is_linked = nodes != nodes[root]
-    return pa.record_batch({"node": nodes[is_linked], "root": nodes[root][is_linked]})
+    least = nodes.copy()
+    np.minimum.at(least, root, nodes)
+    is_linked = nodes != least[root]
+    return pa.record_batch({"node": nodes[is_linked], "root": least[root[is_linked]]})
 
 
 def _contract(links: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pyarrow as pa
 
-from skymart.llm.components import LINK, component_roots
+from skymart.llm.components import LINK, component_roots, spanning_links
 from skymart.llm.tiles import compare_in_tiles
 from skymart.scratch import Workspace
 from tests.llm.corpus import least_connected
@@ -24,6 +25,11 @@ def test_chains_and_stars_are_joined_up_across_tasks(spark, setting):
     assert found == [(node, root) for node, root in roots.items() if node != root]
 
 
+def test_a_task_links_every_node_to_the_least_whatever_their_order():
+    links = spanning_links(np.array([9, 4, 7, 2, 5]), np.array([0, 1]), np.array([1, 2]))
+    assert links.to_pydict() == {"node": [9, 7], "root": [4, 4]}
+
+
 def test_members_face_each_other_once_unless_both_are_settled(spark):
     settled = {node: node >= 7 for node in range(60)}
     rows = [(1, node, is_settled, 0.25) for node, is_settled in settled.items()]
