@@ -2,7 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import date
+from inspect import signature
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.compaction import compact
 from skymart.warehouse.layout import BRONZE, DAILY_FACT, DIM_DATE, HOURLY_FACT, RESPONSES, SILVER
 from skymart.warehouse.run_log import current_log
+from tests.ahead import run_ahead
 from tests.rows import (
     at,
     bronze_row,
@@ -33,6 +37,7 @@ from tests.rows import (
 )
 
 CITIES = [{"id": "7"}, {"id": "8"}]
+STORIES: list[Callable] = []
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
@@ -44,15 +49,37 @@ def stop(*_, **__):
     raise OSError("stopped on purpose")
 
 
+def story(steps: Callable) -> Callable:
+    """Mark a test of many runs. Such tests mostly wait, so they go side by side."""
+    STORIES.append(steps)
+    return steps
+
+
+def with_inputs(path: Path) -> str:
+    land(path, inputs.CITIES, CITIES)
+    history = [reading(1, 7, "2024-12-30 10:00", temp=270), reading(2, 8, "2024-12-20 10:00")]
+    land(path, inputs.SILVER, history)
+    return str(path)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
-    land(tmp_path, inputs.CITIES, CITIES)
-    history = [reading(1, 7, "2024-12-30 10:00", temp=270), reading(2, 8, "2024-12-20 10:00")]
-    land(tmp_path, inputs.SILVER, history)
-    return str(tmp_path)
+    return with_inputs(tmp_path)
 
 
-def test_resuming_without_naming_dates_keeps_the_facts_of_a_later_calendar(spark):
+@pytest.fixture(scope="module")
+def finished(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("stories")
+
+    def run(steps: Callable) -> None:
+        given = (spark, Warehouse(spark), with_inputs(root / steps.__name__))
+        steps(*given[: len(signature(steps).parameters)])
+
+    yield from run_ahead(request, run)
+
+
+@story
+def resuming_without_naming_dates_keeps_the_facts_of_a_later_calendar(spark):
     warehouse = Warehouse(spark, calendar=Calendar(date(2027, 1, 1), date(2027, 12, 31)))
     adopt_silver(warehouse, silver_frame(spark, [reading(1, 7, "2027-03-01")]))
     pipeline.resume(warehouse)
@@ -65,7 +92,8 @@ def test_resuming_without_naming_dates_keeps_the_facts_of_a_later_calendar(spark
         pipeline.extend_calendar(again, Calendar(date(2027, 2, 1), date(2028, 12, 31)))
 
 
-def test_a_stopped_extension_is_finished_and_leaves_old_days_unwritten(spark, warehouse):
+@story
+def a_stopped_extension_is_finished_and_leaves_old_days_unwritten(spark, warehouse):
     rows = [reading(1, 7, "2024-12-30"), reading(2, 7, "2025-01-02"), reading(3, 7, "2031-01-01")]
     adopt_silver(warehouse, silver_frame(spark, rows))
     pipeline.resume(warehouse)
@@ -81,7 +109,8 @@ def test_a_stopped_extension_is_finished_and_leaves_old_days_unwritten(spark, wa
     assert tuples(current_log(again)) == log
 
 
-def test_later_deliveries_of_a_poll_reach_bronze_once(spark, warehouse, folder):
+@story
+def later_deliveries_of_a_poll_reach_bronze_once(spark, warehouse, folder):
     first, failed = response(11, 7, "2024-12-30 12:00"), response(12, 8, "2024-12-30 12:00", 500)
     retry = response(13, 8, "2024-12-30 12:01", request_id=12, attempt=2)
     land(folder, inputs.RESPONSES, [first, failed])
@@ -93,7 +122,8 @@ def test_later_deliveries_of_a_poll_reach_bronze_once(spark, warehouse, folder):
     assert values(warehouse.read(HOURLY_FACT), "obs_id") == [1, 2, 11, 13, 14]
 
 
-def test_an_update_opens_no_file_of_a_quiet_day_and_compaction_makes_nothing_pending(spark):
+@story
+def an_update_opens_no_file_of_a_quiet_day_and_compaction_makes_nothing_pending(spark):
     now = [at("2024-12-01 12:00")]
     warehouse = Warehouse(spark, clock=lambda: now[0])
 
@@ -115,7 +145,8 @@ def test_an_update_opens_no_file_of_a_quiet_day_and_compaction_makes_nothing_pen
     assert values(warehouse.read(DAILY_FACT), "readings") == [1, 2]
 
 
-def test_an_update_after_a_forecast_equals_a_full_refresh(spark, warehouse, folder):
+@story
+def an_update_after_a_forecast_equals_a_full_refresh(spark, warehouse, folder):
     land(folder, inputs.RESPONSES, [])
     jobs.warehouse_refresh(spark, folder, warehouse)
     add_forecast(warehouse.table(HOURLY_FACT))
@@ -172,7 +203,8 @@ def test_the_two_forecasts_do_not_share_a_table(spark, warehouse, awkward_dir, d
         jobs.forecast(spark, data_dir, warehouse)
 
 
-def test_an_upsert_takes_in_silver_that_has_grown_and_otherwise_keeps_its_fact(
+@story
+def an_upsert_takes_in_silver_that_has_grown_and_otherwise_keeps_its_fact(
     spark, warehouse, folder
 ):
     land(folder, inputs.BRONZE, [bronze_row(reading(3, 7, "2024-12-30 11:00"))])
@@ -181,3 +213,8 @@ def test_an_upsert_takes_in_silver_that_has_grown_and_otherwise_keeps_its_fact(
         jobs.fact_hourly_upsert(spark, folder, warehouse)
     land(folder, inputs.SILVER, [reading(4, 8, "2024-12-21 10:00")])
     assert values(jobs.fact_hourly_upsert(spark, folder, warehouse), "obs_id") == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("steps", STORIES)
+def test_story(finished, steps):
+    finished(steps=steps)
