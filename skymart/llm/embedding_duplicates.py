@@ -68,10 +68,11 @@ def embedding_components(
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     with Workspace(embeddings.sparkSession, "vectors") as work:
         rows = work.store(rows.withColumn("digest", F.when(is_usable, digest)))
+        usable = rows.where(F.col("digest").isNotNull())
         distinct = work.store(
-            rows.where(F.col("digest").isNotNull())
-            .groupBy("digest", "vector")
-            .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+            usable.groupBy("digest", "vector").agg(
+                F.min("vec_id").alias("node"), F.count("*").alias("copies")
+            )
         )
         vectors = distinct.drop("digest")
         roots = component_roots(_window_links(vectors, settings, work), work)
@@ -81,9 +82,11 @@ def embedding_components(
             .join(_link_counts(vectors, roots, settings, work), "node", "left")
             .select("digest", links.alias("links"), F.coalesce("root", "node").alias("root"))
         )
+        linked = salted_join(usable.select("vec_id", "digest"), found, ["digest"])
+        unusable = rows.where(F.col("digest").isNull()).select("vec_id")
         component = F.coalesce("root", "vec_id")
         return work.result(
-            rows.join(found, "digest", "left").select(
+            linked.unionByName(unusable, allowMissingColumns=True).select(
                 "vec_id",
                 F.coalesce("links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
@@ -162,9 +165,7 @@ def _link_counts(
     nodes = roots.union(roots.select("root", "root").toDF("node", "root").distinct())
     centres = vectors.select(F.col("node").alias("root"), F.col("vector").alias("centre"))
     members = work.store(
-        nodes.join(vectors, "node")
-        .join(centres, "root")
-        .select(
+        salted_join(nodes.join(vectors, "node"), centres, ["root"], counted=roots).select(
             F.col("root").alias("group"),
             "node",
             "copies",

@@ -83,7 +83,7 @@ def judge_urls(
     )
     verdict = F.coalesce("verdict", F.when(is_bad, BLOCK).otherwise(ALLOW))
     return (
-        ruled.join(scores, "host", "left")
+        salted_join(ruled, scores, ["host"], "left", counted=located)
         .fillna(0.0, ["trust", "distrust"])
         .select("page_id", "host", "path", "rule", verdict.alias("verdict"), trust, distrust)
     )
