@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from skymart.functions import utc
 from skymart.functions.measures import PLAUSIBLE_RANGES, if_plausible, is_plausible, mean_direction
 from skymart.operators.skew import salted_join
 from skymart.schemas import DOUBLE, LONG, MEASURES, record
@@ -90,7 +91,7 @@ def score_faults(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
         .select(
             "obs_id",
             "city_id",
-            F.timestamp_seconds("dt").alias("observed_at"),
+            utc.instant("dt").alias("observed_at"),
             F.col("verdict.score").alias("fault_score"),
             is_suspect.alias("is_suspect"),
             F.when(is_suspect, F.lit(list(MEASURES))[F.col("verdict.cause")]).alias("likely_cause"),

@@ -20,7 +20,8 @@ def reconcile(bronze: DataFrame, silver: DataFrame, log: DataFrame) -> DataFrame
     """One row per bronze or silver load that is stored or logged, with how the two agree.
 
     The log meets the rows before any aggregation. Spark can then broadcast it while its size
-    allows, and otherwise split the partitions of the largest loads.
+    allows, and otherwise split the partitions of the largest loads. A row whose time no date can
+    hold counts as stored but sets no bound, just as in the log.
     """
     load = ["table_name", "load_run_id"]
     entries = log.where(F.col("table_name").isin(BRONZE.name, SILVER.name)).select(
@@ -28,7 +29,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame, log: DataFrame) -> DataFrame
     )
 
     def event_times(rows: DataFrame, table: str, seconds: str) -> DataFrame:
-        instant = F.timestamp_seconds(seconds).alias("at")
+        instant = utc.instant(seconds).alias("at")
         return rows.select(F.lit(table).alias("table_name"), "load_run_id", instant)
 
     at = F.col("at")
@@ -106,9 +107,12 @@ def log_health(log: DataFrame) -> DataFrame:
 
 
 def lateness(silver: DataFrame) -> DataFrame:
-    """Per city, the seconds from a reading to its load: exact median, 99th percentile and most."""
+    """Per city, the seconds from a reading to its load: exact median, 99th percentile and most.
+
+    Rows without a time, or with one that no date can hold, are left out.
+    """
     delay, count = F.col("delay"), F.col("count")
-    timed = silver.withColumn("delay", F.unix_seconds("created_on") - F.col("dt"))
+    timed = silver.withColumn("delay", F.unix_seconds("created_on") - utc.if_datable("dt"))
     delays = value_counts(timed, ["city_id"], "delay")
     counts = delays.groupBy("city_id").agg(
         F.sum(count).alias("readings"),

@@ -28,7 +28,7 @@ def unmatched_readings(silver: DataFrame, calendar: Calendar) -> DataFrame:
     reason = (
         F.when(no_city, "no_city")
         .when(no_time, "no_time")
-        .when(utc.day("dt") < F.lit(calendar.first_day), "before_calendar")
+        .when(F.col("dt") < utc.day_start(F.lit(calendar.first_day)), "before_calendar")
         .otherwise("after_calendar")
     )
     return (
