@@ -27,12 +27,17 @@ def daily_fact(readings: DataFrame) -> DataFrame:
 
 
 def load_daily_fact(
-    warehouse: Warehouse, silver: DataFrame, run_id: str | None = None, spec: TableSpec = DAILY_FACT
+    warehouse: Warehouse,
+    silver: DataFrame,
+    run_id: str | None = None,
+    spec: TableSpec = DAILY_FACT,
+    *,
+    check_cities: bool = True,
 ) -> Load:
-    """Rebuild the stored daily fact from all of silver. The dimensions must be loaded."""
+    """Rebuild the stored daily fact from all of silver, keyed to the stored dimensions."""
     with logged_load(warehouse, spec, FACT_LOAD, run_id) as load:
         readings = dated_readings(silver, warehouse.calendar)
-        load.replace(keyed_to_dimensions(warehouse, daily_fact(readings), readings))
+        load.replace(keyed_to_dimensions(warehouse, daily_fact(readings), readings, check_cities))
     return load
 
 

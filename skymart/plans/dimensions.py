@@ -129,18 +129,24 @@ def merge_city_dimension(warehouse: Warehouse, new_rows: DataFrame) -> None:
 
 
 def keyed_to_dimensions(
-    warehouse: Warehouse, fact: DataFrame, readings: DataFrame | None = None
+    warehouse: Warehouse,
+    fact: DataFrame,
+    readings: DataFrame | None = None,
+    check_cities: bool = True,
 ) -> DataFrame:
     """The rows of an aggregated fact whose keys all exist in the stored dimensions.
 
     These are inner joins on unique keys: semi-joins would be pushed below the aggregate, where a
     hot city still has all its rows. The calendar and the clock bound the two broadcast dimensions.
     The city dimension grows, so the fact is joined to it only if it lacks one of the distinct
-    cities. Those are taken from the `readings` behind the fact, if given.
+    cities. Those are taken from the `readings` behind the fact, if given. A caller that builds
+    that dimension from the same rows needn't `check_cities`, which saves a pass over them.
     """
-    known = warehouse.read(DIM_CITY).select("city_id")
     cities = (fact if readings is None else readings).select("city_id").distinct()
     for key, spec in (("date_key_id", DIM_DATE), ("time_id", DIM_TIME)):
         if key in fact.columns:
             fact = fact.join(F.broadcast(warehouse.read(spec).select(key)), key)
+    if not check_cities:
+        return fact
+    known = warehouse.read(DIM_CITY).select("city_id")
     return fact if cities.exceptAll(known).isEmpty() else fact.join(known, "city_id")

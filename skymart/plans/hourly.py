@@ -36,11 +36,11 @@ def merge_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return merge_latest(stored, incoming, ["city_id", "date_key_id", "time_id"], order, order)
 
 
-def load_hourly_fact(warehouse: Warehouse, silver: DataFrame) -> Load:
-    """Rebuild the stored hourly fact from all of silver. The dimensions must be loaded."""
+def load_hourly_fact(warehouse: Warehouse, silver: DataFrame, *, check_cities: bool = True) -> Load:
+    """Rebuild the stored hourly fact from all of silver, keyed to the stored dimensions."""
     with logged_load(warehouse, HOURLY_FACT, FACT_LOAD) as load:
         readings = dated_readings(silver, warehouse.calendar)
-        load.replace(keyed_to_dimensions(warehouse, hourly_fact(readings), readings))
+        load.replace(keyed_to_dimensions(warehouse, hourly_fact(readings), readings, check_cities))
     return load
 
 

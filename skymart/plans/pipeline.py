@@ -127,16 +127,15 @@ def rebuild_star(warehouse: Warehouse) -> None:
     warehouse.reset_namespace(DIM)
     warehouse.reset_namespace(FACT)
     rows, run_id = retention.whole_history(warehouse), new_run_id()
+    dimensions.load_calendar_dimensions(warehouse)
+    # The city dimension comes from the same rows as the facts, so it has all their cities.
     together(
         warehouse.spark,
-        lambda: dimensions.load_dimensions(warehouse, rows),
+        lambda: hourly.load_hourly_fact(warehouse, rows, check_cities=False),
+        lambda: daily.load_daily_fact(warehouse, rows, run_id, check_cities=False),
+        lambda: dimensions.load_city_dimension(warehouse, rows),
         lambda: Backlog(warehouse, SILVER).claim(run_id),
     )
-    together(
-        warehouse.spark,
-        lambda: hourly.load_hourly_fact(warehouse, rows),
-        lambda: daily.load_daily_fact(warehouse, rows, run_id),
-    )
     warehouse.notes.write(_BACKFILLED, len(warehouse.calendars) - 1)
     warehouse.notes.write(_REBUILDING, False)
 

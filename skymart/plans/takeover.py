@@ -60,7 +60,7 @@ def take_over(
     dimensions.load_city_dimension(warehouse, rows)
     together(
         spark,
-        lambda: daily.load_daily_fact(warehouse, rows, spec=DAY_FACT),
+        lambda: daily.load_daily_fact(warehouse, rows, spec=DAY_FACT, check_cities=False),
         lambda: hourly.load_slot_fact(warehouse, rows, step, start),
     )
     fold_log(warehouse)

@@ -8,7 +8,7 @@ once to find pending work, and a quiet day is only ever listed.
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skymart.schemas import STRING, record
@@ -68,8 +68,9 @@ class Backlog:
         taken_by = F.when(F.col("is_pending"), taker)
         claims = {"source": F.lit(self.table.spec.name), "taken_by": taken_by}
         entries = self._with_status().where("is_pending OR is_new").withColumns(claims)
-        self.warehouse.table(HANDOVERS).append(entries)
-        return sorted(row.part for row in self._claims(run_id).select("part").distinct().collect())
+        claimed, parts = Observation(), F.collect_set(F.when(F.col("is_pending"), F.col("part")))
+        self.warehouse.table(HANDOVERS).append(entries.observe(claimed, parts.alias("parts")))
+        return sorted(claimed.get.get("parts", []))
 
     def claimed_rows(self, run_id: str, partitions: Sequence[str]) -> DataFrame:
         """The rows in the given partitions that were claimed under `run_id`."""
