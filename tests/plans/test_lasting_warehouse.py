@@ -19,6 +19,7 @@ from skymart.sources import inputs
 from skymart.streaming.jobs import stream_response_ingest
 from skymart.warehouse.catalog import Warehouse
 from skymart.warehouse.compaction import compact
+from skymart.warehouse.handovers import Backlog
 from skymart.warehouse.layout import BRONZE, DAILY_FACT, DIM_DATE, HOURLY_FACT, RESPONSES, SILVER
 from skymart.warehouse.run_log import current_log
 from tests.ahead import run_ahead
@@ -156,11 +157,22 @@ def an_update_after_a_forecast_equals_a_full_refresh(spark, warehouse, folder):
     assert values(warehouse.read(HOURLY_FACT).where("is_forecast"), "city_id") == [8] * 5
 
 
-def test_an_update_finishes_a_rebuild_that_stopped_after_the_reset(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize(
+    "step",
+    [
+        (pipeline.dimensions, "load_calendar_dimensions"),
+        (pipeline.dimensions, "load_city_dimension"),
+        (Backlog, "claim"),
+    ],
+    ids=lambda step: step[1],
+)
+def test_an_update_finishes_a_rebuild_that_stopped_after_the_reset(
+    spark, warehouse, monkeypatch, step
+):
     adopt_silver(warehouse, silver_frame(spark, [reading(1, 7, "2024-12-30")]))
     pipeline.resume(warehouse)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(pipeline.dimensions, "load_dimensions", stop)
+        patch.setattr(*step, stop)
         pipeline.rebuild_star(warehouse)
     pipeline.resume(again := reopened(warehouse), incremental=True)
     assert values(again.read(HOURLY_FACT), "obs_id") == [1]
