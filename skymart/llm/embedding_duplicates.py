@@ -28,6 +28,7 @@ from skymart.scratch import Workspace
 
 _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 4
+_STEPS_PER_UNIT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -153,26 +154,46 @@ def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     return vectors.select("node", "vector").mapInArrow(project, schema)
 
 
+def component_cores(members: DataFrame, threshold: float) -> DataFrame:
+    """Mark as `settled` the members (`group`, `vector`) that are sure to link with each other.
+
+    These lie within half the threshold's angle of their group's mean direction. Unlike any one
+    member, the mean lies in the middle of a crowd, whatever is attached to its edge.
+    """
+    in_core = math.cos(math.acos(threshold) / 2) + 1e-9
+    # Whole numbers add up alike in any order, so a retried task finds the same centre.
+    steps = (F.col("value") * _STEPS_PER_UNIT).cast("long")
+    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"]
+    centres = (
+        members.select("group", F.posexplode(_unit(F.col("vector"))).alias("axis", "value"))
+        .groupBy("group", "axis")
+        .agg(F.sum(steps).alias("total"))
+        .groupBy("group")
+        .agg(centre.alias("centre"))
+        .withColumn("centre", _unit(F.col("centre")))
+    )
+    cosine = _dot(_unit(F.col("vector")), F.col("centre"))
+    return (
+        salted_join(members, centres, ["group"])
+        .withColumn("settled", F.coalesce(cosine >= in_core, F.lit(False)))
+        .drop("centre")
+    )
+
+
 def _link_counts(
     vectors: DataFrame, roots: DataFrame, settings: ProjectionSettings, work: Workspace
 ) -> DataFrame:
     """For each `node` in a component, its number of `links` to different vectors.
 
-    Vectors within half the threshold's angle of their component's root are all linked with each
-    other. They are settled and only counted; the rest are compared with the whole component.
+    The vectors in a component's core are only counted; the rest are compared with all its members.
     """
-    in_core = math.cos(math.acos(settings.threshold) / 2) + 1e-9
     nodes = roots.union(roots.select("root", "root").toDF("node", "root").distinct())
-    centres = vectors.select(F.col("node").alias("root"), F.col("vector").alias("centre"))
+    grouped = work.store(nodes.toDF("node", "group").join(vectors, "node"))
+    load = F.lit(1 / settings.vectors_per_slice)
     members = work.store(
-        salted_join(nodes.join(vectors, "node"), centres, ["root"], counted=roots).select(
-            F.col("root").alias("group"),
-            "node",
-            "copies",
-            (_dot(_unit(F.col("vector")), _unit(F.col("centre"))) >= in_core).alias("settled"),
-            F.lit(1 / settings.vectors_per_slice).alias("load"),
-        )
+        component_cores(grouped, settings.threshold).drop("vector").withColumn("load", load)
     )
+    work.release(grouped)
     core = members.where("settled")
     core_sizes = core.groupBy("group").agg(F.sum("copies").alias("size"))
     within_core = salted_join(core, core_sizes, ["group"]).select(
@@ -212,4 +233,4 @@ def _dot(one: Column, other: Column) -> Column:
 
 def _unit(vector: Column) -> Column:
     length = F.aggregate(vector, F.lit(0.0), lambda total, x: F.hypot(total, x))
-    return once(length, lambda by: F.transform(vector, lambda x: x / by))
+    return once(length, lambda by: F.transform(vector, lambda x: F.try_divide(x, by)))

@@ -3,7 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from skymart.llm.embedding_duplicates import ProjectionSettings, embedding_components
+from skymart.llm.embedding_duplicates import (
+    ProjectionSettings,
+    component_cores,
+    embedding_components,
+)
 from tests.llm.corpus import least_connected, with_clashes
 from tests.rows import frame, in_order, tuples, values
 
@@ -60,6 +64,16 @@ def test_lone_pairs_are_found_just_above_the_threshold_and_never_just_below(spar
     assert len(dropped) / pairs > 0.97
 
 
+def test_a_crowd_needs_no_comparisons_even_if_its_least_id_lies_at_its_edge(spark):
+    chance = np.random.default_rng(22)
+    middle = chance.standard_normal(DIMENSIONS)
+    crowd = [turned(chance, middle, 0.92), *(turned(chance, middle, 0.98) for _ in range(200))]
+    rows = [(0, node, vector.tolist()) for node, vector in enumerate(crowd)]
+    without_a_mean = [(500, 500, [1.0, 0.0]), (500, 501, [-1.0, 0.0])]
+    members = frame(spark, "group long, node long, vector array<double>", rows + without_a_mean)
+    assert values(component_cores(members, 0.9).where("NOT settled"), "node") == [0, 500, 501]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
