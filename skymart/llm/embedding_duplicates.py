@@ -27,7 +27,7 @@ from skymart.operators.skew import salted_join
 from skymart.scratch import Workspace
 
 _KEY_BITS = 64
-_WINDOWS_PER_BLOCK = 4
+_WINDOWS_PER_BLOCK = 8
 _STEPS_PER_UNIT = 1 << 20
 
 
@@ -98,11 +98,8 @@ def embedding_components(
 
 def _window_links(vectors: DataFrame, settings: ProjectionSettings, work: Workspace) -> DataFrame:
     """Links that connect all similar vectors which share a window in some pass."""
-    passes = settings.passes(vectors.count())
-    order = ["pass", "dimensions", "key", "tie", "node"]
-    keys = work.store(_sort_keys(vectors, passes, settings.seed))
-    ranked = number_rows(keys.withColumn("tie", F.xxhash64("pass", "node")), order, "place")
-    work.release(keys)
+    places = _places(vectors, settings, work)
+    placed = work.store(vectors.select("node", "vector").join(places, "node"))
     # A block is a stretch of the order. It also gets the last window of the block before it.
     place, block_size = F.col("place"), _WINDOWS_PER_BLOCK * settings.window
     blocks = F.sequence(*(F.floor(at / block_size) for at in (place, place + settings.window)))
@@ -110,25 +107,50 @@ def _window_links(vectors: DataFrame, settings: ProjectionSettings, work: Worksp
 
     def link(batches: Batches) -> Batches:
         for table in each_group(batches, block):
-            matrix = _matrix(table["vector"].combine_chunks())
-            later, earlier = np.nonzero(_cosines(matrix, matrix) >= settings.threshold)
-            in_window = (earlier < later) & (later - earlier <= settings.window)
-            yield spanning_links(table["node"].to_numpy(), later[in_window], earlier[in_window])
+            pairs = _window_pairs(_matrix(table["vector"].combine_chunks()), settings)
+            yield spanning_links(table["node"].to_numpy(), *pairs)
 
     found = [
         work.store(
-            ranked.where(F.col("pass").between(first, first + settings.passes_per_job - 1))
-            .select("pass", "dimensions", F.explode(blocks).alias("block"), "place", "node")
-            .join(vectors.select("node", "vector"), "node")
+            placed.select("node", "vector", F.posexplode(job).alias("pass", "place"))
+            .select("*", F.size("vector").alias("dimensions"), F.explode(blocks).alias("block"))
             .repartition(*block)
-            .sortWithinPartitions(*block, "place")
+            .sortWithinPartitions("block", "place")
             .mapInArrow(link, LINK)
         )
-        for first in range(0, passes, settings.passes_per_job)
+        for job in places.drop("node").columns
     ]
+    work.release(placed)
     return reduce(DataFrame.union, found)
 
 
+def _places(vectors: DataFrame, settings: ProjectionSettings, work: Workspace) -> DataFrame:
+    """Each `node` with its place in every pass. A column lists the passes of one job."""
+    passes, per_job = settings.passes(vectors.count()), settings.passes_per_job
+    order = ["pass", "dimensions", "key", "tie", "node"]
+    keys = work.store(_sort_keys(vectors, passes, settings.seed))
+    ranked = number_rows(keys.withColumn("tie", F.xxhash64("pass", "node")), order, "place")
+    work.release(keys)
+    by_job = (
+        F.slice("places", first + 1, per_job).alias(f"from_pass_{first}")
+        for first in range(0, passes, per_job)
+    )
+    listed = ranked.groupBy("node").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    return listed.select("node", *by_job)
+
+
+def _window_pairs(matrix: np.ndarray, settings: ProjectionSettings) -> np.ndarray:
+    """The later and the earlier row of all similar pairs that lie at most a window apart."""
+    window, pairs = settings.window, []
+    for start in range(0, len(matrix), window):
+        first, end = max(start - window, 0), start + window
+        is_link = _cosines(matrix[start:end], matrix[first:end]) >= settings.threshold
+        later, earlier = np.divmod(np.flatnonzero(is_link), is_link.shape[1])
+        pairs.append(np.stack([start + later, first + earlier]))
+    later, earlier = found = np.concatenate(pairs, axis=1)
+    return found[:, (earlier < later) & (later - earlier <= window)]
+
+
 def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     """For each vector and pass, the signs of its projections as the bits of one number."""
 
