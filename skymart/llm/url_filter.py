@@ -41,7 +41,9 @@ class Propagation:
     """How reputation spreads, and when it blocks a host.
 
     Scores are not scaled to a sum, so thresholds mean the same in a crawl of any size. A host whose
-    pages are all blocked by rules has a distrust of at least `1 - damping`.
+    pages are all blocked by rules has a distrust of at least `1 - damping`. Paths of more than
+    `steps` links are not followed. In any graph they carry at most `damping ** (steps + 1)` of the
+    seeds' total, which is 3.3% by default.
     """
 
     damping: float = 0.85
