@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.llm.documents import once
+from skymart.llm.documents import once, shuffle_partitions
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
@@ -69,19 +69,23 @@ class BottomK:
     def merge_groups(self, parts: DataFrame, keys: Sequence[str], sketch: str) -> DataFrame:
         """One merged `sketch` for each value of `keys`, nulls included.
 
-        Every task passes on at most k hashes of a group, however many parts the group has.
+        A group's hashes are dealt into slices, and each slice passes on only its k least. No task
+        sorts a whole group, however many parts it has and however large k is.
         """
-        rank = F.dense_rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
+        hashes = parts.select(F.struct(*keys).alias("key"), F.explode_outer(sketch).alias("hash"))
+        hash_slice = F.pmod("hash", F.lit(shuffle_partitions(parts)))
+        of_slices = self._least_per(hashes.distinct(), "key", hash_slice)
         return (
-            parts.select(F.struct(*keys).alias("key"), F.explode_outer(sketch).alias("hash"))
-            .distinct()
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= self.k)
+            self._least_per(of_slices, "key")
             .groupBy("key")
             .agg(F.sort_array(F.collect_list("hash")).alias("merged"))
             .select("key.*", F.col("merged").alias(sketch))
         )
 
+    def _least_per(self, hashes: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.asc_nulls_last("hash")))
+        return hashes.withColumn("rank", rank).where(F.col("rank") <= self.k).drop("rank")
+
     def _bottom(self, hashes: Column) -> Column:
         return F.slice(F.sort_array(hashes), 1, self.k)
 

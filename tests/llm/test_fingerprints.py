@@ -79,3 +79,13 @@ def test_every_row_gets_a_fingerprint_that_reads_back_as_its_sketch(spark):
 def test_fingerprints_need_neither_python_nor_a_shuffle(spark, data_dir):
     plan = plan_of(fingerprint_documents(spark.read.parquet(f"{data_dir}/documents.parquet")))
     assert not [word for word in ("Python", "Arrow", "Exchange") if word in plan]
+
+
+def test_large_sketches_of_a_large_group_merge_exactly(spark):
+    chance, sketcher = random.Random(23), BottomK(k=1500)
+    sketches = [sorted(chance.sample(range(-50_000, 50_000), sketcher.k)) for _ in range(20)]
+    rows = [("hot", sketch) for sketch in sketches * 2] + [("hot", []), (None, None)]
+    parts = frame(spark, "source string, sketch array<long>", rows)
+    merged = sketcher.merge_groups(parts, ["source"], "sketch")
+    least = sorted(set().union(*sketches))[: sketcher.k]
+    assert dict(merged.collect()) == {"hot": least, None: []}
