@@ -33,11 +33,14 @@ class Notes:
             stream.close()
 
     def write(self, name: str, value: Any) -> None:
-        """Replace the value under `name`."""
+        """Replace the value under `name`. An equal value is left in place, as renames are slow."""
+        text = json.dumps(value)
+        if json.dumps(self.read(name)) == text:
+            return
         draft = self._path(name, "draft")
         stream = self._files.create(draft, True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         rename = self._hadoop.Options.Rename
