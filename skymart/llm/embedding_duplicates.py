@@ -2,7 +2,11 @@
 
 Each pass gives every vector a key, the signs of its projections on random directions, and sorts all
 vectors by it. Similar vectors share a long start of their keys and so lie close together. Each is
-compared with a bounded window of those before it, and the verified pairs of all passes are united.
+compared with a window of those before it, and the verified pairs of all passes are united.
+
+In a dense region, unrelated vectors fill the window. So all vectors of a run, those whose keys have
+the same prefix, are compared as well, however many they are. The chance that a pair shares a prefix
+depends on its angle alone, and the recall therefore holds wherever the other vectors lie.
 
 A window cannot show a vector all its partners in a crowd, though it does connect the crowd. The
 links inside each component are therefore counted afterwards, exactly and without listing pairs.
@@ -23,7 +27,7 @@ from skymart.llm.components import LINK, component_roots, spanning_links
 from skymart.llm.documents import once
 from skymart.llm.tiles import Tile, compare_in_tiles
 from skymart.operators.sequences import number_rows
-from skymart.operators.skew import salted_join
+from skymart.operators.skew import group_statistics, salted_join
 from skymart.scratch import Workspace
 
 _KEY_BITS = 64
@@ -43,10 +47,13 @@ class ProjectionSettings:
     passes_per_job: int = 2
     vectors_per_slice: int = 1024
 
+    def prefix_bits(self, vectors: int) -> float:
+        """The bits of a key that narrow so many evenly spread vectors down to one window."""
+        return math.log2(max(vectors / self.window, 2))
+
     def passes(self, vectors: int) -> int:
-        """The passes that reach `recall` among so many vectors, if they are spread evenly."""
-        bits_to_share = math.log2(max(vectors / self.window, 2))
-        chance = (1 - math.acos(self.threshold) / math.pi) ** bits_to_share
+        """The passes in which a pair shares a prefix at least once, with a chance of `recall`."""
+        chance = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-min(chance, self.recall)))
 
 
@@ -76,7 +83,7 @@ def embedding_components(
             )
         )
         vectors = distinct.drop("digest")
-        roots = component_roots(_window_links(vectors, settings, work), work)
+        roots = _roots(vectors, settings, work)
         links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
         found = work.store(
             distinct.join(roots, "node", "left")
@@ -96,59 +103,144 @@ def embedding_components(
         )
 
 
-def _window_links(vectors: DataFrame, settings: ProjectionSettings, work: Workspace) -> DataFrame:
-    """Links that connect all similar vectors which share a window in some pass."""
+def _roots(vectors: DataFrame, settings: ProjectionSettings, work: Workspace) -> DataFrame:
+    """The components of all similar vectors which share a window or a run in some pass."""
     places = _places(vectors, settings, work)
+    jobs = places.drop("node").columns
     placed = work.store(vectors.select("node", "vector").join(places, "node"))
+    roots = component_roots(_window_links(placed, jobs, settings, work), work)
+    further = _split_run_links(placed, jobs, roots, settings, work)
+    work.release(placed)
+    return component_roots(reduce(DataFrame.union, further, roots), work) if further else roots
+
+
+def _window_links(
+    placed: DataFrame, jobs: list[str], settings: ProjectionSettings, work: Workspace
+) -> DataFrame:
+    """Links that connect all similar vectors which share a window, or a run within one block."""
     # A block is a stretch of the order. It also gets the last window of the block before it.
-    place, block_size = F.col("place"), _WINDOWS_PER_BLOCK * settings.window
-    blocks = F.sequence(*(F.floor(at / block_size) for at in (place, place + settings.window)))
+    place = F.col("place")
+    blocks = F.sequence(_block(place, settings), _block(place + settings.window, settings))
     block = ["pass", "dimensions", "block"]
 
     def link(batches: Batches) -> Batches:
         for table in each_group(batches, block):
-            pairs = _window_pairs(_matrix(table["vector"].combine_chunks()), settings)
+            reach = np.maximum(table["place_in_run"].to_numpy(), settings.window)
+            pairs = _window_pairs(_matrix(table["vector"].combine_chunks()), reach, settings)
             yield spanning_links(table["node"].to_numpy(), *pairs)
 
     found = [
         work.store(
-            placed.select("node", "vector", F.posexplode(job).alias("pass", "place"))
+            placed.select("node", "vector", F.posexplode(job).alias("pass", "at"))
+            .select("node", "vector", "pass", "at.place", "at.place_in_run")
             .select("*", F.size("vector").alias("dimensions"), F.explode(blocks).alias("block"))
             .repartition(*block)
             .sortWithinPartitions("block", "place")
             .mapInArrow(link, LINK)
         )
-        for job in places.drop("node").columns
+        for job in jobs
     ]
-    work.release(placed)
     return reduce(DataFrame.union, found)
 
 
+def _split_run_links(
+    placed: DataFrame,
+    jobs: list[str],
+    roots: DataFrame,
+    settings: ProjectionSettings,
+    work: Workspace,
+) -> list[DataFrame]:
+    """Tables of links that connect all similar vectors of the runs that no block holds whole.
+
+    The members of a run's largest component so far are settled, so a crowd is never paired up.
+    """
+    in_runs = work.store(
+        placed.select("node", *jobs)
+        .join(roots, "node", "left")
+        .select("node", "root", F.posexplode(F.array(*jobs)).alias("job", "places"))
+        .select("node", F.coalesce("root", "node").alias("root"), "job", F.inline("places"))
+        .where("is_split")
+        .select("node", "root", "job", (F.col("place") - F.col("place_in_run")).alias("group"))
+    )
+    open_runs = work.store(
+        in_runs.groupBy("job", "group", "root")
+        .count()
+        .groupBy("job", "group")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    members = work.store(
+        salted_join(in_runs, open_runs, ["job", "group"])
+        .select("job", "group", "node", (F.col("root") == F.col("largest")).alias("settled"))
+        .withColumn("load", F.lit(1 / settings.vectors_per_slice))
+    )
+
+    def link(tile: Tile) -> pa.RecordBatch:
+        left, right = np.divmod(np.flatnonzero(_open_links(tile, settings)), len(tile.right))
+        return spanning_links(tile.rows["node"].to_numpy(), tile.left[left], tile.right[right])
+
+    vectors = placed.select("node", "vector")
+    found = [
+        work.store(compare_in_tiles(members.where(F.col("job") == job), vectors, link, LINK))
+        for (job,) in open_runs.select("job").distinct().collect()
+    ]
+    work.release(in_runs, open_runs, members)
+    return found
+
+
 def _places(vectors: DataFrame, settings: ProjectionSettings, work: Workspace) -> DataFrame:
-    """Each `node` with its place in every pass. A column lists the passes of one job."""
-    passes, per_job = settings.passes(vectors.count()), settings.passes_per_job
+    """Each `node` with where it stands in every pass. A column lists the passes of one job.
+
+    An entry has the `place` in the order, the `place_in_run`, and whether the run `is_split`
+    between blocks.
+    """
+    count = vectors.count()
+    passes, per_job = settings.passes(count), settings.passes_per_job
     order = ["pass", "dimensions", "key", "tie", "node"]
     keys = work.store(_sort_keys(vectors, passes, settings.seed))
     ranked = number_rows(keys.withColumn("tie", F.xxhash64("pass", "node")), order, "place")
     work.release(keys)
+    # Rounding the prefix down can only raise the chance that a pair shares it.
+    prefix = F.shiftright("key", _KEY_BITS - math.floor(settings.prefix_bits(count)))
+    ranked, run = ranked.withColumn("prefix", prefix), ["pass", "dimensions", "prefix"]
+    runs = group_statistics(
+        ranked, run, F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    first, last = F.col("first"), F.col("last")
+    entry = F.struct(
+        "place",
+        (F.col("place") - first).alias("place_in_run"),
+        (_block(first + settings.window, settings) < _block(last, settings)).alias("is_split"),
+    )
     by_job = (
-        F.slice("places", first + 1, per_job).alias(f"from_pass_{first}")
-        for first in range(0, passes, per_job)
+        F.slice("places", start + 1, per_job).alias(f"from_pass_{start}")
+        for start in range(0, passes, per_job)
+    )
+    return (
+        salted_join(ranked, runs, run)
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(entry)).alias("places"))
+        .select("node", *by_job)
     )
-    listed = ranked.groupBy("node").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    return listed.select("node", *by_job)
 
 
-def _window_pairs(matrix: np.ndarray, settings: ProjectionSettings) -> np.ndarray:
-    """The later and the earlier row of all similar pairs that lie at most a window apart."""
-    window, pairs = settings.window, []
-    for start in range(0, len(matrix), window):
-        first, end = max(start - window, 0), start + window
+def _block(place: Column, settings: ProjectionSettings) -> Column:
+    return F.floor(place / (_WINDOWS_PER_BLOCK * settings.window))
+
+
+def _window_pairs(
+    matrix: np.ndarray, reach: np.ndarray, settings: ProjectionSettings
+) -> np.ndarray:
+    """The later and the earlier row of all similar pairs that lie within the later's `reach`."""
+    earliest, pairs = np.maximum(np.arange(len(matrix)) - reach, 0), []
+    for start in range(0, len(matrix), settings.window):
+        end = start + settings.window
+        first = earliest[start:end].min()
         is_link = _cosines(matrix[start:end], matrix[first:end]) >= settings.threshold
         later, earlier = np.divmod(np.flatnonzero(is_link), is_link.shape[1])
         pairs.append(np.stack([start + later, first + earlier]))
     later, earlier = found = np.concatenate(pairs, axis=1)
-    return found[:, (earlier < later) & (later - earlier <= window)]
+    return found[:, (earliest[later] <= earlier) & (earlier < later)]
 
 
 def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
@@ -223,13 +315,8 @@ def _link_counts(
     )
 
     def count(tile: Tile) -> pa.RecordBatch:
-        matrix, copies = _matrix(tile.rows["vector"]), tile.rows["copies"].to_numpy()
-        settled = tile.rows["settled"].to_numpy(zero_copy_only=False)
-        is_link = _cosines(matrix[tile.left], matrix[tile.right]) >= settings.threshold
-        is_link &= ~(settled[tile.left, None] & settled[tile.right])
+        is_link, copies = _open_links(tile, settings), tile.rows["copies"].to_numpy()
         links = np.zeros(len(copies), np.int64)
-        if tile.is_diagonal:
-            is_link = np.triu(is_link, 1)
         links[tile.left] += is_link @ copies[tile.right]
         links[tile.right] += copies[tile.left] @ is_link
         return pa.record_batch({"node": tile.rows["node"], "links": links})
@@ -238,6 +325,15 @@ def _link_counts(
     return within_core.union(compared).groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def _open_links(tile: Tile, settings: ProjectionSettings) -> np.ndarray:
+    """Which left rows link with which right ones. A pair is marked once, and not if settled."""
+    matrix = _matrix(tile.rows["vector"])
+    settled = tile.rows["settled"].to_numpy(zero_copy_only=False)
+    is_link = _cosines(matrix[tile.left], matrix[tile.right]) >= settings.threshold
+    is_link &= ~(settled[tile.left, None] & settled[tile.right])
+    return np.triu(is_link, 1) if tile.is_diagonal else is_link
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows, scaled by powers of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

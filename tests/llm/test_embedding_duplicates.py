@@ -64,6 +64,27 @@ def test_lone_pairs_are_found_just_above_the_threshold_and_never_just_below(spar
     assert len(dropped) / pairs > 0.97
 
 
+def test_recall_holds_where_a_third_of_the_vectors_lie_in_one_cone(spark):
+    chance = np.random.default_rng(23)
+    axis = chance.standard_normal(128)
+    cone = [turned(chance, axis, math.sqrt(0.8)) for _ in range(2000)]
+    # A partner is turned about the axis, so it lies as deep in the cone, at a cosine of 0.905.
+    for vector in cone[:1000]:
+        along = vector @ axis / (axis @ axis) * axis
+        aside = turned(chance, vector - along, 0.525)
+        aside -= aside @ axis / (axis @ axis) * axis
+        cone.append(along + math.sqrt(0.2) * aside / np.linalg.norm(aside))
+    pairs = np.argwhere(np.triu(np.array(cone) @ np.array(cone).T >= 0.9, 1))
+    rows = enumerate(np.concatenate([cone, chance.standard_normal((6000, len(axis)))]).tolist())
+    settings = ProjectionSettings(window=16, passes_per_job=9, vectors_per_slice=200)
+    found = embedding_components(embeddings(spark, rows, "double"), settings)
+    component = dict(tuples(found, "vec_id", "component_id"))
+    roots = least_connected(component, pairs.tolist())
+    assert len(pairs) >= 1000
+    assert all(roots[node] == roots[root] for node, root in component.items())
+    assert np.mean([component[one] == component[other] for one, other in pairs]) > 0.98
+
+
 def test_a_crowd_needs_no_comparisons_even_if_its_least_id_lies_at_its_edge(spark):
     chance = np.random.default_rng(22)
     middle = chance.standard_normal(DIMENSIONS)
