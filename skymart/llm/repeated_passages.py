@@ -5,8 +5,10 @@ corpus; the occurrence in the document with the least id, and there the first, s
 are removed where, together with the repeated units next to them, they make up a passage.
 
 A passage that was pasted into the middle of a line changes that line's digest. To catch it too,
-stretches of a fixed number of words are further units. They start at words chosen by their
-surroundings alone (winnowing, Schleimer et al., 2003), so every copy is cut in the same places.
+stretches of words are further units. Each is a seed with a margin on both sides. Every `min_words`
+words choose a seed among themselves (winnowing, Schleimer et al., 2003) and lie within its stretch,
+so all copies of them have that seed in common. Where stretches share a seed but differ, a repeat
+may end. There every run of `min_words` words is a unit, which finds the end to the word.
 """
 
 import re
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import Batches, owners, small_batches
+from skymart.llm.arrays import Batches, owners, ranges, small_batches
 from skymart.llm.documents import KEY, doc_id_of, key_columns, rewrite_texts, text_or_empty
 from skymart.llm.words import Words, find_words
 from skymart.scratch import Workspace
@@ -29,7 +31,7 @@ PARAGRAPHS = rb"\n[ \t\r]*\n"
 _SECOND_BASE = 0xD1342543DE82EF95
 _DIGEST = ["digest_high", "digest_low"]
 _UNIT = (
-    "doc_rank long, text_hash long, digest_high long, digest_low long, first_word int,"
+    "doc_rank long, text_hash long, seed long, digest_high long, digest_low long, first_word int,"
     " words int, start int, length int"
 )
 
@@ -38,8 +40,9 @@ _UNIT = (
 class PassageSettings:
     """What counts as a unit, and how long a run of repeated units must be to go.
 
-    A repeat of `sure_words` words is found wherever it stands. With None, only whole lines or
-    paragraphs are units. A `min_words` of 1 then removes every repeated one, however short.
+    A repeat of `min_words` words or more goes whole, wherever it stands. `sure_words` is the length
+    of a stretch, which affects only the cost. With None, only whole lines or paragraphs are units.
+    A `min_words` of 1 then removes every repeated one, however short.
     """
 
     separator: bytes = LINES
@@ -61,13 +64,14 @@ def repeated_passages(
     """
     with Workspace(documents.sparkSession, "passages") as work:
         units = work.store(_units(documents, settings))
-        shared = units.groupBy(*_DIGEST).count().where(F.col("count") > 1)
-        # Joins of two stored tables let adaptive execution split a digest that is very common.
-        repeated = work.store(units.join(work.store(shared), _DIGEST, "left_semi"))
+        shared = units.groupBy("seed").count().where(F.col("count") > 1)
+        # Joins of two stored tables let adaptive execution split a key that is very common.
+        repeated = work.store(units.join(work.store(shared), "seed", "left_semi"))
         work.release(units)
-        place = F.struct(*KEY, "start")
-        earliest = work.store(repeated.groupBy(*_DIGEST).agg(F.min(place).alias("source")))
-        later = repeated.join(earliest, _DIGEST).where(place > F.col("source"))
+        earliest, later = _earliest_and_later(repeated, ["seed", *_DIGEST], work)
+        if settings.sure_words:
+            runs = work.store(_runs(documents, _differing(earliest, work), settings))
+            later = later.unionByName(_earliest_and_later(runs, _DIGEST, work)[1])
         return work.result(_passages(later).where(F.col("words") >= settings.min_words))
 
 
@@ -86,32 +90,95 @@ def remove_repeated_passages(
     return rewrite_texts(documents, passages, _without_passages, listed_as)
 
 
+def _earliest_and_later(
+    units: DataFrame, alike: list[str], work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The earliest of the units that are `alike`, as `source`, and the others with that source."""
+    unit = F.struct(*KEY, "start", "first_word", "words")
+    earliest = work.store(
+        units.groupBy(*alike).agg(F.min(unit).alias("source"), F.count("*").alias("copies"))
+    )
+    sources = earliest.where(F.col("copies") > 1)
+    return earliest, units.join(sources, alike).where(unit > F.col("source"))
+
+
+def _differing(earliest: DataFrame, work: Workspace) -> DataFrame:
+    """For each document, its `stretches` that stand there first but share a seed with others."""
+    shared = work.store(earliest.groupBy("seed").count().where(F.col("count") > 1))
+    return (
+        earliest.join(shared, "seed", "left_semi")
+        .select("source.*")
+        .groupBy(*KEY)
+        .agg(F.collect_list(F.struct("first_word", "words")).alias("stretches"))
+    )
+
+
 def _units(documents: DataFrame, settings: PassageSettings) -> DataFrame:
+    """All lines or paragraphs, which are their own seeds, and all stretches."""
+
     def hash_units(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             words = find_words(batch["text"])
-            firsts, sizes, starts, ends = _find_units(words, settings)
-            texts = np.searchsorted(words.offsets, firsts, "right") - 1
-            starts, ends = words.code_points(texts, starts), words.code_points(texts, ends)
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(texts) for name in KEY},
-                    "digest_high": words.run_hashes(firsts, sizes).view(np.int64),
-                    "digest_low": words.run_hashes(firsts, sizes, _SECOND_BASE).view(np.int64),
-                    "first_word": (firsts - words.offsets[texts]).astype(np.int32),
-                    "words": sizes.astype(np.int32),
-                    "start": starts.astype(np.int32),
-                    "length": (ends - starts).astype(np.int32),
-                }
-            )
-
-    texts = documents.select(*key_columns(), text_or_empty().alias("text"))
-    return texts.mapInArrow(hash_units, _UNIT)
-
-
-def _find_units(words: Words, settings: PassageSettings) -> tuple[np.ndarray, ...]:
-    """Each unit's first word, number of words, and the bytes at which it starts and ends."""
-    breaks = [found.end() for found in re.finditer(settings.separator, words.data.tobytes())]
+            firsts, sizes, *extents = _lines(words, settings.separator)
+            seeds = words.run_hashes(firsts, sizes)
+            if settings.sure_words:
+                both = zip((firsts, sizes, seeds), _stretches(words, settings))
+                firsts, sizes, seeds = map(np.concatenate, both)
+            yield _unit_rows(batch, words, firsts, sizes, seeds, *extents)
+
+    return _texts(documents).mapInArrow(hash_units, _UNIT)
+
+
+def _runs(documents: DataFrame, differing: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Every run of `min_words` words within the listed stretches. These units need no seed."""
+
+    def hash_runs(batches: Batches) -> Batches:
+        for batch in small_batches(batches):
+            words, stretches = find_words(batch["text"]), batch["stretches"]
+            texts = owners(stretches.value_lengths().to_numpy())
+            first_words, lengths = (field.to_numpy() for field in stretches.flatten().flatten())
+            counts = np.maximum(lengths - settings.min_words + 1, 0)
+            firsts = np.unique(ranges(words.offsets[texts] + first_words, counts))
+            sizes = np.full(len(firsts), settings.min_words)
+            extents = _lines(words, settings.separator)[2:]
+            yield _unit_rows(batch, words, firsts, sizes, np.zeros_like(firsts), *extents)
+
+    return _texts(documents).join(differing, KEY).mapInArrow(hash_runs, _UNIT)
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(*key_columns(), text_or_empty().alias("text"))
+
+
+def _unit_rows(
+    batch: pa.RecordBatch,
+    words: Words,
+    firsts: np.ndarray,
+    sizes: np.ndarray,
+    seeds: np.ndarray,
+    word_starts: np.ndarray,
+    word_ends: np.ndarray,
+) -> pa.RecordBatch:
+    texts = np.searchsorted(words.offsets, firsts, "right") - 1
+    starts = words.code_points(texts, word_starts[firsts])
+    ends = words.code_points(texts, word_ends[firsts + sizes - 1])
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(texts) for name in KEY},
+            "seed": seeds.view(np.int64),
+            "digest_high": words.run_hashes(firsts, sizes).view(np.int64),
+            "digest_low": words.run_hashes(firsts, sizes, _SECOND_BASE).view(np.int64),
+            "first_word": (firsts - words.offsets[texts]).astype(np.int32),
+            "words": sizes.astype(np.int32),
+            "start": starts.astype(np.int32),
+            "length": (ends - starts).astype(np.int32),
+        }
+    )
+
+
+def _lines(words: Words, separator: bytes) -> tuple[np.ndarray, ...]:
+    """Each line's first word and number of words, and the bytes where each word starts and ends."""
+    breaks = [found.end() for found in re.finditer(separator, words.data.tobytes())]
     cuts = np.union1d(words.text_starts, np.array(breaks, np.int64))
     bounds = np.searchsorted(words.starts, cuts)
     filled = np.flatnonzero(np.diff(bounds))
@@ -121,11 +188,18 @@ def _find_units(words: Words, settings: PassageSettings) -> tuple[np.ndarray, ..
     starts, ends = words.starts.copy(), np.roll(words.starts, -1)
     starts[firsts], ends[firsts + sizes - 1] = cuts[filled], cuts[filled + 1]
     ends = np.minimum(ends, np.repeat(words.text_starts[1:] - 1, words.counts))
-    if settings.sure_words:
-        anchors = _anchors(words, settings.min_words, settings.sure_words)
-        firsts = np.concatenate([firsts, anchors])
-        sizes = np.concatenate([sizes, np.full(len(anchors), settings.min_words)])
-    return firsts, sizes, starts[firsts], ends[firsts + sizes - 1]
+    return firsts, sizes, starts, ends
+
+
+def _stretches(words: Words, settings: PassageSettings) -> tuple[np.ndarray, ...]:
+    """Each stretch's first word, its number of words, and the hash of its seed."""
+    margin = min(settings.sure_words - settings.min_words, settings.min_words // 2)
+    seed_words = settings.min_words - margin
+    anchors = _anchors(words, seed_words, settings.min_words)
+    texts = np.searchsorted(words.offsets, anchors, "right") - 1
+    firsts = np.maximum(anchors - margin, words.offsets[texts])
+    ends = np.minimum(anchors + seed_words + margin, words.offsets[texts + 1])
+    return firsts, ends - firsts, words.run_hashes(anchors, seed_words)
 
 
 def _anchors(words: Words, size: int, window: int) -> np.ndarray:

@@ -68,6 +68,27 @@ def test_fifty_words_are_caught_even_in_the_middle_of_a_line(spark):
         assert " ".join(gone[2:-2]) in " ".join(passages[doc_id % len(passages)])
 
 
+def test_repeats_inside_a_line_are_cut_to_their_very_ends(spark):
+    chance = random.Random(14)
+    stock = prose(chance, 1500)
+    texts = [["echo"] * 90, prose(chance, 7) * 12, prose(chance, 36) * 2]
+    for length in [*range(30, 70), 120, 400] * 3:
+        first = chance.randrange(len(stock) - length)
+        before, after = (prose(chance, chance.choice([0, 1, 9, 60])) for _ in range(2))
+        texts.append(before + stock[first : first + length] + after)
+    texts.insert(40, stock)
+    seen, expected = set(), []
+    for words in texts:
+        gone = set()
+        for first in range(len(words) - 34):
+            run = tuple(words[first : first + 35])
+            gone.update(range(first, first + 35) if run in seen else ())
+            seen.add(run)
+        expected.append([word for place, word in enumerate(words) if place not in gone])
+    found = cleaned(spark, enumerate(map(" ".join, texts)))
+    assert [found[doc_id].text.split() for doc_id in range(len(texts))] == expected
+
+
 def test_short_repeats_stay_unless_they_add_up_to_a_passage(spark):
     chance = random.Random(13)
     lines = [" ".join(prose(chance, 10)) + "\n" for _ in range(8)]
