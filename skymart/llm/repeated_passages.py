@@ -2,7 +2,8 @@
 
 A unit is normalised to its lower-cased words and hashed. Equal digests are grouped over the whole
 corpus; the occurrence in the document with the least id, and there the first, stays. The others
-are removed where, together with the repeated units next to them, they make up a passage.
+are removed where, together with the repeated units next to them, they make up a passage or the
+whole document.
 
 A passage that was pasted into the middle of a line changes that line's digest. To catch it too,
 stretches of words are further units. Each is a seed with a margin on both sides. Every `min_words`
@@ -32,7 +33,7 @@ _SECOND_BASE = 0xD1342543DE82EF95
 _DIGEST = ["digest_high", "digest_low"]
 _UNIT = (
     "doc_rank long, text_hash long, seed long, digest_high long, digest_low long, first_word int,"
-    " words int, start int, length int"
+    " words int, start int, length int, ends_text boolean"
 )
 
 
@@ -42,7 +43,8 @@ class PassageSettings:
 
     A repeat of `min_words` words or more goes whole, wherever it stands. `sure_words` is the length
     of a stretch, which affects only the cost. With None, only whole lines or paragraphs are units.
-    A `min_words` of 1 then removes every repeated one, however short.
+    A `min_words` of 1 then removes every repeated one, however short. A document that has nothing
+    but repeated units goes at any length.
     """
 
     separator: bytes = LINES
@@ -72,7 +74,8 @@ def repeated_passages(
         if settings.sure_words:
             runs = work.store(_runs(documents, _differing(earliest, work), settings))
             later = later.unionByName(_earliest_and_later(runs, _DIGEST, work)[1])
-        return work.result(_passages(later).where(F.col("words") >= settings.min_words))
+        goes = (F.col("words") >= settings.min_words) | F.col("is_whole_text")
+        return work.result(_passages(later).where(goes).drop("is_whole_text"))
 
 
 def remove_repeated_passages(
@@ -172,6 +175,7 @@ def _unit_rows(
             "words": sizes.astype(np.int32),
             "start": starts.astype(np.int32),
             "length": (ends - starts).astype(np.int32),
+            "ends_text": firsts + sizes == words.offsets[texts + 1],
         }
     )
 
@@ -236,6 +240,7 @@ def _passages(units: DataFrame) -> DataFrame:
             (F.max(end_word) - F.min("first_word")).alias("words"),
             doc_id_of(source["doc_rank"]).alias("source_doc_id"),
             source["start"].alias("source_start"),
+            ((F.min("first_word") == 0) & F.bool_or("ends_text")).alias("is_whole_text"),
         )
         .drop("passage")
     )

@@ -97,6 +97,13 @@ def test_short_repeats_stay_unless_they_add_up_to_a_passage(spark):
     assert [found[doc_id].text for doc_id in (2, 3, 4)] == [copied + "new\n" + lines[3], "", own]
 
 
+def test_a_short_repeat_goes_if_it_is_the_whole_document(spark):
+    texts = ["one two\nthree", "one two\nthree", "Three!\nOne, two.", "three\nfour", "five\nthree"]
+    found = cleaned(spark, enumerate(texts))
+    assert [found[doc_id].text for doc_id in range(5)] == [texts[0], "", "", *texts[3:]]
+    assert [tuple(passage) for passage in found[1].removed] == [(0, 13, 3, 0, 0)]
+
+
 def test_odd_rows_and_other_columns_come_through_unchanged(spark):
     found = remove_repeated_passages(documents(spark, ODD_ROWS), EVERY_LINE, listed_as=None)
     assert tuples(found) == tuples(documents(spark, ODD_ROWS))
