@@ -27,6 +27,7 @@ FOLDS = 5
 _WHOLE_WORD = 0
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _MAX_COUNT_PER_DOCUMENT = 3
+_NEIGHBOUR_BITS = 16
 # Other words must score below zero, or a passage would never end.
 _MILDEST_BACKGROUND, _HARSHEST_BACKGROUND = -0.005, -1.0
 
@@ -98,13 +99,13 @@ def fit_lexicons(examples: DataFrame, settings: LexiconSettings, work: Workspace
 
 def _term_counts(examples: DataFrame, work: Workspace) -> DataFrame:
     """For each `kind` and `term`, its counts in `toxic` and in `clean` text, as lists by fold."""
-    sides = F.posexplode(F.array("before", "after")).alias("side", "neighbour")
-    new_neighbours = (F.count_if(F.col("side") == side) for side in (0, 1))
+    side = F.shiftright("neighbour", _NEIGHBOUR_BITS)
+    new_neighbours = (F.count_if(side == n) for n in (0, 1))
     by_example = work.store(
-        _occurrences(examples)
+        _neighbours(examples)
         .repartition("word")
-        .select("*", sides)
-        .groupBy("word", "head", "toxic", "side", "neighbour")
+        .select("example", "toxic", "word", "head", F.explode("neighbours").alias("neighbour"))
+        .groupBy("word", "head", "toxic", "neighbour")
         .agg(F.min("example").alias("example"))
         .groupBy("word", "head", "toxic", "example")
         .agg(F.least(*new_neighbours).alias("count"))
@@ -135,31 +136,42 @@ def _term_counts(examples: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _occurrences(examples: DataFrame) -> DataFrame:
-    """The occurrences of words that count, with short hashes of the words `before` and `after`.
+def _neighbours(examples: DataFrame) -> DataFrame:
+    """Each word of each example, with the distinct `neighbours` of all its occurrences there.
 
-    An example gives only its first few of each word, so not even the commonest word is a hot key.
+    A neighbour is a short hash, with one more bit set if it stands after the word. An example
+    gives one row per word, so not even the commonest word is a hot key.
     """
 
     def list_words(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             words = find_words(batch["text"])
-            texts, short = owners(words.counts), words.hashes.astype(np.int16)
-            places = ranges(0, words.counts)
+            texts, places = owners(words.counts), ranges(0, words.counts)
+            after = 1 << _NEIGHBOUR_BITS
+            short = words.hashes.view(np.int64) & after - 1
+            sides = (
+                np.roll(short, 1) * (places > 0),
+                np.roll(short, -1) * (places < words.counts[texts] - 1) + after,
+            )
             in_text = words.hashes + texts.view(np.uint64)
-            order = np.argsort(in_text, kind="stable")
-            repeats = ranges(0, np.diff(run_offsets(in_text[order])))
-            occurrences = {
-                "example": batch["example"].take(texts),
-                "toxic": batch["toxic"].take(texts),
-                "word": words.hashes.view(np.int64),
-                "head": words.heads.view(np.int64),
-                "before": np.roll(short, 1) * (places > 0),
-                "after": np.roll(short, -1) * (places < words.counts[texts] - 1),
-            }
-            yield pa.record_batch(occurrences).take(order[repeats < _MAX_COUNT_PER_DOCUMENT])
-
-    schema = "example int, toxic boolean, word long, head long, before short, after short"
+            order = np.argsort(in_text)
+            offsets = run_offsets(in_text[order])
+            rows, firsts = owners(np.diff(offsets)), order[offsets[:-1]]
+            pairs = np.sort(np.concatenate([rows * 2 * after + side[order] for side in sides]))
+            rows, neighbours = np.divmod(pairs[run_offsets(pairs)[:-1]], 2 * after)
+            yield pa.record_batch(
+                {
+                    "example": batch["example"].take(texts[firsts]),
+                    "toxic": batch["toxic"].take(texts[firsts]),
+                    "word": words.hashes[firsts].view(np.int64),
+                    "head": words.heads[firsts].view(np.int64),
+                    "neighbours": pa.ListArray.from_arrays(
+                        run_offsets(rows).astype(np.int32), neighbours.astype(np.int32)
+                    ),
+                }
+            )
+
+    schema = "example int, toxic boolean, word long, head long, neighbours array<int>"
     return examples.select("example", "toxic", "text").mapInArrow(list_words, schema)
 
 

@@ -85,6 +85,19 @@ def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
     assert short.score > long.score > 0
 
 
+def test_late_uses_of_a_word_count_when_its_first_ones_have_known_neighbours(spark):
+    chance = random.Random(19)
+    toxic = [
+        ["you", "zib", "there"] * 3 + [f"left{n}", "zib", f"right{n}"] + prose(chance, 30)
+        for n in range(40)
+    ]
+    clean = [prose(chance, 100) for _ in range(200)]
+    rows = documents(spark, enumerate(map(" ".join, toxic + clean)))
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    lexicon = fit_toxicity(rows, frame(spark, LABELS, labels)).lexicon
+    assert lexicon.scores(find_words(pa.array(["zib"])))[0] > 3
+
+
 def test_a_stem_covers_new_endings_but_copies_convict_no_bystander(model):
     scores = model.lexicon.scores(find_words(pa.array(["snarfing", *BYSTANDERS])))
     assert scores[0] > 3 and np.all(scores[1:] < 0)
