@@ -80,19 +80,23 @@ def coming_hours(actual: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
 def add_forecast(fact: Table, horizon: int = HORIZON_HOURS) -> None:
     """Replace the forecasts in a stored hourly fact of either layout. Actual rows don't change.
 
-    A partition is rewritten only if it loses or gains a forecast, or has rows from before the
-    `is_forecast` column existed.
+    Cities that have gone quiet have their forecasts all over the calendar. So forecasts that still
+    hold stay, and new ones are appended. A partition is rewritten only if it loses a forecast, or
+    has rows from before the `is_forecast` column existed. A run that stops can be repeated.
     """
     fact.add_columns(TYPED_COLUMNS)
     forecasts = coming_hours(actual_rows(fact.read()), horizon).withColumns(
         {"date_text": utc.to_text(F.unix_seconds("observed_at")), "forecast_flag": F.lit("True")}
     )
-    forecasts = materialize(fact.with_partition(forecasts), "forecasts")
-    outdated = fact.read().where(~F.col("is_forecast").eqNullSafe(False))
-    partitions = fact.partitions_of(outdated.unionByName(forecasts, allowMissingColumns=True))
-    kept = actual_rows(fact.read(partitions))
-    fact.set_note(_FORECAST_PARTITIONS, partitions)
-    fact.rewrite(kept.unionByName(forecasts, allowMissingColumns=True), partitions, clustered=True)
+    forecasts = materialize(fact.aligned(forecasts), "forecasts")
+    stored = materialize(fact.read().where(~F.col("is_forecast").eqNullSafe(False)), "stored")
+    outdated = fact.partitions_of(stored.exceptAll(forecasts))
+    fact.set_note(_FORECAST_PARTITIONS, sorted({*outdated, *fact.partitions_of(forecasts)}))
+    is_rewritten = F.col(fact.spec.partitioning.column).isin(outdated)
+    if outdated:
+        rows = actual_rows(fact.read(outdated)).unionByName(forecasts.where(is_rewritten))
+        fact.rewrite(rows, outdated, clustered=True)
+    fact.append(forecasts.where(~is_rewritten).exceptAll(stored.where(~is_rewritten)))
 
 
 def drop_forecasts(fact: Table, readings: DataFrame) -> None:

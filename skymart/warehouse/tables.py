@@ -150,6 +150,14 @@ class Table:
             return rows
         return rows.withColumn(partitioning.column, partitioning.derive(self.calendar))
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """`rows` as the table would store them: with its columns and types, matched by name."""
+        # Starting from the table's own shape also runs a write in the table's own session,
+        # whose file listing would go stale if a stream's copy of the session did the writing.
+        shape = self._no_rows()
+        widened = shape.unionByName(self.with_partition(rows), allowMissingColumns=True)
+        return widened.to(shape.schema)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which `rows` belong."""
         values = self.with_partition(rows).select(self._partition).distinct()
@@ -296,11 +304,7 @@ class Table:
         return [F.expr(metric) for metric in metrics]
 
     def _insert(self, rows: DataFrame, overwrite: bool, clustered: bool) -> Written:
-        # Starting from the table's own shape also runs the write in the table's own session,
-        # whose file listing would go stale if a stream's copy of the session did the writing.
-        shape, partitioning = self._no_rows(), self.spec.partitioning
-        aligned = shape.unionByName(self.with_partition(rows), allowMissingColumns=True)
-        aligned = aligned.to(shape.schema)
+        aligned, partitioning = self.aligned(rows), self.spec.partitioning
         if partitioning and partitioning.regroup and not clustered:
             # Unlike `repartition`, this splits a large partition over as many tasks as needed.
             aligned = aligned.hint("rebalance", partitioning.column)

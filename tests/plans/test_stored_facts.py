@@ -71,6 +71,27 @@ def test_readings_replace_the_forecasts_for_their_hours(spark, warehouse, silver
     ]
 
 
+def test_a_forecast_rewrites_only_the_days_that_lose_one(spark, warehouse, silver):
+    fact = hourly.load_hourly_fact(warehouse, silver).table
+    actual = files_of(fact.read())
+    add_forecast(fact, horizon=2)
+    assert files_of(fact.read().where("NOT is_forecast")) == actual
+
+    quiet_days = files_of(fact.read(["20241201", "20241202"]))
+    add_forecast(fact, horizon=2)
+    assert files_of(fact.read(["20241201", "20241202"])) == quiet_days
+
+    fact.append(fact.read(["20241203"]))
+    add_forecast(fact, horizon=2)
+    assert files_of(fact.read(["20241201", "20241202"])) == quiet_days
+    assert tuples(fact.read().where("is_forecast"), "city_id", "date_key_id", "time_id") == [
+        (7, "20241202", 24),
+        (7, "20241203", 1),
+        (8, "20241202", 12),
+        (8, "20241202", 13),
+    ]
+
+
 def test_a_second_forecast_on_a_text_layout_fact_changes_nothing(spark, warehouse):
     flags = [None, "true", "True"]
     rows = [{**row, "time_id": 1, "forecast_flag": flag} for row, flag in zip(STORED, flags)]
