@@ -1,6 +1,7 @@
-"""Joining and repeating rows whose keys are of very uneven size."""
+"""Joining, reducing and repeating rows whose keys are of very uneven size."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from skymart.scratch import materialize
 ROWS_PER_SLICE = 250_000
 MAX_SLICES = 8192
 MAX_HOT_KEYS = 20_000
+ROWS_PER_RANGE = 500_000
 
+_LEAST_RANGE_ROWS = 25_000
+_KEY_BUCKETS = 4096
 _GROUP_ROWS = "_group_rows"
 
 
@@ -71,6 +75,31 @@ def salted_join(
     return joined.drop("_slice")
 
 
+def reduce_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """`reduce(rows)`, with each task holding one range of `keys`, for when most rows survive.
+
+    `reduce` groups by at least the `keys`, returns the columns it was given and leaves its own
+    result unchanged. Its one shuffle also serves a later window over the keys, or a write that is
+    partitioned by the first of them. More rows make more ranges, not larger ones.
+
+    A hot key shows in the count of its hash bucket. Such buckets are reduced beforehand, where
+    every task first reduces its own share, so that no range gets all rows of a hot key.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = 2 * sum(sizes.values()) / _KEY_BUCKETS
+    if hot := [number for number, size in sizes.items() if size > usual + rows_per_range]:
+        rows = rows.where(~bucket.isin(hot)).unionByName(reduce(rows.where(bucket.isin(hot))))
+    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(total / rows_per_range), min(cores, total // _LEAST_RANGE_ROWS), 1)
+    return reduce(rows.repartitionByRange(ranges, *keys))
+
+
 def repeat_rows(
     rows: DataFrame, keys: Sequence[str], copies: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:

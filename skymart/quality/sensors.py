@@ -16,7 +16,7 @@ from skymart.functions.measures import (
 from skymart.operators.latest import latest_per_key, top_per_key
 from skymart.operators.ranks import median_per_key, value_counts
 from skymart.operators.sequences import equal_runs
-from skymart.operators.skew import salted_join
+from skymart.operators.skew import reduce_in_ranges, salted_join
 from skymart.schemas import MEASURES
 from skymart.scratch import materialize
 
@@ -72,10 +72,14 @@ def cleaned(silver: DataFrame) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """Stretches in which a station's clock moves on while its main values stay exactly equal."""
-    watched = ["temp", "pressure", "humidity"]
-    revised = latest_per_key(readings, ["city_id", "dt"], ["created_on", "obs_id"], watched)
-    series = revised.select("city_id", "dt", F.struct(*watched).alias("values"))
-    runs = equal_runs(series, "city_id", "dt", "values", utc.day("dt"), min_readings)
+    watched, order = ["temp", "pressure", "humidity"], ["created_on", "obs_id"]
+    revised = reduce_in_ranges(
+        readings.select("city_id", utc.day("dt").alias("day"), "dt", *order, *watched),
+        ["city_id", "day"],
+        lambda rows: latest_per_key(rows, ["city_id", "day", "dt"], order),
+    )
+    series = revised.select("city_id", "day", "dt", F.struct(*watched).alias("values"))
+    runs = equal_runs(series, "city_id", "dt", "values", F.col("day"), min_readings)
     return runs.select(
         "city_id",
         F.timestamp_seconds("first").alias("started_at"),

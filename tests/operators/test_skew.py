@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.skew import repeat_rows, salted_join
+from skymart.operators.skew import reduce_in_ranges, repeat_rows, salted_join
 from tests.compare import assert_same_rows
 from tests.rows import frame, tuples, values
 
@@ -48,3 +48,23 @@ def test_rows_are_repeated_exactly_and_by_many_tasks(spark):
     repeated = repeat_rows(frame(spark, "key int, n long", counts), ["key"], "n", rows_per_slice=50)
     assert tuples(repeated.groupBy("key").count()) == counts[2:]
     assert largest_share(repeated) < 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def totals(rows: DataFrame) -> DataFrame:
+    """Each key's `total`, and the number of rows that this step `met` for it."""
+    return rows.groupBy("key").agg(F.sum("total").alias("total"), F.count("*").alias("met"))
+
+
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_more_rows_make_more_ranges_and_not_larger_ones(spark, size):
+    rows = spark.range(size).selectExpr("id AS key", "1L AS total", "1L AS met")
+    tasks = reduce_in_ranges(rows, ["key"], totals, 500).groupBy(F.spark_partition_id()).count()
+    sizes = values(tasks, "count")
+    assert sum(sizes) == size and max(sizes) < 1000
+
+
+def test_a_hot_key_reaches_its_range_as_one_row(hot_rows):
+    rows = hot_rows.selectExpr("key", "1L AS total", "1L AS met")
+    reduced = reduce_in_ranges(rows, ["key"], totals, 500)
+    assert tuples(reduced, "key", "total") == tuples(totals(rows), "key", "total")
+    assert values(reduced.where("key = 0"), "met") == [1]

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from skymart.quality import jobs, sensors
 from tests.compare import ask
-from tests.rows import as_pandas, reading, silver_frame, tuples
+from tests.rows import as_pandas, reading, readings_frame, silver_frame, tuples
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
@@ -39,3 +39,13 @@ def test_cleaning_converts_celsius_and_blanks_what_is_impossible(spark):
     assert tuples(rows, *served, "converted", "removed") == [
         (283.15, None, 285.0, None, 0, "temp,wind_deg", "temp_min,humidity")
     ]
+
+
+def test_stuck_runs_shuffle_the_readings_once_and_then_only_pieces_of_runs(spark, capsys):
+    stuck = {"temp": 280.0, "pressure": 1000, "humidity": 50}
+    times = [f"2024-12-0{day} {hour}:00" for day in (1, 2) for hour in (10, 11, 12)]
+    rows = [reading(number, 7, time, **stuck) for number, time in enumerate(times)]
+    runs = sensors.stuck_runs(readings_frame(spark, rows * 2))
+    runs.explain()
+    assert capsys.readouterr().out.count("Exchange") <= 2
+    assert tuples(runs, "city_id", "readings") == [(7, 6)]
