@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions import payload, utc
 from skymart.operators.latest import latest
+from skymart.operators.skew import reduce_in_ranges
 from skymart.parallel import together
 from skymart.schemas import BOOLEAN, LINEAGE, LONG, MEASURES, PAYLOAD, STRING, TIMESTAMP, record
 from skymart.warehouse.catalog import Warehouse
@@ -75,7 +76,7 @@ def compact_repeats(warehouse: Warehouse) -> None:
     records how many `polls` it stands for, when it was `first_loaded` and whether it was
     `revised`; a later compaction carries these on. Rows without a key go to quarantine.
     """
-    silver, keys = warehouse.table(SILVER), ["city_id", "dt"]
+    silver, keys = warehouse.table(SILVER), ["dt", "city_id"]
     history = {"first_loaded": TIMESTAMP, "polls": LONG, "revised": BOOLEAN}
     silver.add_columns(history)
     rows = silver.read()
@@ -84,17 +85,18 @@ def compact_repeats(warehouse: Warehouse) -> None:
 
     carried = [name for name in rows.columns if name not in (*keys, *history)]
     measures = F.struct(*MEASURES)
-    survivors = (
-        rows.where(has_key)
-        .groupBy(*keys)
-        .agg(
+
+    def survivors(repeats: DataFrame) -> DataFrame:
+        merged = repeats.groupBy(*keys).agg(
             latest(["created_on", "obs_id"], carried).alias("survivor"),
             F.min(F.coalesce("first_loaded", "created_on")).alias("first_loaded"),
             F.sum(F.coalesce("polls", F.lit(1))).alias("polls"),
             ((F.count_if("revised") > 0) | (F.min(measures) != F.max(measures))).alias("revised"),
         )
-    )
-    silver.rewrite(survivors.select(*keys, "survivor.*", *history))
+        return merged.select(*keys, "survivor.*", *history)
+
+    # A range of event times holds few days, so the survivors are stored without another shuffle.
+    silver.rewrite(reduce_in_ranges(rows.where(has_key), keys, survivors), clustered=True)
 
 
 def _optional_columns(silver: Table) -> list[str]:

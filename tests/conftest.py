@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skymart.session import build_session
 from skymart.warehouse.catalog import Warehouse
@@ -74,3 +74,18 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch, capsys) -> list[str]:
+    """The plan of every frame that is written during one test."""
+    plans, frames = [], type(spark.range(0))
+    writer_of = frames.write.fget
+
+    def write(rows: DataFrame):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return writer_of(rows)
+
+    monkeypatch.setattr(frames, "write", property(write))
+    return plans

@@ -81,6 +81,15 @@ def test_a_later_compaction_carries_on_the_history_of_an_earlier_one(spark, ware
     assert values(warehouse.read(silver.KEYLESS_READINGS), "obs_id") == [9]
 
 
+def test_compacting_repeats_shuffles_the_readings_once(spark, warehouse, written_plans):
+    rows = [reading(day, 7, f"2024-12-0{day} 10:00") for day in (1, 2, 3)]
+    table = silver.adopt_silver(warehouse, silver_frame(spark, rows * 2))
+    silver.compact_repeats(warehouse)
+    assert "".join(written_plans).count("Exchange") == 1
+    assert tuples(table.read(), "obs_id", "polls") == [(1, 2), (2, 2), (3, 2)]
+    assert len(files_of(table.read())) == 3
+
+
 def test_a_rollback_moves_only_unfinished_loads_and_only_once(spark, warehouse):
     rows = [
         reading(1, 7, "2024-12-01 10:00", load_run_id="done"),
