@@ -1,6 +1,6 @@
 """Merging the small files that frequent appends leave in a partitioned table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.scratch import materialize
@@ -42,13 +42,20 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, spare_files: int =
         first_file = F.map_from_arrays(F.lit([*first_files]), F.lit([*first_files.values()]))
         first_row = first_file[F.col("part")].cast("long") * rows_per_file + earlier_rows
         starts = sizes.select(F.col("file").alias("_file"), first_row.alias("_first_row"))
-        in_file = Window.partitionBy("_file").orderBy(F.xxhash64(*table.columns))
-        number = F.col("_first_row") + F.row_number().over(in_file) - 1
+        number = F.col("_first_row") + F.col("_place")
         rows = (
             table.read(first_files)
             .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_place", _place_in_file(table))
             .join(starts, "_file")
             .withColumn(FILE_NUMBER, F.floor(number / rows_per_file).cast("int"))
         )
         table.rewrite(rows, first_files, files=files)
     return plan.drop("needed")
+
+
+def _place_in_file(table: Table) -> Column:
+    """A number from 0 for each row of a `_file`. Only Parquet tells it without a shuffle."""
+    if table.storage.table_format == "parquet":
+        return F.col("_metadata.row_index")
+    return F.row_number().over(Window.partitionBy("_file").orderBy(F.xxhash64(*table.columns))) - 1

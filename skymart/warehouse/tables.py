@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from skymart.functions.calendar import Calendar
+from skymart.operators.dealing import deal
 from skymart.schemas import STRING, record
 from skymart.scratch import folder_until_done, has_files
 from skymart.warehouse.notes import Notes
@@ -241,7 +242,7 @@ class Table:
     ) -> Written:
         rows = self.spark.read.parquet(staged)
         if files:
-            rows = rows.repartitionById(files, FILE_NUMBER)
+            rows = deal(rows, files, FILE_NUMBER)
         try:
             written = self.replace(rows, partitions, clustered=clustered or bool(files))
         except BaseException:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skymart.schemas import DOUBLE, LONG, STRING, record
 from skymart.scratch import has_files
 from skymart.warehouse.catalog import Warehouse
-from skymart.warehouse.compaction import compact
+from skymart.warehouse.compaction import compact, file_sizes
 from skymart.warehouse.tables import Partitioning, TableSpec, Written
 from tests.rows import files_of, frame, tuples, values
 
@@ -88,6 +88,20 @@ def test_compaction_leaves_just_the_files_that_the_rows_need_and_then_rests(spar
     assert not any(values(compact(notes, 2), "compacted")) and files_of(notes.read()) == files
 
 
+@pytest.mark.parametrize(("table_format", "shuffles"), [("parquet", 1), ("orc", 2)])
+def test_compaction_fills_its_files_with_few_shuffles(
+    spark, tmp_path, written_plans, table_format, shuffles
+):
+    table = Warehouse(spark, str(tmp_path), table_format=table_format).table(NOTES)
+    table.append(spark.range(35, numPartitions=5).withColumn("day", F.lit("mon")), clustered=True)
+    compact(table, 10)
+    rewrite = "".join(written_plans[-2:])
+    # The shuffle by `part` moves the list of files, not the table's rows.
+    assert len(re.findall(r"\bExchange (?!hashpartitioning\(part#)", rewrite)) == shuffles
+    assert values(table.read(), "id") == list(range(35))
+    assert values(file_sizes(table), "rows") == [5, 10, 10, 10]
+
+
 @pytest.mark.parametrize("in_a_new_session", [False, True])
 def test_a_rewrite_that_stops_between_removing_and_moving_in_loses_no_row(
     spark, warehouse, notes, monkeypatch, in_a_new_session
