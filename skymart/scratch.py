@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# For each session, the value of that setting which every write in progress found.
-_cleanup_before: dict[SparkSession, list[str]] = {}
-_cleanup_lock = threading.Lock()
+# For each session and changed setting, the value that every write in progress found.
+_settings_before: dict[tuple[SparkSession, str], list[str]] = {}
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -91,7 +91,7 @@ class Workspace:
     def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back. They can be used until they are released."""
         folder = new_folder(self._spark, self._label)
-        with _shuffle_cleanup(self._spark):
+        with session_setting(self._spark, _SHUFFLE_CLEANUP_SETTING, "true"):
             rows.write.parquet(f"{folder}/rows", compression=compression)
         stored = self._spark.read.schema(rows.schema).parquet(f"{folder}/rows")
         self._folders[stored] = folder
@@ -121,16 +121,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have queries remove their shuffle files as they end, until the last such block is left."""
-    with _cleanup_lock:
-        _cleanup_before.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for all threads of a session, until the last such block is left."""
+    with _settings_lock:
+        _settings_before.setdefault((spark, key), []).append(spark.conf.get(key))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        with _cleanup_lock:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before[spark].pop())
+        with _settings_lock:
+            spark.conf.set(key, _settings_before[spark, key].pop())
 
 
 def _resolve(spark: SparkSession, folder: str):

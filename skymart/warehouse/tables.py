@@ -4,6 +4,7 @@ import json
 import secrets
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -15,12 +16,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 from skymart.functions.calendar import Calendar
 from skymart.operators.dealing import deal
 from skymart.schemas import STRING, record
-from skymart.scratch import folder_until_done, has_files
+from skymart.scratch import folder_until_done, has_files, session_setting
 from skymart.warehouse.notes import Notes
 
 FILE_NUMBER = "_file_number"
 # Notes on a table: what it was started from, a rewrite in progress, and its namespace's resets.
 ORIGIN, _REWRITE, _GENERATION = "origin", "rewrite", "generation"
+# What one task of an unshuffled write may read.
+_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -310,7 +313,7 @@ class Table:
             # Unlike `repartition`, this splits a large partition over as many tasks as needed.
             aligned = aligned.hint("rebalance", partitioning.column)
         observation = Observation()
-        with self._writing:
+        with self._writing, _small_tasks(self.spark) if clustered else nullcontext():
             aligned.observe(observation, *self._metrics).write.insertInto(self.name, overwrite)
         return Written(**observation.get)
 
@@ -327,6 +330,16 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Bound the memory of the tasks that copy rows from files into partitions.
+
+    Such a task sorts all its rows by partition, which takes many times their size on disk.
+    """
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split = min(configured, _BYTES_PER_TASK)
+    return session_setting(spark, "spark.sql.files.maxPartitionBytes", str(split))
+
+
 def _write_options(overwrite_mode: str = "dynamic") -> str:
     options = {
         "partitionOverwriteMode": overwrite_mode,

@@ -123,6 +123,18 @@ def test_a_finished_rewrite_leaves_nothing_staged(spark, warehouse, notes):
     assert values(notes.read(), "id") == [2, 3] and not has_files(spark, warehouse.path("staging"))
 
 
+def test_many_files_are_adopted_in_small_tasks(spark, warehouse, setting, tmp_path):
+    folder, split = str(tmp_path / "old notes"), "spark.sql.files.maxPartitionBytes"
+    spark.range(12, numPartitions=12).withColumn("day", F.lit("mon")).write.parquet(folder)
+    # Each file counts as 8 MB, and one task could take them all.
+    setting("spark.sql.files.openCostInBytes", "8m")
+    setting("spark.sql.files.minPartitionNum", "1")
+    setting(split, "1g")
+    table = warehouse.adopt(NOTES, spark.read.parquet(folder))
+    assert values(file_sizes(table), "rows") == [4, 4, 4]
+    assert spark.conf.get(split) == "1g"
+
+
 def test_adding_a_column_rewrites_nothing_and_can_be_repeated(notes):
     files = notes.read().inputFiles()
     notes.add_columns({"weight": DOUBLE})
