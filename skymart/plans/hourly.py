@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skymart.functions import utc
 from skymart.operators.latest import latest, latest_per_key, merge_latest
 from skymart.operators.sequences import number_rows
+from skymart.operators.skew import reduce_in_ranges
 from skymart.plans.dimensions import keyed_to_dimensions, time_dimension, with_slot
 from skymart.readings import LOAD_ORDER, dated_readings, hourly_rows, touched_days, with_date_key
 from skymart.schemas import MEASURES
@@ -23,8 +24,17 @@ _CARRIED = [*MEASURES, "load_run_id"]
 
 def hourly_fact(readings: DataFrame) -> DataFrame:
     """The last-loaded reading of each city and hour, with the load that it came from."""
-    winners = hourly_rows(readings, _CARRIED)
-    return winners.select("city_id", *utc.hour_keys("hour"), *_reading_columns())
+    return _fact_rows(hourly_rows(readings, _CARRIED))
+
+
+def hourly_fact_by_day(readings: DataFrame) -> DataFrame:
+    """The `hourly_fact` with few days in each task, so that storing it takes no second shuffle."""
+    winners = reduce_in_ranges(
+        readings.select("day", "city_id", "hour", *LOAD_ORDER, *_CARRIED),
+        ["day", "city_id", "hour"],
+        lambda rows: latest_per_key(rows, ["city_id", "hour", "day"], LOAD_ORDER),
+    )
+    return _fact_rows(winners)
 
 
 def merge_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -40,7 +50,8 @@ def load_hourly_fact(warehouse: Warehouse, silver: DataFrame, *, check_cities: b
     """Rebuild the stored hourly fact from all of silver, keyed to the stored dimensions."""
     with logged_load(warehouse, HOURLY_FACT, FACT_LOAD) as load:
         readings = dated_readings(silver, warehouse.calendar)
-        load.replace(keyed_to_dimensions(warehouse, hourly_fact(readings), readings, check_cities))
+        fact = keyed_to_dimensions(warehouse, hourly_fact_by_day(readings), readings, check_cities)
+        load.replace(fact, clustered=True)
     return load
 
 
@@ -97,6 +108,10 @@ def hourly_keys(readings: DataFrame) -> DataFrame:
     return numbered.select("fact_key", "city_id", utc.hour_start("hour").alias("hour_start"))
 
 
+def _fact_rows(winners: DataFrame) -> DataFrame:
+    return winners.select("city_id", *utc.hour_keys("hour"), *_reading_columns())
+
+
 def _reading_columns() -> list[Column | str]:
     return [
         "obs_id",

@@ -49,8 +49,10 @@ class Load:
     def append(self, rows: DataFrame) -> None:
         self.written = self.table.append(self.stamp(rows))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        self.written = self.table.replace(self.stamp(rows), partitions)
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, *, clustered: bool = False
+    ) -> None:
+        self.written = self.table.replace(self.stamp(rows), partitions, clustered=clustered)
 
     def stored_rows(self) -> DataFrame:
         """This load's rows, read from the table and not computed again."""

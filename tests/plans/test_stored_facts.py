@@ -1,5 +1,7 @@
 """Bringing stored facts up to date without rebuilding them."""
 
+import re
+
 import pytest
 
 from skymart import schemas
@@ -28,6 +30,13 @@ def silver(spark, warehouse):
     return rows
 
 
+def test_the_hourly_fact_is_built_and_stored_with_one_shuffle(warehouse, silver, written_plans):
+    fact = hourly.load_hourly_fact(warehouse, silver.union(silver)).table
+    assert len(re.findall(r"\bExchange", "".join(written_plans))) == 1
+    assert tuples(fact.read(), "obs_id", "temp") == [(1, 270), (2, 280), (3, 290)]
+    assert len(files_of(fact.read())) == 2
+
+
 def test_a_merge_rewrites_only_the_days_with_new_readings(spark, warehouse, silver):
     fact = hourly.load_hourly_fact(warehouse, silver).table
     quiet_day = files_of(fact.read(["20241201"]))
